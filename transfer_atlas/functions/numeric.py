@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Relative distance from a half within which binary and decimal rounding could disagree.
-_TIE_MARGIN = 1e-14
+# A relative nudge that is larger than any gap between a double and its decimal text.
+_NUDGE = 1e-14
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles, in one call to the JVM however long it is."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}d' for value in values)})")
 
 
 def finite_or_null(value: Column) -> Column:
@@ -14,18 +21,17 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def rounded(value: Column, places: int = 2) -> Column:
-    """Round a double as it reads in decimal, halves away from zero (2.675 gives 2.68).
+def rounded(expression: str, places: int = 2) -> Column:
+    """Round a SQL expression as it reads in decimal, halves away from zero (2.675 gives 2.68).
 
-    The result always equals ``F.round``. That function formats every double as text first, so
-    it is kept for the values next to a half and the rest take plain floating-point arithmetic.
+    The result always equals Spark's ``round``, which formats every double as text first. That
+    is only needed next to a half; a value that rounds the same way when nudged up or down takes
+    plain arithmetic, which makes the monthly table almost three times as fast.
     """
-    unit = 10.0**places
-    scaled = value * unit
-    nearest = F.rint(scaled)
-    clear_of_tie = F.abs(scaled - nearest) + F.abs(scaled) * _TIE_MARGIN < 0.5
+    value, unit = f"({expression})", 10.0**places
+    down, up = (f"rint({value} * {unit * (1 + nudge)!r}d)" for nudge in (-_NUDGE, _NUDGE))
     # Adding zero turns the -0.0 of a small negative value into 0.0.
-    return F.when(clear_of_tie, nearest / unit + 0.0).otherwise(F.round(value, places))
+    return F.expr(f"if({down} = {up}, {down} / {unit!r}d + 0d, round({value}, {places}))")
 
 
 def hundredths(column: str) -> Column:
@@ -52,11 +58,6 @@ def two_decimal_mean(column: str) -> Column:
     return F.try_divide(F.sum(hundredths(column)), F.count(column) * 100.0)
 
 
-def change_pct(current: Column, base: Column) -> Column:
-    """Unrounded change from ``base`` in percent; null if either is null or the base is 0."""
-    return F.try_divide(current - base, base) * 100.0
-
-
 def exact_pct(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` for integers, rounded to two decimals without binary error.
 

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import rounded
 from transfer_atlas.models.regression_forest import RegressionForest
 from transfer_atlas.operators.annual import ANNUAL_KEY, TERRITORY_KEY, history, latest_year
 from transfer_atlas.runtime import materialize
@@ -63,7 +62,7 @@ def predict_year(
     examples: DataFrame, settings: ForecastSettings = ForecastSettings(), year: int | None = None
 ) -> DataFrame:
     """One year's examples, by default the latest, as predicted from strictly earlier years."""
-    error = rounded(F.abs(F.col("target") - F.col("predicted")))
+    error = F.round(F.abs(F.col("target") - F.col("predicted")), 2)
     return _predict(*_split_at(examples, year), settings).withColumn("absolute_error", error)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from transfer_atlas.models.points import array_sum, as_arrays, as_matrix, representatives
 from transfer_atlas.settings import ClusterSettings
 
-_SEEDING_POINTS = 8192
+_SEEDING_POINTS = 4096
 _MAX_ITERATIONS = 300
 # A start has settled once no more than this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.002
@@ -128,23 +129,35 @@ def _seed(axes: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generato
     return start[np.lexsort(start.T[::-1])]
 
 
+def _starts(points: DataFrame, settings: ClusterSettings) -> list[np.ndarray]:
+    """The distinct starts for every usable cluster count, prepared in parallel tasks."""
+    drawn = representatives(points.withColumn("group", F.lit(0)), _SEEDING_POINTS)
+    if not drawn:
+        return []
+    coordinates, weights = drawn[0]
+    counts = [k for k in settings.cluster_counts if k < len(weights)]
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axes = coordinates.T.copy()
+        for batch in batches:
+            for attempt, k in product(batch["id"].to_pylist(), counts):
+                start = _seed(axes, weights, k, np.random.default_rng([settings.seed, attempt, k]))
+                yield pa.record_batch({"start": [start.tolist()]})
+
+    attempts = points.sparkSession.range(settings.starts)
+    prepared = attempts.mapInArrow(prepare, "start array<array<double>>").collect()
+    return [np.array(start) for start, _ in groupby(sorted(row.start for row in prepared))]
+
+
 def best_clusterings(points: DataFrame, settings: ClusterSettings) -> dict[int, Clustering]:
     """The least-inertia clustering for each count that is below the number of distinct points.
 
     Starts are prepared on a bounded set of representatives, which saves most scans. Each is
     then iterated over, and judged on, all points.
     """
-    drawn = representatives(points.withColumn("group", F.lit(0)), _SEEDING_POINTS)
-    starts = []
-    for coordinates, weights in drawn.values():
-        axes, rng = coordinates.T.copy(), np.random.default_rng(settings.seed)
-        for k in settings.cluster_counts:
-            if k < len(weights):
-                seeds = [_seed(axes, weights, k, rng) for _ in range(settings.starts)]
-                starts.extend(np.unique(seeds, axis=0))
+    starts = _starts(points, settings)
     if not starts:
         return {}
-
     best: dict[int, Clustering] = {}
     runs = lloyd(points, starts, _MAX_ITERATIONS, _SETTLED_SHARE)
     for run in sorted(runs, key=lambda run: (not run.sizes.all(), run.inertia)):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import uniform_hash
-from transfer_atlas.models.points import as_matrix, squared_distance
+from transfer_atlas.models.points import as_matrix
 from transfer_atlas.operators.annual import TERRITORY_KEY
 from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.runtime import materialize
@@ -92,10 +92,8 @@ def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
 def _cells_in_reach(seekers: DataFrame, cells: DataFrame, levels: int, dimensions: int) -> DataFrame:
     """Pair each seeker with every cell whose bounding box is closer than its ``reach``."""
     point, axes = F.col("point"), range(dimensions)
-    closest_spot = [
-        F.greatest(F.col("low")[axis], F.least(point[axis], F.col("high")[axis])) for axis in axes
-    ]
-    in_reach = F.sqrt(squared_distance(point, closest_spot)) < F.col("reach")
+    gaps = (f"greatest(low[{a}] - point[{a}], point[{a}] - high[{a}], 0)" for a in axes)
+    in_reach = F.expr(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) < reach")
     corners = [
         F.array(*(bound(F.col(name)[axis]) for axis in axes)).alias(name)
         for name, bound in (("low", F.min), ("high", F.max))

@@ -30,15 +30,18 @@ def point_set(
     return materialize(distinct.agg(F.count("*").alias("weight"), draw.alias("draw")))
 
 
-def squared_distance(point: Column, other: Sequence[float | Column]) -> Column:
-    """The squared Euclidean distance from an array column to the given coordinates."""
-    offsets = [point[axis] - coordinate for axis, coordinate in enumerate(other)]
-    return sum(offset * offset for offset in offsets)
+def squared_distances(centres: np.ndarray) -> Column:
+    """An array of the squared distances from ``point`` to each centre."""
 
+    def to(centre: list[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - {x!r}d, 2)" for axis, x in enumerate(centre))
 
-def nearest_centre(point: Column, centres: np.ndarray) -> Column:
-    """The index of the nearest centre, the lowest on a tie."""
-    distances = F.array(*(squared_distance(point, centre) for centre in centres.tolist()))
+    return F.expr(f"array({', '.join(map(to, centres.tolist()))})")
+
+
+def nearest_centre(centres: np.ndarray) -> Column:
+    """The index of the centre nearest to ``point``, the lowest on a tie."""
+    distances = squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -54,12 +57,8 @@ def representatives(points: DataFrame, size: int) -> dict[int, tuple[np.ndarray,
     totals = weighed.groupBy("group").agg(F.count("*"), F.sum("pull")).collect()
     if not totals:
         return {}
-    share = F.coalesce(
-        *(
-            F.when(F.col("group") == group, 1 / count + F.col("pull") / pull)
-            for group, count, pull in totals
-        )
-    )
+    shares = (f"WHEN {group} THEN 1 / {count} + pull / {pull!r}d" for group, count, pull in totals)
+    share = F.expr(f"CASE `group` {' '.join(shares)} END")
     chance = F.least(share * size / 2, F.lit(1.0))
     drawn = (
         weighed.filter(F.col("draw") <= chance)

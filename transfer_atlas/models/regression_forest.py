@@ -26,7 +26,7 @@ _GRID = 4096
 # Candidate thresholds per feature that follow the rows, and that follow the label's weight.
 _ROW_THRESHOLDS, _LABEL_THRESHOLDS = 24, 24
 # Features arrive binned, so this only sizes the sample in which MLlib looks for the bins.
-_MAX_BINS = 512
+_MAX_BINS = 128
 
 
 def _candidate_thresholds(train: DataFrame, features: Sequence[str], label: str) -> list[list[float]]:

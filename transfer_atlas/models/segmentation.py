@@ -5,19 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.bands import SIZE_CLASSES
 from transfer_atlas.functions.numeric import two_decimal_mean
 from transfer_atlas.models.kmeans import Clustering, best_clusterings, lloyd
-from transfer_atlas.models.points import nearest_centre, point_set, squared_distance
+from transfer_atlas.models.points import nearest_centre, point_set, squared_distances
 from transfer_atlas.models.scaling import Scaler
 from transfer_atlas.models.silhouette import cluster_silhouettes, overall_silhouette
 from transfer_atlas.operators.annual import MEASURES, TERRITORY_KEY, history, in_year, latest_year
 from transfer_atlas.operators.comparisons import size_classes
 from transfer_atlas.operators.ordering import with_position
-from transfer_atlas.runtime import materialize
+from transfer_atlas.runtime import local_table, materialize
 from transfer_atlas.settings import ClusterSettings
 
 _ANNUAL_FEATURES = (*MEASURES, "value_growth_pct")
@@ -66,7 +66,7 @@ class Segmentation:
     def fit(cls, space: FeatureSpace, settings: ClusterSettings = ClusterSettings()) -> Segmentation:
         points = point_set(space.located(), TERRITORY_KEY, settings.seed)
         clusterings = best_clusterings(points, settings)
-        labellings = [nearest_centre(F.col("point"), run.centres) for run in clusterings.values()]
+        labellings = [nearest_centre(run.centres) for run in clusterings.values()]
         scores = cluster_silhouettes(points, labellings) if clusterings else []
         return cls(space, clusterings, dict(zip(clusterings, map(overall_silhouette, scores))))
 
@@ -79,7 +79,7 @@ class Segmentation:
         """The features with each territory's ``cluster``, null if nothing could be clustered."""
         if self.chosen_count is None:
             return self.space.features.withColumn("cluster", F.lit(None).cast("int"))
-        cluster = nearest_centre(F.col("point"), self.clusterings[self.chosen_count].centres)
+        cluster = nearest_centre(self.clusterings[self.chosen_count].centres)
         return self.space.located().withColumn("cluster", cluster).drop("point")
 
     def candidates(self) -> DataFrame:
@@ -89,7 +89,7 @@ class Segmentation:
             for k, run in self.clusterings.items()
         ]
         schema = "k int, points bigint, inertia double, silhouette_score double, chosen boolean"
-        return self.space.features.sparkSession.createDataFrame(rows, schema)
+        return local_table(self.space.features.sparkSession, rows, schema)
 
     def metrics(self, labelled: DataFrame) -> DataFrame:
         """One record: the chosen count, its silhouette, and each cluster's mean features."""
@@ -114,7 +114,7 @@ class Segmentation:
         )
         previous = F.lit(None).cast("int")
         if self.chosen_count is not None:
-            previous = nearest_centre(F.col("point"), self.clusterings[self.chosen_count].means)
+            previous = nearest_centre(self.clusterings[self.chosen_count].means)
         return (
             self.labelled()
             .filter(F.col("cluster").isNotNull())
@@ -139,15 +139,12 @@ def fixed_start_clusters(space: FeatureSpace, k: int = 3, max_iterations: int =
         origin = np.zeros((k, len(CLUSTER_FEATURES)))
         run = Clustering(origin, origin, np.zeros(k, dtype=np.int64), 0.0)
 
-    def of_cluster(values: np.ndarray) -> Column:
-        return F.lit(values.tolist())[F.col("cluster")]
-
-    distance = F.sqrt(squared_distance(F.col("point"), [of_cluster(axis) for axis in run.means.T]))
-    return located.withColumn("cluster", nearest_centre(F.col("point"), run.centres)).select(
+    cluster = F.col("cluster")
+    return located.withColumn("cluster", nearest_centre(run.centres)).select(
         *TERRITORY_KEY,
         "cluster",
-        of_cluster(run.sizes).cast("long").alias("cluster_size"),
-        F.round(distance, 9).alias("distance"),
+        F.lit(run.sizes.tolist())[cluster].cast("long").alias("cluster_size"),
+        F.round(F.sqrt(squared_distances(run.means)[cluster]), 9).alias("distance"),
     )
 
 

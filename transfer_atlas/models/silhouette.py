@@ -22,9 +22,9 @@ from transfer_atlas.models.points import array_sum, as_arrays, as_matrix, repres
 from transfer_atlas.runtime import materialize
 
 # Cells per cluster in successive attempts. Smaller clusters get a cell per point and are exact.
-_CELL_COUNTS = (512, 2048, 8192, 32768)
+_CELL_COUNTS = (320, 1280, 5120, 20480)
 # Point-to-cell distances that a task holds at a time.
-_BLOCK = 100_000
+_BLOCK = 30_000
 
 
 class ClusterScore(NamedTuple):
@@ -43,12 +43,17 @@ class _Cells(NamedTuple):
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
     """The matrix of squared distances, in consecutive blocks of rows."""
-    other_norms, step = (others**2).sum(axis=1), max(_BLOCK // len(others), 1)
-    for first in range(0, len(points), step):
-        block = points[first : first + step]
+
+    def norms(matrix: np.ndarray) -> np.ndarray:
         # Shrinking the norms by their rounding error puts equal points at exactly 0.
-        norms = ((block**2).sum(axis=1)[:, None] + other_norms) * (1 - 1e-14)
-        yield np.maximum(norms - 2 * block @ others.T, 0.0)
+        return (matrix**2).sum(axis=1) * (1 - 1e-14)
+
+    left = np.column_stack([points, norms(points), np.ones(len(points))])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), norms(others)])
+    step = max(_BLOCK // len(others), 1)
+    for first in range(0, len(points), step):
+        block = (left[first : first + step] @ right).astype(np.float32)
+        yield np.maximum(block, 0, out=block)
 
 
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -98,11 +103,12 @@ def _divide(members: DataFrame, cell_count: int) -> dict[int, _Cells]:
 
 def _mean_distances(points: np.ndarray, cells: _Cells, partners: float) -> np.ndarray:
     """Each point's mean distance to a cluster, in three rows: lower bound, estimate, upper bound."""
+    shares, spreads = (cells.sizes / partners).astype(np.float32), cells.spreads.astype(np.float32)
     bounds = [
-        (np.sqrt(block) @ cells.sizes, np.sqrt(block + cells.spreads) @ cells.sizes)
+        (np.sqrt(block) @ shares, np.sqrt(block + spreads) @ shares)
         for block in _squared_distances(points, cells.means)
     ]
-    lower, upper = np.hstack(bounds) / partners
+    lower, upper = np.hstack(bounds).astype(float)
     # Only the spread across the line of sight adds distance, which in a few dimensions is most.
     return np.stack([lower, lower + 0.7 * (upper - lower), upper])
 

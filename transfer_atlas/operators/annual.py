@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import change_pct, rounded
+from transfer_atlas.functions.numeric import rounded
 from transfer_atlas.settings import Programme
 
 TERRITORY_KEY = ("territory_id", "territory_name")
@@ -58,11 +58,12 @@ def with_growth(
     """Add the growth of transfers and of families over the territory's preceding row."""
     sources = {"value_growth_pct": value, "beneficiary_growth_pct": families}
     window = history()
-    changes = {
-        growth: change_pct(F.col(source), F.lag(source).over(window))
-        for growth, source in sources.items()
-    }
-    return figures.withColumns(changes).withColumns({g: rounded(F.col(g)) for g in sources})
+    previous = {f"previous_{name}": F.lag(name).over(window) for name in sources.values()}
+    rates = [
+        rounded(f"try_divide({name} - previous_{name}, previous_{name}) * 100").alias(growth)
+        for growth, name in sources.items()
+    ]
+    return figures.withColumns(previous).select(*figures.columns, *rates)
 
 
 def annual_table(indicators: DataFrame, programme: Programme = Programme()) -> DataFrame:

@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.bands import risk_band
-from transfer_atlas.functions.numeric import rounded
+from transfer_atlas.functions.numeric import double_array, rounded
 from transfer_atlas.operators.annual import ANNUAL_KEY
 from transfer_atlas.settings import MonthlyRules
 
 MONTHLY_KEY = (*ANNUAL_KEY, "month")
 
 
-def seasonal_weight(month: Column, rules: MonthlyRules) -> Column:
-    """The assumed weight of a calendar month, counted from 1."""
-    return F.element_at(F.lit([float(weight) for weight in rules.seasonality]), month)
+def seasonal_weight(rules: MonthlyRules) -> Column:
+    """The assumed weight of the calendar month in the ``month`` column."""
+    return F.element_at(double_array(rules.seasonality), F.col("month"))
+
+
+def _withdrawal_factor(rules: MonthlyRules) -> Column:
+    """The assumed share withdrawn, counted in ten-thousandths so that it needs no rounding."""
+    base = round(rules.base_withdrawal_factor * 10_000)
+    points = f"month + pmod(territory_id, {rules.territory_cycle:d})"
+    return F.expr(f"least({base} + 100 * ({points}), 10000) / 10000")
 
 
 def recent_years(annual: DataFrame, rules: MonthlyRules = MonthlyRules()) -> DataFrame:
@@ -29,26 +36,22 @@ def monthly_table(annual: DataFrame, rules: MonthlyRules = MonthlyRules()) -> Da
     Every step works on the rounded result of the one before, as a ledger would. The expansion
     is a generator inside the task, with no join and no shuffle.
     """
-    month, weight = F.col("month"), F.col("seasonality")
-    paid, withdrawn = F.col("paid_est"), F.col("withdrawn_est")
-    remainder = F.pmod("territory_id", F.lit(rules.territory_cycle))
-    factor = rounded(rules.base_withdrawal_factor + month / 100.0 + remainder / 100.0, 4)
     return (
         recent_years(annual, rules)
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .withColumn("seasonality", seasonal_weight(month, rules))
+        .withColumn("month", F.expr("explode(sequence(1, 12))"))
+        .withColumn("seasonality", seasonal_weight(rules))
         .withColumns(
             {
-                "paid_est": rounded(F.col("total_value") / 12.0 * weight),
-                "beneficiaries_est": rounded(F.col("beneficiaries") * weight, 0),
-                "withdrawal_factor": F.least(factor, F.lit(1.0)),
+                "paid_est": rounded("total_value / 12 * seasonality"),
+                "beneficiaries_est": rounded("beneficiaries * seasonality", places=0),
+                "withdrawal_factor": _withdrawal_factor(rules),
             }
         )
-        .withColumn("withdrawn_est", rounded(paid * F.col("withdrawal_factor")))
+        .withColumn("withdrawn_est", rounded("paid_est * withdrawal_factor"))
         .withColumns(
             {
-                "withdrawal_rate_pct": rounded(F.try_divide(withdrawn, paid) * 100.0),
-                "gap": rounded(paid - withdrawn),
+                "withdrawal_rate_pct": rounded("try_divide(withdrawn_est, paid_est) * 100"),
+                "gap": rounded("paid_est - withdrawn_est"),
             }
         )
         .withColumn("risk_band", risk_band(F.col("withdrawal_rate_pct"), rules))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import change_pct, hundredths, money_sum, rounded, sum_or_zero
+from transfer_atlas.functions.numeric import hundredths, money_sum, rounded, sum_or_zero
 from transfer_atlas.operators.annual import (
     ANNUAL_KEY,
     CELL_KEY,
@@ -121,7 +121,7 @@ def benefit_mismatches(annual: DataFrame, limit_pct: float = 10.0) -> DataFrame:
     return (
         annual.filter((F.col("beneficiaries") > 0) & (F.col("avg_value") > 0))
         .select(*ANNUAL_KEY, "avg_value", implied.alias("implied_avg"))
-        .withColumn("deviation_pct", change_pct(F.col("implied_avg"), F.col("avg_value")))
+        .withColumn("deviation_pct", F.expr("try_divide(implied_avg - avg_value, avg_value) * 100"))
         .filter(F.abs("deviation_pct") > limit_pct)
     )
 
@@ -133,7 +133,7 @@ def allocation_drift(monthly: DataFrame) -> DataFrame:
         monthly.filter(F.col("total_value").isNotNull())
         .groupBy(*ANNUAL_KEY)
         .agg(F.max("total_value").alias("published"), *sums)
-        .withColumn("published", rounded(F.col("published")))
+        .withColumn("published", rounded("published"))
         .withColumn("drift", (hundredths("paid_est") - hundredths("published")) / 100.0)
     )
 

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transfer_atlas.functions.numeric import double_array
 from transfer_atlas.operators.skew import BROADCAST_ROW_LIMIT
 from transfer_atlas.runtime import materialize
 
@@ -55,7 +56,7 @@ def _narrow(bracketed: DataFrame, target: list[str], fractions: Mapping[str, flo
     """The next, narrower bracket of every quantile, with the quantile's exact position."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     inside = F.when((value > low) & (value < high), value)
-    steps = F.expr(f"array({', '.join(f'{step / _STEPS}d' for step in range(_STEPS + 1))})")
+    steps = double_array(step / _STEPS for step in range(_STEPS + 1))
     counted = bracketed.groupBy(*target, "_low", "_high").agg(
         F.count("*").alias("_rows"),
         F.count_if(value <= low).alias("_below"),

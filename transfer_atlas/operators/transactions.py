@@ -69,7 +69,7 @@ def compare_with_estimates(monthly: DataFrame, observed: DataFrame) -> DataFrame
     """Estimated against observed risk bands per year, with the mean error of the rate."""
 
     def rated(table: DataFrame, side: str) -> DataFrame:
-        return table.filter(F.col("withdrawal_rate_pct").isNotNull()).select(
+        return table.select(
             *OBSERVED_KEY,
             F.col("withdrawal_rate_pct").alias(f"{side}_rate"),
             F.col("risk_band").alias(f"{side}_band"),
@@ -81,10 +81,11 @@ def compare_with_estimates(monthly: DataFrame, observed: DataFrame) -> DataFrame
         .join(rated(observed, "observed"), list(OBSERVED_KEY))
         .groupBy("year", "estimated_band", "observed_band")
         .agg(
-            F.count("*").alias("pairs"),
-            F.count_distinct("territory_id").alias("territories"),
+            F.count(error).alias("pairs"),
+            F.count_distinct(F.when(error.isNotNull(), F.col("territory_id"))).alias("territories"),
             F.avg(error).alias("mean_abs_rate_error"),
         )
+        .filter(F.col("pairs") > 0)
     )
 
 
@@ -189,7 +190,7 @@ def calibrate_seasonality(
     )
     return months.select(
         "month",
-        seasonal_weight(F.col("month"), rules).alias("assumed_seasonality"),
+        seasonal_weight(rules).alias("assumed_seasonality"),
         "payment_count",
         (F.try_divide("granted", "payment_count") / overall_mean).alias("observed_seasonality"),
         F.try_divide("withdrawn_cents", "paid_cents").alias("observed_withdrawal_factor"),
