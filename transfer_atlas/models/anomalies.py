@@ -62,8 +62,8 @@ class AnomalyModel:
     @classmethod
     def from_record(cls, record: Row) -> AnomalyModel:
         scaler = Scaler(record.features, record.means, record.deviations, record.rows)
-        trees = map(np.array, (record.split_features, record.thresholds, record.path_lengths))
-        return cls(scaler, IsolationForest(*trees, record.sample_size), record.cut)
+        leaves = map(np.array, (record.leaves, record.lows, record.highs, record.path_lengths))
+        return cls(scaler, IsolationForest(*leaves, record.sample_size), record.cut)
 
 
 def detect(

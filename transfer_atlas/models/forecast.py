@@ -20,7 +20,16 @@ LAGS = {
     "lag_avg_1": ("avg_value", 1),
     "lag_growth_1": ("value_growth_pct", 1),
 }
-FEATURES = ("year", *LAGS)
+# The forest's features, each with the most bins into which it is cut. Years stay apart, and the
+# last transfer, which carries nearly all of the signal, is cut the finest.
+FEATURES = {
+    "year": 64,
+    "lag_value_1": 96,
+    "lag_value_2": 16,
+    "lag_beneficiaries_1": 16,
+    "lag_avg_1": 8,
+    "lag_growth_1": 8,
+}
 
 
 def lagged_examples(annual: DataFrame) -> DataFrame:
@@ -37,7 +46,7 @@ def with_split(examples: DataFrame) -> DataFrame:
 
 
 def _fit(train: DataFrame, settings: ForecastSettings) -> RegressionForest | None:
-    return RegressionForest.fit(train, ANNUAL_KEY, FEATURES, "target", settings)
+    return RegressionForest.fit(train, FEATURES, "target", settings)
 
 
 def _predict(train: DataFrame, rows: DataFrame, settings: ForecastSettings) -> DataFrame:

@@ -3,13 +3,17 @@
 Random splits set an unusual point apart sooner than a common one. By design each tree learns
 from a small draw, so the forest has the same size for any input: trees are grown in parallel
 tasks, and scoring is one pass without a shuffle.
+
+A forest is kept as its leaves. Each is a box, open below and closed above, with the length of
+the path that leads to it, and a point lies in exactly one box of every tree.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,8 @@ from transfer_atlas.functions.numeric import uniform_hash
 from transfer_atlas.models.points import as_matrix
 from transfer_atlas.settings import AnomalySettings
 
-_TREE = "tree long, split_features array<long>, thresholds array<double>, path_lengths array<double>"
+_LEAF = "tree int, leaf int, low array<double>, high array<double>, path_length double"
+_WORD_BITS = 64
 
 
 def expected_path_length(rows: int) -> float:
@@ -30,37 +35,32 @@ def expected_path_length(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def _grow(points: np.ndarray, depth: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
-    """One tree as arrays in which node ``n`` has the children ``2n`` and ``2n + 1``.
-
-    An early leaf keeps an infinite threshold and passes its points down to the left, so every
-    walk has the same length and scoring needs no branches.
-    """
-    split_features = np.zeros(2**depth, dtype=np.int64)
-    thresholds, path_lengths = np.full(2**depth, np.inf), np.zeros(2**depth)
-    pending = [(1, 0, points)]
+def _grow(points: np.ndarray, depth: int, rng: np.random.Generator) -> Iterator[dict]:
+    """The leaves of one tree, which splits at random until points are alone or it is too deep."""
+    axes = np.arange(points.shape[1])
+    pending = [(points, 0, np.full(len(axes), -np.inf), np.full(len(axes), np.inf))]
     while pending:
-        node, level, members = pending.pop()
-        low, high = members.min(axis=0), members.max(axis=0)
-        varying = np.flatnonzero(low < high)
+        members, level, low, high = pending.pop()
+        least, most = members.min(axis=0), members.max(axis=0)
+        varying = axes[least < most]
         if level == depth or not len(varying):
-            leaf = (node << (depth - level)) - 2**depth
-            path_lengths[leaf] = level + expected_path_length(len(members))
+            path_length = level + expected_path_length(len(members))
+            yield {"low": low, "high": high, "path_length": path_length}
             continue
         axis = varying[rng.integers(len(varying))]
-        threshold = min(rng.uniform(low[axis], high[axis]), math.nextafter(high[axis], -math.inf))
-        split_features[node], thresholds[node] = axis, threshold
-        right = members[:, axis] > threshold
-        pending += [(2 * node, level + 1, members[~right]), (2 * node + 1, level + 1, members[right])]
-    return {"split_features": split_features, "thresholds": thresholds, "path_lengths": path_lengths}
+        cut = min(rng.uniform(least[axis], most[axis]), math.nextafter(most[axis], -math.inf))
+        above = members[:, axis] > cut
+        pending.append((members[~above], level + 1, low, np.where(axes == axis, cut, high)))
+        pending.append((members[above], level + 1, np.where(axes == axis, cut, low), high))
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """A fitted forest; each array has one row per tree."""
+    """A fitted forest. The arrays have a row per leaf, and ``leaves`` counts from 0 in each tree."""
 
-    split_features: np.ndarray
-    thresholds: np.ndarray
+    leaves: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
     path_lengths: np.ndarray
     sample_size: int
 
@@ -87,27 +87,49 @@ class IsolationForest:
         )
 
         def grow(offer: pa.Table) -> pa.Table:
-            tree = offer["tree"][0].as_py()
-            sample = offer.sort_by("draw")["point"][:sample_size].combine_chunks()
-            arrays = _grow(as_matrix(sample), depth, np.random.default_rng([seed, tree]))
-            return pa.Table.from_pylist([{"tree": tree, **arrays}])
-
-        trees = sorted(offers.groupBy("tree").applyInArrow(grow, _TREE).collect())
-        _, *arrays = map(np.array, zip(*trees))
-        return cls(*arrays, sample_size)
+            tree = offer["tree"][0]
+            sample = as_matrix(offer.sort_by("draw")["point"][:sample_size].combine_chunks())
+            leaves = _grow(sample, depth, np.random.default_rng([seed, tree.as_py()]))
+            numbered = ({"leaf": np.int32(n), **leaf} for n, leaf in enumerate(leaves))
+            return pa.Table.from_pylist([{"tree": tree, **leaf} for leaf in numbered])
+
+        grown = offers.groupBy("tree").applyInArrow(grow, _LEAF).toArrow()
+        table = grown.sort_by([("tree", "ascending"), ("leaf", "ascending")])
+        lows, highs = (as_matrix(table[side].combine_chunks()) for side in ("low", "high"))
+        return cls(table["leaf"].to_numpy(), lows, highs, table["path_length"].to_numpy(), sample_size)
+
+    @cached_property
+    def _bit_sets(self) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Per axis its cuts and the leaves that span each gap between them; and the path lengths.
+
+        Leaves are bits in words that no two trees share. Intersecting a point's bit sets finds
+        its leaf in all trees at once, which is many times faster than walking down each of them.
+        """
+        bits = self.leaves % _WORD_BITS
+        words = np.cumsum(bits == 0) - 1
+        lengths = np.zeros((words[-1] + 1, _WORD_BITS + 1))
+        lengths[words, bits] = self.path_lengths
+        cuts, spans = [np.unique(high) for high in self.highs.T], []
+        for low, high, cut in zip(self.lows.T, self.highs.T, cuts):
+            # A leaf's bit is switched on at its first gap and off after its last.
+            switches = np.zeros((len(cut) + 1, len(lengths)), dtype=np.uint64)
+            for border in (low, high):
+                gaps = cut.searchsorted(border, side="right")
+                np.bitwise_xor.at(switches, (gaps, words), np.uint64(1) << bits.astype(np.uint64))
+            spans.append(np.bitwise_xor.accumulate(switches[:-1]))
+        return cuts, spans, lengths
 
     def score_points(self, points: np.ndarray) -> np.ndarray:
         """Raw scores between -1 and 0 for a batch of points; lower is more unusual."""
-        trees, leaves = self.path_lengths.shape
-        values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-        total = np.zeros(len(points))
-        for axes, thresholds, lengths in zip(self.split_features, self.thresholds, self.path_lengths):
-            nodes = np.ones(len(points), dtype=np.intp)
-            for _ in range(leaves.bit_length() - 1):
-                right = values.take(row_starts + axes.take(nodes)) > thresholds.take(nodes)
-                nodes = nodes + nodes + right
-            total += lengths.take(nodes - leaves)
-        expected = trees * expected_path_length(self.sample_size)
+        cuts, spans, lengths = self._bit_sets
+        candidates = (
+            span.take(cut.searchsorted(values), axis=0, mode="clip")
+            for cut, span, values in zip(cuts, spans, points.T)
+        )
+        # An empty word gives the place after its last bit, where the path length is 0.
+        found = np.bitwise_count(reduce(np.bitwise_and, candidates) - np.uint64(1))
+        total = lengths.take(found + np.arange(len(lengths)) * lengths.shape[1]).sum(axis=1)
+        expected = np.count_nonzero(self.leaves == 0) * expected_path_length(self.sample_size)
         return -np.exp2(-total / expected) if expected else np.full(len(points), -0.5)
 
     def raw_score(self, point: Column) -> Column:

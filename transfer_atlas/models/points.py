@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import uniform_hash
+from transfer_atlas.functions.numeric import double_array, uniform_hash
 from transfer_atlas.runtime import materialize
 
 
@@ -33,16 +33,17 @@ def point_set(
 def squared_distances(centres: np.ndarray) -> Column:
     """An array of the squared distances from ``point`` to each centre."""
 
-    def to(centre: list[float]) -> str:
-        return " + ".join(f"pow(point[{axis}] - {x!r}d, 2)" for axis, x in enumerate(centre))
+    def to(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda x, y: (x - y) * (x - y))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.expr(f"array({', '.join(map(to, centres.tolist()))})")
+    return F.transform(F.array(*map(double_array, centres)), to)
 
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The index of the centre nearest to ``point``, the lowest on a tie."""
-    distances = squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    ranked = F.transform(squared_distances(centres), lambda d, i: F.struct(d, i.alias("index")))
+    return F.array_min(ranked)["index"]
 
 
 def representatives(points: DataFrame, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -1,10 +1,15 @@
-"""MLlib's regression forest, set up for heavy-tailed amounts and for repeatable results."""
+"""MLlib's regression forest, set up for heavy-tailed amounts, large tables and exact reruns.
+
+A tree sees a feature only through its bins, so rows with the same bins are pooled into one
+weighted example before MLlib starts. Every row counts, yet the work of growing the trees levels
+off with the number of bin combinations instead of rising with the table.
+"""
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,133 +19,157 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transfer_atlas.functions.numeric import uniform_hash
 from transfer_atlas.runtime import concurrently, materialize
 from transfer_atlas.settings import ForecastSettings
 
 # MLlib pauses between tree levels to plan the next. Fitting the forest in independent parts
 # side by side keeps the executors busy through those pauses.
 _PARTS = 8
-_ROWS_PER_PARTITION = 250_000
+_EXAMPLES_PER_PARTITION = 250_000
+# No example stands for more than this share of the rows, so a bootstrap cannot miss many at once.
+_LARGEST_POOL = 1e-4
 # Steps per unit of the signed logarithm on which features are tallied; enough to tell years apart.
 _GRID = 4096
-# Candidate thresholds per feature that follow the rows, and that follow the label's weight.
-_ROW_THRESHOLDS, _LABEL_THRESHOLDS = 24, 24
-# Features arrive binned, so this only sizes the sample in which MLlib looks for the bins.
-_MAX_BINS = 128
+
+Thresholds = dict[str, list[float]]
 
 
-def _candidate_thresholds(train: DataFrame, features: Sequence[str], label: str) -> list[list[float]]:
+def _thresholds(train: DataFrame, bins: Mapping[str, int], label: str) -> Thresholds:
     """Where the trees may split each feature.
 
     MLlib's own choice gives every bin the same number of rows, which lumps together the few
-    giants that cause most of the squared error. Adding thresholds that share out the label's
-    weight keeps them apart. The tally's size is bounded by the range of a double.
+    giants that cause most of the squared error. Here half of the thresholds follow the label's
+    weight, which keeps them apart. The tally's size is bounded by the range of a double.
     """
     tally = (
-        train.unpivot(F.abs(label).alias("weight"), list(features), "feature", "value")
+        train.unpivot(F.abs(label).alias("size"), list(bins), "feature", "value")
         .groupBy("feature", F.floor(F.asinh("value") * _GRID).alias("step"))
         .agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
             F.count("*").alias("rows"),
-            F.sum(F.pow("weight", 1.5)).alias("weight"),
+            F.sum(F.col("size") * F.sqrt("size")).alias("weight"),
         )
         .toArrow()
         .to_pandas()
         .sort_values("step")
     )
-    thresholds = []
-    for feature in features:
+    thresholds = {}
+    for feature, count in bins.items():
         steps = tally[tally["feature"] == feature]
         gaps = steps["high"].to_numpy()[:-1] / 2 + steps["low"].to_numpy()[1:] / 2
-        if len(gaps) > _ROW_THRESHOLDS + _LABEL_THRESHOLDS:
-            budget = steps["rows"] / steps["rows"].sum() * _ROW_THRESHOLDS
-            budget += steps["weight"] / (steps["weight"].sum() or 1) * _LABEL_THRESHOLDS
-            bins = np.floor(budget.cumsum() - budget / 2)
-            gaps = gaps[np.diff(bins) > 0]
-        thresholds.append(gaps.tolist())
+        if len(gaps) >= count:
+            shares = sum(steps[part] / (steps[part].sum() or 1) for part in ("rows", "weight")) / 2
+            gaps = gaps[np.diff(np.floor((shares.cumsum() - shares / 2) * count)) > 0]
+        thresholds[feature] = gaps.tolist()
     return thresholds
 
 
-def _with_vector(rows: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
-    """Add ``_features``, the vector of each feature's bin number."""
-    bins = [f"_bin_{feature}" for feature in thresholds]
+def _bin_columns(thresholds: Thresholds) -> list[str]:
+    return [f"_bin_{feature}" for feature in thresholds]
+
+
+def _with_bins(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Add each feature's bin number."""
+    bins = _bin_columns(thresholds)
     borders = [[-math.inf, *(inner or [0.0]), math.inf] for inner in thresholds.values()]
     binned = Bucketizer(splitsArray=borders, inputCols=list(thresholds), outputCols=bins)
     # Without the bucketizer's metadata the trees take bins as ordered, not as categories.
-    ordered = binned.transform(rows).select(
-        *rows.columns, *(F.col(name).alias(name, metadata={"ordered": True}) for name in bins)
+    ordered = (F.col(name).alias(name, metadata={"ordered": True}) for name in bins)
+    return binned.transform(rows).select(*rows.columns, *ordered)
+
+
+def _with_vector(binned: DataFrame, thresholds: Thresholds) -> DataFrame:
+    assembler = VectorAssembler(inputCols=_bin_columns(thresholds), outputCol="_features")
+    return assembler.transform(binned)
+
+
+def _examples(train: DataFrame, rows: int, thresholds: Thresholds, seed: int) -> DataFrame:
+    """The pooled training set of a table with a ``label``, laid out the same way in every run.
+
+    Labels are rounded at random, which is unbiased, to whole numbers. Their sums are then exact
+    in any order, so equally good splits always tie the same way. Examples get a fixed place
+    because MLlib draws its bootstrap by partition and position.
+    """
+    bins, largest = _bin_columns(thresholds), math.ceil(rows * _LARGEST_POOL)
+    pools = materialize(
+        _with_bins(train, thresholds)
+        .groupBy(*bins)
+        .agg(F.count("*").alias("rows"), F.avg("label").alias("mean"))
+        .withColumn("left", F.explode(F.sequence("rows", F.lit(1), F.lit(-largest))))
+        .select(
+            *bins,
+            F.ceil(F.col("mean") - uniform_hash(*bins, "left", seed=seed)).alias("label"),
+            F.least("left", F.lit(largest)).alias("weight"),
+        )
     )
-    return VectorAssembler(inputCols=bins, outputCol="_features").transform(ordered).drop(*bins)
+    placed = pools.repartition(math.ceil(pools.count() / _EXAMPLES_PER_PARTITION), *bins)
+    ordered = placed.sortWithinPartitions("label", "weight", *bins)
+    return materialize(_with_vector(ordered, thresholds).drop(*bins))
+
+
+def _estimators(settings: ForecastSettings, bins: int) -> list[RandomForestRegressor]:
+    seeds = random.Random(settings.seed)
+    return [
+        RandomForestRegressor(
+            featuresCol="_features",
+            weightCol="weight",
+            predictionCol=f"_part_{part}",
+            numTrees=len(range(part, settings.trees, _PARTS)),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy="all",
+            # Features arrive binned, so this only sizes the sample in which MLlib finds the bins.
+            maxBins=2 * bins,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+            seed=seeds.getrandbits(62),
+        )
+        for part in range(min(_PARTS, settings.trees))
+    ]
 
 
 @dataclass(frozen=True)
 class RegressionForest:
-    """A fitted forest. Its parts predict the label in multiples of ``label_unit``."""
+    """A fitted forest. Its parts predict how many ``unit`` the label lies above ``lowest``."""
 
-    thresholds: dict[str, list[float]]
+    thresholds: Thresholds
     parts: list[RandomForestRegressionModel]
-    label_unit: float
-    label_range: tuple[float, float]
+    unit: float
+    lowest: float
+    highest: float
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        key: Sequence[str],
-        features: Sequence[str],
-        label: str,
-        settings: ForecastSettings,
+        cls, train: DataFrame, bins: Mapping[str, int], label: str, settings: ForecastSettings
     ) -> RegressionForest | None:
-        """Fit on all rows of a table without nulls, reading it three times; None if it is empty."""
-        target = F.col(label)
-        rows, low, high, squares = train.agg(
-            F.count("*"), F.min(target), F.max(target), F.sum(target * target)
+        """Fit on a table without nulls, reading it three times; None if it is empty.
+
+        ``bins`` names the features, each with the number of bins into which it is cut.
+        """
+        rows, lowest, highest, mean, deviation = train.agg(
+            F.count("*"), F.min(label), F.max(label), F.avg(label), F.stddev_pop(label)
         ).first()
         if not rows:
             return None
-        thresholds = dict(zip(features, _candidate_thresholds(train, features, label)))
-
-        # Two things make a rerun grow the same trees. Labels become whole numbers whose squares
-        # add up exactly in any order, so equally good splits tie the same way. And rows get a
-        # fixed place, because MLlib draws its bootstrap by partition and position; placing
-        # similar labels together also sends neighbouring rows down the same branches.
-        unit = 2.0 ** math.ceil(math.log2(squares or 1) / 2 - 24)
-        placed = train.repartition(math.ceil(rows / _ROWS_PER_PARTITION), *key)
-        examples = materialize(
-            _with_vector(placed.sortWithinPartitions(label, *key), thresholds).select(
-                "_features", F.rint(target / unit).alias("label")
-            )
-        )
-
-        seeds = random.Random(settings.seed)
-        estimators = [
-            RandomForestRegressor(
-                featuresCol="_features",
-                predictionCol=f"_part_{part}",
-                numTrees=len(range(part, settings.trees, _PARTS)),
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                featureSubsetStrategy="all",
-                maxBins=_MAX_BINS,
-                cacheNodeIds=True,
-                checkpointInterval=-1,
-                seed=seeds.getrandbits(62),
-            )
-            for part in range(min(_PARTS, settings.trees))
-        ]
-        fits = [partial(estimator.fit, examples) for estimator in estimators]
-        return cls(thresholds, concurrently(train.sparkSession, *fits), unit, (low, high))
+        # The finest unit in which the labels' squares still add up exactly.
+        length = math.sqrt(rows) * math.hypot(mean - lowest, deviation)
+        unit = 2.0 ** math.ceil(math.log2(length or 1) - 24)
+        thresholds = _thresholds(train, bins, label)
+        in_units = train.select(*bins, ((F.col(label) - lowest) / unit).alias("label"))
+        examples = _examples(in_units, rows, thresholds, settings.seed)
+        fits = [partial(part.fit, examples) for part in _estimators(settings, max(bins.values()))]
+        return cls(thresholds, concurrently(train.sparkSession, *fits), unit, lowest, highest)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the mean prediction of all trees."""
-        scored = _with_vector(rows, self.thresholds)
+        scored = _with_vector(_with_bins(rows, self.thresholds), self.thresholds)
         for part in self.parts:
             scored = part.transform(scored)
         votes = sum(F.col(part.getPredictionCol()) * part.getNumTrees for part in self.parts)
-        mean = votes / sum(part.getNumTrees for part in self.parts) * self.label_unit
-        low, high = map(F.lit, self.label_range)
-        return scored.select(*rows.columns, F.greatest(low, F.least(mean, high)).alias(column))
+        mean = votes / sum(part.getNumTrees for part in self.parts) * self.unit + self.lowest
+        return scored.select(*rows.columns, F.least(mean, F.lit(self.highest)).alias(column))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the removed squared error, averaged over the trees that split."""

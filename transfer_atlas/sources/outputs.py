@@ -85,8 +85,8 @@ OBSERVED_ANOMALIES = Dataset("observed_anomalies", f"{_OBSERVED}, {_SCORE}")
 ANOMALY_MODEL = Dataset(
     "anomaly_model",
     "features array<string>, means array<double>, deviations array<double>, rows bigint, "
-    "split_features array<array<bigint>>, thresholds array<array<double>>, "
-    "path_lengths array<array<double>>, sample_size bigint, cut double",
+    "leaves array<bigint>, lows array<array<double>>, highs array<array<double>>, "
+    "path_lengths array<double>, sample_size bigint, cut double",
 )
 FORECAST_METRICS = Dataset(
     "forecast_metrics",
