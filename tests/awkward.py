@@ -6,6 +6,7 @@ from tests.support import BENEFIT, FAMILIES, PROGRAMME, TOTAL, numbered
 
 NAN, INF = float("nan"), float("inf")
 HEADER = "co_mun,no_mun,ano,social_categoria,social_subcategoria,valor"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _series(code, name, totals, families=10.0):
@@ -56,12 +57,12 @@ INDICATOR_ROWS = numbered(
 _LABELS = f"{PROGRAMME},{TOTAL}"
 CSV_LINES = [
     HEADER,
-    "﻿" + HEADER,
+    BYTE_ORDER_MARK + HEADER,
     None,
     "",
     " ",
-    "﻿",
-    f"﻿1,Alfa,2023,{_LABELS},1",
+    BYTE_ORDER_MARK,
+    f"{BYTE_ORDER_MARK}1,Alfa,2023,{_LABELS},1",
     *(f"1,Alfa,{year},{_LABELS},{year}.5" for year in range(2019, 2024)),
     *(
         f"2,Beta,2023,{_LABELS},{value}"
@@ -73,7 +74,7 @@ CSV_LINES = [
     *(
         f"{code},Gama,{year},{_LABELS},1"
         for code, year in [
-            *((" +3 ", " 02023 "), ("-9223372036854775808", "2023"), ("9223372036854775808", "2023")),
+            *((" +3 ", " 02023 "), (-(2**63), "2023"), (2**63, "2023"), ("\t3", "2023")),
             *(("3", "2147483648"), ("3.0", "2023"), ("3", "2023/1"), ("", "2023"), ("٣", "2023")),
         ]
     ),
@@ -108,7 +109,9 @@ INDICATOR_REVISIONS = [
     (4, 99, "Nova", 2024, PROGRAMME, FAMILIES, 3.0, _NOON),
     (5, 2, "Alfa", 2019, PROGRAMME, TOTAL, 9000.0, _NOON),
     # The only row of 2010 is taken back, as are a recent row and a figure that never existed.
-    *((10 + i, 7, "Zero", 2010, PROGRAMME, label, None, _NOON) for i, label in enumerate((TOTAL, FAMILIES, BENEFIT))),
+    (10, 7, "Zero", 2010, PROGRAMME, TOTAL, None, _NOON),
+    (11, 7, "Zero", 2010, PROGRAMME, FAMILIES, None, _NOON),
+    (12, 7, "Zero", 2010, PROGRAMME, BENEFIT, None, _NOON),
     (20, 15, "Sinal", 2023, PROGRAMME, FAMILIES, NAN, _NOON),
     (21, 98, "Nunca", 2023, PROGRAMME, TOTAL, INF, _NOON),
     (22, None, "Alfa", 2023, PROGRAMME, TOTAL, 1.0, _NOON),

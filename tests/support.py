@@ -87,7 +87,7 @@ def _agree(left, right, tolerance):
 
 def assert_same_rows(actual, wanted, tolerance=0.0, ordered=False):
     """Two DataFrames or Arrow tables have the same columns, value types and rows."""
-    tables = [table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, wanted)]
+    tables = [t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, wanted)]
     assert tables[0].column_names == tables[1].column_names
     got, want = (t.to_pylist() if ordered else sorted(t.to_pylist(), key=_sort_key) for t in tables)
     assert len(got) == len(want)

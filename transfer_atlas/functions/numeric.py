@@ -11,9 +11,20 @@ from pyspark.sql import functions as F
 _NUDGE = 1e-14
 
 
+def sql_double(value: float) -> str:
+    """SQL text for exactly this double."""
+    return f"double('{float(value)!r}')"
+
+
 def double_array(values: Iterable[float]) -> Column:
-    """A constant array of finite doubles, in one call to the JVM however long it is."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}d' for value in values)})")
+    """A constant array of doubles, in one call to the JVM however long it is."""
+    return F.expr(f"array({', '.join(map(sql_double, values))})")
+
+
+def log_bin(column: str, bins_per_unit: float) -> Column:
+    """The value's bin on a signed logarithmic scale. A greater value never gets a lower bin."""
+    scale = sql_double(bins_per_unit)
+    return F.expr(f"floor(signum({column}) * log1p(abs(double({column}))) * {scale})")
 
 
 def finite_or_null(value: Column) -> Column:
@@ -30,8 +41,8 @@ def rounded(expression: str, places: int = 2) -> Column:
     """
     value, unit = f"({expression})", 10.0**places
     down, up = (f"rint({value} * {unit * (1 + nudge)!r}d)" for nudge in (-_NUDGE, _NUDGE))
-    # Adding zero turns the -0.0 of a small negative value into 0.0.
-    return F.expr(f"if({down} = {up}, {down} / {unit!r}d + 0d, round({value}, {places}))")
+    # Subtracting catches an overflow of both, and adding zero turns -0.0 into 0.0.
+    return F.expr(f"if({up} - {down} = 0, {down} / {unit!r}d + 0d, round({value}, {places}))")
 
 
 def hundredths(column: str) -> Column:

@@ -18,7 +18,13 @@ from transfer_atlas.operators.quantiles import exact_quantiles
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import AnomalySettings
 
-ESTIMATED_FEATURES = ("paid_est", "withdrawn_est", "gap", "withdrawal_rate_pct", "beneficiaries_est")
+ESTIMATED_FEATURES = (
+    "paid_est",
+    "withdrawn_est",
+    "gap",
+    "withdrawal_rate_pct",
+    "beneficiaries_est",
+)
 OBSERVED_FEATURES = (
     "paid_cents",
     "withdrawn_cents",
@@ -79,7 +85,8 @@ def detect(
     scaler = Scaler.fit(rows, features)
     if not scaler.rows:
         return _with_verdict(rows, F.lit(0.0)), None
-    forest = IsolationForest.fit(rows.withColumn("point", scaler.point()), key, scaler.rows, settings)
+    located = rows.withColumn("point", scaler.point())
+    forest = IsolationForest.fit(located, key, scaler.rows, settings)
     raw = materialize(rows.withColumn("raw_score", forest.raw_score(scaler.point())))
     cut = exact_quantiles(raw, "raw_score", {"cut": settings.contamination}).first().cut
     scored = _with_verdict(raw, F.col("raw_score") - cut).drop("raw_score")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.models.regression_forest import RegressionForest
-from transfer_atlas.operators.annual import ANNUAL_KEY, TERRITORY_KEY, history, latest_year
-from transfer_atlas.runtime import materialize
+from transfer_atlas.operators.annual import TERRITORY_KEY, history, latest_year
+from transfer_atlas.runtime import concurrently, materialize
 from transfer_atlas.settings import ForecastSettings
 
 # Each lag feature, with the annual column that it repeats and how many rows back.
@@ -58,7 +58,8 @@ def _predict(train: DataFrame, rows: DataFrame, settings: ForecastSettings) -> D
 
 
 def _recent_years(examples: DataFrame, count: int) -> list[int]:
-    return [row.year for row in examples.select("year").distinct().orderBy(F.desc("year")).take(count)]
+    years = examples.select("year").distinct()
+    return [row.year for row in years.orderBy(F.desc("year")).take(count)]
 
 
 def _split_at(examples: DataFrame, year: int | None) -> tuple[DataFrame, DataFrame]:
@@ -75,12 +76,14 @@ def predict_year(
     return _predict(*_split_at(examples, year), settings).withColumn("absolute_error", error)
 
 
-def predict_next_year(annual: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def predict_next_year(
+    annual: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Forecast the year after the last published one, learning from all years so far."""
     window = history()
-    lags = [F.lag(column, rows - 1).over(window).alias(name) for name, (column, rows) in LAGS.items()]
+    lags = {name: F.lag(column, rows - 1).over(window) for name, (column, rows) in LAGS.items()}
     upcoming = (
-        annual.select(*ANNUAL_KEY, *lags, F.lead("year").over(window).alias("next_year"))
+        annual.withColumns({**lags, "next_year": F.lead("year").over(window)})
         .filter(F.col("next_year").isNull() & (F.col("year") == latest_year(annual)))
         .select(*TERRITORY_KEY, (F.col("year") + 1).alias("year"), *LAGS)
         .dropna()
@@ -153,10 +156,13 @@ def backtest(
     A year with no earlier one has nothing to learn from and gets no row.
     """
     test_years = _recent_years(examples, years) or [None]
-    return reduce(DataFrame.unionByName, (_replay(examples, settings, year) for year in test_years))
+    replays = [partial(_replay, examples, settings, year) for year in test_years]
+    return reduce(DataFrame.unionByName, concurrently(examples.sparkSession, *replays))
 
 
-def feature_importance(examples: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def feature_importance(
+    examples: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Each feature's importance in the forest, beside its plain correlation with the target."""
     train, _ = _split_at(examples, None)
     forest = _fit(train, settings)

@@ -56,7 +56,7 @@ def _grow(points: np.ndarray, depth: int, rng: np.random.Generator) -> Iterator[
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """A fitted forest. The arrays have a row per leaf, and ``leaves`` counts from 0 in each tree."""
+    """A fitted forest. The arrays have a row per leaf; ``leaves`` counts from 0 in each tree."""
 
     leaves: np.ndarray
     lows: np.ndarray
@@ -96,7 +96,8 @@ class IsolationForest:
         grown = offers.groupBy("tree").applyInArrow(grow, _LEAF).toArrow()
         table = grown.sort_by([("tree", "ascending"), ("leaf", "ascending")])
         lows, highs = (as_matrix(table[side].combine_chunks()) for side in ("low", "high"))
-        return cls(table["leaf"].to_numpy(), lows, highs, table["path_length"].to_numpy(), sample_size)
+        leaves, path_lengths = table["leaf"].to_numpy(), table["path_length"].to_numpy()
+        return cls(leaves, lows, highs, path_lengths, sample_size)
 
     @cached_property
     def _bit_sets(self) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:

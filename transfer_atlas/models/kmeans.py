@@ -73,7 +73,7 @@ def _step(
     ends = np.cumsum([len(centres) for _, centres in runs])
     for (_, centres), total in zip(runs, np.split(totals, ends[:-1])):
         sizes, moved, costs = total[:, :3].T
-        means = np.divide(total[:, 3:], sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        means = np.divide(total[:, 3:], total[:, :1], out=centres.copy(), where=total[:, :1] > 0)
         inertia = max(float(costs.sum() - sizes @ ((means - centres) ** 2).sum(axis=1)), 0.0)
         clustering = Clustering(centres, means, sizes.astype(np.int64), inertia)
         results.append((clustering, moved.sum() / sizes.sum()))

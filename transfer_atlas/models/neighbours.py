@@ -38,8 +38,8 @@ def _split(cells: DataFrame, dimensions: int) -> DataFrame:
     options = []
     for axis in range(dimensions):
         cuts = F.percentile_approx(F.col("point")[axis] + nudge, fractions, 200)
-        width = F.array_max(cuts) - F.array_min(cuts)
-        options.append(F.struct(width.alias("width"), F.lit(axis).alias("axis"), cuts.alias("cuts")))
+        width = (F.array_max(cuts) - F.array_min(cuts)).alias("width")
+        options.append(F.struct(width, F.lit(axis).alias("axis"), cuts.alias("cuts")))
     splits = cells.groupBy("cell").agg(F.greatest(*options).alias("split"))
 
     coordinate = F.col("point")[F.col("split.axis")] + nudge
@@ -58,7 +58,8 @@ def _match(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
     for block in visitors.to_batches(max(_BLOCK // len(residents), 1)):
         if not block.num_rows:
             continue
-        squared = sum((x[:, None] - axis) ** 2 for x, axis in zip(as_matrix(block["point"]).T, axes))
+        visiting = as_matrix(block["point"]).T
+        squared = sum((x[:, None] - axis) ** 2 for x, axis in zip(visiting, axes))
         squared[block["territory_id"].to_numpy()[:, None] == ids.to_numpy()] = np.inf
         rows, nearest, least = np.arange(len(squared)), [], []
         for _ in range(count):
@@ -89,7 +90,9 @@ def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     return sides[0].cogroup(sides[1]).applyInArrow(match, _MATCHES)
 
 
-def _cells_in_reach(seekers: DataFrame, cells: DataFrame, levels: int, dimensions: int) -> DataFrame:
+def _cells_in_reach(
+    seekers: DataFrame, cells: DataFrame, levels: int, dimensions: int
+) -> DataFrame:
     """Pair each seeker with every cell whose bounding box is closer than its ``reach``."""
     point, axes = F.col("point"), range(dimensions)
     gaps = (f"greatest(low[{a}] - point[{a}], point[{a}] - high[{a}], 0)" for a in axes)
@@ -129,7 +132,7 @@ def nearest_peers(located: DataFrame, count: int = 5, cell_rows: int = 2000) ->
     if levels:
         matches = materialize(matches)
         reach = F.nvl(F.get("peers", count - 1)["distance"], F.lit(float("inf")))
-        seekers = matches.select(*TERRITORY_KEY, "point", F.col("cell").alias("home"), reach.alias("reach"))
+        seekers = matches.withColumnRenamed("cell", "home").withColumn("reach", reach).drop("peers")
         visits = _cells_in_reach(seekers, cells, levels, dimensions)
         abroad = visits.filter(F.col("cell") != F.col("home"))
         matches = matches.unionByName(_search(abroad, cells, count))

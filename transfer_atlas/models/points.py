@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import double_array, uniform_hash
+from transfer_atlas.functions.numeric import sql_double, uniform_hash
 from transfer_atlas.runtime import materialize
 
 
@@ -30,20 +30,19 @@ def point_set(
     return materialize(distinct.agg(F.count("*").alias("weight"), draw.alias("draw")))
 
 
-def squared_distances(centres: np.ndarray) -> Column:
-    """An array of the squared distances from ``point`` to each centre."""
+def _squared_distance(centre: np.ndarray) -> str:
+    return " + ".join(f"pow(point[{axis}] - {sql_double(x)}, 2)" for axis, x in enumerate(centre))
 
-    def to(centre: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda x, y: (x - y) * (x - y))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.array(*map(double_array, centres)), to)
+def squared_distances(centres: np.ndarray) -> Column:
+    """An array of the squared distances from ``point`` to each centre."""
+    return F.expr(f"array({', '.join(map(_squared_distance, centres))})")
 
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The index of the centre nearest to ``point``, the lowest on a tie."""
-    ranked = F.transform(squared_distances(centres), lambda d, i: F.struct(d, i.alias("index")))
-    return F.array_min(ranked)["index"]
+    options = (f"({_squared_distance(c)} AS cost, {i} AS centre)" for i, c in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(options)})).centre")
 
 
 def representatives(points: DataFrame, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -53,17 +52,16 @@ def representatives(points: DataFrame, size: int) -> dict[int, tuple[np.ndarray,
     origin, so rare far-out points are kept; compare Bachem, Lucic and Krause, "Scalable k-Means
     Clustering via Lightweight Coresets", 2018. Groups are numbered, and there are few of them.
     """
-    length = F.sqrt(F.aggregate("point", F.lit(1e-12), lambda total, x: total + x * x))
-    weighed = points.withColumn("pull", F.col("weight") * length)
+    length = "sqrt(aggregate(point, 1e-12d, (total, x) -> total + x * x))"
+    weighed = points.withColumn("pull", F.expr(f"weight * {length}"))
     totals = weighed.groupBy("group").agg(F.count("*"), F.sum("pull")).collect()
     if not totals:
         return {}
-    shares = (f"WHEN {group} THEN 1 / {count} + pull / {pull!r}d" for group, count, pull in totals)
-    share = F.expr(f"CASE `group` {' '.join(shares)} END")
-    chance = F.least(share * size / 2, F.lit(1.0))
+    shares = " ".join(f"WHEN {g} THEN 1 / {n} + pull / {sql_double(pull)}" for g, n, pull in totals)
     drawn = (
-        weighed.filter(F.col("draw") <= chance)
-        .select("group", "draw", "point", (F.col("weight") / chance).alias("weight"))
+        weighed.withColumn("chance", F.expr(f"least(CASE `group` {shares} END * {size} / 2, 1)"))
+        .filter("draw <= chance")
+        .selectExpr("`group`", "draw", "point", "weight / chance AS weight")
         .toArrow()
         .sort_by("draw")
     )

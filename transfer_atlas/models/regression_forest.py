@@ -19,7 +19,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import uniform_hash
+from transfer_atlas.functions.numeric import log_bin, uniform_hash
 from transfer_atlas.runtime import concurrently, materialize
 from transfer_atlas.settings import ForecastSettings
 
@@ -44,7 +44,7 @@ def _thresholds(train: DataFrame, bins: Mapping[str, int], label: str) -> Thresh
     """
     tally = (
         train.unpivot(F.abs(label).alias("size"), list(bins), "feature", "value")
-        .groupBy("feature", F.floor(F.asinh("value") * _GRID).alias("step"))
+        .groupBy("feature", log_bin("value", _GRID).alias("step"))
         .agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transfer_atlas.functions.numeric import sql_double
 
-def _filled(feature: str) -> Column:
-    return F.coalesce(F.col(feature).cast("double"), F.lit(0.0))
+
+def _filled(feature: str) -> str:
+    return f"coalesce(double({feature}), 0)"
 
 
 @dataclass(frozen=True)
@@ -30,21 +32,25 @@ class Scaler:
     def fit(cls, table: DataFrame, features: Sequence[str]) -> Scaler:
         """Measure the features in one pass."""
         values = [_filled(feature) for feature in features]
-        means = [F.nvl(F.avg(value), F.lit(0.0)) for value in values]
-        deviations = [F.when(F.min(v) < F.max(v), F.stddev_pop(v)).otherwise(0.0) for v in values]
-        measured = table.agg(F.array(*means), F.array(*deviations), F.count("*")).first()
+        means = ", ".join(f"coalesce(avg({value}), 0)" for value in values)
+        deviations = ", ".join(f"if(min({v}) < max({v}), stddev_pop({v}), 0)" for v in values)
+        measured = table.selectExpr(f"array({means})", f"array({deviations})", "count(*)").first()
         return cls(list(features), *measured)
 
-    def scores(self) -> list[Column]:
-        """A ``z_`` column per feature; a constant feature scores 0."""
+    def _formulas(self) -> list[str]:
         return [
-            ((_filled(name) - mean) / deviation if deviation else F.lit(0.0)).alias(f"z_{name}")
-            for name, mean, deviation in zip(self.features, self.means, self.deviations)
+            f"({_filled(name)} - {sql_double(mean)}) / {sql_double(spread)}" if spread else "0d"
+            for name, mean, spread in zip(self.features, self.means, self.deviations)
         ]
 
+    def scores(self) -> list[Column]:
+        """A ``z_`` column per feature; a constant feature scores 0."""
+        named = zip(self._formulas(), self.features)
+        return [F.expr(f"{formula} AS z_{feature}") for formula, feature in named]
+
     def point(self) -> Column:
         """The scores as one array."""
-        return F.array(*self.scores())
+        return F.expr(f"array({', '.join(self._formulas())})")
 
     def locate(self, values: Sequence[float]) -> list[float]:
         """The scores of one set of feature values."""

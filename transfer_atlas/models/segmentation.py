@@ -63,7 +63,10 @@ class Segmentation:
     silhouettes: dict[int, float]
 
     @classmethod
-    def fit(cls, space: FeatureSpace, settings: ClusterSettings = ClusterSettings()) -> Segmentation:
+    def fit(
+        cls, space: FeatureSpace, settings: ClusterSettings = ClusterSettings()
+    ) -> Segmentation:
+        """Cluster the territories for every count in the settings, and score each result."""
         points = point_set(space.located(), TERRITORY_KEY, settings.seed)
         clusterings = best_clusterings(points, settings)
         labellings = [nearest_centre(run.centres) for run in clusterings.values()]

@@ -102,7 +102,7 @@ def _divide(members: DataFrame, cell_count: int) -> dict[int, _Cells]:
 
 
 def _mean_distances(points: np.ndarray, cells: _Cells, partners: float) -> np.ndarray:
-    """Each point's mean distance to a cluster, in three rows: lower bound, estimate, upper bound."""
+    """Each point's mean distance to a cluster, as rows: lower bound, estimate, upper bound."""
     shares, spreads = (cells.sizes / partners).astype(np.float32), cells.spreads.astype(np.float32)
     bounds = [
         (np.sqrt(block) @ shares, np.sqrt(block + spreads) @ shares)
@@ -118,12 +118,14 @@ def _silhouettes(points: np.ndarray, own: _Cells, others: Sequence[_Cells]) -> n
     if own.sizes.sum() == 1:
         return np.zeros((3, len(points)))
     within = _mean_distances(points, own, own.sizes.sum() - 1)[::-1]
-    between = np.min([_mean_distances(points, cells, cells.sizes.sum()) for cells in others], axis=0)
+    between = np.min([_mean_distances(points, c, c.sizes.sum()) for c in others], axis=0)
     larger = np.maximum(within, between)
     return np.divide(between - within, larger, out=np.zeros_like(larger), where=larger > 0)
 
 
-def _score(members: DataFrame, cells: dict[int, _Cells], labellings: int) -> dict[int, ClusterScore]:
+def _score(
+    members: DataFrame, cells: dict[int, _Cells], labellings: int
+) -> dict[int, ClusterScore]:
     """Score the points of every group against the cells of all groups in its labelling."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +154,7 @@ def cluster_silhouettes(
     """
     count = len(labellings)
     groups = F.array(*(label * count + index for index, label in enumerate(labellings)))
-    members = materialize(points.select("point", "weight", "draw", F.explode(groups).alias("group")))
+    members = materialize(points.withColumn("group", F.explode(groups)))
     if members.isEmpty():
         return [{} for _ in labellings]
     for cell_count in _CELL_COUNTS:

@@ -46,8 +46,8 @@ def area_rollup(annual: DataFrame, territories: DataFrame, states: DataFrame) ->
 
 def size_classes(territories: DataFrame) -> DataFrame:
     """The size class of every registered territory with a usable population."""
-    classes = territories.select("territory_id", size_class(F.col("population")).alias("size_class"))
-    return classes.filter(F.col("size_class").isNotNull())
+    classed = territories.withColumn("size_class", size_class(F.col("population")))
+    return classed.select("territory_id", "size_class").dropna()
 
 
 def by_size_class(annual: DataFrame, territories: DataFrame) -> DataFrame:

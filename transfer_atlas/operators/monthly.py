@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.bands import risk_band
@@ -30,6 +30,16 @@ def recent_years(annual: DataFrame, rules: MonthlyRules = MonthlyRules()) -> Dat
     return annual.filter(F.col("year") >= rules.first_year)
 
 
+def recent_or_last_years(annual: DataFrame, rules: MonthlyRules = MonthlyRules()) -> DataFrame:
+    """The recent years and each territory's last: all that the latest year and its months need.
+
+    Keeping only these lets a job store a small table in place of scanning a large one again.
+    """
+    last = F.max("year").over(Window.partitionBy("territory_id"))
+    needed = annual.withColumn("needed_from", F.least(last, F.lit(rules.first_year)))
+    return needed.filter("year >= needed_from").drop("needed_from")
+
+
 def monthly_table(annual: DataFrame, rules: MonthlyRules = MonthlyRules()) -> DataFrame:
     """Twelve rows for each recent annual row: payment, withdrawal, rate, gap and risk band.
 

@@ -70,7 +70,9 @@ def with_rank(rows: DataFrame, value: str, by: Sequence[str], spread_by: str) ->
     rank_of_last = F.min(F.col("_before") + F.col("_rank")).over(Window.partitionBy(*by, "_last"))
     borders = (
         local.groupBy(*by, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min(value).alias("_last"), F.max("_rank").alias("_rank"))
+        .agg(
+            F.count("*").alias("_rows"), F.min(value).alias("_last"), F.max("_rank").alias("_rank")
+        )
         .withColumn("_before", _sum_of_earlier_slices("_rows", by))
         .withColumn("_last_rank", rank_of_last)
         .select(

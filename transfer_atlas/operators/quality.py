@@ -82,6 +82,7 @@ def year_holes(annual: DataFrame) -> DataFrame:
     previous = F.lag("year").over(Window.partitionBy("territory_id").orderBy("year"))
     before, after = F.col("previous"), F.col("year")
     published = series.agg(F.collect_set("year")).scalar()
+    unpublished = F.forall("published", lambda year: (year <= before) | (year >= after))
     return (
         series.withColumns({"previous": previous.cast("long"), "published": published})
         .filter(after - before > 1)
@@ -90,7 +91,7 @@ def year_holes(annual: DataFrame) -> DataFrame:
             (before + 1).cast("int").alias("first_missing"),
             (after - 1).alias("last_missing"),
             (after - before - 1).try_cast("int").alias("missing_years"),
-            F.forall("published", lambda y: (y <= before) | (y >= after)).alias("missing_everywhere"),
+            unpublished.alias("missing_everywhere"),
         )
     )
 

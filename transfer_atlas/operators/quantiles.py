@@ -1,26 +1,26 @@
 """Exact quantiles of groups of any size.
 
-Spark's own ``percentile`` gathers a group's values in one task. Here a sketch only narrows down
-a bracket that must hold the quantile, until the bracket is small. One more scan counts the values
-below it and orders those inside, so the answer is exact and few values are ever shuffled.
+Spark's own ``percentile`` gathers a group's values in one task. Here a first scan only counts
+them in bins, which shows the bin that holds each wanted rank. A crowded bin is cut finer, and a
+last scan orders the values inside it. The answer is exact, and few values are ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import double_array
+from transfer_atlas.functions.numeric import log_bin
 from transfer_atlas.operators.skew import BROADCAST_ROW_LIMIT
 from transfer_atlas.runtime import materialize
 
-# A sketch marks off a bracket in this many equal steps, each right to a quarter of a step.
-_STEPS = 1000
-# A new bracket spans the quantile's steps and one spare on each side, plus the sketch's error.
-_STEPS_KEPT = 5
+# Bins per unit of the logarithm in the first scan, and per crowded bin in later ones.
+_BINS = 1024
+# A search is for the value at one of the two ranks around a quantile. ``_weight`` is that value's
+# part in the interpolation, and ``_rank`` counts from 0 within the bin reached so far.
+_SEARCH = ("_quantile", "_side", "_weight", "_log_bin", "_rank")
 
 
 def exact_quantiles(
@@ -28,77 +28,71 @@ def exact_quantiles(
     column: str,
     fractions: Mapping[str, float],
     by: Sequence[str] = (),
-    bracket_rows: int = 1_000_000,
+    bin_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per group that has a value, with a linearly interpolated quantile per fraction.
 
-    ``rows`` is scanned twice, and once more for every 200-fold that a group exceeds 200 times
-    ``bracket_rows``; materialize it if it is costly. Group keys must not be null.
+    ``rows`` is scanned twice, and again while a wanted bin holds over ``bin_rows`` values that
+    are not all equal; materialize it if it is costly. Group keys must not be null.
     """
-    target = [*by, "_quantile"]
-    values = rows.filter(F.col(column).isNotNull()).select(
-        *by,
-        F.col(column).cast("double").alias("_value"),
-        F.explode(F.lit(list(fractions))).alias("_quantile"),
+    values = rows.filter(F.isnotnull(column)).select(
+        *by, F.col(column).cast("double").alias("_value"), log_bin(column, _BINS).alias("_log_bin")
     )
-    bracketed = values.withColumns({"_low": F.lit(float("-inf")), "_high": F.lit(float("inf"))})
+    searches = _first_bins(values, fractions, by)
     while True:
-        brackets = materialize(_narrow(bracketed, target, fractions))
-        count, widest = brackets.agg(F.count("*"), F.max("_inside")).first()
-        lookup = F.broadcast(brackets) if count <= BROADCAST_ROW_LIMIT else brackets
-        bracketed = values.join(lookup, target)
-        if (widest or 0) * _STEPS_KEPT / _STEPS <= bracket_rows:
-            break
-    return _select(bracketed, by, list(fractions))
-
-
-def _narrow(bracketed: DataFrame, target: list[str], fractions: Mapping[str, float]) -> DataFrame:
-    """The next, narrower bracket of every quantile, with the quantile's exact position."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    inside = F.when((value > low) & (value < high), value)
-    steps = double_array(step / _STEPS for step in range(_STEPS + 1))
-    counted = bracketed.groupBy(*target, "_low", "_high").agg(
-        F.count("*").alias("_rows"),
-        F.count_if(value <= low).alias("_below"),
-        F.count(inside).alias("_inside"),
-        F.percentile_approx(inside, steps, 4 * _STEPS).alias("_marks"),
+        searches = materialize(searches)
+        count, fullest = searches.selectExpr("count(*)", "max(if(_low < _high, _rows, 0))").first()
+        lookup = F.broadcast(searches) if count <= BROADCAST_ROW_LIMIT else searches
+        inside = values.join(lookup, [*by, "_log_bin"]).filter("_value BETWEEN _low AND _high")
+        if (fullest or 0) <= bin_rows:
+            return _interpolate(_narrow(inside, by, F.col("_value")), by, list(fractions))
+        finer = F.expr(f"floor(try_divide(_value - _low, _high - _low) * {_BINS})")
+        searches = _narrow(inside, by, finer)
+
+
+def _histogram(values: DataFrame, by: Sequence[str], bins: Column | str) -> DataFrame:
+    """Each bin's ``_low`` and ``_high`` value, its ``_rows``, and the rows ``_before`` it."""
+    counted = values.groupBy(*by, bins).agg(
+        *map(F.expr, ("min(_value) AS _low", "max(_value) AS _high", "count(*) AS _rows"))
     )
+    reached = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_low"))
+    return counted.withColumn("_before", reached - F.col("_rows"))
+
+
+def _bin_of_rank(histogram: DataFrame) -> DataFrame:
+    within = histogram.withColumn("_rank", F.expr("_rank - _before")).drop("_before")
+    return within.filter("_rank >= 0 AND _rank < _rows")
+
+
+def _first_bins(values: DataFrame, fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """Start every search. A group has no more bins than the range of a double allows."""
     # Decimal fractions keep a position such as 0.03 * 100 a whole number.
-    fraction = F.create_map(
-        *(F.lit(part) for name, f in fractions.items() for part in (name, Decimal(str(f))))
-    )[F.col("_quantile")]
-
-    def step_of(rank: Column) -> Column:
-        return F.try_divide((rank - F.col("_below")) * _STEPS, F.col("_inside"))
-
-    first = F.least(F.floor(step_of(F.floor("_position"))) - 1, F.lit(_STEPS))
-    last = F.greatest(F.ceil(step_of(F.ceil("_position") + 1)) + 1, F.lit(0))
-    return counted.withColumn("_position", fraction * (F.col("_rows") - 1)).select(
-        *target,
-        "_position",
-        "_inside",
-        F.coalesce(F.get("_marks", first.try_cast("int")), low).alias("_low"),
-        F.coalesce(F.get("_marks", last.try_cast("int")), high).alias("_high"),
+    wanted = ", ".join(
+        f"('{name}', {side}, {fraction}BD * (_count - 1))"
+        for name, fraction in fractions.items()
+        for side in (0, 1)
+    )
+    return _bin_of_rank(
+        _histogram(values, by, "_log_bin")
+        .withColumn("_count", F.sum("_rows").over(Window.partitionBy(*by)))
+        .selectExpr("*", f"inline(array({wanted})) AS (_quantile, _side, _position)")
+        .selectExpr(
+            "* EXCEPT (_count, _position)",
+            "bigint(floor(_position)) + _side AS _rank",
+            "double(if(_side = 1, _position % 1, 1 - _position % 1)) AS _weight",
+        )
+        .filter("_weight > 0")
     )
 
 
-def _select(bracketed: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
-    """Order the distinct values in each bracket and interpolate at the quantile's position."""
-    in_order = Window.partitionBy(*by, "_quantile").orderBy("_value")
-    reached = (
-        bracketed.filter(F.col("_value") <= F.col("_high"))
-        .groupBy(*by, "_quantile", "_position", F.greatest("_value", "_low").alias("_value"))
-        .count()
-        .withColumn("_reached", F.sum("count").over(in_order))
-    )
+def _narrow(inside: DataFrame, by: Sequence[str], bins: Column) -> DataFrame:
+    """Cut the bin of every search into ``bins``, and go on in the one that holds its rank."""
+    return _bin_of_rank(_histogram(inside, [*by, *_SEARCH], bins.alias("_bin"))).drop("_bin")
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_reached") > rank, F.col("_value")))
 
-    lower, upper = value_at(F.floor("_position")), value_at(F.ceil("_position"))
-    share = (F.col("_position") % 1).cast("double")
-    result = F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
-    found = reached.groupBy(*by, "_quantile", "_position").agg(result.alias("_result"))
-    return found.groupBy(*by).agg(
-        *(F.max(F.when(F.col("_quantile") == name, F.col("_result"))).alias(name) for name in names)
-    )
+def _interpolate(found: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
+    def quantile(name: str) -> Column:
+        value = f"if(_quantile = '{name}', _low, NULL)"
+        return F.expr(f"if(min({value}) = max({value}), min({value}), sum({value} * _weight))")
+
+    return found.groupBy(*by).agg(*(quantile(name).alias(name) for name in names))

@@ -159,10 +159,11 @@ def withdrawal_delays(payments: DataFrame, withdrawals: DataFrame) -> DataFrame:
         .filter(latest >= released)
         .drop("latest")
     )
+    salted_times = times.withColumn("salt", salt("withdrawn_at", _WITHDRAWAL_SALTS))
     searched = (
         spans.filter(earliest < released)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_WITHDRAWAL_SALTS - 1))))
-        .join(times.withColumn("salt", salt("withdrawn_at", _WITHDRAWAL_SALTS)), ["payment_id", "salt"])
+        .join(salted_times, ["payment_id", "salt"])
         .filter(F.col("withdrawn_at") >= released)
         .groupBy("payment_id", "territory_id", "released_at")
         .agg(F.min("withdrawn_at").alias("earliest"))
@@ -175,14 +176,15 @@ def withdrawal_delays(payments: DataFrame, withdrawals: DataFrame) -> DataFrame:
 def calibrate_seasonality(
     payments: DataFrame, withdrawals: DataFrame, rules: MonthlyRules = MonthlyRules()
 ) -> DataFrame:
-    """The measured weight and withdrawal factor of each calendar month, beside the assumed weight."""
+    """The measured weight and withdrawal factor of each month, beside the assumed weight."""
     positive = F.when(F.col("paid_cents") > 0, F.col("paid_cents"))
-    calendar = payments.sparkSession.range(1, 13, numPartitions=1)
+    calendar = payments.sparkSession.range(1, 13, numPartitions=1).selectExpr("int(id) AS month")
+    grants = [F.count(positive).alias("payment_count"), F.sum(positive).alias("granted")]
     months = (
         ledger(payments, withdrawals, "month")
-        .unionByName(calendar.select(F.col("id").cast("int").alias("month")), allowMissingColumns=True)
+        .unionByName(calendar, allowMissingColumns=True)
         .groupBy("month")
-        .agg(F.count(positive).alias("payment_count"), F.sum(positive).alias("granted"), *cent_totals())
+        .agg(*grants, *cent_totals())
     )
     all_twelve = Window.partitionBy()
     overall_mean = F.try_divide(

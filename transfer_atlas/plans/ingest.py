@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.runtime import cached
 from transfer_atlas.settings import Programme
-from transfer_atlas.sources.delivery import judge_lines, loaded_rows, rejected_lines
-from transfer_atlas.sources.outputs import LOADED_ROWS, QUARANTINE, OutputFolder
+from transfer_atlas.sources.delivery import judge_lines
+from transfer_atlas.sources.outputs import INGESTED, LOADED_ROWS, QUARANTINE, OutputFolder
 
 
-def ingest(lines: DataFrame, outputs: OutputFolder, programme: Programme = Programme()) -> DataFrame:
+def ingest(
+    lines: DataFrame, outputs: OutputFolder, programme: Programme = Programme()
+) -> DataFrame:
     """Save the programme's rows and quarantine the bad lines; return the rows as saved.
 
-    Every line is parsed once, and no line can stop the job.
+    One write, partitioned by outcome, fills both tables. So every line is parsed once, nothing
+    is cached or shuffled, and the quarantine always belongs to the rows beside it. No line can
+    stop the job.
     """
-    wanted = (
-        judge_lines(lines, programme)
-        .filter(F.col("outcome").isin("loaded", "rejected"))
-        .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
-    )
-    with cached(wanted) as judged:
-        outputs.save(QUARANTINE, rejected_lines(judged))
-        return outputs.save(LOADED_ROWS, loaded_rows(judged))
+    kept = judge_lines(lines, programme).filter(F.col("outcome").isin("loaded", "rejected"))
+    writer = kept.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{outputs.root}/{INGESTED}", mode="overwrite")
+    for table in (LOADED_ROWS, QUARANTINE):
+        if not outputs.exists(table):
+            outputs.empty(table)
+    return outputs.read(LOADED_ROWS)

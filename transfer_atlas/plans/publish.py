@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from transfer_atlas.operators.annual import annual_table
 from transfer_atlas.operators.monthly import monthly_table
 from transfer_atlas.operators.summary import summarise
+from transfer_atlas.runtime import concurrently, materialize
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources.outputs import (
     ANNUAL,
@@ -31,16 +32,30 @@ def save_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """Build and save the annual and monthly tables with one scan of the input; return both."""
     annual = save_annual(indicators, outputs, settings)
-    return annual, outputs.save(MONTHLY, monthly_table(annual, settings.monthly))
+    # The recent years fill few files, too few tasks for rows that are about to grow twelvefold.
+    spread = annual.repartition("territory_id")
+    return annual, outputs.save(MONTHLY, monthly_table(spread, settings.monthly))
 
 
-def publish(indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()) -> None:
-    """Replace the annual table, the monthly table, its narrow series and the summary.
+def withdraw_summary(outputs: OutputFolder) -> None:
+    """Empty an earlier summary, so that it cannot vouch for a mix of old and new outputs."""
+    if outputs.exists(TABLE_SUMMARY):
+        outputs.empty(TABLE_SUMMARY)
 
-    An earlier summary is emptied first and the new one written last, so a run that stops in
-    between never leaves a summary that vouches for a mix of old and new tables.
+
+def publish(
+    indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
+) -> DataFrame:
+    """Replace the annual table, the monthly table, its narrow series and, last, the summary.
+
+    Returns the summary, which stays readable when the saved one is rewritten.
     """
-    outputs.empty(TABLE_SUMMARY)
+    withdraw_summary(outputs)
     annual, monthly = save_tables(indicators, outputs, settings)
-    outputs.save(MONTHLY_SERIES, monthly)
-    outputs.save(TABLE_SUMMARY, summarise(annual, monthly))
+    summary, _ = concurrently(
+        outputs.spark,
+        lambda: materialize(summarise(annual, monthly)),
+        lambda: outputs.save(MONTHLY_SERIES, monthly),
+    )
+    outputs.save(TABLE_SUMMARY, summary)
+    return summary

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from transfer_atlas.operators.summary import summarise
 from transfer_atlas.plans.ingest import ingest
-from transfer_atlas.plans.publish import publish
+from transfer_atlas.plans.publish import publish, withdraw_summary
+from transfer_atlas.plans.revise import merge_and_report, merge_monthly
 from transfer_atlas.plans.training import refit_models
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources.outputs import (
@@ -17,6 +18,7 @@ from transfer_atlas.sources.outputs import (
     CLUSTERS,
     FORECAST_METRICS,
     MONTHLY,
+    MONTHLY_SERIES,
     PREDICTIONS,
     SUMMARY,
     OutputFolder,
@@ -34,13 +36,12 @@ _MODEL_FIELDS = {
 }
 
 
-def complete_summary(outputs: OutputFolder) -> DataFrame:
-    """Rewrite the summary from the saved tables and metrics, which marks the run as finished."""
+def _complete(summary: DataFrame, outputs: OutputFolder) -> DataFrame:
+    """Save the tables' summary with the models' fields, which marks the run as finished."""
     model_fields = {
         name: outputs.read(record).select(field).scalar()
         for name, (record, field) in _MODEL_FIELDS.items()
     }
-    summary = summarise(outputs.read(ANNUAL), outputs.read(MONTHLY))
     return outputs.save(SUMMARY, summary.withColumns(model_fields))
 
 
@@ -48,9 +49,28 @@ def refresh(
     indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace every output from a long indicator table, and return the summary as saved."""
-    publish(indicators, outputs, settings)
+    summary = publish(indicators, outputs, settings)
+    refit_models(outputs, settings)
+    return _complete(summary, outputs)
+
+
+def refresh_models(outputs: OutputFolder, settings: Settings = Settings()) -> DataFrame:
+    """Replace the models' outputs and the summary from the saved tables; return the summary."""
+    summary = summarise(outputs.read(ANNUAL), outputs.read(MONTHLY))
+    withdraw_summary(outputs)
     refit_models(outputs, settings)
-    return complete_summary(outputs)
+    return _complete(summary, outputs)
+
+
+def refresh_with_revisions(
+    revisions: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
+) -> DataFrame:
+    """Carry revisions through every saved output, and return the monthly changes by year."""
+    withdraw_summary(outputs)
+    report = merge_and_report(revisions, outputs, settings)
+    merge_monthly(revisions, outputs, settings, MONTHLY_SERIES)
+    refresh_models(outputs, settings)
+    return report
 
 
 def refresh_from_delivery(

@@ -54,8 +54,12 @@ def run_anomaly_detection(
 ) -> DataFrame:
     """Save the flagged territory-months, most unusual first; return all months with scores."""
     scored, _ = anomalies.detect(monthly, MONTHLY_KEY, ESTIMATED_FEATURES, settings.anomalies)
-    outputs.save(ANOMALIES, anomalies.flagged(scored).orderBy("anomaly_score", *MONTHLY_KEY))
-    outputs.save(ANOMALY_METRICS, anomalies.detection_metrics(scored))
+    most_unusual_first = anomalies.flagged(scored).orderBy("anomaly_score", *MONTHLY_KEY)
+    concurrently(
+        outputs.spark,
+        lambda: outputs.save(ANOMALIES, most_unusual_first),
+        lambda: outputs.save(ANOMALY_METRICS, anomalies.detection_metrics(scored)),
+    )
     return scored
 
 

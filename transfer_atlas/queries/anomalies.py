@@ -11,25 +11,27 @@ from pyspark.sql import functions as F
 from transfer_atlas.models import anomalies
 from transfer_atlas.models.anomalies import ESTIMATED_FEATURES, OBSERVED_FEATURES, VERDICT
 from transfer_atlas.models.scaling import standardise
-from transfer_atlas.operators.annual import chosen_year
+from transfer_atlas.operators.annual import annual_figures, annual_table, chosen_year
 from transfer_atlas.operators.charts import most_anomalous
 from transfer_atlas.operators.monthly import MONTHLY_KEY, monthly_table, recent_years
 from transfer_atlas.operators.ordering import with_position
 from transfer_atlas.operators.transactions import OBSERVED_KEY, observed_monthly
 from transfer_atlas.plans.training import run_anomaly_detection, score_latest_year
-from transfer_atlas.queries.tables import annual_metrics
 from transfer_atlas.runtime import materialize
-from transfer_atlas.sources.inputs import PAYMENTS, WITHDRAWALS
+from transfer_atlas.sources.inputs import INDICATORS, PAYMENTS, WITHDRAWALS
 from transfer_atlas.sources.outputs import ANOMALY_METRICS, OBSERVED_ANOMALIES, OutputFolder
 
 
-def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly table, cheap to read again; only the annual rows behind it are stored."""
-    return monthly_table(materialize(recent_years(annual_metrics(spark, data_dir))))
+def _monthly(spark: SparkSession, data_dir: str, with_growth: bool = False) -> DataFrame:
+    """The monthly table, cheap to read again; only the annual rows behind it are stored.
 
+    Growth is no feature, and without it the scan can skip all but the recent years.
+    """
+    build = annual_table if with_growth else annual_figures
+    return monthly_table(materialize(recent_years(build(INDICATORS.read(spark, data_dir)))))
 
-def _flagged_in(spark: SparkSession, data_dir: str, year: int | None) -> DataFrame:
-    monthly = _monthly(spark, data_dir)
+
+def _flagged_in(monthly: DataFrame, year: int | None) -> DataFrame:
     scored, _ = anomalies.detect(monthly, MONTHLY_KEY, ESTIMATED_FEATURES)
     return anomalies.flagged(scored).filter(F.col("year") == chosen_year(monthly, year))
 
@@ -43,7 +45,8 @@ def monthly_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score every territory-month with an isolation forest, and save the most unusual 3%."""
-    scored = run_anomaly_detection(_monthly(spark, data_dir), OutputFolder(spark, output_dir))
+    monthly = _monthly(spark, data_dir, with_growth=True)
+    scored = run_anomaly_detection(monthly, OutputFolder(spark, output_dir))
     return scored.select(*MONTHLY_KEY, *ESTIMATED_FEATURES, *VERDICT)
 
 
@@ -56,12 +59,13 @@ def anomaly_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def flagged_months(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """A year's flagged months with all their figures, most unusual first."""
-    return with_position(_flagged_in(spark, data_dir, year), ["anomaly_score", *MONTHLY_KEY])
+    flagged = _flagged_in(_monthly(spark, data_dir, with_growth=True), year)
+    return with_position(flagged, ["anomaly_score", *MONTHLY_KEY])
 
 
 def anomaly_ranking(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The twenty names with the most flagged months in a year."""
-    return most_anomalous(_flagged_in(spark, data_dir, year))
+    return most_anomalous(_flagged_in(_monthly(spark, data_dir), year))
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

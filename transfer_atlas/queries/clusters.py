@@ -8,7 +8,7 @@ from transfer_atlas.models import segmentation
 from transfer_atlas.models.neighbours import nearest_peers
 from transfer_atlas.models.segmentation import FeatureSpace, Segmentation
 from transfer_atlas.operators.charts import cluster_overview
-from transfer_atlas.operators.monthly import monthly_table
+from transfer_atlas.operators.monthly import monthly_table, recent_or_last_years
 from transfer_atlas.plans.training import run_segmentation
 from transfer_atlas.queries.tables import annual_metrics
 from transfer_atlas.runtime import materialize
@@ -16,15 +16,19 @@ from transfer_atlas.sources.inputs import TERRITORIES
 from transfer_atlas.sources.outputs import CLUSTER_METRICS, OutputFolder
 
 
+def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The annual and monthly rows that the features draw on, from one scan of the input."""
+    annual = materialize(recent_or_last_years(annual_metrics(spark, data_dir)))
+    return annual, monthly_table(annual)
+
+
 def _space(spark: SparkSession, data_dir: str) -> FeatureSpace:
-    annual = annual_metrics(spark, data_dir)
-    return FeatureSpace.of(annual, monthly_table(annual))
+    return FeatureSpace.of(*_tables(spark, data_dir))
 
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest annual figures with each territory's mean withdrawal rate and gap."""
-    annual = annual_metrics(spark, data_dir)
-    return segmentation.territory_features(annual, monthly_table(annual))
+    return segmentation.territory_features(*_tables(spark, data_dir))
 
 
 def cluster_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:

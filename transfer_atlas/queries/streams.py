@@ -9,14 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transfer_atlas.sources.inputs import (
-    DELIVERY_LINES,
-    INDICATORS,
-    PAYMENTS,
-    REVISIONS,
-    TERRITORIES,
-    WITHDRAWALS,
-)
+from transfer_atlas.sources.inputs import TERRITORIES
 from transfer_atlas.sources.outputs import OutputFolder
 from transfer_atlas.streaming.indicators import (
     DeliveryIngest,
@@ -36,40 +29,35 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load CSV lines as they arrive, and tally what became of each file's lines."""
-    job = DeliveryIngest(OutputFolder(spark, output_dir))
-    return job.catch_up(DELIVERY_LINES.stream(spark, data_dir))
+    return DeliveryIngest(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_latest_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the revision now in force for every figure."""
-    job = RevisionsInForce(OutputFolder(spark, output_dir))
-    return job.catch_up(REVISIONS.stream(spark, data_dir))
+    return RevisionsInForce(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_yearly_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the total transferred in each year while indicator rows arrive."""
-    job = YearlyTrend(OutputFolder(spark, output_dir))
-    return job.catch_up(INDICATORS.stream(spark, data_dir))
+    return YearlyTrend(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_monthly_risk_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the monthly estimates summed by risk band while indicator rows arrive."""
-    job = MonthlyRiskTotals(OutputFolder(spark, output_dir))
-    return job.catch_up(INDICATORS.stream(spark, data_dir))
+    return MonthlyRiskTotals(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_observed_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the territory-months whose observed withdrawal rate is too low."""
-    job = RiskAlerts(OutputFolder(spark, output_dir))
-    return job.catch_up(PAYMENTS.stream(spark, data_dir), WITHDRAWALS.stream(spark, data_dir))
+    return RiskAlerts(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_daily_withdrawals(
@@ -77,7 +65,7 @@ def stream_daily_withdrawals(
 ) -> DataFrame:
     """Keep daily withdrawal counts and amounts per state."""
     job = DailyWithdrawals(OutputFolder(spark, output_dir), TERRITORIES.read(spark, data_dir))
-    return job.catch_up(WITHDRAWALS.stream(spark, data_dir))
+    return job.catch_up(data_dir)
 
 
 def stream_unclaimed_payments(
@@ -87,5 +75,4 @@ def stream_unclaimed_payments(
     period: timedelta = CLAIM_PERIOD,
 ) -> DataFrame:
     """Keep the instalments that nobody withdrew within thirty days."""
-    job = UnclaimedPayments(OutputFolder(spark, output_dir), period)
-    return job.catch_up(PAYMENTS.stream(spark, data_dir), WITHDRAWALS.stream(spark, data_dir))
+    return UnclaimedPayments(OutputFolder(spark, output_dir), period).catch_up(data_dir)

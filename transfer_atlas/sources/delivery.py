@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import finite_or_null
 from transfer_atlas.operators.annual import has_annual_key
-from transfer_atlas.operators.ordering import with_position
+from transfer_atlas.operators.ordering import with_running_sums
+from transfer_atlas.operators.skew import broadcast_if_small
+from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import PUBLISHED_FIELDS, Programme
 
 OUTCOMES = ("skipped", "rejected", "other_category", "loaded")
@@ -34,25 +36,30 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a CSV file or folder as ``line_no``, ``file_name`` and ``raw_line``.
 
     Lines are numbered from 1 across the files in path order, however Spark splits the files.
+    Only the line count of each split is shuffled, never a line.
     """
-    lines = spark.read.text(location).select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("raw_line"),
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(location).select(
+            *(f"_metadata.{field}" for field in (*split, "file_name")),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("raw_line"),
+        )
     )
-    numbered = with_position(lines, ["file_path", "file_block_start", "read_order"])
-    return numbered.select(F.col("position").alias("line_no"), "file_name", "raw_line")
+    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("read_order").alias("end"))
+    reached = with_running_sums(splits, split, {"reached": F.col("size")})
+    offsets = reached.select(*split, (F.col("reached") - F.col("end")).alias("offset"))
+    line_no = (F.col("read_order") + F.col("offset")).alias("line_no")
+    return lines.join(broadcast_if_small(offsets), split).select(line_no, "file_name", "raw_line")
 
 
-def _text(field: str) -> Column:
-    return F.nullif(F.col(field), F.lit(""))
+def _once(fields: Column) -> Column:
+    """A struct's fields as columns, behind a generator so that no filter computes them again."""
+    return F.inline(F.array(fields))
 
 
-def _number(field: str, pattern: str, data_type: str) -> Column:
-    digits = F.trim(field)
-    return F.when(digits.rlike(pattern), digits.try_cast(data_type))
+def _number(field: str, pattern: str, data_type: str) -> str:
+    return f"if(trim({field}) RLIKE r'{pattern}', try_cast({field} AS {data_type}), NULL)"
 
 
 def judge_lines(lines: DataFrame, programme: Programme = Programme()) -> DataFrame:
@@ -60,44 +67,41 @@ def judge_lines(lines: DataFrame, programme: Programme = Programme()) -> DataFra
 
     The reason is the first of 'bad_shape' (broken quoting or the wrong number of fields),
     'bad_key' (no usable code, name or year) and 'bad_value' (neither blank, NaN nor a finite
-    number). Headers and blank lines are skipped. Works on batches and on streams.
+    number). Headers and blank lines are skipped. Only a rejected line keeps its ``raw_line``.
+    Works on batches and on streams.
     """
     line, header = F.col("raw_line"), programme.csv_header
     opening = f"{header[0]},"
     is_header = line.startswith(opening) | line.startswith(_BYTE_ORDER_MARK + opening)
     schema = ", ".join(f"`{field}` string" for field in header)
-    parsed = lines.withColumns(
-        {
-            "skipped": line.isNull() | (line == "") | is_header,
-            "well_formed": line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z"),
-        }
-    )
-    # Filters are not pushed through a generator, so each line is parsed only once.
-    split = parsed.select("*", F.inline(F.array(F.from_csv(F.nvl(line, F.lit("")), schema, _DIALECT))))
-    typed = split.withColumns(
-        {
-            "territory_id": _number("co_mun", _INTEGER, "bigint"),
-            "territory_name": _text("no_mun"),
-            "year": _number("ano", _INTEGER, "int"),
-            "category": _text("social_categoria"),
-            "indicator": _text("social_subcategoria"),
-            "value": finite_or_null(_number("valor", _NUMBER, "double")),
-        }
-    )
+    typed = f"""struct(
+        {_number("co_mun", _INTEGER, "bigint")} AS territory_id,
+        nullif(no_mun, '') AS territory_name,
+        {_number("ano", _INTEGER, "int")} AS year,
+        nullif(social_categoria, '') AS category,
+        nullif(social_subcategoria, '') AS indicator,
+        {_number("valor", _NUMBER, "double")} AS value
+    )"""
     reason = (
         F.when(F.col("skipped"), None)
-        .when(~F.col("well_formed"), "bad_shape")
+        .when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z"), "bad_shape")
         .when(~has_annual_key(), "bad_key")
-        .when(F.col("value").isNull() & ~F.trim("valor").isin("", "NaN"), "bad_value")
+        .when(F.expr("value IS NULL AND trim(valor) NOT IN ('', 'NaN')"), "bad_value")
     )
     outcome = (
         F.when(F.col("skipped"), "skipped")
-        .when(F.col("reason").isNotNull(), "rejected")
+        .when(F.isnotnull("reason"), "rejected")
         .when(F.col("category") == programme.category, "loaded")
         .otherwise("other_category")
     )
-    return typed.withColumn("reason", reason).select(
-        *lines.columns, *PUBLISHED_FIELDS.values(), "reason", outcome.alias("outcome")
+    return (
+        lines.fillna({"raw_line": ""})
+        .select("*", _once(F.from_csv(line, schema, _DIALECT)))
+        .select("*", _once(F.expr(typed)))
+        .withColumns({"value": finite_or_null(F.col("value")), "skipped": (line == "") | is_header})
+        .select("*", _once(F.struct(reason.alias("reason"))))
+        .withColumn("raw_line", F.when(F.isnotnull("reason"), line))
+        .select(*lines.columns, *PUBLISHED_FIELDS.values(), "reason", outcome.alias("outcome"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from transfer_atlas.runtime import fresh_folder
+from transfer_atlas.runtime import fresh_folder, local_table
 from transfer_atlas.sources import files
 
 
@@ -51,11 +51,15 @@ _LAGS = (
 )
 _SCORE = "anomaly_flag int, anomaly_score double"
 
+# A delivery's two tables are partitions of one folder, so that a single write commits both.
+INGESTED = "ingested"
 LOADED_ROWS = Dataset(
-    "indicators", f"line_no bigint, {_KEY}, category string, indicator string, value double"
+    f"{INGESTED}/outcome=loaded",
+    f"line_no bigint, {_KEY}, category string, indicator string, value double",
 )
 QUARANTINE = Dataset(
-    "quarantine", "line_no bigint, file_name string, reason string, raw_line string"
+    f"{INGESTED}/outcome=rejected",
+    "line_no bigint, file_name string, reason string, raw_line string",
 )
 ANNUAL = Dataset("annual", _ANNUAL, by_year=True)
 MONTHLY = Dataset("monthly", _MONTHLY, by_year=True)
@@ -136,9 +140,12 @@ class OutputFolder:
         return self.read(dataset)
 
     def empty(self, dataset: Dataset) -> None:
-        """Replace the dataset by one without rows, if it was saved before."""
-        if self.is_complete(dataset):
-            self.save(dataset, self.spark.createDataFrame([], dataset.schema).limit(0))
+        """Save the dataset without any row."""
+        self.save(dataset, local_table(self.spark, [], dataset.schema))
+
+    def exists(self, dataset: Dataset) -> bool:
+        """Whether anything of the dataset is there."""
+        return files.exists(self.spark, self.location(dataset))
 
     def is_complete(self, dataset: Dataset) -> bool:
         """Whether the dataset is there and no write to it was cut short."""

@@ -13,6 +13,7 @@ from transfer_atlas.operators.monthly import monthly_table
 from transfer_atlas.operators.revisions import revisions_in_force
 from transfer_atlas.runtime import cached
 from transfer_atlas.sources import delivery
+from transfer_atlas.sources.inputs import DELIVERY_LINES, INDICATORS, REVISIONS
 from transfer_atlas.sources.outputs import LOADED_ROWS, QUARANTINE
 from transfer_atlas.streaming.job import StreamJob
 from transfer_atlas.streaming.tables import AppendTable, SnapshotTable, UpsertTable
@@ -28,14 +29,15 @@ class DeliveryIngest(StreamJob):
     """Loads CSV lines as they arrive, with a quarantine. The result is a tally per file."""
 
     name = "delivery_ingest"
+    feeds = (DELIVERY_LINES,)
 
     @property
     def loaded(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{LOADED_ROWS.name}", LOADED_ROWS.schema)
+        return AppendTable(self.spark, f"{self.folder}/indicators", LOADED_ROWS.schema)
 
     @property
     def quarantine(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{QUARANTINE.name}", QUARANTINE.schema)
+        return AppendTable(self.spark, f"{self.folder}/quarantine", QUARANTINE.schema)
 
     @property
     def tallies(self) -> AppendTable:
@@ -60,6 +62,7 @@ class RevisionsInForce(StreamJob):
     """Keeps the winning revision of every cell, however late or often revisions arrive."""
 
     name = "revisions_in_force"
+    feeds = (REVISIONS,)
 
     @property
     def winners(self) -> UpsertTable:
@@ -87,6 +90,7 @@ class _AnnualTotals(StreamJob):
     summed again.
     """
 
+    feeds = (INDICATORS,)
     groups: dict[str, str]
     counter: str
     amounts: tuple[str, ...]
@@ -114,8 +118,8 @@ class _AnnualTotals(StreamJob):
         return SnapshotTable(self.spark, f"{self.folder}/totals", ", ".join(columns))
 
     def transform(self, indicators: DataFrame) -> DataFrame:
-        programme = self.settings.programme
-        return annual_figures(self.relevant(indicators), programme).select(*ANNUAL_KEY, "total_value")
+        figures = annual_figures(self.relevant(indicators), self.settings.programme)
+        return figures.select(*ANNUAL_KEY, "total_value")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as current:

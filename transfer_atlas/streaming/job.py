@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from transfer_atlas.settings import Settings
+from transfer_atlas.sources.inputs import InputTable
 from transfer_atlas.sources.outputs import OutputFolder
 
 # No feed promises how late a row can be, so no job has a watermark and state only grows.
@@ -19,6 +20,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,6 +45,8 @@ class StreamJob(ABC):
     """
 
     name: str
+    # The input tables whose streams ``transform`` takes, in order.
+    feeds: tuple[InputTable, ...]
 
     def __init__(self, outputs: OutputFolder, settings: Settings = Settings()) -> None:
         self.spark = outputs.spark
@@ -60,9 +65,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer, from the tables as they stand."""
 
-    def start(self, *inputs: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '5 minutes', or only until the feeds are drained."""
+    def start(
+        self, data_dir: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as '5 minutes', or only until the feeds are drained.
+
+        ``files_per_batch`` splits a backlog, so that a stop repeats little of it.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        inputs = [feed.stream(self.spark, data_dir, files_per_batch) for feed in self.feeds]
         writer = (
             self.transform(*inputs)
             .writeStream.outputMode("update")
@@ -73,9 +84,9 @@ class StreamJob(ABC):
         with _state_defaults(self.spark):
             return writer.start()
 
-    def catch_up(self, *inputs: DataFrame) -> DataFrame:
+    def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process all that has arrived since the last stop, and return the result."""
-        query = self.start(*inputs)
+        query = self.start(data_dir, files_per_batch=files_per_batch)
         try:
             query.awaitTermination()
         finally:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transfer_atlas.runtime import local_table
 from transfer_atlas.sources import files
 
 
@@ -28,7 +29,7 @@ class _BatchFolders:
     def _finished(self, kind: str, before: float) -> list[int]:
         """Ids of the batches written in full. They run in turn, so only the last is in doubt."""
         folder = f"{self.location}/{kind}"
-        names = [name for name in files.child_names(self.spark, folder) if name.startswith("batch=")]
+        names = [n for n in files.child_names(self.spark, folder) if n.startswith("batch=")]
         ids = sorted(i for name in names if (i := int(name.removeprefix("batch="))) < before)
         if ids and not files.is_committed(self.spark, f"{folder}/batch={ids[-1]}"):
             ids.pop()
@@ -37,7 +38,7 @@ class _BatchFolders:
     def _read(self, kind: str, ids: Sequence[int]) -> DataFrame:
         schema, folder = f"{self.schema}, batch bigint", f"{self.location}/{kind}"
         if not ids:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={batch_id}" for batch_id in ids))
 
@@ -82,7 +83,8 @@ class UpsertTable(_BatchFolders):
         if batch_id == 0:
             self._write("snapshots", batch_id, rows.filter(self.keep))
         elif batch_id % self.snapshot_every == 0:
-            versions = self._versions(batch_id).unionByName(rows.withColumn("batch", F.lit(batch_id)))
+            stamped = rows.withColumn("batch", F.lit(batch_id))
+            versions = self._versions(batch_id).unionByName(stamped)
             self._write("snapshots", batch_id, self._newest(versions))
         else:
             self._write("changes", batch_id, rows)

@@ -15,6 +15,7 @@ from transfer_atlas.operators.transactions import (
     ledger,
     with_observed_risk,
 )
+from transfer_atlas.sources.inputs import PAYMENTS, WITHDRAWALS
 from transfer_atlas.sources.outputs import OutputFolder
 from transfer_atlas.streaming.job import StreamJob
 from transfer_atlas.streaming.tables import SnapshotTable, UpsertTable
@@ -26,6 +27,7 @@ class RiskAlerts(StreamJob):
     """Keeps the territory-months whose withdrawal rate is too low, and clears recovered ones."""
 
     name = "risk_alerts"
+    feeds = (PAYMENTS, WITHDRAWALS)
 
     @property
     def alerts(self) -> UpsertTable:
@@ -52,6 +54,7 @@ class DailyWithdrawals(StreamJob):
     """Keeps withdrawal counts and amounts per day and state; a late row counts on its own day."""
 
     name = "daily_withdrawals"
+    feeds = (WITHDRAWALS,)
 
     def __init__(self, outputs: OutputFolder, territories: DataFrame) -> None:
         super().__init__(outputs)
@@ -107,6 +110,7 @@ class UnclaimedPayments(StreamJob):
     """
 
     name = "unclaimed_payments"
+    feeds = (PAYMENTS, WITHDRAWALS)
     _PAYMENT = ("territory_id", "family_id", "ref_month", "amount_cents")
 
     def __init__(self, outputs: OutputFolder, period: timedelta = CLAIM_PERIOD) -> None:
