@@ -134,6 +134,8 @@ PAYMENTS = [
     (8, None, -3, _DEC, _RELEASE, 0),
     (9, 103, 50, _DEC, _RELEASE, -20_000),
     (10, 104, 7, _DEC, _RELEASE, 700),
+    # The same family and month, paid by a second territory.
+    (11, 104, 14, _DEC, _RELEASE, 700),
 ]
 WITHDRAWALS = [
     # 91.995% rounds up into the next band.

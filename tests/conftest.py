@@ -1,13 +1,14 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward, panel
+from tests.support import write_tables
 from transfer_atlas.sources.outputs import OutputFolder
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         # A zone with daylight saving time, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -44,15 +46,39 @@ def small_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
+
+
+@pytest.fixture(scope="session")
+def panel_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("panel"), **panel.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "outputs"))
 
 
 @pytest.fixture
-def many_partitions(spark):
+def session_setting(spark):
+    """A function that sets a Spark setting for the length of a test."""
+    with ExitStack() as undo:
+
+        def change(name, value):
+            spark.conf.set(name, value)
+            undo.callback(spark.conf.unset, name)
+
+        yield change
+
+
+@pytest.fixture
+def many_partitions(session_setting):
     """Keep small shuffles in several partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

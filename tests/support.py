@@ -61,6 +61,11 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def frame_of(spark, table):
+    """A pandas table as a DataFrame of several partitions."""
+    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False)).repartition(4)
+
+
 def numbered(rows):
     """The rows with a line number in front, stored in reverse so that order cannot be assumed."""
     return [(number, *row) for number, row in enumerate(rows, start=1)][::-1]

@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests import awkward
-from tests.support import assert_same_rows, expected, write_tables
+from tests.support import assert_same_rows, expected
 from transfer_atlas.queries import catalogue, sql
 
 QUERIES = catalogue()
@@ -37,12 +36,9 @@ UNROUNDED = {
 }
 
 
-@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
-def data_dir(request, tmp_path_factory):
-    if request.param == "generated":
-        return request.getfixturevalue("small_dir")
-    tables = awkward.TABLES if request.param == "awkward" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **tables)
+@pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("name", STATED)

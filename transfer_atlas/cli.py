@@ -17,6 +17,7 @@ from transfer_atlas.plans.dashboard import Dashboard
 from transfer_atlas.plans.training import model_report
 from transfer_atlas.queries import catalogue
 from transfer_atlas.settings import Settings
+from transfer_atlas.sources import files
 from transfer_atlas.sources.delivery import read_lines
 from transfer_atlas.sources.inputs import REVISIONS, TERRITORIES
 from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, SUMMARY, OutputFolder
@@ -90,6 +91,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> dict:
         "headline": _records(dashboard.headline())[0],
         "years": _records(dashboard.years()),
         "charts": {name: _records(table) for name, table in dashboard.charts(args.year).items()},
+        "scatter_plots": _records(dashboard.scatter_plots(args.year)),
     }
 
 
@@ -108,6 +110,8 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
 
 def _query(spark: SparkSession, args: Namespace) -> dict:
     """Run a named query and write its result to a new Parquet folder."""
+    if files.exists(spark, args.result_dir):
+        raise SystemExit(f"{args.result_dir} already exists")
     catalogue()[args.name](spark, args.data_dir).write.parquet(args.result_dir)
     return {"query": args.name, "rows": spark.read.parquet(args.result_dir).count()}
 

@@ -8,6 +8,8 @@ cells whose bounding boxes come closer than that, and finds them by descending t
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from transfer_atlas.runtime import materialize
 _FAN_OUT = 4
 # Point-to-point distances that a task holds at a time.
 _BLOCK = 100_000
+_PLACED = [*TERRITORY_KEY, "point", "cell"]
 _MATCHES = (
     "territory_id bigint, territory_name string, point array<double>, cell bigint, "
     "peers array<struct<distance: double, peer_id: bigint, peer_name: string>>"
@@ -31,63 +34,65 @@ _MATCHES = (
 
 def _split(cells: DataFrame, dimensions: int) -> DataFrame:
     """Cut every cell into equal parts along the axis on which its middle is widest."""
-    # The nudge spreads equal coordinates over several parts. It only decides where a point is
-    # filed; boxes and distances use the true coordinates.
-    nudge = uniform_hash(*TERRITORY_KEY, seed=0) * 1e-6
-    fractions = [part / _FAN_OUT for part in range(1, _FAN_OUT)]
+    fractions = ", ".join(str(part / _FAN_OUT) for part in range(1, _FAN_OUT))
     options = []
     for axis in range(dimensions):
-        cuts = F.percentile_approx(F.col("point")[axis] + nudge, fractions, 200)
-        width = (F.array_max(cuts) - F.array_min(cuts)).alias("width")
-        options.append(F.struct(width, F.lit(axis).alias("axis"), cuts.alias("cuts")))
-    splits = cells.groupBy("cell").agg(F.greatest(*options).alias("split"))
-
-    coordinate = F.col("point")[F.col("split.axis")] + nudge
-    part = sum((coordinate > F.col("split.cuts")[cut]).cast("int") for cut in range(_FAN_OUT - 1))
-    return cells.join(broadcast_if_small(splits), "cell").select(
-        *TERRITORY_KEY, "point", (F.col("cell") * _FAN_OUT + part).alias("cell")
-    )
+        cuts = f"percentile_approx(point[{axis}] + nudge, array({fractions}), 200)"
+        width = f"array_max({cuts}) - array_min({cuts})"
+        options.append(F.expr(f"struct({width} AS width, {axis} AS axis, {cuts} AS cuts)"))
+    splits = cells.groupBy("cell").agg(F.array_max(F.array(*options)).alias("split"))
+    passed = (f"int(point[split.axis] + nudge > split.cuts[{cut}])" for cut in range(_FAN_OUT - 1))
+    child = F.expr(f"cell * {_FAN_OUT} + {' + '.join(passed)}")
+    return cells.join(broadcast_if_small(splits), "cell").withColumn("cell", child).drop("split")
 
 
-def _match(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
+def _match(visitors: pa.RecordBatch, residents: pa.RecordBatch, count: int) -> pa.RecordBatch:
     """Append to each visitor its nearest residents of other territories, nearest first."""
-    residents = residents.sort_by([(column, "ascending") for column in TERRITORY_KEY])
-    ids, names, points = (residents[name].combine_chunks() for name in (*TERRITORY_KEY, "point"))
-    axes = as_matrix(points).T.copy()
-    found, distances, lengths = [np.empty(0, int)], [np.empty(0)], [[0]]
-    for block in visitors.to_batches(max(_BLOCK // len(residents), 1)):
-        if not block.num_rows:
-            continue
-        visiting = as_matrix(block["point"]).T
-        squared = sum((x[:, None] - axis) ** 2 for x, axis in zip(visiting, axes))
-        squared[block["territory_id"].to_numpy()[:, None] == ids.to_numpy()] = np.inf
-        rows, nearest, least = np.arange(len(squared)), [], []
-        for _ in range(count):
-            nearest.append(squared.argmin(axis=1))
-            least.append(squared[rows, nearest[-1]])
-            squared[rows, nearest[-1]] = np.inf
-        eligible = np.isfinite(np.column_stack(least))
-        found.append(np.column_stack(nearest)[eligible])
-        distances.append(np.sqrt(np.column_stack(least)[eligible]))
-        lengths.append(eligible.sum(axis=1))
-    picks = np.concatenate(found)
+    ids, names = residents["territory_id"], residents["territory_name"]
+    axes, step = as_matrix(residents["point"]).T.copy(), max(_BLOCK // len(residents), 1)
+    points, own_ids = as_matrix(visitors["point"]), visitors["territory_id"].to_numpy()
+    nearest, least = np.empty((len(points), count), int), np.empty((len(points), count))
+    for block in (slice(first, first + step) for first in range(0, len(points), step)):
+        squared = sum((x[:, None] - axis) ** 2 for x, axis in zip(points[block].T, axes))
+        squared[own_ids[block, None] == ids.to_numpy()] = np.inf
+        for place in range(count):
+            nearest[block, place] = squared.argmin(axis=1)
+            taken = np.arange(len(squared)), nearest[block, place]
+            least[block, place], squared[taken] = squared[taken], np.inf
+    found = np.isfinite(least)
     peers = pa.StructArray.from_arrays(
-        [np.concatenate(distances), ids.take(picks), names.take(picks)],
+        [np.sqrt(least[found]), ids.take(nearest[found]), names.take(nearest[found])],
         ["distance", "peer_id", "peer_name"],
     )
-    offsets = np.concatenate(lengths).cumsum().astype(np.int32)
-    return visitors.append_column("peers", pa.ListArray.from_arrays(offsets, peers))
+    offsets = np.append(0, found.sum(axis=1).cumsum()).astype(np.int32)
+    return visitors.select(_PLACED).append_column("peers", pa.ListArray.from_arrays(offsets, peers))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever ``turn`` changes."""
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["turn"].to_numpy(), prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
 def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
-    """Each visitor's nearest peers inside the cell that it visits."""
-    columns = [*TERRITORY_KEY, "point", "cell"]
-    sides = [side.select(*columns).toDF(*columns).groupBy("cell") for side in (visitors, residents)]
+    """Each visitor's nearest peers inside the cell that it visits.
 
-    def match(visiting: pa.Table, residing: pa.Table) -> pa.Table:
-        return _match(visiting, residing, count)
+    A cell's residents, which are few, take an even turn and its visitors the next. So a task
+    holds only the residents while any number of visitors stream past.
+    """
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, parts in groupby(_runs(batches), key=lambda run: run["turn"][0].as_py()):
+            if turn % 2 == 0:
+                hosts = pa.concat_batches(parts).sort_by([(c, "ascending") for c in TERRITORY_KEY])
+            else:
+                yield from (_match(part, hosts, count) for part in parts)
 
-    return sides[0].cogroup(sides[1]).applyInArrow(match, _MATCHES)
+    turns = residents.selectExpr(*_PLACED, "2 * cell AS turn").unionByName(
+        visitors.selectExpr(*_PLACED, "2 * cell + 1 AS turn")
+    )
+    return turns.repartition("cell").sortWithinPartitions("turn").mapInArrow(match, _MATCHES)
 
 
 def _cells_in_reach(
@@ -121,8 +126,10 @@ def nearest_peers(located: DataFrame, count: int = 5, cell_rows: int = 2000) ->
     The distances are exactly the smallest. Of several peers tied for the last place, any may
     be returned.
     """
-    cells = located.select(*TERRITORY_KEY, "point", F.lit(0).cast("long").alias("cell"))
-    cells = materialize(cells)
+    # The nudge spreads equal coordinates over several cells. It only decides where a point is
+    # filed; boxes and distances use the true coordinates.
+    nudge = (uniform_hash(*TERRITORY_KEY, seed=0) * 1e-6).alias("nudge")
+    cells = materialize(located.select(*TERRITORY_KEY, "point", nudge, F.expr("0L AS cell")))
     rows, dimensions = cells.agg(F.count("*"), F.max(F.size("point"))).first()
     levels = math.ceil(math.log(max(rows / cell_rows, 1), _FAN_OUT))
     for _ in range(levels):

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import log_bin, uniform_hash
+from transfer_atlas.functions.numeric import uniform_hash
+from transfer_atlas.models.binning import Thresholds, split_thresholds
 from transfer_atlas.runtime import concurrently, materialize
 from transfer_atlas.settings import ForecastSettings
 
@@ -29,41 +29,8 @@ _PARTS = 8
 _EXAMPLES_PER_PARTITION = 250_000
 # No example stands for more than this share of the rows, so a bootstrap cannot miss many at once.
 _LARGEST_POOL = 1e-4
-# Steps per unit of the signed logarithm on which features are tallied; enough to tell years apart.
-_GRID = 4096
-
-Thresholds = dict[str, list[float]]
-
-
-def _thresholds(train: DataFrame, bins: Mapping[str, int], label: str) -> Thresholds:
-    """Where the trees may split each feature.
-
-    MLlib's own choice gives every bin the same number of rows, which lumps together the few
-    giants that cause most of the squared error. Here half of the thresholds follow the label's
-    weight, which keeps them apart. The tally's size is bounded by the range of a double.
-    """
-    tally = (
-        train.unpivot(F.abs(label).alias("size"), list(bins), "feature", "value")
-        .groupBy("feature", log_bin("value", _GRID).alias("step"))
-        .agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.count("*").alias("rows"),
-            F.sum(F.col("size") * F.sqrt("size")).alias("weight"),
-        )
-        .toArrow()
-        .to_pandas()
-        .sort_values("step")
-    )
-    thresholds = {}
-    for feature, count in bins.items():
-        steps = tally[tally["feature"] == feature]
-        gaps = steps["high"].to_numpy()[:-1] / 2 + steps["low"].to_numpy()[1:] / 2
-        if len(gaps) >= count:
-            shares = sum(steps[part] / (steps[part].sum() or 1) for part in ("rows", "weight")) / 2
-            gaps = gaps[np.diff(np.floor((shares.cumsum() - shares / 2) * count)) > 0]
-        thresholds[feature] = gaps.tolist()
-    return thresholds
+# Thresholds come from labels in whole fractions of a unit, whose sums are exact in any order.
+_TALLY_UNITS = 1024
 
 
 def _bin_columns(thresholds: Thresholds) -> list[str]:
@@ -109,7 +76,7 @@ def _examples(train: DataFrame, rows: int, thresholds: Thresholds, seed: int) ->
     return materialize(_with_vector(ordered, thresholds).drop(*bins))
 
 
-def _estimators(settings: ForecastSettings, bins: int) -> list[RandomForestRegressor]:
+def _estimators(settings: ForecastSettings) -> list[RandomForestRegressor]:
     seeds = random.Random(settings.seed)
     return [
         RandomForestRegressor(
@@ -120,8 +87,9 @@ def _estimators(settings: ForecastSettings, bins: int) -> list[RandomForestRegre
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="all",
-            # Features arrive binned, so this only sizes the sample in which MLlib finds the bins.
-            maxBins=2 * bins,
+            # Features arrive binned. This only makes MLlib look for the bins among all examples,
+            # since its usual sample would miss those of the rare giants.
+            maxBins=2**15,
             cacheNodeIds=True,
             checkpointInterval=-1,
             seed=seeds.getrandbits(62),
@@ -142,12 +110,9 @@ class RegressionForest:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, bins: Mapping[str, int], label: str, settings: ForecastSettings
+        cls, train: DataFrame, features: Sequence[str], label: str, settings: ForecastSettings
     ) -> RegressionForest | None:
-        """Fit on a table without nulls, reading it three times; None if it is empty.
-
-        ``bins`` names the features, each with the number of bins into which it is cut.
-        """
+        """Fit on a table without nulls, reading it three times; None if it is empty."""
         rows, lowest, highest, mean, deviation = train.agg(
             F.count("*"), F.min(label), F.max(label), F.avg(label), F.stddev_pop(label)
         ).first()
@@ -156,10 +121,11 @@ class RegressionForest:
         # The finest unit in which the labels' squares still add up exactly.
         length = math.sqrt(rows) * math.hypot(mean - lowest, deviation)
         unit = 2.0 ** math.ceil(math.log2(length or 1) - 24)
-        thresholds = _thresholds(train, bins, label)
-        in_units = train.select(*bins, ((F.col(label) - lowest) / unit).alias("label"))
+        in_units = train.select(*features, ((F.col(label) - lowest) / unit).alias("label"))
+        whole_labels = in_units.withColumn("label", F.rint(F.col("label") * _TALLY_UNITS))
+        thresholds = split_thresholds(whole_labels, features, "label", settings.bins)
         examples = _examples(in_units, rows, thresholds, settings.seed)
-        fits = [partial(part.fit, examples) for part in _estimators(settings, max(bins.values()))]
+        fits = [partial(part.fit, examples) for part in _estimators(settings)]
         return cls(thresholds, concurrently(train.sparkSession, *fits), unit, lowest, highest)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:

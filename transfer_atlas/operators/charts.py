@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import money_sum, sum_or_zero, two_decimal_mean
+from transfer_atlas.functions.numeric import log_bin, money_sum, sum_or_zero, two_decimal_mean
 from transfer_atlas.operators.annual import ANNUAL_KEY, TERRITORY_KEY
 from transfer_atlas.operators.ordering import top_rows
 
 # Lengths of the dashboard's rankings.
 TOP_TERRITORIES, TOP_ANOMALOUS_NAMES = 15, 20
 
+# Cells of a scatter plot per unit of the logarithm, so each is about 13% wider than the last.
+_CELLS_PER_UNIT = 8
+
 _PROFILE_FEATURES = ("total_value", "beneficiaries", "avg_value", "avg_rate", "avg_gap")
 
 
@@ -84,3 +87,23 @@ def most_anomalous(flagged: DataFrame, count: int = TOP_ANOMALOUS_NAMES) -> Data
     )
     order = [F.desc("occurrences"), F.desc_nulls_last("avg_gap"), "territory_name"]
     return top_rows(by_name, count, order)
+
+
+def scatter_cells(rows: DataFrame, x: str, y: str, series: str) -> DataFrame:
+    """A scatter plot of any number of rows, as one mark per series and cell of a logarithmic grid.
+
+    A mark stands at the mean of its ``points``. Every row with both coordinates is counted, and
+    one that is alone in its cell, as outliers are, keeps its exact place and its name.
+    """
+    cell = [log_bin(axis, _CELLS_PER_UNIT).alias(f"cell_of_{axis}") for axis in (x, y)]
+    return (
+        rows.dropna(subset=[x, y])
+        .groupBy(F.col(series).cast("string").alias("series"), *cell)
+        .agg(
+            F.avg(x).alias("x"),
+            F.avg(y).alias("y"),
+            F.count("*").alias("points"),
+            F.min("territory_name").alias("name"),
+        )
+        .selectExpr("series", "x", "y", "points", "if(points = 1, name, NULL) AS territory_name")
+    )

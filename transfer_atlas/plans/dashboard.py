@@ -57,7 +57,7 @@ def _series(chart: str, table: DataFrame) -> DataFrame:
 
 
 class Dashboard:
-    """The saved outputs of a finished run. The three model tables are also the scatter plots."""
+    """The saved outputs of a finished run, and the small tables that a page draws from them."""
 
     def __init__(self, outputs: OutputFolder) -> None:
         self.summary = outputs.read(SUMMARY)
@@ -95,6 +95,25 @@ class Dashboard:
         parts = [_series(chart, table) for chart, table in self.charts(year).items()]
         return reduce(DataFrame.unionByName, parts)
 
+    def scatter_plots(self, year: int | None = None) -> DataFrame:
+        """The marks of the three scatter plots in one table, with their ``chart``.
+
+        'clusters' has families against transfer by cluster, and 'forecast' the actual against
+        the predicted transfer. 'anomalies' has paid against withdrawn by risk band, for the
+        flagged months of a year.
+        """
+        flagged = self.anomalies.filter(F.col("year") == chosen_year(self.annual, year))
+        plots = {
+            "clusters": (self.clusters, "beneficiaries", "total_value", "cluster"),
+            "forecast": (self.predictions, "target", "predicted", "year"),
+            "anomalies": (flagged, "paid_est", "withdrawn_est", "risk_band"),
+        }
+        marks = [
+            charts.scatter_cells(*plot).select(F.lit(chart).alias("chart"), "*")
+            for chart, plot in plots.items()
+        ]
+        return reduce(DataFrame.unionByName, marks)
+
     def scorecard(self) -> DataFrame:
         """One line per territory with all findings, for choosing whom to audit."""
         return scorecard(self.annual, self.monthly, self.anomalies, self.clusters, self.predictions)

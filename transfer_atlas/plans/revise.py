@@ -22,15 +22,19 @@ from transfer_atlas.operators.revisions import (
     revisions_in_force,
     row_changes,
 )
+from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, Dataset, OutputFolder
 
 
-def _revised_part(table: DataFrame, revisions: DataFrame, settings: Settings) -> DataFrame:
-    """All rows of the territories that have a revision."""
-    revised = programme_cells(revisions, settings.programme).select("territory_id").distinct()
-    return table.join(revised, "territory_id", "left_semi")
+def _revised_territories(revisions: DataFrame, settings: Settings) -> DataFrame:
+    cells = programme_cells(revisions, settings.programme)
+    return broadcast_if_small(cells.select("territory_id").distinct())
+
+
+def _rows_of(territories: DataFrame, table: DataFrame) -> DataFrame:
+    return table.join(territories, "territory_id", "left_semi")
 
 
 def _merge(
@@ -49,7 +53,7 @@ def merge_annual(
 ) -> DataFrame:
     """Apply revisions to the saved annual table, and return the rows that changed."""
     outputs.resume(ANNUAL)
-    old = _revised_part(outputs.read(ANNUAL), revisions, settings)
+    old = _rows_of(_revised_territories(revisions, settings), outputs.read(ANNUAL))
     new = revise(old, revisions_in_force(revisions, settings.programme), settings.programme)
     return _merge(outputs, ANNUAL, ANNUAL_KEY, old, new)
 
@@ -62,8 +66,9 @@ def merge_monthly(
 ) -> DataFrame:
     """Bring a saved monthly table in line with the merged annual one; return the changed rows."""
     outputs.resume(dataset)
-    old = _revised_part(outputs.read(dataset), revisions, settings)
-    new = monthly_table(_revised_part(outputs.read(ANNUAL), revisions, settings), settings.monthly)
+    revised = _revised_territories(revisions, settings)
+    old = _rows_of(revised, outputs.read(dataset))
+    new = monthly_table(_rows_of(revised, outputs.read(ANNUAL)), settings.monthly)
     return _merge(outputs, dataset, MONTHLY_KEY, old, new)
 
 

@@ -80,6 +80,13 @@ def dashboard_refresh(
     return _dashboard(spark, data_dir, output_dir).series(year)
 
 
+def dashboard_scatter_plots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int | None = None
+) -> DataFrame:
+    """The cluster, forecast and anomaly scatter plots, condensed to marks that a page can draw."""
+    return _dashboard(spark, data_dir, output_dir).scatter_plots(year)
+
+
 def audit_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each territory's figures and model findings, from saved tables built only if missing."""
     return _dashboard(spark, data_dir, output_dir).scorecard()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transfer_atlas.operators import sketches, transactions
+from transfer_atlas.operators import families, sketches, transactions
 from transfer_atlas.queries.tables import monthly_metrics
 from transfer_atlas.runtime import materialize
 from transfer_atlas.sources.delivery import in_published_layout, write_delivery
@@ -56,6 +56,16 @@ def indicators_from_payments(
     return in_published_layout(indicators)
 
 
+def family_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many families joined, returned to, stayed in and left each territory, month by month."""
+    return families.turnover(PAYMENTS.read(spark, data_dir))
+
+
+def repeated_family_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families paid more than once for the same month, with the repeat not reversed."""
+    return families.repeated_payments(PAYMENTS.read(spark, data_dir))
+
+
 def approx_distinct_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many families each territory served in a month and in the year up to it."""
     return sketches.families_served(PAYMENTS.read(spark, data_dir))

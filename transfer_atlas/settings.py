@@ -16,6 +16,11 @@ PUBLISHED_FIELDS = {
 }
 
 
+def _require(condition: bool, message: str) -> None:
+    if not condition:
+        raise ValueError(message)
+
+
 @dataclass(frozen=True)
 class Programme:
     """How the publisher labels the programme and its three indicators. Labels compare exactly."""
@@ -28,8 +33,7 @@ class Programme:
 
     def __post_init__(self) -> None:
         missing = [name for name in PUBLISHED_FIELDS if name not in self.csv_header]
-        if missing:
-            raise ValueError(f"csv_header lacks the fields {missing}")
+        _require(not missing, f"csv_header lacks the fields {missing}")
 
     @property
     def labels(self) -> dict[str, str]:
@@ -56,8 +60,8 @@ class MonthlyRules:
     moderate_risk_below_pct: float = 96.0
 
     def __post_init__(self) -> None:
-        if len(self.seasonality) != 12:
-            raise ValueError("seasonality needs one weight for each of the twelve months")
+        _require(len(self.seasonality) == 12, "seasonality needs a weight for each of 12 months")
+        _require(self.territory_cycle >= 1, "territory_cycle must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,14 @@ class ForecastSettings:
     trees: int = 250
     max_depth: int = 10
     min_leaf_rows: int = 2
+    # The bins that the features share. More bins give finer splits and a slower fit.
+    bins: int = 128
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        sizes = (self.trees, self.max_depth, self.min_leaf_rows, self.bins)
+        _require(min(sizes) >= 1, "trees, max_depth, min_leaf_rows and bins must be at least 1")
+
 
 @dataclass(frozen=True)
 class ClusterSettings:
@@ -78,6 +88,10 @@ class ClusterSettings:
     starts: int = 20
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        _require(min(self.cluster_counts, default=0) >= 2, "cluster_counts must be 2 or more")
+        _require(self.starts >= 1, "starts must be at least 1")
+
 
 @dataclass(frozen=True)
 class AnomalySettings:
@@ -88,6 +102,11 @@ class AnomalySettings:
     contamination: float = 0.03
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        sizes = (self.trees, self.rows_per_tree)
+        _require(min(sizes) >= 1, "trees and rows_per_tree must be at least 1")
+        _require(0 <= self.contamination <= 0.5, "contamination must be a share from 0 to 0.5")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -105,11 +124,10 @@ class Settings:
         defaults = {section.name: section.default for section in fields(cls)}
         sections = {}
         for name, values in tomllib.loads(text).items():
-            if name not in defaults:
-                raise ValueError(f"unknown section [{name}]; expected one of {list(defaults)}")
+            is_section = name in defaults and isinstance(values, dict)
+            _require(is_section, f"{name} is not one of the sections {list(defaults)}")
             unknown = set(values) - {setting.name for setting in fields(defaults[name])}
-            if unknown:
-                raise ValueError(f"unknown settings in [{name}]: {sorted(unknown)}")
+            _require(not unknown, f"unknown settings in [{name}]: {sorted(unknown)}")
             frozen = {key: tuple(v) if isinstance(v, list) else v for key, v in values.items()}
             sections[name] = replace(defaults[name], **frozen)
         return cls(**sections)

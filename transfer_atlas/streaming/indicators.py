@@ -124,7 +124,7 @@ class _AnnualTotals(StreamJob):
     def save(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as current:
             self.figures.upsert(current, batch_id)
-            former = self.figures.look_up(current, before=batch_id)
+            former = self.figures.read(before=batch_id).join(current, list(ANNUAL_KEY), "left_semi")
             entries = self._entries(current, 1).unionByName(self._entries(former, -1))
             sums = [sum_or_zero(c).alias(c) for c in entries.columns if c not in self.groups]
             totals = self.totals.read(before=batch_id).unionByName(entries)

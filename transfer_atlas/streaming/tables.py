@@ -71,7 +71,7 @@ class UpsertTable(_BatchFolders):
     """A large keyed table of which a batch writes only the rows that changed.
 
     A row that fails the ``keep`` condition deletes its key. Every ``snapshot_every`` batches the
-    whole table is written instead, so a read never merges more than that many folders.
+    whole table is written as well, so a read never merges more than that many folders.
     """
 
     key: Sequence[str]
@@ -82,26 +82,23 @@ class UpsertTable(_BatchFolders):
         """Insert, update or delete rows; a batch holds each key at most once."""
         if batch_id == 0:
             self._write("snapshots", batch_id, rows.filter(self.keep))
-        elif batch_id % self.snapshot_every == 0:
-            stamped = rows.withColumn("batch", F.lit(batch_id))
-            versions = self._versions(batch_id).unionByName(stamped)
-            self._write("snapshots", batch_id, self._newest(versions))
-        else:
-            self._write("changes", batch_id, rows)
+            return
+        self._write("changes", batch_id, rows)
+        if batch_id % self.snapshot_every == 0:
+            self._write("snapshots", batch_id, self._merged(batch_id, changes_before=batch_id + 1))
 
-    def read(self) -> DataFrame:
-        return self._newest(self._versions(math.inf))
-
-    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that some keys had before a batch."""
-        return self._newest(self._versions(before).join(keys, list(self.key), "left_semi"))
-
-    def _versions(self, before: float) -> DataFrame:
-        snapshot = self._finished("snapshots", before)[-1:]
-        changes = [i for i in self._finished("changes", before) if i > max(snapshot, default=-1)]
-        return self._read("snapshots", snapshot).unionByName(self._read("changes", changes))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it stands, or as it stood before a batch."""
+        return self._merged(before, changes_before=before)
+
+    def _merged(self, snapshot_before: float, changes_before: float) -> DataFrame:
+        """The last snapshot with the later changes; while those are few it is not shuffled."""
+        snapshot = self._finished("snapshots", snapshot_before)[-1:]
+        since = max(snapshot, default=-1)
+        changes = self._read(
+            "changes", [i for i in self._finished("changes", changes_before) if i > since]
+        )
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        newest = versions.withColumn("age", age).filter(F.col("age") == 1)
-        return newest.filter(self.keep).drop("batch", "age")
+        newest = changes.withColumn("age", age).filter("age = 1").drop("age").filter(self.keep)
+        unchanged = self._read("snapshots", snapshot).join(changes, list(self.key), "left_anti")
+        return newest.unionByName(unchanged).drop("batch")
