@@ -37,8 +37,8 @@ def test_another_programme_runs_from_csv_to_dashboard(run, panel_dir, tmp_path):
     settings.write_text(SETTINGS)
     with delivery.open("w", encoding="utf-8", newline="") as file:
         writer = csv.writer(file)
-        writer.writerow(awkward.HEADER.split(","))
-        for _, *fields in panel.TABLES["indicator_rows"][::-1]:
+        writer.writerow(["linha", *awkward.HEADER.split(",")])
+        for fields in panel.TABLES["indicator_rows"][::-1]:
             writer.writerow("Renda Certa" if field == PROGRAMME else field for field in fields)
 
     summary = run("refresh", delivery, saved, "--settings", settings)

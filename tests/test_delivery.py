@@ -2,12 +2,14 @@
 
 import gzip
 
+import pytest
+
 from tests import awkward
 from tests.support import PROGRAMME, TOTAL, assert_same_rows, tuples
 from transfer_atlas.plans.ingest import ingest
 from transfer_atlas.queries.transactions import indicators_from_payments
 from transfer_atlas.settings import Programme
-from transfer_atlas.sources.delivery import in_published_layout, read_lines
+from transfer_atlas.sources.delivery import in_published_layout, read_header, read_lines
 from transfer_atlas.sources.outputs import QUARANTINE
 
 SOUND_LINE = f"1,Alfa,2023,{PROGRAMME},{TOTAL},9.5"
@@ -42,14 +44,21 @@ def test_a_later_delivery_replaces_rows_and_quarantine(spark, tmp_path, outputs)
 
 
 def test_a_publisher_may_add_and_reorder_fields(spark, tmp_path, outputs):
-    header = tuple("ano,fonte,co_mun,no_mun,social_categoria,social_subcategoria,valor".split(","))
-    line = f'2023,"Anuário, p. 3",1,Alfa,Outro,{TOTAL},9.5'
-    lines = lines_of(spark, tmp_path / "wide.csv", ",".join(header), line, SOUND_LINE)
-    loaded = ingest(lines, outputs, Programme(category="Outro", csv_header=header))
-    assert tuples(loaded) == [(2, 1, "Alfa", 2023, "Outro", TOTAL, 9.5)]
+    header = "ano,value,co_mun,no_mun,social_categoria,social_subcategoria,valor"
+    line, path = f'2023,"Anuário, p. 3",1,Alfa,Outro,{TOTAL},9.5', tmp_path / "wide.csv"
+    lines = lines_of(spark, path, awkward.BYTE_ORDER_MARK + header, line, SOUND_LINE)
+    programme = Programme(category="Outro", csv_header=read_header(spark, str(path)))
+    assert tuples(ingest(lines, outputs, programme)) == [(2, 1, "Alfa", 2023, "Outro", TOTAL, 9.5)]
     assert tuples(outputs.read(QUARANTINE), "line_no", "reason") == [(3, "bad_shape")]
 
 
+@pytest.mark.parametrize("text", ["", SOUND_LINE])
+def test_a_file_may_lack_its_header(spark, tmp_path, outputs, text):
+    lines = lines_of(spark, tmp_path / "bare.csv", text)
+    assert read_header(spark, str(tmp_path / "bare.csv")) is None
+    assert ingest(lines, outputs).count() == len(text.splitlines())
+
+
 def test_indicators_written_as_csv_load_back_unchanged(spark, awkward_dir, outputs):
     written = indicators_from_payments(spark, awkward_dir, outputs.root)
     loaded = ingest(read_lines(spark, f"{outputs.root}/delivery"), outputs)

@@ -138,9 +138,11 @@ def test_new_tables_are_never_served_with_old_models(spark, empty_dir, awkward_d
 
 def test_publishing_leaves_nothing_of_an_earlier_run(spark, awkward_dir, outputs, session_setting):
     session_setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    session_setting("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     indicators = INDICATORS.read(spark, awkward_dir)
     publish(indicators.withColumn("year", F.col("year") + 20), outputs)
     publish(indicators, outputs)
+    assert outputs.is_complete(ANNUAL)
     assert_same_rows(outputs.read(ANNUAL), expected("annual_metrics", awkward_dir))
     assert_same_rows(outputs.read(MONTHLY), expected("monthly_metrics", awkward_dir))
     assert_same_rows(outputs.read(MONTHLY_SERIES), expected("publish_tables", awkward_dir))

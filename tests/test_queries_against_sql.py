@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, plan_of
 from transfer_atlas.queries import catalogue, sql
 
 QUERIES = catalogue()
 STATED = sorted(set(QUERIES) & set(sql.names()))
 
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 ORDERED = {
     "available_years",
     "paid_vs_withdrawn_by_month",
@@ -43,8 +44,10 @@ def data_dir(request):
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_its_sql(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not any(step in plan_of(result) for step in UNSCALABLE_STEPS)
     assert_same_rows(
-        QUERIES[name](spark, data_dir),
+        result,
         expected(name, data_dir),
         tolerance=1e-9 if name in UNROUNDED else 0.0,
         ordered=name in ORDERED,

@@ -18,7 +18,6 @@ from transfer_atlas.plans.training import model_report
 from transfer_atlas.queries import catalogue
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources import files
-from transfer_atlas.sources.delivery import read_lines
 from transfer_atlas.sources.inputs import REVISIONS, TERRITORIES
 from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, SUMMARY, OutputFolder
 from transfer_atlas.streaming.indicators import (
@@ -57,7 +56,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> dict:
     """Build all tables, the three models and the summary from a CSV delivery."""
     outputs = OutputFolder(spark, args.output_dir)
     if not (args.if_missing and refresh.is_finished(outputs)):
-        refresh.refresh_from_delivery(read_lines(spark, args.delivery), outputs, args.settings)
+        refresh.refresh_from_files(args.delivery, outputs, args.settings)
     return _records(outputs.read(SUMMARY))[0]
 
 

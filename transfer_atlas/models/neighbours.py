@@ -38,7 +38,8 @@ def _split(cells: DataFrame, dimensions: int) -> DataFrame:
     options = []
     for axis in range(dimensions):
         cuts = f"percentile_approx(point[{axis}] + nudge, array({fractions}), 200)"
-        width = f"array_max({cuts}) - array_min({cuts})"
+        # Where a crowd of equal points fills the middle, the spread of the others decides.
+        width = f"array_max({cuts}) - array_min({cuts}) + stddev_pop(point[{axis}]) / 100"
         options.append(F.expr(f"struct({width} AS width, {axis} AS axis, {cuts} AS cuts)"))
     splits = cells.groupBy("cell").agg(F.array_max(F.array(*options)).alias("split"))
     passed = (f"int(point[split.axis] + nudge > split.cuts[{cut}])" for cut in range(_FAN_OUT - 1))

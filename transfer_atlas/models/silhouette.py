@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from transfer_atlas.models.points import array_sum, as_arrays, as_matrix, representatives
 from transfer_atlas.runtime import materialize
@@ -153,8 +153,10 @@ def cluster_silhouettes(
     has no silhouette and gets no scores.
     """
     count = len(labellings)
-    groups = F.array(*(label * count + index for index, label in enumerate(labellings)))
-    members = materialize(points.withColumn("group", F.explode(groups)))
+    # A group is one cluster of one labelling. Each labelling gets a projection of its own, as the
+    # code generated for all of them together is too long for the JVM to compile.
+    labelled = (points.withColumn("group", label * count + i) for i, label in enumerate(labellings))
+    members = materialize(reduce(DataFrame.unionByName, labelled))
     if members.isEmpty():
         return [{} for _ in labellings]
     for cell_count in _CELL_COUNTS:

@@ -90,6 +90,8 @@ def indicator_lists(indicators: DataFrame) -> DataFrame:
         .dropna(subset=["category", "indicator", "value"])
         .groupBy("category", *CELL_KEY)
         .agg(F.min_by("value", "line_no").alias("value"))
+        # Lists gain nothing from being started before the shuffle, and it costs a sort.
+        .repartition("category", *ANNUAL_KEY)
         .groupBy("category", *ANNUAL_KEY)
         .agg(F.sort_array(F.collect_list(figure)).alias("indicators"))
     )

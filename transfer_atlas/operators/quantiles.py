@@ -17,7 +17,7 @@ from transfer_atlas.operators.skew import BROADCAST_ROW_LIMIT
 from transfer_atlas.runtime import materialize
 
 # Bins per unit of the logarithm in the first scan, and per crowded bin in later ones.
-_BINS = 1024
+_BINS = 256
 # A search is for the value at one of the two ranks around a quantile. ``_weight`` is that value's
 # part in the interpolation, and ``_rank`` counts from 0 within the bin reached so far.
 _SEARCH = ("_quantile", "_side", "_weight", "_log_bin", "_rank")
@@ -72,17 +72,15 @@ def _first_bins(values: DataFrame, fractions: Mapping[str, float], by: Sequence[
         for name, fraction in fractions.items()
         for side in (0, 1)
     )
-    return _bin_of_rank(
+    candidates = (
         _histogram(values, by, "_log_bin")
         .withColumn("_count", F.sum("_rows").over(Window.partitionBy(*by)))
         .selectExpr("*", f"inline(array({wanted})) AS (_quantile, _side, _position)")
-        .selectExpr(
-            "* EXCEPT (_count, _position)",
-            "bigint(floor(_position)) + _side AS _rank",
-            "double(if(_side = 1, _position % 1, 1 - _position % 1)) AS _weight",
-        )
-        .filter("_weight > 0")
+        .withColumn("_rank", F.expr("bigint(_position) + _side"))
     )
+    weight = F.expr("double(if(_side = 1, _position % 1, 1 - _position % 1))")
+    weighted = _bin_of_rank(candidates).withColumn("_weight", weight)
+    return weighted.filter("_weight > 0").drop("_count", "_position")
 
 
 def _narrow(inside: DataFrame, by: Sequence[str], bins: Column) -> DataFrame:

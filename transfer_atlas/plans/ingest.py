@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.settings import Programme
+from transfer_atlas.sources import files
 from transfer_atlas.sources.delivery import judge_lines
 from transfer_atlas.sources.outputs import INGESTED, LOADED_ROWS, QUARANTINE, OutputFolder
 
@@ -20,8 +21,7 @@ def ingest(
     stop the job.
     """
     kept = judge_lines(lines, programme).filter(F.col("outcome").isin("loaded", "rejected"))
-    writer = kept.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
-    writer.parquet(f"{outputs.root}/{INGESTED}", mode="overwrite")
+    files.overwriting(kept).partitionBy("outcome").parquet(f"{outputs.root}/{INGESTED}")
     for table in (LOADED_ROWS, QUARANTINE):
         if not outputs.exists(table):
             outputs.empty(table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from transfer_atlas.operators.annual import annual_table
+from transfer_atlas.operators.annual import ANNUAL_KEY, annual_table
 from transfer_atlas.operators.monthly import monthly_table
 from transfer_atlas.operators.summary import summarise
 from transfer_atlas.runtime import concurrently, materialize
@@ -27,14 +27,18 @@ def save_annual(
     return outputs.save(ANNUAL, annual)
 
 
+def months_of_saved(annual: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The monthly table of a saved annual table, laid out for writing."""
+    # The recent years fill few files, too few tasks for rows that are about to grow twelvefold.
+    return monthly_table(annual.repartition(*ANNUAL_KEY), settings.monthly)
+
+
 def save_tables(
     indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> tuple[DataFrame, DataFrame]:
     """Build and save the annual and monthly tables with one scan of the input; return both."""
     annual = save_annual(indicators, outputs, settings)
-    # The recent years fill few files, too few tasks for rows that are about to grow twelvefold.
-    spread = annual.repartition("territory_id")
-    return annual, outputs.save(MONTHLY, monthly_table(spread, settings.monthly))
+    return annual, outputs.save(MONTHLY, months_of_saved(annual, settings))
 
 
 def withdraw_summary(outputs: OutputFolder) -> None:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from transfer_atlas.operators.summary import summarise
 from transfer_atlas.plans.ingest import ingest
 from transfer_atlas.plans.publish import publish, withdraw_summary
-from transfer_atlas.plans.revise import merge_and_report, merge_monthly
+from transfer_atlas.plans.revise import merge_and_report
 from transfer_atlas.plans.training import refit_models
 from transfer_atlas.settings import Settings
+from transfer_atlas.sources.delivery import read_header, read_lines
 from transfer_atlas.sources.outputs import (
     ANNUAL,
     ANOMALIES,
@@ -68,18 +71,30 @@ def refresh_with_revisions(
     """Carry revisions through every saved output, and return the monthly changes by year."""
     withdraw_summary(outputs)
     report = merge_and_report(revisions, outputs, settings)
-    merge_monthly(revisions, outputs, settings, MONTHLY_SERIES)
+    outputs.save(MONTHLY_SERIES, outputs.read(MONTHLY))
     refresh_models(outputs, settings)
     return report
 
 
-def refresh_from_delivery(
+def refresh_from_lines(
     lines: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace every output from the lines of a CSV delivery, and return the summary as saved."""
     return refresh(ingest(lines, outputs, settings.programme), outputs, settings)
 
 
+def refresh_from_files(
+    delivery: str, outputs: OutputFolder, settings: Settings = Settings()
+) -> DataFrame:
+    """Replace every output from a CSV file or folder, and return the summary as saved.
+
+    The files' common header says where each field stands. Without one, the settings do.
+    """
+    if header := read_header(outputs.spark, delivery):
+        settings = replace(settings, programme=replace(settings.programme, csv_header=header))
+    return refresh_from_lines(read_lines(outputs.spark, delivery), outputs, settings)
+
+
 def is_finished(outputs: OutputFolder) -> bool:
     """Whether everything that is served is whole, and the summary is that of a finished run."""
     if not all(outputs.is_complete(dataset) for dataset in SERVED_OUTPUTS):

@@ -1,20 +1,18 @@
 """Merging revisions into the saved tables.
 
 Only the revised territories are recomputed, and only the years in which a row changes are
-rewritten. Each merge compares its result with the table as it is saved, so running it again,
+rewritten. Each step compares its result with the table as it is saved, so running it again,
 after a stop or after it finished, ends in the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import money_sum
 from transfer_atlas.operators.annual import ANNUAL_KEY, programme_cells
-from transfer_atlas.operators.monthly import MONTHLY_KEY, monthly_table
+from transfer_atlas.operators.monthly import recent_years
 from transfer_atlas.operators.revisions import (
     CHANGE_KINDS,
     apply_changes,
@@ -23,29 +21,14 @@ from transfer_atlas.operators.revisions import (
     row_changes,
 )
 from transfer_atlas.operators.skew import broadcast_if_small
+from transfer_atlas.plans.publish import months_of_saved
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Settings
-from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, Dataset, OutputFolder
-
-
-def _revised_territories(revisions: DataFrame, settings: Settings) -> DataFrame:
-    cells = programme_cells(revisions, settings.programme)
-    return broadcast_if_small(cells.select("territory_id").distinct())
+from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, OutputFolder
 
 
-def _rows_of(territories: DataFrame, table: DataFrame) -> DataFrame:
-    return table.join(territories, "territory_id", "left_semi")
-
-
-def _merge(
-    outputs: OutputFolder, dataset: Dataset, key: Sequence[str], old: DataFrame, new: DataFrame
-) -> DataFrame:
-    """Turn the ``old`` part of a saved table into ``new``, and return the rows that changed."""
-    changes = materialize(row_changes(old, new, key))
-    years = sorted(row.year for row in changes.select("year").distinct().collect())
-    affected = outputs.read(dataset).filter(F.col("year").isin(years))
-    outputs.replace_years(dataset, years, apply_changes(affected, changes, key))
-    return changes
+def _years_of(changes: DataFrame) -> list[int]:
+    return sorted(row.year for row in changes.select("year").distinct().collect())
 
 
 def merge_annual(
@@ -53,23 +36,28 @@ def merge_annual(
 ) -> DataFrame:
     """Apply revisions to the saved annual table, and return the rows that changed."""
     outputs.resume(ANNUAL)
-    old = _rows_of(_revised_territories(revisions, settings), outputs.read(ANNUAL))
-    new = revise(old, revisions_in_force(revisions, settings.programme), settings.programme)
-    return _merge(outputs, ANNUAL, ANNUAL_KEY, old, new)
+    saved, programme = outputs.read(ANNUAL), settings.programme
+    revised = programme_cells(revisions, programme).select("territory_id").distinct()
+    old = saved.join(broadcast_if_small(revised), "territory_id", "left_semi")
+    new = revise(old, revisions_in_force(revisions, programme), programme)
+    changes = materialize(row_changes(old, new, ANNUAL_KEY))
+    merged = apply_changes(saved, changes, ANNUAL_KEY).hint("rebalance", "year")
+    outputs.replace_years(ANNUAL, _years_of(changes), merged)
+    return changes
 
 
-def merge_monthly(
-    revisions: DataFrame,
-    outputs: OutputFolder,
-    settings: Settings = Settings(),
-    dataset: Dataset = MONTHLY,
-) -> DataFrame:
-    """Bring a saved monthly table in line with the merged annual one; return the changed rows."""
-    outputs.resume(dataset)
-    revised = _revised_territories(revisions, settings)
-    old = _rows_of(revised, outputs.read(dataset))
-    new = monthly_table(_rows_of(revised, outputs.read(ANNUAL)), settings.monthly)
-    return _merge(outputs, dataset, MONTHLY_KEY, old, new)
+def update_monthly(outputs: OutputFolder, settings: Settings = Settings()) -> DataFrame:
+    """Bring the saved monthly table in line with the saved annual one.
+
+    A month follows from its annual row and repeats that row's columns, so all twelve change
+    together and comparing January is enough. Returns the annual rows whose months changed.
+    """
+    outputs.resume(MONTHLY)
+    annual = recent_years(outputs.read(ANNUAL), settings.monthly)
+    spread = outputs.read(MONTHLY).filter(F.col("month") == 1).select(*ANNUAL.columns)
+    changes = materialize(row_changes(spread, annual, ANNUAL_KEY))
+    outputs.replace_years(MONTHLY, _years_of(changes), months_of_saved(annual, settings))
+    return changes
 
 
 def merge_and_report(
@@ -84,8 +72,8 @@ def merge_and_report(
     outputs.resume(MONTHLY)
     before = yearly_totals("before")
     merge_annual(revisions, outputs, settings)
-    counts = [F.count_if(F.col("change") == kind).alias(kind) for kind in CHANGE_KINDS]
-    changes = merge_monthly(revisions, outputs, settings).groupBy("year").agg(*counts)
+    months = [(12 * F.count_if(F.col("change") == kind)).alias(kind) for kind in CHANGE_KINDS]
+    changes = update_monthly(outputs, settings).groupBy("year").agg(*months)
     unchanged = F.col("rows_after") - F.col("inserted") - F.col("updated")
     return (
         before.join(yearly_totals("after"), "year", "full")

@@ -36,7 +36,7 @@ def publish_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save all tables and models from the CSV delivery, and return the final summary."""
     lines = DELIVERY_LINES.read(spark, data_dir)
-    return refresh.refresh_from_delivery(lines, OutputFolder(spark, output_dir))
+    return refresh.refresh_from_lines(lines, OutputFolder(spark, output_dir))
 
 
 def models_from_saved_tables(

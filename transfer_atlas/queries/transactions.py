@@ -52,7 +52,7 @@ def indicators_from_payments(
     """Condense payments into the three yearly indicators, and write them as a CSV delivery."""
     inputs = PAYMENTS.read(spark, data_dir), TERRITORIES.read(spark, data_dir)
     indicators = materialize(transactions.yearly_indicators(*inputs))
-    write_delivery(indicators, f"{OutputFolder(spark, output_dir).root}/delivery")
+    write_delivery(indicators, OutputFolder(spark, output_dir))
     return in_published_layout(indicators)
 
 

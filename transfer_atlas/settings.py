@@ -29,6 +29,7 @@ class Programme:
     total_label: str = "Valor repassado"
     families_label: str = "Famílias atendidas"
     benefit_label: str = "Benefício médio"
+    # The order of the fields on a CSV line, wherever no header is at hand to say so.
     csv_header: tuple[str, ...] = tuple(PUBLISHED_FIELDS)
 
     def __post_init__(self) -> None:

@@ -16,6 +16,8 @@ from transfer_atlas.operators.ordering import with_running_sums
 from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import PUBLISHED_FIELDS, Programme
+from transfer_atlas.sources import files
+from transfer_atlas.sources.outputs import OutputFolder
 
 OUTCOMES = ("skipped", "rejected", "other_category", "loaded")
 
@@ -53,6 +55,12 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines.join(broadcast_if_small(offsets), split).select(line_no, "file_name", "raw_line")
 
 
+def read_header(spark: SparkSession, location: str) -> tuple[str, ...] | None:
+    """The fields that a delivery's header names, in its order; None if it lacks any of the six."""
+    fields = spark.read.csv(location, header=True, **_DIALECT).columns
+    return tuple(fields) if set(fields) >= set(PUBLISHED_FIELDS) else None
+
+
 def _once(fields: Column) -> Column:
     """A struct's fields as columns, behind a generator so that no filter computes them again."""
     return F.inline(F.array(fields))
@@ -73,7 +81,8 @@ def judge_lines(lines: DataFrame, programme: Programme = Programme()) -> DataFra
     line, header = F.col("raw_line"), programme.csv_header
     opening = f"{header[0]},"
     is_header = line.startswith(opening) | line.startswith(_BYTE_ORDER_MARK + opening)
-    schema = ", ".join(f"`{field}` string" for field in header)
+    names = (name if name in PUBLISHED_FIELDS else f"unused_{i}" for i, name in enumerate(header))
+    schema = ", ".join(f"{name} string" for name in names)
     typed = f"""struct(
         {_number("co_mun", _INTEGER, "bigint")} AS territory_id,
         nullif(no_mun, '') AS territory_name,
@@ -128,7 +137,7 @@ def in_published_layout(indicators: DataFrame) -> DataFrame:
     return indicators.select(*(F.col(ours).alias(name) for name, ours in PUBLISHED_FIELDS.items()))
 
 
-def write_delivery(indicators: DataFrame, location: str) -> None:
-    """Write long indicator rows as headed UTF-8 CSV files that ``read_lines`` takes back."""
-    writer = in_published_layout(indicators).write.mode("overwrite").options(**_DIALECT)
-    writer.csv(location, header=True, encoding="UTF-8")
+def write_delivery(indicators: DataFrame, outputs: OutputFolder) -> None:
+    """Save long indicator rows under ``delivery``, as CSV files that ``read_lines`` takes back."""
+    writer = files.overwriting(in_published_layout(indicators)).options(**_DIALECT)
+    writer.csv(f"{outputs.root}/delivery", header=True, encoding="UTF-8")

@@ -6,7 +6,7 @@ import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -25,8 +25,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def overwriting(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and then marks it, whatever the session's defaults."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    )
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark write into a folder ran to its end."""
+    """Whether an ``overwriting`` write into a folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

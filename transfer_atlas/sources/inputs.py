@@ -12,6 +12,7 @@ from transfer_atlas.settings import PUBLISHED_FIELDS
 from transfer_atlas.sources.files import escape_pattern
 
 _COLUMN_NAMES = {**PUBLISHED_FIELDS, "co_uf": "state_id", "no_uf": "state_name"}
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 _FIGURE = (
     "co_mun bigint, no_mun string, ano int, "
     "social_categoria string, social_subcategoria string, valor double"
@@ -26,6 +27,7 @@ class InputTable:
     schema: str
 
     def location(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +37,16 @@ class InputTable:
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The table as a stream of its files, present and future."""
+        """The table as a stream of its files, present and future.
+
+        A backlog is worked off in several batches, by default of a size that suits the cluster.
+        """
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         # A stream takes a single file only through a pattern, which matches a folder as well.
         pattern = f"{escape_pattern(str(data_dir))}/{{{self.name}.parquet}}"
         return _standardise(reader.parquet(pattern))

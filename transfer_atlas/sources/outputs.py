@@ -24,6 +24,7 @@ class Dataset:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
 
@@ -122,6 +123,7 @@ class OutputFolder:
         self.root = str(root).rstrip("/") if root else fresh_folder(spark)
 
     def location(self, dataset: Dataset) -> str:
+        """The folder that holds the dataset's files."""
         return f"{self.root}/{dataset.name}"
 
     def read(self, dataset: Dataset) -> DataFrame:
@@ -131,9 +133,9 @@ class OutputFolder:
 
     def save(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace the whole dataset, years that the new rows lack included, and read it back."""
-        writer = rows.select(*dataset.columns).write.mode("overwrite").format(dataset.file_format)
+        writer = files.overwriting(rows.select(*dataset.columns)).format(dataset.file_format)
         if dataset.by_year:
-            writer = writer.partitionBy("year").option("partitionOverwriteMode", "static")
+            writer = writer.partitionBy("year")
         if dataset.file_format == "json":
             writer = writer.option("ignoreNullFields", "false")
         writer.save(self.location(dataset))
@@ -153,17 +155,15 @@ class OutputFolder:
         return committed and not self._pending_years(dataset)
 
     def replace_years(self, dataset: Dataset, years: list[int], rows: DataFrame) -> None:
-        """Make ``rows`` the content of some years of a table, and leave its other files alone.
+        """Replace some years of a table by those of ``rows``, and leave its other files alone.
 
         The rows may derive from the table itself. They are staged in full and the years noted
         before the table is touched, so ``resume`` can finish the swap after a stop at any point.
         """
         if not years:
             return
-        staging = rows.select(*dataset.columns).hint("rebalance", "year").write.partitionBy("year")
-        staging.option("partitionOverwriteMode", "static").parquet(
-            self._journal(dataset, "rows"), mode="overwrite"
-        )
+        staged = rows.select(*dataset.columns).filter(F.col("year").isin(years))
+        files.overwriting(staged).partitionBy("year").parquet(self._journal(dataset, "rows"))
         files.write_text(self.spark, self._journal(dataset, "years"), json.dumps(years))
         self.resume(dataset)
 

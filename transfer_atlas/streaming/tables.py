@@ -24,7 +24,7 @@ class _BatchFolders:
     schema: str
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.location}/{kind}/batch={batch_id}", mode="overwrite")
+        files.overwriting(rows).parquet(f"{self.location}/{kind}/batch={batch_id}")
 
     def _finished(self, kind: str, before: float) -> list[int]:
         """Ids of the batches written in full. They run in turn, so only the last is in doubt."""
@@ -48,9 +48,11 @@ class AppendTable(_BatchFolders):
     """A table to which every batch adds rows."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows."""
         self._write("rows", batch_id, rows)
 
     def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self._read("rows", self._finished("rows", math.inf)).drop("batch")
 
 
@@ -59,6 +61,7 @@ class SnapshotTable(_BatchFolders):
     """A small table that every batch writes anew."""
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make these rows the table from a batch on."""
         self._write("snapshots", batch_id, rows)
 
     def read(self, before: float = math.inf) -> DataFrame:
