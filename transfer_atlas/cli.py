@@ -1,9 +1,10 @@
-"""The ``transfer-atlas`` command. Every job prints its outcome as JSON."""
+"""The ``transfer-atlas`` command. Every job prints its outcome as JSON and logs its progress."""
 
 from __future__ import annotations
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -156,6 +157,8 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or a new one."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("transfer_atlas").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.command == "list":

@@ -67,6 +67,7 @@ class AnomalyModel:
 
     @classmethod
     def from_record(cls, record: Row) -> AnomalyModel:
+        """The model that ``to_record`` described."""
         scaler = Scaler(record.features, record.means, record.deviations, record.rows)
         leaves = map(np.array, (record.leaves, record.lows, record.highs, record.path_lengths))
         return cls(scaler, IsolationForest(*leaves, record.sample_size), record.cut)

@@ -8,6 +8,7 @@ fixed budget of bins goes to where the label varies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import log_bin
 
-# Steps per unit of the signed logarithm on which features are tallied; enough to tell years apart.
-_GRID = 4096
+# Steps per unit of the signed logarithm on which features are tallied. Whole numbers get enough
+# of them to tell years apart.
+_GRID, _WHOLE_NUMBER_GRID = 256, 4096
 # A feature with no more steps than this, such as the year, keeps them all apart.
 _FEW_STEPS = 32
 # The bins of a feature that explains nothing on its own.
@@ -72,9 +74,11 @@ def split_thresholds(
     About ``bins`` bins are shared out by the features' strength. The tally that is collected is
     bounded by the range of a double, not by the table.
     """
+    whole_numbers = [name for name, kind in train.dtypes if kind in ("int", "bigint")]
+    step = F.when(F.col("feature").isin(whole_numbers), log_bin("value", _WHOLE_NUMBER_GRID))
     counted = (
         train.unpivot(F.col(label).alias("label"), list(features), "feature", "value")
-        .groupBy("feature", log_bin("value", _GRID).alias("step"))
+        .groupBy("feature", step.otherwise(log_bin("value", _GRID)).alias("step"))
         .agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
@@ -94,5 +98,5 @@ def split_thresholds(
     for feature in features:
         share = strengths[feature] / (sum(strengths.values()) or 1)
         borders = tallies[feature].inner_borders(max(round(bins * share), _LEAST_BINS))
-        thresholds[feature] = gaps[feature][borders - 1].tolist()
+        thresholds[feature] = list(filter(math.isfinite, gaps[feature][borders - 1].tolist()))
     return thresholds

@@ -126,7 +126,7 @@ def _seed(axes: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generato
         if np.array_equal(labels, former):
             break
     # In a fixed order, starts that found the same optimum coincide and share their labels.
-    return start[np.lexsort(start.T[::-1])]
+    return start[np.lexsort(start.round(9).T[::-1])]
 
 
 def _starts(points: DataFrame, settings: ClusterSettings) -> list[np.ndarray]:
@@ -160,6 +160,7 @@ def best_clusterings(points: DataFrame, settings: ClusterSettings) -> dict[int,
         return {}
     best: dict[int, Clustering] = {}
     runs = lloyd(points, starts, _MAX_ITERATIONS, _SETTLED_SHARE)
-    for run in sorted(runs, key=lambda run: (not run.sizes.all(), run.inertia)):
+    # The last digits of an inertia depend on the order of addition and must not pick the winner.
+    for run in sorted(runs, key=lambda run: (not run.sizes.all(), np.float32(run.inertia))):
         best.setdefault(len(run.centres), run)
     return dict(sorted(best.items()))

@@ -42,6 +42,7 @@ class FeatureSpace:
 
     @classmethod
     def of(cls, annual: DataFrame, monthly: DataFrame) -> FeatureSpace:
+        """Compute the features once, and measure their scaling."""
         features = materialize(territory_features(annual, monthly))
         return cls(features, Scaler.fit(features, CLUSTER_FEATURES))
 

@@ -37,39 +37,59 @@ def _flagged_in(monthly: DataFrame, year: int | None) -> DataFrame:
 
 
 def anomaly_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five monthly features as standard scores, with blanks counted as 0."""
+    """The five monthly features as standard scores, with blanks counted as 0.
+
+    This is what the isolation forest sees. Means and deviations are taken over all years.
+    """
     return standardise(_monthly(spark, data_dir), MONTHLY_KEY, ESTIMATED_FEATURES)
 
 
 def monthly_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every territory-month with an isolation forest, and save the most unusual 3%."""
+    """Score every territory-month with an isolation forest, and save the most unusual 3%.
+
+    The score is measured from the cut, so it is negative exactly where ``anomaly_flag`` is -1. All
+    months are returned; the flagged ones and the metrics record are saved.
+    """
     monthly = _monthly(spark, data_dir, with_growth=True)
     scored = run_anomaly_detection(monthly, OutputFolder(spark, output_dir))
     return scored.select(*MONTHLY_KEY, *ESTIMATED_FEATURES, *VERDICT)
 
 
 def anomaly_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the flagged months, and return how many were analysed and flagged."""
+    """Save the flagged months, and return how many were analysed and flagged.
+
+    The share falls short of 3% only where scores tie with the cut.
+    """
     outputs = OutputFolder(spark, output_dir)
     monthly_anomalies(spark, data_dir, outputs.root)
     return outputs.read(ANOMALY_METRICS)
 
 
 def flagged_months(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """A year's flagged months with all their figures, most unusual first."""
+    """A year's flagged months with all their figures, most unusual first.
+
+    This is an inspector's work list; ``position`` is the order in which to take it up.
+    """
     flagged = _flagged_in(_monthly(spark, data_dir, with_growth=True), year)
     return with_position(flagged, ["anomaly_score", *MONTHLY_KEY])
 
 
 def anomaly_ranking(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """The twenty names with the most flagged months in a year."""
+    """The twenty names with the most flagged months in a year.
+
+    Each has the mean gap and rate of those months. Ties go to the larger mean gap.
+    """
     return most_anomalous(_flagged_in(_monthly(spark, data_dir), year))
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each flagged month, its five features ranked by their part in making it unusual."""
+    """For each flagged month, its five features ranked by their part in making it unusual.
+
+    A score alone does not tell an inspector where to look. Each row sets a feature's value against
+    its median, and gives its share of the month's distance in score from a typical month.
+    """
     scored, model = anomalies.detect(_monthly(spark, data_dir), MONTHLY_KEY, ESTIMATED_FEATURES)
     return anomalies.explain(scored, model, MONTHLY_KEY, ESTIMATED_FEATURES)
 
@@ -77,7 +97,11 @@ def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_scoring_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a model of the earlier years, and score the latest year with it as reloaded."""
+    """Save a model of the earlier years, and score the latest year with it as reloaded.
+
+    A refit always flags 3%. With the old model and cut, a year that is unusual as a whole shows up
+    as such. Without earlier years there are no rows.
+    """
     scored = score_latest_year(_monthly(spark, data_dir), OutputFolder(spark, output_dir))
     return scored.select(*MONTHLY_KEY, *VERDICT)
 
@@ -85,7 +109,11 @@ def anomaly_scoring_saved_model(
 def observed_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the observed months, where real outages can show, and save the flagged ones."""
+    """Score the observed months, where real outages can show, and save the flagged ones.
+
+    The method and the cut of 3% are those used for the estimates, which by construction hold no
+    outage.
+    """
     feeds = PAYMENTS.read(spark, data_dir), WITHDRAWALS.read(spark, data_dir)
     observed = materialize(observed_monthly(*feeds))
     scored, _ = anomalies.detect(observed, OBSERVED_KEY, OBSERVED_FEATURES)

@@ -27,56 +27,93 @@ def _space(spark: SparkSession, data_dir: str) -> FeatureSpace:
 
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest annual figures with each territory's mean withdrawal rate and gap."""
+    """The latest annual figures with each territory's mean withdrawal rate and gap.
+
+    The means cover all of a code's monthly rows, whatever the year or name. Blank features become
+    0, so that no territory drops out of the clustering.
+    """
     return segmentation.territory_features(*_tables(spark, data_dir))
 
 
 def cluster_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six clustering features as standard scores."""
+    """The six clustering features as standard scores.
+
+    Unscaled, the transfer would decide every distance. A constant feature scores 0.
+    """
     return _space(spark, data_dir).scores()
 
 
 def territory_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each territory's k-means cluster, with the number of clusters chosen by silhouette."""
+    """Save each territory's k-means cluster, with the number of clusters chosen by silhouette.
+
+    Clusters group territories of like scale, benefit, growth and withdrawal behaviour. The metrics
+    record is saved too. With fewer than four distinct points every label is null.
+    """
     return run_segmentation(_space(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def cluster_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the clusters, and return their number, silhouette and nested profiles."""
+    """Save the clusters, and return their number, silhouette and nested profiles.
+
+    The profiles hold each cluster's mean features in their own units, largest transfer first.
+    """
     outputs = OutputFolder(spark, output_dir)
     territory_clusters(spark, data_dir, outputs.root)
     return outputs.read(CLUSTER_METRICS)
 
 
 def cluster_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three to six clusters compared by inertia and silhouette."""
+    """Three to six clusters compared by inertia and silhouette.
+
+    Each row is the best of twenty starts. Inertia falls with every further cluster, so the
+    silhouette decides which row is ``chosen``.
+    """
     return Segmentation.fit(_space(spark, data_dir)).candidates()
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and mean features of each cluster."""
+    """The size and mean features of each cluster.
+
+    The means are in the features' own units, so that a cluster can be given a name.
+    """
     return cluster_overview(Segmentation.fit(_space(spark, data_dir)).labelled())
 
 
 def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of today's clusters each territory's previous figures would fall in."""
+    """Which of today's clusters each territory's previous figures would fall in.
+
+    Nothing is refitted, so ``moved`` means that the territory changed and not the clusters.
+    Withdrawal behaviour is held at its present value.
+    """
     annual = materialize(annual_metrics(spark, data_dir))
     return Segmentation.fit(FeatureSpace.of(annual, monthly_table(annual))).migration(annual)
 
 
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three clusters that an auditor can reproduce, as no step draws a random number."""
+    """Three clusters that an auditor can reproduce, as no step draws a random number.
+
+    They start from the territories one, three and five sixths up the ranking by transfer, and take
+    at most fifty iterations. Each row has its distance to its cluster's centre.
+    """
     return segmentation.fixed_start_clusters(_space(spark, data_dir))
 
 
 def size_class_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well plain population classes separate the territories."""
+    """How well plain population classes separate the territories.
+
+    One mean silhouette per class, in the clustering's own space. Learned clusters are only worth
+    having if they score clearly higher.
+    """
     territories = TERRITORIES.read(spark, data_dir)
     return segmentation.size_class_separation(_space(spark, data_dir), territories)
 
 
 def similar_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each territory's five closest peers by its standardised features."""
+    """Each territory's five closest peers by its standardised features.
+
+    One row per territory and peer, nearest first, for comparing like with like. Another spelling of
+    the same code is never a peer.
+    """
     return nearest_peers(_space(spark, data_dir).located())

@@ -10,48 +10,84 @@ from transfer_atlas.sources.inputs import STATES, TERRITORIES
 
 
 def state_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly transfers and families by state, by region and overall."""
+    """Yearly transfers and families by state, by region and overall.
+
+    Territories that the register cannot place go under 'unknown', so the three levels add up to the
+    same figures.
+    """
     register = TERRITORIES.read(spark, data_dir), STATES.read(spark, data_dir)
     return comparisons.area_rollup(annual_metrics(spark, data_dir), *register)
 
 
 def size_class_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small, medium and large territories side by side, year by year."""
+    """Small, medium and large territories side by side, year by year.
+
+    Classes begin at 20,000 and 100,000 residents, with 'unknown' for a territory without a usable
+    population. The benefit is an exact median, which a few wild figures cannot move.
+    """
     territories = TERRITORIES.read(spark, data_dir)
     return comparisons.by_size_class(annual_metrics(spark, data_dir), territories)
 
 
 def coverage_vs_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each territory's families per thousand residents against its state's."""
+    """Each territory's families per thousand residents against its state's.
+
+    For the latest year, and only for territories with a population and a state. A ratio well below
+    1 suggests families that the programme does not reach.
+    """
     territories = TERRITORIES.read(spark, data_dir)
     return comparisons.coverage_against_state(annual_metrics(spark, data_dir), territories)
 
 
 def expansion_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many territories gained or lost families each year, with the median growth."""
+    """How many territories gained or lost families each year, with the median growth.
+
+    It shows whether a change in the overall total was broad or came from a few large territories.
+    The medians are exact.
+    """
     return comparisons.yearly_expansion(annual_metrics(spark, data_dir))
 
 
 def growth_outliers(spark: SparkSession, data_dir: str, multiple: float = 3.0) -> DataFrame:
-    """Transfers that grew or fell far more than the others of their year."""
+    """Transfers that grew or fell far more than the others of their year.
+
+    The limits lie ``multiple`` interquartile ranges beyond the year's own quartiles, so a rise that
+    all territories share flags none of them.
+    """
     return comparisons.unusual_growth(annual_metrics(spark, data_dir), multiple)
 
 
 def family_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each territory's share of all families served and the running share, largest first."""
+    """Each territory's share of all families served and the running share, largest first.
+
+    For the latest year. The running share tells how few territories it takes to reach most
+    families.
+    """
     return comparisons.concentration(annual_metrics(spark, data_dir))
 
 
 def territory_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every territory's yearly rank by transfer, and how far it climbed or fell."""
+    """Every territory's yearly rank by transfer, and how far it climbed or fell.
+
+    Equal transfers share a rank. The comparison is with the territory's last earlier row that has a
+    total.
+    """
     return comparisons.rank_changes(annual_metrics(spark, data_dir))
 
 
 def territory_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight line through each territory's transfers, projected a year ahead."""
+    """A straight line through each territory's transfers, projected a year ahead.
+
+    A plain yardstick for the forest's forecast, for every territory with totals in two years or
+    more. ``r2`` says how well a line fits at all.
+    """
     return comparisons.linear_trends(annual_metrics(spark, data_dir))
 
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate yearly percentiles of transfers, families and mean benefit."""
+    """Approximate yearly percentiles of transfers, families and mean benefit.
+
+    One row per year and measure, from the 10th percentile to the 99th. Each is a value that occurs,
+    within a thousandth of the wanted rank.
+    """
     return sketches.measure_percentiles(annual_metrics(spark, data_dir))

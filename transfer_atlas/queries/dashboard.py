@@ -14,19 +14,28 @@ from transfer_atlas.queries.tables import annual_metrics
 
 
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years that can be chosen, with the default marked."""
+    """The years that can be chosen, with the default marked.
+
+    Only years with annual rows are offered, in ascending order, and the latest is the default.
+    """
     return charts.year_choices(annual_metrics(spark, data_dir))
 
 
 def yearly_transfer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total transferred in each year."""
+    """The total transferred in each year.
+
+    This is the trend line over all territories. A year whose totals are all blank shows 0.
+    """
     return charts.transfer_trend(annual_metrics(spark, data_dir))
 
 
 def top_territories_by_value(
     spark: SparkSession, data_dir: str, year: int | None = None
 ) -> DataFrame:
-    """The fifteen largest transfers of a year."""
+    """The fifteen largest transfers of a year.
+
+    Each comes with its mean benefit, which colours the bar. Ties go to the lower code.
+    """
     return charts.largest_transfers(in_year(annual_metrics(spark, data_dir), year))
 
 
@@ -37,17 +46,27 @@ def _months_of(spark: SparkSession, data_dir: str, year: int | None) -> DataFram
 def paid_vs_withdrawn_by_month(
     spark: SparkSession, data_dir: str, year: int | None = None
 ) -> DataFrame:
-    """Estimated payments against estimated withdrawals in each month of a year."""
+    """Estimated payments against estimated withdrawals in each month of a year.
+
+    The distance between the two lines is money left in the bank. A year before the monthly table
+    begins gives no rows.
+    """
     return charts.paid_and_withdrawn(_months_of(spark, data_dir, year))
 
 
 def top_territories_by_gap(
     spark: SparkSession, data_dir: str, year: int | None = None
 ) -> DataFrame:
-    """The fifteen names with the most money paid but not withdrawn in a year."""
+    """The fifteen names with the most money paid but not withdrawn in a year.
+
+    The chart is labelled by name, so territories that share one are added together.
+    """
     return charts.largest_gaps(_months_of(spark, data_dir, year))
 
 
 def risk_band_counts(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """How a year's territory-months divide among the risk bands."""
+    """How a year's territory-months divide among the risk bands.
+
+    A month without a rate counts as low risk, and a band without months is left out.
+    """
     return charts.risk_distribution(_months_of(spark, data_dir, year))

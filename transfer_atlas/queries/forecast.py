@@ -17,49 +17,79 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lagged feature table, with the latest year held out for testing."""
+    """The lagged feature table, with the latest year held out for testing.
+
+    Each row carries its territory's figures from one and two rows back. Rows with any blank are
+    left out, and so are every territory's first two.
+    """
     return forecast.with_split(_examples(spark, data_dir))
 
 
 def naive_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly errors of 'same transfer as last time', the baseline to beat."""
+    """The yearly errors of 'same transfer as last time', the baseline to beat.
+
+    It is scored on the same rows as the forest, so the two can be compared directly.
+    """
     return forecast.naive_backtest(forecast.lagged_examples(annual_metrics(spark, data_dir)))
 
 
 def transfer_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each territory's latest transfer as a forest predicts it from the earlier years."""
+    """Save each territory's latest transfer as a forest predicts it from the earlier years.
+
+    The latest year takes no part in training, so the errors are those of a true forecast. The
+    metrics record is saved too. Without earlier years there are no rows.
+    """
     return run_forecast(annual_metrics(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def forecast_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the forecast, and return its R squared, mean absolute error and rows tested."""
+    """Save the forecast, and return its R squared, mean absolute error and rows tested.
+
+    The scores are those of the predictions as saved, to the cent. R squared is negative if the
+    forest does worse than the test year's own mean.
+    """
     outputs = OutputFolder(spark, output_dir)
     transfer_forecast(spark, data_dir, outputs.root)
     return outputs.read(FORECAST_METRICS)
 
 
 def top_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen territories that the forecast missed by most."""
+    """The fifteen territories that the forecast missed by most.
+
+    A large miss means that a territory broke with its own past, or that a figure is wrong.
+    """
     return largest_errors(forecast.predict_year(_examples(spark, data_dir)))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast replayed for each of the last three years."""
+    """The forecast replayed for each of the last three years.
+
+    It shows whether the latest year's score was luck. Each year gets a forest of its own, and is
+    set against predicting the last transfer or the mean of the past.
+    """
     return forecast.backtest(_examples(spark, data_dir))
 
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which signals from a territory's past drive the forecast."""
+    """Which signals from a territory's past drive the forecast.
+
+    One row per feature, with its share of the error that the splits remove and its plain
+    correlation with the target. Where features allow the same split, the first gets the credit.
+    """
     return forecast.feature_importance(_examples(spark, data_dir))
 
 
 def future_transfer_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each territory's forecast for the year after the last published one."""
+    """Save each territory's forecast for the year after the last published one.
+
+    The forest learns from all years. A territory needs complete figures in the latest year, and no
+    forecast exceeds the largest transfer seen so far.
+    """
     upcoming = forecast.predict_next_year(materialize(annual_metrics(spark, data_dir)))
     return OutputFolder(spark, output_dir).save(NEXT_YEAR_FORECAST, upcoming)

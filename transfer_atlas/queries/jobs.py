@@ -16,25 +16,40 @@ from transfer_atlas.sources.outputs import ANNUAL, MONTHLY_SERIES, QUARANTINE, O
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the programme's rows of the CSV delivery as a typed table, setting bad lines aside."""
+    """Save the programme's rows of the CSV delivery as a typed table, setting bad lines aside.
+
+    Headers and blank lines are skipped, and damaged lines go to the quarantine. Repeated figures
+    all stay, with the line numbers by which the annual table chooses among them.
+    """
     return ingest(DELIVERY_LINES.read(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the CSV lines that cannot be loaded, each with its reason."""
+    """Save the CSV lines that cannot be loaded, each with its reason.
+
+    They come unchanged, with file name and line number, so that the publisher can repair them.
+    Lines of every programme are checked.
+    """
     rejected = rejected_lines(judge_lines(DELIVERY_LINES.read(spark, data_dir)))
     return OutputFolder(spark, output_dir).save(QUARANTINE, rejected)
 
 
 def publish_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the annual and monthly tables and the summary, and return the narrow monthly series."""
+    """Save the annual and monthly tables and the summary, and return the narrow monthly series.
+
+    Whatever an earlier run left in those tables is replaced, years that this run lacks included.
+    """
     outputs = OutputFolder(spark, output_dir)
     publish(INDICATORS.read(spark, data_dir), outputs)
     return outputs.read(MONTHLY_SERIES)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save all tables and models from the CSV delivery, and return the final summary."""
+    """Save all tables and models from the CSV delivery, and return the final summary.
+
+    The main job: it loads the lines, publishes the tables, fits the three models from them as
+    saved, and adds the models' scores to the summary.
+    """
     lines = DELIVERY_LINES.read(spark, data_dir)
     return refresh.refresh_from_lines(lines, OutputFolder(spark, output_dir))
 
@@ -42,7 +57,11 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def models_from_saved_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the two main tables, fit all models from those alone, and report on each."""
+    """Save the two main tables, fit all models from those alone, and report on each.
+
+    One row per model, with the rows that it used and saved and its headline score. The ``refit``
+    command does the same on tables that are saved already.
+    """
     outputs = OutputFolder(spark, output_dir)
     save_tables(INDICATORS.read(spark, data_dir), outputs)
     training.refit_models(outputs)
@@ -76,24 +95,39 @@ def _dashboard(spark: SparkSession, data_dir: str, output_dir: str | None) -> Da
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2021
 ) -> DataFrame:
-    """The data of all charts for a year, from saved tables that are built only if missing."""
+    """The data of all charts for a year, from saved tables that are built only if missing.
+
+    One row per chart and position, with a label and up to two values. On a finished ``output_dir``,
+    choosing another year fits and writes nothing.
+    """
     return _dashboard(spark, data_dir, output_dir).series(year)
 
 
 def dashboard_scatter_plots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
-    """The cluster, forecast and anomaly scatter plots, condensed to marks that a page can draw."""
+    """The cluster, forecast and anomaly scatter plots, condensed to marks that a page can draw.
+
+    No point is dropped: each mark counts the points that it stands for.
+    """
     return _dashboard(spark, data_dir, output_dir).scatter_plots(year)
 
 
 def audit_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each territory's figures and model findings, from saved tables built only if missing."""
+    """Each territory's figures and model findings, from saved tables built only if missing.
+
+    One line per territory of the latest year, for choosing whom to audit: its gap, risky and
+    flagged months, cluster and forecast error.
+    """
     return _dashboard(spark, data_dir, output_dir).scorecard()
 
 
 def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the annual table, merge the revisions into it, and return it as read back."""
+    """Save the annual table, merge the revisions into it, and return it as read back.
+
+    A revision can change, add or retract a figure, and a row left without figures disappears.
+    Growth is computed afresh, since a changed year also changes the next.
+    """
     outputs = OutputFolder(spark, output_dir)
     save_annual(INDICATORS.read(spark, data_dir), outputs)
     revise.merge_annual(REVISIONS.read(spark, data_dir), outputs)
@@ -103,7 +137,11 @@ def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 def monthly_revision_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the main tables, merge the revisions, and count the monthly changes by year."""
+    """Save the main tables, merge the revisions, and count the monthly changes by year.
+
+    Rows inserted, updated, deleted and unchanged, with the estimated payments before and after,
+    tell the table's readers how much a batch of revisions moved.
+    """
     outputs = OutputFolder(spark, output_dir)
     save_tables(INDICATORS.read(spark, data_dir), outputs)
     return revise.merge_and_report(REVISIONS.read(spark, data_dir), outputs)

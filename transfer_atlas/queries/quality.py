@@ -14,48 +14,84 @@ from transfer_atlas.sources.outputs import OutputFolder
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw rows reach the annual table, and why the others do not."""
+    """How many raw rows reach the annual table, and why the others do not.
+
+    There are always six outcomes, and each raw row has exactly one, so the counts add up to the
+    input. Each outcome also counts the territories that it touches.
+    """
     return quality.row_outcomes(INDICATORS.read(spark, data_dir))
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many territories report each indicator in each year."""
+    """About how many territories report each indicator in each year.
+
+    A one-scan look at a new load, across all programmes, that shows missing indicators and misspelt
+    labels. Row counts are exact and territory counts come from a sketch.
+    """
     return sketches.reporting_territories(INDICATORS.read(spark, data_dir))
 
 
 def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures reported more than once, with their spread and the copy that is kept."""
+    """Figures reported more than once, with their spread and the copy that is kept.
+
+    One row per territory, name, year and indicator. More than one distinct value means that the
+    publisher contradicted itself and the choice of the earliest line matters.
+    """
     return quality.repeated_cells(INDICATORS.read(spark, data_dir))
 
 
 def missing_year_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in each territory's series, across which growth and lags span several years."""
+    """Holes in each territory's series, across which growth and lags span several years.
+
+    One row per run of missing years. ``missing_everywhere`` tells a year that was never published
+    from a territory that failed to report.
+    """
     return quality.year_holes(annual_metrics(spark, data_dir))
 
 
 def territory_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renames, misspellings and names shared by several territories."""
+    """Renames, misspellings and names shared by several territories.
+
+    One row per code and name. Several names for a code split its annual rows, and several codes for
+    a name merge in the rankings by name.
+    """
     return quality.name_history(annual_metrics(spark, data_dir))
 
 
 def average_benefit_check(spark: SparkSession, data_dir: str, limit_pct: float = 10.0) -> DataFrame:
-    """Rows whose reported mean benefit disagrees with their transfer per family."""
+    """Rows whose reported mean benefit disagrees with their transfer per family.
+
+    A deviation beyond ``limit_pct`` in either direction suggests a slip in one of the three
+    figures. The reported benefit is shown beside the implied one and never replaced.
+    """
     return quality.benefit_mismatches(annual_metrics(spark, data_dir), limit_pct)
 
 
 def allocation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each year's monthly estimates drift from the published transfer."""
+    """How far each year's monthly estimates drift from the published transfer.
+
+    One row per recent annual row with a total, exact to the cent. The default seasonal weights add
+    up to 12.02, so a drift of one six-hundredth is expected.
+    """
     return quality.allocation_drift(monthly_metrics(spark, data_dir))
 
 
 def missing_total_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for blank transfers, from the territory's level and the year's movement."""
+    """Estimates for blank transfers, from the territory's level and the year's movement.
+
+    One row per blank total. ``observations`` says how many of the territory's own figures the
+    estimate rests on.
+    """
     return impute_totals(annual_metrics(spark, data_dir))
 
 
 def output_acceptance_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the annual and monthly tables, and check them as read back."""
+    """Save the annual and monthly tables, and check them as read back.
+
+    One row for each of six checks, with the units examined and failed. A failure raises no error;
+    whoever serves the tables decides what to tolerate.
+    """
     annual, monthly = save_tables(INDICATORS.read(spark, data_dir), OutputFolder(spark, output_dir))
     return quality.acceptance_checks(annual, monthly, MonthlyRules().first_year)

@@ -28,42 +28,65 @@ from transfer_atlas.streaming.transactions import (
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load CSV lines as they arrive, and tally what became of each file's lines."""
+    """Load CSV lines as they arrive, and tally what became of each file's lines.
+
+    Sound rows and quarantined lines are appended to their tables exactly once, by the rules of the
+    batch load.
+    """
     return DeliveryIngest(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_latest_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the revision now in force for every figure."""
+    """Keep the revision now in force for every figure.
+
+    The latest publication wins, so an old revision that arrives late undoes nothing. A retraction
+    stays in the table as a row without a value.
+    """
     return RevisionsInForce(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_yearly_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the total transferred in each year while indicator rows arrive."""
+    """Keep the total transferred in each year while indicator rows arrive.
+
+    A late row with an earlier line replaces the figure that was counted, so the totals end equal to
+    the batch trend.
+    """
     return YearlyTrend(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_monthly_risk_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the monthly estimates summed by risk band while indicator rows arrive."""
+    """Keep the monthly estimates summed by risk band while indicator rows arrive.
+
+    A territory's months count as low risk until its total arrives, and then move to their bands.
+    """
     return MonthlyRiskTotals(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_observed_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the territory-months whose observed withdrawal rate is too low."""
+    """Keep the territory-months whose observed withdrawal rate is too low.
+
+    Payments and withdrawals are followed together. An alert is raised in the high and moderate
+    bands, and cleared once later withdrawals lift the rate.
+    """
     return RiskAlerts(OutputFolder(spark, output_dir)).catch_up(data_dir)
 
 
 def stream_daily_withdrawals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily withdrawal counts and amounts per state."""
+    """Keep daily withdrawal counts and amounts per state.
+
+    A redelivered row counts once and a late one on the day that it happened. Rows that the register
+    cannot place share a null state.
+    """
     job = DailyWithdrawals(OutputFolder(spark, output_dir), TERRITORIES.read(spark, data_dir))
     return job.catch_up(data_dir)
 
@@ -74,5 +97,9 @@ def stream_unclaimed_payments(
     output_dir: str | None = None,
     period: timedelta = CLAIM_PERIOD,
 ) -> DataFrame:
-    """Keep the instalments that nobody withdrew within thirty days."""
+    """Keep the instalments that nobody withdrew within thirty days.
+
+    Any withdrawal within ``period`` of the release claims a payment, even if it arrives late or
+    before the payment does.
+    """
     return UnclaimedPayments(OutputFolder(spark, output_dir), period).catch_up(data_dir)

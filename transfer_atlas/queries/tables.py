@@ -17,26 +17,47 @@ from transfer_atlas.sources.inputs import INDICATORS
 
 
 def annual_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfer, families and mean benefit per territory and year, with their growth."""
+    """Transfer, families and mean benefit per territory and year, with their growth.
+
+    Nearly every other query starts from this table. A code has a row for each name that it was
+    reported under in a year. Growth compares a row with the code's preceding one, in per cent, and
+    is null if either figure is blank or the earlier one is 0.
+    """
     return annual_table(INDICATORS.read(spark, data_dir))
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated payment, withdrawal, rate, gap and risk band for every recent month."""
+    """Estimated payment, withdrawal, rate, gap and risk band for every recent month.
+
+    The publisher gives only yearly figures, so each annual row from 2021 on is spread over twelve
+    months by fixed seasonal weights and withdrawal factors. The rows keep their annual columns.
+    """
     return monthly_table(annual_metrics(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: coverage, latest year, largest territory, monthly rows and mean withdrawal rate."""
+    """One row: coverage, latest year, largest territory, monthly rows and mean withdrawal rate.
+
+    It shows at a glance whether a load is about as large and as plausible as the one before. A
+    renamed territory counts once.
+    """
     annual = materialize(annual_figures(INDICATORS.read(spark, data_dir)))
     return summarise(annual, monthly_table(annual))
 
 
 def growth_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly growth with blank figures filled by the last known ones."""
+    """Yearly growth with blank figures filled by the last known ones.
+
+    In the annual table one blank figure voids two growth rates. Here the blank year shows no change
+    and the next one shows all of it. No rows are added for missing years.
+    """
     return carry_forward(annual_metrics(spark, data_dir))
 
 
 def all_indicators_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every indicator of every programme, gathered per territory and year."""
+    """Every indicator of every programme, gathered per territory and year.
+
+    The indicators form a list sorted by label, so labels that the annual table ignores, new and
+    misspelt ones included, can be explored without a change of schema.
+    """
     return indicator_lists(INDICATORS.read(spark, data_dir))

@@ -19,37 +19,61 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def observed_monthly_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the monthly payments, withdrawals and risk bands that really occurred."""
+    """Save the monthly payments, withdrawals and risk bands that really occurred.
+
+    The observed counterpart of the estimated monthly table, in whole cents. A transaction counts
+    for the month that it pays for, whenever the money moved.
+    """
     observed = transactions.observed_monthly(*_feeds(spark, data_dir))
     return OutputFolder(spark, output_dir).save(OBSERVED_MONTHLY, observed)
 
 
 def estimate_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the estimated withdrawal rates and risk bands match the observed ones."""
+    """How well the estimated withdrawal rates and risk bands match the observed ones.
+
+    A confusion table of the two bands per year, with the mean error of the rate. Amounts are not
+    compared, as the transactions may cover only some of the families.
+    """
     observed = transactions.observed_monthly(*_feeds(spark, data_dir))
     return transactions.compare_with_estimates(monthly_metrics(spark, data_dir), observed)
 
 
 def high_risk_streaks(spark: SparkSession, data_dir: str, min_months: int = 2) -> DataFrame:
-    """Territories that stayed in the highest risk band for months on end."""
+    """Territories that stayed in the highest risk band for months on end.
+
+    One bad month may be chance, but a run suggests an outage. One row per run of at least
+    ``min_months`` calendar months, with its gap and its lowest rate.
+    """
     observed = transactions.observed_monthly(*_feeds(spark, data_dir))
     return transactions.risk_streaks(observed, min_months)
 
 
 def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every instalment with its withdrawals, and whether it was drawn in full."""
+    """Every instalment with its withdrawals, and whether it was drawn in full.
+
+    The ``status`` shows what a gap is made of: 'unclaimed', 'partial', 'settled' or 'overdrawn',
+    'not_payable' for a reversal or zero, and 'no_payment' if only withdrawals name the instalment.
+    """
     return transactions.settlement(*_feeds(spark, data_dir))
 
 
 def seasonality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasonal weights and withdrawal factors that the transactions really have."""
+    """The seasonal weights and withdrawal factors that the transactions really have.
+
+    Twelve rows, pooled over all years and territories, for revising the rules behind the monthly
+    estimates.
+    """
     return transactions.calibrate_seasonality(*_feeds(spark, data_dir))
 
 
 def indicators_from_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Condense payments into the three yearly indicators, and write them as a CSV delivery."""
+    """Condense payments into the three yearly indicators, and write them as a CSV delivery.
+
+    The layout is the publisher's, so the main job can run on the payments themselves. Families are
+    counted exactly.
+    """
     inputs = PAYMENTS.read(spark, data_dir), TERRITORIES.read(spark, data_dir)
     indicators = materialize(transactions.yearly_indicators(*inputs))
     write_delivery(indicators, OutputFolder(spark, output_dir))
@@ -57,20 +81,35 @@ def indicators_from_payments(
 
 
 def family_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many families joined, returned to, stayed in and left each territory, month by month."""
+    """How many families joined, returned to, stayed in and left each territory, month by month.
+
+    A steady count of families can hide many entries and exits. Only payments of a positive amount
+    to a known family and territory count.
+    """
     return families.turnover(PAYMENTS.read(spark, data_dir))
 
 
 def repeated_family_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families paid more than once for the same month, with the repeat not reversed."""
+    """Families paid more than once for the same month, with the repeat not reversed.
+
+    One row per family and month, for auditors. A redelivered payment is not a repeat.
+    """
     return families.repeated_payments(PAYMENTS.read(spark, data_dir))
 
 
 def approx_distinct_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many families each territory served in a month and in the year up to it."""
+    """About how many families each territory served in a month and in the year up to it.
+
+    Monthly counts cannot be added up, since most families are paid every month. The rolling figure
+    covers twelve calendar months and counts each family once.
+    """
     return sketches.families_served(PAYMENTS.read(spark, data_dir))
 
 
 def approx_withdrawal_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how long each territory's families take to withdraw a payment."""
+    """About how long each territory's families take to withdraw a payment.
+
+    The median and the 90th and 99th percentiles of the seconds from a release to the first
+    withdrawal after it. Long delays suggest poor access to a bank.
+    """
     return sketches.delay_percentiles(transactions.withdrawal_delays(*_feeds(spark, data_dir)))

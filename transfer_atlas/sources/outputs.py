@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from transfer_atlas.runtime import fresh_folder, local_table
 from transfer_atlas.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -139,6 +142,7 @@ class OutputFolder:
         if dataset.file_format == "json":
             writer = writer.option("ignoreNullFields", "false")
         writer.save(self.location(dataset))
+        _log.info("saved %s", self.location(dataset))
         return self.read(dataset)
 
     def empty(self, dataset: Dataset) -> None:
@@ -180,6 +184,7 @@ class OutputFolder:
         for partition in emptied:
             staged.drop("year").limit(0).write.parquet(f"{table}/{partition}", mode="overwrite")
         files.write_text(self.spark, self._journal(dataset, "years"), "")
+        _log.info("replaced the years %s of %s", years, table)
 
     def _journal(self, dataset: Dataset, part: str) -> str:
         # Readers skip the underscored folder, and saving the table anew voids what it holds.

@@ -33,14 +33,17 @@ class DeliveryIngest(StreamJob):
 
     @property
     def loaded(self) -> AppendTable:
+        """The programme's sound lines, as a long indicator table."""
         return AppendTable(self.spark, f"{self.folder}/indicators", LOADED_ROWS.schema)
 
     @property
     def quarantine(self) -> AppendTable:
+        """The rejected lines with their reasons."""
         return AppendTable(self.spark, f"{self.folder}/quarantine", QUARANTINE.schema)
 
     @property
     def tallies(self) -> AppendTable:
+        """The outcomes per file and batch; a file's lines may come in several batches."""
         counts = ", ".join(f"{outcome} bigint" for outcome in delivery.OUTCOMES)
         return AppendTable(self.spark, f"{self.folder}/tallies", f"file_name string, {counts}")
 
@@ -66,6 +69,7 @@ class RevisionsInForce(StreamJob):
 
     @property
     def winners(self) -> UpsertTable:
+        """One row per revised cell, retracted ones included."""
         schema = (
             f"{_ANNUAL_KEY_SCHEMA}, indicator string, revision_id bigint, value double, "
             "retracted boolean"
@@ -91,6 +95,7 @@ class _AnnualTotals(StreamJob):
     """
 
     feeds = (INDICATORS,)
+    # The result's key columns with their types, its column that counts rows, and those it sums.
     groups: dict[str, str]
     counter: str
     amounts: tuple[str, ...]
@@ -105,11 +110,13 @@ class _AnnualTotals(StreamJob):
 
     @property
     def figures(self) -> UpsertTable:
+        """The total with which each annual row is counted, kept so that it can be taken back."""
         schema = f"{_ANNUAL_KEY_SCHEMA}, total_value double"
         return UpsertTable(self.spark, f"{self.folder}/figures", schema, ANNUAL_KEY)
 
     @property
     def totals(self) -> SnapshotTable:
+        """The running sums, one row per group."""
         columns = [
             *(f"{name} {data_type}" for name, data_type in self.groups.items()),
             f"{self.counter} bigint",

@@ -31,6 +31,7 @@ class RiskAlerts(StreamJob):
 
     @property
     def alerts(self) -> UpsertTable:
+        """The territory-months at risk; one that returns to the low band is deleted."""
         schema = (
             "territory_id bigint, year int, month int, paid_cents bigint, withdrawn_cents bigint, "
             "withdrawal_rate_pct double, risk_band string"
@@ -62,6 +63,7 @@ class DailyWithdrawals(StreamJob):
 
     @property
     def totals(self) -> SnapshotTable:
+        """One row per day and state, few enough to be written anew by every batch."""
         schema = (
             "withdrawn_on date, state_id bigint, withdrawal_count bigint, withdrawn_cents bigint, "
             "largest_cents bigint"
@@ -121,6 +123,7 @@ class UnclaimedPayments(StreamJob):
 
     @property
     def unclaimed(self) -> UpsertTable:
+        """The payments not claimed so far, each with the end of its period as ``due_at``."""
         schema = (
             "payment_id bigint, territory_id bigint, family_id bigint, ref_month date, "
             "amount_cents bigint, due_at timestamp_ntz, claimed boolean"
