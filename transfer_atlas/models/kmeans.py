@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.models.points import array_sum, as_arrays, as_matrix, representatives
+from transfer_atlas.runtime import cached
 from transfer_atlas.settings import ClusterSettings
 
 _SEEDING_POINTS = 4096
@@ -87,19 +88,20 @@ def lloyd(
 
     A centre that attracts no point stays where it is.
     """
-    runs = [clustering for clustering, _ in _step(points, [(start, start) for start in starts])]
-    unsettled = list(range(len(runs)))
-    for _ in range(max_iterations - 1):
-        steps = _step(points, [(runs[run].centres, runs[run].means) for run in unsettled])
-        advanced = {
-            run: clustering
-            for run, (clustering, moved) in zip(unsettled, steps)
-            if moved > settled_share
-        }
-        if not advanced:
-            break
-        runs = [advanced.get(run, clustering) for run, clustering in enumerate(runs)]
-        unsettled = list(advanced)
+    with cached(points):
+        runs = [clustering for clustering, _ in _step(points, [(start, start) for start in starts])]
+        unsettled = list(range(len(runs)))
+        for _ in range(max_iterations - 1):
+            steps = _step(points, [(runs[run].centres, runs[run].means) for run in unsettled])
+            advanced = {
+                run: clustering
+                for run, (clustering, moved) in zip(unsettled, steps)
+                if moved > settled_share
+            }
+            if not advanced:
+                break
+            runs = [advanced.get(run, clustering) for run, clustering in enumerate(runs)]
+            unsettled = list(advanced)
     return runs
 
 

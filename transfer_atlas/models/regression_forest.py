@@ -11,7 +11,7 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import uniform_hash
 from transfer_atlas.models.binning import Thresholds, split_thresholds
+from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.runtime import concurrently, materialize
 from transfer_atlas.settings import ForecastSettings
 
@@ -129,13 +130,21 @@ class RegressionForest:
         return cls(thresholds, concurrently(train.sparkSession, *fits), unit, lowest, highest)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the mean prediction of all trees."""
-        scored = _with_vector(_with_bins(rows, self.thresholds), self.thresholds)
-        for part in self.parts:
-            scored = part.transform(scored)
-        votes = sum(F.col(part.getPredictionCol()) * part.getNumTrees for part in self.parts)
+        """Add the mean prediction of all trees, reading the rows twice.
+
+        Rows with the same bins share a prediction, so the trees are walked once for all of them.
+        """
+        bins, binned = _bin_columns(self.thresholds), _with_bins(rows, self.thresholds)
+        cases = materialize(_with_vector(binned.select(*bins).distinct(), self.thresholds))
+        scored = concurrently(rows.sparkSession, *(partial(p.transform, cases) for p in self.parts))
+        votes = sum(F.max(part.getPredictionCol()) * part.getNumTrees for part in self.parts)
         mean = votes / sum(part.getNumTrees for part in self.parts) * self.unit + self.lowest
-        return scored.select(*rows.columns, F.least(mean, F.lit(self.highest)).alias(column))
+        estimates = (
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scored)
+            .groupBy(*bins)
+            .agg(F.least(mean, F.lit(self.highest)).alias(column))
+        )
+        return binned.join(broadcast_if_small(estimates), bins).drop(*bins)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the removed squared error, averaged over the trees that split."""
