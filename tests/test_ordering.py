@@ -68,10 +68,12 @@ def test_groups_without_values_have_no_quantiles(spark):
     assert exact_quantiles(blanks, "value", FRACTIONS, ["key"]).collect() == []
 
 
-def test_group_sums_reach_every_row(spark, table):
-    summed = skew.with_group_sums(frame_of(spark, table), ["key"], {"total": F.col("id")}, "id")
-    wanted = table.groupby("key")["id"].transform("sum")
-    assert summed.toPandas().sort_values("id")["total"].tolist() == wanted.tolist()
+def test_group_totals_reach_every_row(spark, table):
+    totals = {"sum": (F.sum, F.col("id")), "min": (F.min, F.col("id"))}
+    got = skew.with_group_totals(frame_of(spark, table), ["key"], totals, "id").toPandas()
+    for name in totals:
+        wanted = table.groupby("key")["id"].transform(name)
+        assert got.sort_values("id")[name].tolist() == wanted.tolist()
 
 
 @pytest.mark.parametrize("excess", [0, 1])

@@ -36,7 +36,8 @@ def deliver(job, source_dir, data_dir, part):
         rows = np.random.default_rng(len(table)).permutation(len(table))[part::PARTS]
         folder = data_dir / f"{feed.name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.take(rows), folder / f"part-{part}.parquet")
+        pq.write_table(table.take(rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"part-{part}.parquet")
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -67,6 +68,25 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(
         assert_same_rows(job.quarantine.read(), expected("csv_rejects", tiny_dir))
 
 
+def test_a_running_stream_takes_up_new_files(spark, awkward_dir, tmp_path, outputs):
+    job, data_dir = RevisionsInForce(outputs), tmp_path / "feeds"
+    deliver(job, awkward_dir, data_dir, 0)
+    query = job.start(str(data_dir), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        early = job.result().count()
+        for part in range(1, PARTS):
+            deliver(job, awkward_dir, data_dir, part)
+        # The first call may return on a listing that began before the files arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    wanted = expected("stream_latest_revisions", awkward_dir)
+    assert 0 < early < len(wanted)
+    assert_same_rows(job.result(), wanted)
+
+
 def test_upserts_and_deletes_survive_snapshots_and_replays(spark, tmp_path):
     schema, wanted = "id int, value int", {}
     table = UpsertTable(spark, str(tmp_path), schema, ["id"], "value > 0", snapshot_every=3)

@@ -28,8 +28,8 @@ def _year_links(observations: DataFrame, years: np.ndarray) -> np.ndarray:
         links = np.zeros((len(years), len(years)))
         for batch in batches:
             seen, counts = batch["years"], np.zeros((batch.num_rows, len(years)))
-            columns = years.searchsorted(seen.flatten().to_numpy())
-            np.add.at(counts, (seen.value_parent_indices().to_numpy(), columns), 1)
+            year, rows = (field.to_numpy() for field in seen.flatten().flatten())
+            counts[seen.value_parent_indices().to_numpy(), years.searchsorted(year)] = rows
             links += (counts.T * batch["count"].to_numpy() / counts.sum(axis=1)) @ counts
         (entries,) = links.ravel().nonzero()
         yield pa.record_batch({"entry": entries, "link": links.ravel()[entries]})
@@ -37,7 +37,7 @@ def _year_links(observations: DataFrame, years: np.ndarray) -> np.ndarray:
     # Most territories are observed in the same years, so they are counted by pattern first.
     patterns = (
         observations.groupBy("territory_id")
-        .agg(F.sort_array(F.collect_list("year")).alias("years"))
+        .agg(F.sort_array(F.collect_list(F.struct("year", "rows"))).alias("years"))
         .groupBy("years")
         .count()
     )
@@ -60,7 +60,9 @@ def _linked_sets(links: np.ndarray) -> np.ndarray:
 
 def _year_effects(observations: DataFrame) -> DataFrame:
     """Each observed year's effect, relative to the first year of its linked set."""
-    deviation = F.col("log_total") - F.avg("log_total").over(Window.partitionBy("territory_id"))
+    territory = Window.partitionBy("territory_id")
+    mean = F.sum("log_sum").over(territory) / F.sum("rows").over(territory)
+    deviation = F.col("log_sum") - F.col("rows") * mean
     by_year = observations.withColumn("deviation", deviation).groupBy("year").sum("deviation")
     sums = sorted(by_year.take(_MAX_YEARS + 1))
     if len(sums) > _MAX_YEARS:
@@ -81,22 +83,28 @@ def impute_totals(annual: DataFrame) -> DataFrame:
     It is null where no chain of observations connects the territory with the year.
     """
     total = F.col("total_value")
-    log_total = F.when(total > 0, F.log(total)).alias("log_total")
-    rows = materialize(annual.select(*ANNUAL_KEY, total.isNull().alias("missing"), log_total))
-    observed = F.col("log_total").isNotNull()
-    effects = _year_effects(rows.filter(observed))
-
-    territory = Window.partitionBy("territory_id")
-    level = F.avg(F.col("log_total") - F.col("year_effect")).over(territory)
-    connected = F.col("linked_set") == F.max(F.when(observed, F.col("linked_set"))).over(territory)
-    return (
-        rows.join(F.broadcast(effects), "year", "left")
-        .select(
-            *ANNUAL_KEY,
-            "missing",
-            F.count("log_total").over(territory).alias("observations"),
-            F.when(connected, F.exp(level + F.col("year_effect"))).alias("imputed_value"),
+    figures = materialize(annual.select(*ANNUAL_KEY, total))
+    # From here on a territory has one row a year, under however many names it reported.
+    observations = materialize(
+        figures.filter(total > 0)
+        .groupBy("territory_id", "year")
+        .agg(F.count("*").alias("rows"), F.sum(F.log(total)).alias("log_sum"))
+    )
+    effects = F.broadcast(_year_effects(observations))
+    levels = (
+        observations.join(effects, "year")
+        .groupBy("territory_id")
+        .agg(
+            F.sum("rows").alias("observations"),
+            F.expr("sum(log_sum - rows * year_effect) / sum(rows)").alias("level"),
+            F.max("linked_set").alias("own_set"),
         )
-        .filter("missing")
-        .drop("missing")
+    )
+    estimate = F.expr("if(linked_set = own_set, exp(level + year_effect), NULL)")
+    return (
+        figures.filter(total.isNull())
+        .join(levels, "territory_id", "left")
+        .join(effects, "year", "left")
+        .select(*ANNUAL_KEY, "observations", estimate.alias("imputed_value"))
+        .fillna({"observations": 0})
     )

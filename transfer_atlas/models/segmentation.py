@@ -14,7 +14,7 @@ from transfer_atlas.models.kmeans import Clustering, best_clusterings, lloyd
 from transfer_atlas.models.points import nearest_centre, point_set, squared_distances
 from transfer_atlas.models.scaling import Scaler
 from transfer_atlas.models.silhouette import cluster_silhouettes, overall_silhouette
-from transfer_atlas.operators.annual import MEASURES, TERRITORY_KEY, history, in_year, latest_year
+from transfer_atlas.operators.annual import MEASURES, TERRITORY_KEY, in_year, latest_year
 from transfer_atlas.operators.comparisons import size_classes
 from transfer_atlas.operators.ordering import with_position
 from transfer_atlas.runtime import local_table, materialize
@@ -110,11 +110,12 @@ class Segmentation:
 
     def migration(self, annual: DataFrame) -> DataFrame:
         """Where each territory's last earlier figures would fall among today's clusters."""
+        figures = F.struct(F.col("year").alias("previous_year"), *_ANNUAL_FEATURES)
         earlier = (
             annual.filter(F.col("year") < latest_year(annual))
-            .withColumn("is_last", F.lead("year").over(history()).isNull())
-            .filter("is_last")
-            .select("territory_id", F.col("year").alias("previous_year"), *_ANNUAL_FEATURES)
+            .groupBy("territory_id")
+            .agg(F.max_by(figures, F.struct("year", "territory_name")).alias("last"))
+            .select("territory_id", "last.*")
         )
         previous = F.lit(None).cast("int")
         if self.chosen_count is not None:

@@ -12,7 +12,7 @@ from transfer_atlas.functions.numeric import hundredths, sum_or_zero
 from transfer_atlas.operators.annual import ANNUAL_KEY, TERRITORY_KEY, history, in_year, latest_year
 from transfer_atlas.operators.ordering import with_rank, with_running_sums
 from transfer_atlas.operators.quantiles import exact_quantiles
-from transfer_atlas.operators.skew import broadcast_if_small, with_group_sums
+from transfer_atlas.operators.skew import broadcast_if_small, with_group_totals
 from transfer_atlas.runtime import materialize
 
 UNKNOWN = "unknown"
@@ -77,9 +77,12 @@ def coverage_against_state(annual: DataFrame, territories: DataFrame) -> DataFra
     register = territories.filter((F.col("population") > 0) & F.col("state_id").isNotNull())
     columns = ["territory_id", "state_id", "beneficiaries", "population"]
     covered = materialize(families.join(register, "territory_id").select(*columns))
-    sums = {"state_families": F.col("beneficiaries"), "state_population": F.col("population")}
+    sums = {
+        "state_families": (F.sum, F.col("beneficiaries")),
+        "state_population": (F.sum, F.col("population")),
+    }
     return (
-        with_group_sums(covered, ["state_id"], sums, spread_by="territory_id")
+        with_group_totals(covered, ["state_id"], sums, spread_by="territory_id")
         .select(
             *columns,
             (1000 * F.col("beneficiaries") / F.col("population")).alias("coverage"),

@@ -16,7 +16,7 @@ from transfer_atlas.operators.annual import (
     has_annual_key,
     programme_cells,
 )
-from transfer_atlas.operators.skew import with_group_sums
+from transfer_atlas.operators.skew import with_group_totals
 from transfer_atlas.operators.summary import mean_withdrawal_rate
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Programme
@@ -78,10 +78,10 @@ def repeated_cells(indicators: DataFrame, programme: Programme = Programme()) ->
 
 def year_holes(annual: DataFrame) -> DataFrame:
     """Runs of years missing inside a territory's series, and whether every territory lacks them."""
-    series = annual.select("territory_id", "year")
+    series = annual.select("territory_id", "year").distinct()
     previous = F.lag("year").over(Window.partitionBy("territory_id").orderBy("year"))
     before, after = F.col("previous"), F.col("year")
-    published = series.agg(F.collect_set("year")).scalar()
+    published = annual.agg(F.collect_set("year")).scalar()
     unpublished = F.forall("published", lambda year: (year <= before) | (year >= after))
     return (
         series.withColumns({"previous": previous.cast("long"), "published": published})
@@ -105,13 +105,15 @@ def name_history(annual: DataFrame) -> DataFrame:
             F.count("*").alias("years_used"),
         )
     )
-    shared = with_group_sums(names, ["territory_name"], {"ids_with_name": F.lit(1)}, "territory_id")
-    territory = Window.partitionBy("territory_id")
-    newest_first = territory.orderBy(F.desc("last_year"), F.desc("years_used"), "territory_name")
-    return shared.select(
+    one, name = F.lit(1), F.col("territory_name")
+    newest_first = F.struct(-F.col("last_year").cast("long"), -F.col("years_used"), name)
+    of_name = {"ids_with_name": (F.sum, one)}
+    of_code = {"names_of_id": (F.sum, one), "current": (F.min, newest_first)}
+    shared = materialize(with_group_totals(names, ["territory_name"], of_name, "territory_id"))
+    return with_group_totals(shared, ["territory_id"], of_code, "territory_name").select(
         *names.columns,
-        (F.row_number().over(newest_first) == 1).alias("is_current"),
-        F.count("*").over(territory).alias("names_of_id"),
+        (F.col("current.territory_name") == name).alias("is_current"),
+        "names_of_id",
         "ids_with_name",
     )
 

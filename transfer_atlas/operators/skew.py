@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from transfer_atlas.runtime import materialize
 BROADCAST_ROW_LIMIT = 200_000
 SALTS = 1024
 
+# An aggregate that also combines its own results, as sum, min and max do, and its input.
+Total = tuple[Callable[[Column | str], Column], Column]
+
 
 def salt(column: str, salts: int = SALTS) -> Column:
     """A repeatable number below ``salts`` that splits a hot key by another column."""
@@ -24,15 +27,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
 
 
-def with_group_sums(
-    rows: DataFrame, by: Sequence[str], sums: Mapping[str, Column], spread_by: str
+def with_group_totals(
+    rows: DataFrame, by: Sequence[str], totals: Mapping[str, Total], spread_by: str
 ) -> DataFrame:
-    """Add sums over each row's group, like a window but without a task per group.
+    """Add totals over each row's group, like a window but without a task per group.
 
     Groups are split by ``spread_by``. Only the parts' subtotals meet in one place, and the
-    result is joined back part by part. Group keys must not be null.
+    result is joined back part by part. ``rows`` is read twice, and group keys must not be null.
     """
-    salted = rows.withColumn("_salt", salt(spread_by))
-    parts = salted.groupBy(*by, "_salt").agg(*(F.sum(v).alias(name) for name, v in sums.items()))
-    totals = parts.withColumns({name: F.sum(name).over(Window.partitionBy(*by)) for name in sums})
-    return salted.join(totals, [*by, "_salt"]).drop("_salt")
+    salted, group = rows.withColumn("_salt", salt(spread_by)), Window.partitionBy(*by)
+    parts = (
+        salted.groupBy(*by, "_salt")
+        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+        .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+    )
+    return salted.join(parts, [*by, "_salt"]).drop("_salt")
