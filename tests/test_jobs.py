@@ -13,7 +13,7 @@ from transfer_atlas.operators import charts
 from transfer_atlas.operators.monthly import monthly_table
 from transfer_atlas.plans import refresh, revise, training
 from transfer_atlas.plans.dashboard import Dashboard
-from transfer_atlas.plans.publish import publish, save_tables
+from transfer_atlas.plans.publish import publish, save_annual, save_tables, withdraw_summary
 from transfer_atlas.queries import jobs
 from transfer_atlas.sources import files
 from transfer_atlas.sources.inputs import INDICATORS, REVISIONS
@@ -26,6 +26,7 @@ from transfer_atlas.sources.outputs import (
     PREDICTIONS,
     SUMMARY,
     TABLE_SUMMARY,
+    IncompleteOutputs,
     OutputFolder,
 )
 
@@ -136,6 +137,18 @@ def test_new_tables_are_never_served_with_old_models(spark, empty_dir, awkward_d
     assert not refresh.is_finished(outputs)
 
 
+def test_tables_of_a_stopped_publication_are_not_built_upon(spark, awkward_dir, outputs):
+    indicators = INDICATORS.read(spark, awkward_dir)
+    publish(indicators, outputs)
+    withdraw_summary(outputs)
+    save_annual(indicators.filter("year < 2023"), outputs)
+    with pytest.raises(IncompleteOutputs):
+        refresh.refresh_models(outputs)
+    Path(outputs.location(ANNUAL), "_SUCCESS").unlink()
+    with pytest.raises(IncompleteOutputs):
+        refresh.refresh_with_revisions(REVISIONS.read(spark, awkward_dir), outputs)
+
+
 def test_publishing_leaves_nothing_of_an_earlier_run(spark, awkward_dir, outputs, session_setting):
     session_setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     session_setting("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

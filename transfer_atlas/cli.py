@@ -20,7 +20,7 @@ from transfer_atlas.queries import catalogue
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources import files
 from transfer_atlas.sources.inputs import REVISIONS, TERRITORIES
-from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, SUMMARY, OutputFolder
+from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, SUMMARY, IncompleteOutputs, OutputFolder
 from transfer_atlas.streaming.indicators import (
     DeliveryIngest,
     MonthlyRiskTotals,
@@ -85,7 +85,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> dict:
     """Print the headline figures and the data of every chart for a year."""
     outputs = OutputFolder(spark, args.output_dir)
     if not refresh.is_finished(outputs):
-        raise SystemExit(f"{args.output_dir} holds no finished run; use the refresh command first")
+        raise IncompleteOutputs(f"{outputs.root} holds no finished run")
     dashboard = Dashboard(outputs)
     return {
         "headline": _records(dashboard.headline())[0],
@@ -155,6 +155,23 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _run_job(parser: ArgumentParser, args: Namespace) -> dict | list:
+    """Check the options that need no Spark, then run the command's job."""
+    try:
+        text = args.settings_file.read_text(encoding="utf-8") if args.settings_file else ""
+        args.settings = Settings.from_toml(text)
+    except (OSError, ValueError) as error:
+        parser.error(f"--settings: {error}")
+    if not all("=" in setting for setting in args.conf):
+        parser.error("--conf takes KEY=VALUE")
+    conf = {"spark.ui.enabled": "false", **dict(pair.split("=", 1) for pair in args.conf)}
+    spark = SparkSession.builder.appName(parser.prog).config(map=conf).getOrCreate()
+    try:
+        return args.run(spark, args)
+    except IncompleteOutputs as error:
+        raise SystemExit(f"{error}; use the refresh command first") from None
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or a new one."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -165,14 +182,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         queries = sorted(catalogue().items())
         outcome = {name: inspect.getdoc(query).splitlines()[0] for name, query in queries}
     else:
-        try:
-            text = args.settings_file.read_text(encoding="utf-8") if args.settings_file else ""
-            args.settings = Settings.from_toml(text)
-        except (OSError, ValueError) as error:
-            parser.error(f"--settings: {error}")
-        if not all("=" in setting for setting in args.conf):
-            parser.error("--conf takes KEY=VALUE")
-        conf = {"spark.ui.enabled": "false", **dict(pair.split("=", 1) for pair in args.conf)}
-        spark = SparkSession.builder.appName(parser.prog).config(map=conf).getOrCreate()
-        outcome = args.run(spark, args)
+        outcome = _run_job(parser, args)
     print(json.dumps(outcome, indent=2, ensure_ascii=False))

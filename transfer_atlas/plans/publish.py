@@ -47,15 +47,12 @@ def withdraw_summary(outputs: OutputFolder) -> None:
         outputs.empty(TABLE_SUMMARY)
 
 
-def publish(
-    indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
-) -> DataFrame:
-    """Replace the annual table, the monthly table, its narrow series and, last, the summary.
+def finish_publishing(outputs: OutputFolder) -> DataFrame:
+    """Derive the narrow series and, last, the summary from the saved annual and monthly tables.
 
     Returns the summary, which stays readable when the saved one is rewritten.
     """
-    withdraw_summary(outputs)
-    annual, monthly = save_tables(indicators, outputs, settings)
+    annual, monthly = outputs.read(ANNUAL), outputs.read(MONTHLY)
     summary, _ = concurrently(
         outputs.spark,
         lambda: materialize(summarise(annual, monthly)),
@@ -63,3 +60,18 @@ def publish(
     )
     outputs.save(TABLE_SUMMARY, summary)
     return summary
+
+
+def publish(
+    indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
+) -> DataFrame:
+    """Replace the annual and monthly tables, the series and the summary; return the summary."""
+    withdraw_summary(outputs)
+    save_tables(indicators, outputs, settings)
+    return finish_publishing(outputs)
+
+
+def is_published(outputs: OutputFolder) -> bool:
+    """Whether the two main tables are whole, and a summary vouches that they belong together."""
+    whole = all(outputs.is_complete(dataset) for dataset in (ANNUAL, MONTHLY, TABLE_SUMMARY))
+    return whole and not outputs.read(TABLE_SUMMARY).isEmpty()

@@ -6,11 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from transfer_atlas.operators.summary import summarise
 from transfer_atlas.plans.ingest import ingest
-from transfer_atlas.plans.publish import publish, withdraw_summary
+from transfer_atlas.plans.publish import finish_publishing, is_published, publish, withdraw_summary
 from transfer_atlas.plans.revise import merge_and_report
 from transfer_atlas.plans.training import refit_models
+from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources.delivery import read_header, read_lines
 from transfer_atlas.sources.outputs import (
@@ -21,9 +21,10 @@ from transfer_atlas.sources.outputs import (
     CLUSTERS,
     FORECAST_METRICS,
     MONTHLY,
-    MONTHLY_SERIES,
     PREDICTIONS,
     SUMMARY,
+    TABLE_SUMMARY,
+    IncompleteOutputs,
     OutputFolder,
 )
 
@@ -39,8 +40,9 @@ _MODEL_FIELDS = {
 }
 
 
-def _complete(summary: DataFrame, outputs: OutputFolder) -> DataFrame:
-    """Save the tables' summary with the models' fields, which marks the run as finished."""
+def _add_models(summary: DataFrame, outputs: OutputFolder, settings: Settings) -> DataFrame:
+    """Fit the models and add their fields to the summary, which marks the run as finished."""
+    refit_models(outputs, settings)
     model_fields = {
         name: outputs.read(record).select(field).scalar()
         for name, (record, field) in _MODEL_FIELDS.items()
@@ -52,17 +54,17 @@ def refresh(
     indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace every output from a long indicator table, and return the summary as saved."""
-    summary = publish(indicators, outputs, settings)
-    refit_models(outputs, settings)
-    return _complete(summary, outputs)
+    return _add_models(publish(indicators, outputs, settings), outputs, settings)
 
 
 def refresh_models(outputs: OutputFolder, settings: Settings = Settings()) -> DataFrame:
-    """Replace the models' outputs and the summary from the saved tables; return the summary."""
-    summary = summarise(outputs.read(ANNUAL), outputs.read(MONTHLY))
-    withdraw_summary(outputs)
-    refit_models(outputs, settings)
-    return _complete(summary, outputs)
+    """Replace the models' outputs from the published tables, and return the summary as saved."""
+    if not is_published(outputs):
+        raise IncompleteOutputs(f"{outputs.root} holds no fully published tables")
+    # Without its model fields the summary vouches for the tables, but not for a mix of models.
+    summary = materialize(outputs.read(TABLE_SUMMARY))
+    outputs.save(TABLE_SUMMARY, summary)
+    return _add_models(summary, outputs, settings)
 
 
 def refresh_with_revisions(
@@ -71,8 +73,7 @@ def refresh_with_revisions(
     """Carry revisions through every saved output, and return the monthly changes by year."""
     withdraw_summary(outputs)
     report = merge_and_report(revisions, outputs, settings)
-    outputs.save(MONTHLY_SERIES, outputs.read(MONTHLY))
-    refresh_models(outputs, settings)
+    _add_models(finish_publishing(outputs), outputs, settings)
     return report
 
 

@@ -24,7 +24,15 @@ from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.plans.publish import months_of_saved
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Settings
-from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, OutputFolder
+from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, Dataset, IncompleteOutputs, OutputFolder
+
+
+def _saved(outputs: OutputFolder, table: Dataset) -> DataFrame:
+    """A table to merge into, once any merge that was stopped in it has been finished."""
+    outputs.resume(table)
+    if not outputs.is_complete(table):
+        raise IncompleteOutputs(f"{outputs.location(table)} is missing or half written")
+    return outputs.read(table)
 
 
 def _years_of(changes: DataFrame) -> list[int]:
@@ -35,8 +43,7 @@ def merge_annual(
     revisions: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
     """Apply revisions to the saved annual table, and return the rows that changed."""
-    outputs.resume(ANNUAL)
-    saved, programme = outputs.read(ANNUAL), settings.programme
+    saved, programme = _saved(outputs, ANNUAL), settings.programme
     revised = programme_cells(revisions, programme).select("territory_id").distinct()
     old = saved.join(broadcast_if_small(revised), "territory_id", "left_semi")
     new = revise(old, revisions_in_force(revisions, programme), programme)
@@ -52,9 +59,8 @@ def update_monthly(outputs: OutputFolder, settings: Settings = Settings()) -> Da
     A month follows from its annual row and repeats that row's columns, so all twelve change
     together and comparing January is enough. Returns the annual rows whose months changed.
     """
-    outputs.resume(MONTHLY)
-    annual = recent_years(outputs.read(ANNUAL), settings.monthly)
-    spread = outputs.read(MONTHLY).filter(F.col("month") == 1).select(*ANNUAL.columns)
+    annual = recent_years(_saved(outputs, ANNUAL), settings.monthly)
+    spread = _saved(outputs, MONTHLY).filter(F.col("month") == 1).select(*ANNUAL.columns)
     changes = materialize(row_changes(spread, annual, ANNUAL_KEY))
     outputs.replace_years(MONTHLY, _years_of(changes), months_of_saved(annual, settings))
     return changes
@@ -67,9 +73,8 @@ def merge_and_report(
 
     def yearly_totals(stage: str) -> DataFrame:
         totals = [F.count("*").alias(f"rows_{stage}"), money_sum("paid_est").alias(f"paid_{stage}")]
-        return materialize(outputs.read(MONTHLY).groupBy("year").agg(*totals))
+        return materialize(_saved(outputs, MONTHLY).groupBy("year").agg(*totals))
 
-    outputs.resume(MONTHLY)
     before = yearly_totals("before")
     merge_annual(revisions, outputs, settings)
     months = [(12 * F.count_if(F.col("change") == kind)).alias(kind) for kind in CHANGE_KINDS]

@@ -115,6 +115,10 @@ ANOMALY_METRICS = Dataset(
 )
 
 
+class IncompleteOutputs(RuntimeError):
+    """A job needs outputs that are missing, or that a stopped run left half written."""
+
+
 class OutputFolder:
     """The outputs of a run, one subfolder per dataset.
 
