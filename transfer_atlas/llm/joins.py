@@ -1,0 +1,68 @@
+"""Joins that stay balanced when one text, line or word accounts for much of a corpus."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from transfer_atlas.llm.expressions import document_key
+from transfer_atlas.runtime import materialize
+
+BROADCAST_KEYS = 50_000
+SMALLEST_PART = 1_000
+
+
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join by shuffle, in which the rows of a hot key go to many tasks.
+
+    A key is hot if it has more than one in ``BROADCAST_KEYS`` of the rows, so there are fewer
+    hot keys than that and their list can be broadcast. ``loads`` has the ``count`` of rows per
+    key where the caller knows it; otherwise ``rows`` is read once more.
+    """
+    loads = materialize(rows.groupBy(*keys).count()) if loads is None else loads
+    total = loads.agg(F.sum("count")).first()[0] or 0
+    part_size = max(SMALLEST_PART, total / BROADCAST_KEYS)
+    hot = F.broadcast(
+        loads.where(F.col("count") > part_size).select(
+            *keys, F.ceil(F.col("count") / part_size).cast("int").alias("_parts")
+        )
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn(
+        "_part", F.pmod(F.hash(*rows.columns), parts)
+    )
+    copied = lookup.join(hot, list(keys), "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), parts - 1))
+    )
+    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Join a stored table of short rows: by broadcast if it has few, else as ``split_join``."""
+    if lookup.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return split_join(rows, lookup, keys, how, loads)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document's ``key``, and its columns packed into ``row`` where no name can clash."""
+    return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+
+
+def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is listed, each once even if its row is repeated."""
+    return keyed(docs).dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("row.*")
