@@ -11,7 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 
 _TRIAL_STRENGTHS = (0.2, 0.6, 0.95)
-_PRIOR_BIAS, _PRIOR_LEAK, _PRIOR_VARIANCE = -4.0, -5.0, 25.0
+_ERASURES, _LATER_GAIN_PER_POSITIVE = 3, 0.04
+_PRIOR_BIAS, _PRIOR_LEAK, _PRIOR_VARIANCE = -4.0, -5.0, 4.0
+# However many bags stay unexplained, one without any cue is more likely negative than not.
+_LARGEST_LEAK = -1.0
 _STEPS, _STEP_SIZE = 300, 0.5
 
 
@@ -83,6 +86,25 @@ def _choose_cues(bags: Bags, n_cues: int, max_cues: int, min_gain: float) -> dic
     return chosen
 
 
+def _choose_with_erasure(
+    bags: Bags, n_cues: int, max_cues: int, min_gain: float
+) -> dict[int, float]:
+    """Choose cues, erase the instances that hold them, and choose again from what is left.
+
+    That finds the cues which would do on their own, but in training always had company. These
+    must be widespread to be believed, or any rare word of a much-copied bag would pass for one.
+    """
+    chosen = {}
+    for _ in range(_ERASURES + 1):
+        chosen |= (more := _choose_cues(bags, n_cues, max_cues - len(chosen), min_gain))
+        if not more:
+            break
+        left = ~np.isin(bags.instances, bags.instances[np.isin(bags.cues, list(more))])
+        bags = Bags(bags.labels, bags.bag_of, bags.instances[left], bags.cues[left])
+        min_gain = max(min_gain, _LATER_GAIN_PER_POSITIVE * bags.labels.sum())
+    return chosen
+
+
 def gradient(model: NoisyOr, bags: Bags) -> np.ndarray:
     """The gradient of the labels' log likelihood by the weights, the bias and the leak."""
     hazards = model.hazards(bags.instances, bags.cues, len(bags.bag_of))
@@ -96,21 +118,21 @@ def gradient(model: NoisyOr, bags: Bags) -> np.ndarray:
 def fit(bags: Bags, n_cues: int, max_cues: int, min_gain: float) -> tuple[np.ndarray, NoisyOr]:
     """Choose among cues 0 to ``n_cues`` - 1, then fit them jointly by AdaGrad ascent.
 
+    A normal prior holds each weight near its trial strength unless the labels say otherwise.
     Returns the chosen cues in ascending order and the model over them.
     """
-    strength_of = _choose_cues(bags, n_cues, max_cues, min_gain)
+    strength_of = _choose_with_erasure(bags, n_cues, max_cues, min_gain)
     chosen = np.array(sorted(strength_of), np.int64)
     used = np.isin(bags.cues, chosen)
     renumbered = np.searchsorted(chosen, bags.cues[used])
     bags = Bags(bags.labels, bags.bag_of, bags.instances[used], renumbered)
 
     strengths = np.array([strength_of[cue] for cue in chosen])
-    prior = np.append(np.zeros(len(chosen)), [_PRIOR_BIAS, _PRIOR_LEAK])
-    values = np.append(np.log(strengths / (1 - strengths)) - _PRIOR_BIAS, prior[-2:])
-    squares = np.full(len(values), 1e-8)
+    prior = np.append(np.log(strengths / (1 - strengths)) - _PRIOR_BIAS, [_PRIOR_BIAS, _PRIOR_LEAK])
+    values, squares = prior, np.full(len(prior), 1e-8)
     for _ in range(_STEPS):
         slope = gradient(NoisyOr(values[:-2], *values[-2:]), bags)
         slope -= (values - prior) / _PRIOR_VARIANCE
         squares += slope**2
         values = values + _STEP_SIZE * slope / np.sqrt(squares)
-    return chosen, NoisyOr(values[:-2], *values[-2:])
+    return chosen, NoisyOr(values[:-2], values[-2], min(values[-1], _LARGEST_LEAK))

@@ -81,9 +81,16 @@ def _cues_in(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarr
     words = split_words(fold(texts))
     # A trailing space tells a whole word from the beginning of a longer one.
     whole = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), " ", "")
-    forms = [whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS)]
+    letters = pc.utf8_length(words.vocabulary)
+    stems = (
+        pc.if_else(pc.greater(letters, length), pc.utf8_slice_codeunits(whole, 0, length), whole)
+        for length in STEM_LENGTHS
+    )
+    forms = [whole, *stems]
     coded = pa.concat_arrays(forms).dictionary_encode()
-    hashed = hashes(coded.dictionary)
+    # Longer cues sort first, so that the most specific of equally good ones is chosen.
+    shortness = 15 - pc.utf8_length(coded.dictionary).to_numpy().clip(max=15).astype(np.uint64)
+    hashed = shortness << 60 | hashes(coded.dictionary) >> 4
     known = np.sort(hashed) if known is None else known
     by_word = find_sorted(known, hashed)[coded.indices.to_numpy()].reshape(len(forms), -1).T
 
