@@ -34,6 +34,10 @@ class Passage(NamedTuple):
         """The share of the longer range that is matched."""
         return self.n_matched / max(self.end - self.start, self.source_end - self.source_start)
 
+    def shifted(self, x: int, y: int) -> Passage:
+        """The same passage, ``x`` words further into the text and ``y`` into its source."""
+        return Passage(*(value + shift for value, shift in zip(self, (x, x, y, y, 0))))
+
 
 class FenwickMax:
     """A Fenwick tree for the largest (score, item) stored before a place."""

@@ -9,7 +9,7 @@
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. Only
 their hashes are shuffled. A passage is found through the seeds that first occur in its source, so
-one that is wholly pieced together from short fragments of still earlier texts can be missed.
+words that only join it as a short fragment of a still earlier text can be missed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ from transfer_atlas.runtime import materialize
 
 # A text is named by its id and a hash, which separates different texts filed under one id.
 _TEXT, _SOURCE = ["doc_id", "version"], ["source_doc_id", "source_version"]
+_FOUND = [*_TEXT, "source_doc_id", *chaining.Passage._fields]
 _PAIR = "doc_id long, version int, source_doc_id long, source_version int"
 _WINDOWS_AT_ONCE = 2**16
 
@@ -136,12 +138,13 @@ def _chain(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _excerpts(docs: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per chain, the two sides ``own`` and ``source``: their matches and the words around them."""
+    """For each ``side`` of each chain, in order: its matches and the words around them."""
 
     def side(names: list[str], places: str) -> Column:
         columns = (F.col(name).alias(plain) for name, plain in zip(names, _TEXT))
         return F.struct(*columns, F.col(places).alias("places"))
 
+    # A place in a text has one match at most, so the place of its first match names a chain.
     requests = chains.select(
         F.struct(*_TEXT, F.col("xs")[0].alias("x")).alias("chain"),
         F.inline(F.array(side(_TEXT, "xs"), side(_SOURCE, "ys"))),
@@ -159,25 +162,36 @@ def _excerpts(docs: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFram
     return (
         split_join(requests, coded, _TEXT)
         .select("chain.*", excerpt.alias("side"))
-        .repartition(*_TEXT, "x")
+        .repartition(*_TEXT)
         .sortWithinPartitions(*_TEXT, "x", "side.doc_id")
     )
 
 
+def _aligned(source: dict, own: dict, rule: PassageRule) -> Iterator[chaining.Passage]:
+    words = [np.frombuffer(side["codes"], np.uint32) for side in (own, source)]
+    xs, ys = ([place - side["offset"] for place in side["places"]] for side in (own, source))
+    for passage in chaining.align(*words, xs, ys, rule.max_gap, rule.min_identity):
+        if passage.end - passage.start >= rule.min_words:
+            yield passage.shifted(own["offset"], source["offset"])
+
+
 def _align(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, [*_TEXT, "x"]):
-        sides, rows = batch["side"].to_pylist(), []
-        for source, own, version in zip(sides[::2], sides[1::2], batch["version"].to_pylist()[::2]):
-            words = [np.frombuffer(side["codes"], np.uint32) for side in (own, source)]
-            xs, ys = ([p - side["offset"] for p in side["places"]] for side in (own, source))
-            shift = (own["offset"], own["offset"], source["offset"], source["offset"], 0)
-            rows += (
-                (own["doc_id"], version, source["doc_id"], *map(sum, zip(passage, shift)))
-                for passage in chaining.align(*words, xs, ys, rule.max_gap, rule.min_identity)
-                if passage.end - passage.start >= rule.min_words
-            )
-        names = [*_TEXT, "source_doc_id", *chaining.Passage._fields]
-        yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
+    """Align every chain, and keep those passages of a text that no other of them contains."""
+    for batch in whole_groups(batches, _TEXT):
+        rows = []
+        for text, sides in groupby(batch.to_pylist(), itemgetter(*_TEXT)):
+            found = []
+            for _, chain in groupby(sides, itemgetter("x")):
+                # Repeated rows repeat a side, but the source always sorts first.
+                source, *_, own = (row["side"] for row in chain)
+                for passage in _aligned(source, own, rule):
+                    found.append((passage.start, -passage.end, source["doc_id"], passage))
+            reach = 0
+            for *_, source_id, passage in sorted(found):
+                if passage.end > reach:
+                    rows.append((*text, source_id, *passage))
+                    reach = passage.end
+        yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(_FOUND)).T), _FOUND)
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -188,8 +202,7 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
         .sortWithinPartitions(*_TEXT, *_SOURCE, "x")
         .mapInArrow(partial(_chain, rule), f"{_PAIR}, xs array<int>, ys array<int>")
     )
-    names = [*_TEXT, "source_doc_id", *chaining.Passage._fields]
-    schema = ", ".join(f"{name} long" for name in names)
+    schema = ", ".join(f"{name} long" for name in _FOUND)
     return _excerpts(docs, chains, rule).mapInArrow(partial(_align, rule), schema)
 
 
@@ -197,8 +210,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """One row per passage that a document repeats from one with a smaller id.
 
     Returns ``doc_id`` and ``source_doc_id``; ``start``, ``end``, ``source_start`` and
-    ``source_end`` in words from 0, ends exclusive; ``n_matched`` and ``identity``. Passages from
-    different sources may overlap.
+    ``source_end`` in words from 0, ends exclusive; ``n_matched`` and ``identity``. A text's
+    passages may overlap, but none contains another.
 
     Documents that repeat nothing have no row. Repeats within one id do not count, so a repeated
     row changes nothing; different texts under one id are searched separately. Rows without an id
