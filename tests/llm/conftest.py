@@ -1,0 +1,12 @@
+import pytest
+
+from transfer_atlas.llm import joins
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, session_setting, many_partitions):
+    """Make small tables take the paths of large ones: split joins and many short batches."""
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 8)
+    monkeypatch.setattr(joins, "SMALLEST_PART", 2)
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
