@@ -9,7 +9,7 @@ from tests import panel
 from tests.brute_force import rank_correlation, regression_forest
 from tests.support import SMALL_FOREST, assert_same_rows, expected, frame_of, tuples
 from transfer_atlas.models import forecast
-from transfer_atlas.models.regression_forest import RegressionForest
+from transfer_atlas.models.regression_forest import RegressionForest, training_set
 from transfer_atlas.operators.annual import ANNUAL_KEY
 from transfer_atlas.operators.charts import largest_errors
 from transfer_atlas.queries import forecast as queries
@@ -50,7 +50,7 @@ def test_the_held_out_year_is_predicted_well(saved, features):
     assert rank_correlation(predictions["predicted"], predictions["target"]) >= naive - 0.05
 
 
-def test_binning_and_pooling_cost_little_accuracy(saved, features):
+def test_binning_costs_little_accuracy(saved, features):
     rows = features.sort_values(list(ANNUAL_KEY))
     values, labels = rows[FEATURES].to_numpy(), rows["target"].to_numpy()
     train = (rows["split"] == "train").to_numpy()
@@ -150,3 +150,47 @@ def test_a_constant_label_is_predicted_as_it_is(spark, rows):
     forest = RegressionForest.fit(train, ["a"], "label", SMALL_FOREST.forecast)
     assert tuples(forest.predict(train, "predicted"), "predicted") == [(12.34,)] * rows
     assert forest.importances() == {"a": 0.0}
+
+
+def test_one_enormous_total_leaves_the_other_predictions_in_order(spark, small_dir):
+    examples = forecast.lagged_examples(annual_metrics(spark, small_dir))
+    code = examples.filter("year = 2010").agg(F.max("territory_id")).first()[0]
+    target = F.expr(f"if(year = 2010 AND territory_id = {code}, 1e15d, target)")
+    got = forecast.predict_year(materialize(examples.withColumn("target", target))).toPandas()
+    naive = rank_correlation(got["lag_value_1"], got["target"])
+    assert rank_correlation(got["predicted"], got["target"]) >= naive - 0.05
+
+
+def test_a_large_table_is_learnt_row_by_row_and_the_same_way_twice(spark, many_partitions):
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"a": rng.lognormal(14, 2, 46_000), "b": rng.integers(20, size=46_000)})
+    rows["label"] = rows["a"] * (1 + rows["b"] / 20) * rng.lognormal(0, 0.1, len(rows))
+    rows.loc[0, "label"] = 1e15
+    train, test = frame_of(spark, rows[:45_000]), frame_of(spark, rows[45_000:])
+    forests = [
+        RegressionForest.fit(layout, ["a", "b"], "label", ForecastSettings(trees=16))
+        for layout in (train, train.orderBy(F.desc("a")))
+    ]
+    examples = training_set(train, 45_000, forests[0].thresholds)
+    assert examples.select(F.spark_partition_id()).distinct().count() == 3
+    assert sorted(examples.select("label").toPandas()["label"]) == sorted(rows["label"][:45_000])
+
+    first, second = (forest.predict(test, "predicted").toArrow() for forest in forests)
+    assert_same_rows(first, second)
+    assert forests[0].importances() == forests[1].importances()
+    naive = rank_correlation(first["a"], first["label"])
+    assert rank_correlation(first["predicted"], first["label"]) >= naive - 0.05
+
+
+def test_the_named_metrics_and_errors_are_those_of_the_saved_forecast(spark, panel_dir, saved):
+    assert_same_rows(queries.forecast_metrics(spark, panel_dir), saved.read(FORECAST_METRICS))
+    wanted = largest_errors(saved.read(PREDICTIONS))
+    assert_same_rows(queries.top_forecast_errors(spark, panel_dir), wanted, ordered=True)
+
+
+def test_a_territorys_size_drives_its_forecast(spark, panel_dir, features):
+    got = queries.forecast_feature_importance(spark, panel_dir).toPandas().set_index("feature")
+    assert got["importance"].min() >= 0 and got["importance"].sum() == pytest.approx(1)
+    assert got["importance"].idxmax() in ("lag_value_1", "lag_value_2", "lag_beneficiaries_1")
+    correlations = features.query("split == 'train'")[[*FEATURES, "target"]].corr()["target"]
+    assert got["target_correlation"].to_dict() == pytest.approx(correlations[FEATURES].to_dict())

@@ -66,13 +66,20 @@ class _Tally:
         return borders[1:-1]
 
 
+def _leading_digits(sums: np.ndarray) -> np.ndarray:
+    """Sums without their last digits, which depend on the order of addition."""
+    fractions, exponents = np.frexp(sums)
+    return np.ldexp(fractions.round(7), exponents)
+
+
 def split_thresholds(
     train: DataFrame, features: Sequence[str], label: str, bins: int
 ) -> Thresholds:
     """Ascending thresholds for each feature of a non-empty table without nulls.
 
-    About ``bins`` bins are shared out by the features' strength. The tally that is collected is
-    bounded by the range of a double, not by the table.
+    About ``bins`` bins are shared out by the features' strength, which is measured on the label's
+    logarithm so that one wild figure cannot decide it. The tally that is collected is bounded by
+    the range of a double, not by the table.
     """
     whole_numbers = [name for name, kind in train.dtypes if kind in ("int", "bigint")]
     step = F.when(F.col("feature").isin(whole_numbers), log_bin("value", _WHOLE_NUMBER_GRID))
@@ -84,16 +91,19 @@ def split_thresholds(
             F.max("value").alias("high"),
             F.count("*").alias("rows"),
             F.sum("label").alias("sums"),
+            F.sum(log_bin("label", _GRID)).alias("log_sums"),
         )
         .toArrow()
         .to_pandas()
         .sort_values("step")
     )
-    tallies, gaps = {}, {}
+    tallies, strengths, gaps = {}, {}, {}
     for feature, steps in counted.groupby("feature"):
-        tallies[feature] = _Tally(steps["rows"].to_numpy(), steps["sums"].to_numpy())
+        rows = steps["rows"].to_numpy()
+        tallies[feature] = _Tally(rows, _leading_digits(steps["sums"].to_numpy()))
+        on_log_scale = _Tally(rows, steps["log_sums"].to_numpy())
+        strengths[feature] = on_log_scale.strength() if len(rows) > _FEW_STEPS else 0.0
         gaps[feature] = steps["high"].to_numpy()[:-1] / 2 + steps["low"].to_numpy()[1:] / 2
-    strengths = {name: t.strength() if t.steps > _FEW_STEPS else 0.0 for name, t in tallies.items()}
     thresholds = {}
     for feature in features:
         share = strengths[feature] / (sum(strengths.values()) or 1)

@@ -1,8 +1,7 @@
-"""MLlib's regression forest, set up for heavy-tailed amounts, large tables and exact reruns.
+"""MLlib's regression forest, set up for heavy-tailed amounts, large tables and reruns.
 
-A tree sees a feature only through its bins, so rows with the same bins are pooled into one
-weighted example before MLlib starts. Every row counts, yet the work of growing the trees levels
-off with the number of bin combinations instead of rising with the table.
+Every training row is one example with its own label. Only the features are prepared, by cutting
+them into bins that follow the label instead of MLlib's bins of equal size.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.functions.numeric import uniform_hash
 from transfer_atlas.models.binning import Thresholds, split_thresholds
 from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.runtime import concurrently, materialize
@@ -27,11 +25,7 @@ from transfer_atlas.settings import ForecastSettings
 # MLlib pauses between tree levels to plan the next. Fitting the forest in independent parts
 # side by side keeps the executors busy through those pauses.
 _PARTS = 8
-_EXAMPLES_PER_PARTITION = 250_000
-# No example stands for more than this share of the rows, so a bootstrap cannot miss many at once.
-_LARGEST_POOL = 1e-4
-# Thresholds come from labels in whole fractions of a unit, whose sums are exact in any order.
-_TALLY_UNITS = 1024
+_FIRST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 10_000, 250_000
 
 
 def _bin_columns(thresholds: Thresholds) -> list[str]:
@@ -53,28 +47,23 @@ def _with_vector(binned: DataFrame, thresholds: Thresholds) -> DataFrame:
     return assembler.transform(binned)
 
 
-def _examples(train: DataFrame, rows: int, thresholds: Thresholds, seed: int) -> DataFrame:
-    """The pooled training set of a table with a ``label``, laid out the same way in every run.
+def partition_count(rows: int) -> int:
+    """Into how many partitions a training set is dealt, whatever the size of the cluster.
 
-    Labels are rounded at random, which is unbiased, to whole numbers. Their sums are then exact
-    in any order, so equally good splits always tie the same way. Examples get a fixed place
-    because MLlib draws its bootstrap by partition and position.
+    Each partition sends a histogram for every node, which costs as much as tallying some tens of
+    thousands of rows. So partitions grow in number and size together, up to a largest size.
     """
-    bins, largest = _bin_columns(thresholds), math.ceil(rows * _LARGEST_POOL)
-    pools = materialize(
-        _with_bins(train, thresholds)
-        .groupBy(*bins)
-        .agg(F.count("*").alias("rows"), F.avg("label").alias("mean"))
-        .withColumn("left", F.explode(F.sequence("rows", F.lit(1), F.lit(-largest))))
-        .select(
-            *bins,
-            F.ceil(F.col("mean") - uniform_hash(*bins, "left", seed=seed)).alias("label"),
-            F.least("left", F.lit(largest)).alias("weight"),
-        )
-    )
-    placed = pools.repartition(math.ceil(pools.count() / _EXAMPLES_PER_PARTITION), *bins)
-    ordered = placed.sortWithinPartitions("label", "weight", *bins)
-    return materialize(_with_vector(ordered, thresholds).drop(*bins))
+    return math.ceil(max(math.sqrt(rows / _FIRST_PARTITION_ROWS), rows / _MOST_PARTITION_ROWS))
+
+
+def training_set(train: DataFrame, rows: int, thresholds: Thresholds) -> DataFrame:
+    """The ``_features`` and ``label`` of every row, laid out the same way in every run.
+
+    MLlib draws its bootstrap by partition and position, so a row's values fix both.
+    """
+    placed = train.repartition(partition_count(rows), *train.columns)
+    binned = _with_bins(placed.sortWithinPartitions(*train.columns), thresholds)
+    return materialize(_with_vector(binned, thresholds).select("_features", "label"))
 
 
 def _estimators(settings: ForecastSettings) -> list[RandomForestRegressor]:
@@ -82,7 +71,6 @@ def _estimators(settings: ForecastSettings) -> list[RandomForestRegressor]:
     return [
         RandomForestRegressor(
             featuresCol="_features",
-            weightCol="weight",
             predictionCol=f"_part_{part}",
             numTrees=len(range(part, settings.trees, _PARTS)),
             maxDepth=settings.max_depth,
@@ -101,11 +89,10 @@ def _estimators(settings: ForecastSettings) -> list[RandomForestRegressor]:
 
 @dataclass(frozen=True)
 class RegressionForest:
-    """A fitted forest. Its parts predict how many ``unit`` the label lies above ``lowest``."""
+    """A fitted forest, with the range of the labels that it learnt from."""
 
     thresholds: Thresholds
     parts: list[RandomForestRegressionModel]
-    unit: float
     lowest: float
     highest: float
 
@@ -114,20 +101,14 @@ class RegressionForest:
         cls, train: DataFrame, features: Sequence[str], label: str, settings: ForecastSettings
     ) -> RegressionForest | None:
         """Fit on a table without nulls, reading it three times; None if it is empty."""
-        rows, lowest, highest, mean, deviation = train.agg(
-            F.count("*"), F.min(label), F.max(label), F.avg(label), F.stddev_pop(label)
-        ).first()
+        rows, lowest, highest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
         if not rows:
             return None
-        # The finest unit in which the labels' squares still add up exactly.
-        length = math.sqrt(rows) * math.hypot(mean - lowest, deviation)
-        unit = 2.0 ** math.ceil(math.log2(length or 1) - 24)
-        in_units = train.select(*features, ((F.col(label) - lowest) / unit).alias("label"))
-        whole_labels = in_units.withColumn("label", F.rint(F.col("label") * _TALLY_UNITS))
-        thresholds = split_thresholds(whole_labels, features, "label", settings.bins)
-        examples = _examples(in_units, rows, thresholds, settings.seed)
+        labelled = train.select(F.col(label).alias("label"), *features)
+        thresholds = split_thresholds(labelled, features, "label", settings.bins)
+        examples = training_set(labelled, rows, thresholds)
         fits = [partial(part.fit, examples) for part in _estimators(settings)]
-        return cls(thresholds, concurrently(train.sparkSession, *fits), unit, lowest, highest)
+        return cls(thresholds, concurrently(train.sparkSession, *fits), lowest, highest)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the mean prediction of all trees, reading the rows twice.
@@ -138,11 +119,13 @@ class RegressionForest:
         cases = materialize(_with_vector(binned.select(*bins).distinct(), self.thresholds))
         scored = concurrently(rows.sparkSession, *(partial(p.transform, cases) for p in self.parts))
         votes = sum(F.max(part.getPredictionCol()) * part.getNumTrees for part in self.parts)
-        mean = votes / sum(part.getNumTrees for part in self.parts) * self.unit + self.lowest
+        mean = votes / sum(part.getNumTrees for part in self.parts)
+        # Rounding errors can carry a mean of equal extremes just outside the range.
+        within_range = F.greatest(F.least(mean, F.lit(self.highest)), F.lit(self.lowest))
         estimates = (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scored)
             .groupBy(*bins)
-            .agg(F.least(mean, F.lit(self.highest)).alias(column))
+            .agg(within_range.alias(column))
         )
         return binned.join(broadcast_if_small(estimates), bins).drop(*bins)
 
