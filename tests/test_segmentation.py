@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, panel
 from tests.support import assert_same_rows, expected, frame_of, tuples
+from transfer_atlas.models import silhouette
+from transfer_atlas.models.kmeans import best_clusterings
 from transfer_atlas.models.neighbours import nearest_peers
 from transfer_atlas.models.points import point_set
 from transfer_atlas.models.scaling import Scaler
@@ -20,6 +22,7 @@ from transfer_atlas.models.silhouette import cluster_silhouettes
 from transfer_atlas.operators.annual import TERRITORY_KEY
 from transfer_atlas.operators.charts import cluster_overview
 from transfer_atlas.queries import clusters as queries
+from transfer_atlas.settings import ClusterSettings
 from transfer_atlas.sources.outputs import CLUSTER_METRICS, CLUSTERS, OutputFolder
 
 KEY, FEATURES = list(TERRITORY_KEY), list(CLUSTER_FEATURES)
@@ -183,3 +186,58 @@ def test_peers_are_the_truly_nearest_of_other_territories(spark, rows, cell_rows
         assert own not in ids[picked]
         assert np.allclose(found["distance"], distances[picked])
         assert np.allclose(found["distance"], np.sort(distances[ids != own])[:5])
+
+
+def test_overlapping_heavy_tailed_points_are_fitted_in_full(spark, many_partitions):
+    rng = np.random.default_rng(4)
+    values = rng.lognormal(sigma=0.8, size=(20_000, 6)) * rng.lognormal(sigma=0.5, size=(20_000, 1))
+    points, located = brute_force.standardised(values), space_of(spark, values).located()
+    runs = best_clusterings(point_set(located, KEY), ClusterSettings(cluster_counts=(3, 6)))
+    assert list(runs) == [3, 6]
+    for k, run in runs.items():
+        labels = brute_force.distances(points, run.centres).argmin(axis=1)
+        assert run.means == pytest.approx(brute_force.cluster_means(points, labels))
+        assert run.centres == pytest.approx(run.means, abs=0.01)
+        assert np.mean(brute_force.distances(points, run.means).argmin(axis=1) == labels) >= 0.99
+        assert run.inertia == pytest.approx(brute_force.inertia(points, labels))
+        assert run.inertia <= 1.05 * brute_force.least_inertia(points, k)
+
+
+def test_only_a_labelling_in_doubt_is_refined_until_its_bound_holds(spark, monkeypatch):
+    values = np.random.default_rng(5).normal(size=(1500, 6))
+    values[:700] += 10_000
+    passes, divide = [], silhouette._divide
+
+    def counted(members, cell_count):
+        passes.append(sorted(cells := divide(members, cell_count)))
+        return cells
+
+    monkeypatch.setattr(silhouette, "_divide", counted)
+    stored = point_set(space_of(spark, values).located(), KEY, by=["territory_id"])
+    labellings = [F.expr("int(territory_id < 700)"), F.expr("int(territory_id / 375)")]
+    _, scores = cluster_silhouettes(stored, labellings, tolerance=0.002)
+    assert passes == [[0, 1, 2, 3, 5, 7], [1, 3, 5, 7]]
+    exact = brute_force.silhouettes(brute_force.standardised(values), np.arange(1500) // 375)
+    for score, wanted in zip(scores.values(), exact.reshape(4, -1).mean(axis=1), strict=True):
+        assert max(abs(score.silhouette - wanted), score.max_error) <= 0.002
+
+
+def test_the_named_metrics_and_profile_are_those_of_the_saved_clusters(spark, panel_dir, saved):
+    assert_same_rows(queries.cluster_metrics(spark, panel_dir), saved.read(CLUSTER_METRICS))
+    wanted = cluster_overview(saved.read(CLUSTERS))
+    assert_same_rows(queries.cluster_profile(spark, panel_dir), wanted)
+
+
+def test_the_named_fixed_start_follows_the_ranking_by_transfer(spark, panel_dir, clusters, points):
+    ranking = np.argsort(clusters["total_value"].to_numpy(), kind="stable")
+    start = points[ranking[[(2 * j + 1) * len(points) // 6 for j in range(3)]]]
+    labels, _ = brute_force.kmeans(points, start, 50)
+    got = in_key_order(queries.kmeans_fixed_start(spark, panel_dir))
+    assert got["cluster"].tolist() == labels.tolist()
+
+
+def test_the_named_peers_lie_at_the_five_smallest_distances(spark, panel_dir, clusters, points):
+    got = queries.similar_territories(spark, panel_dir).toPandas().sort_values([*KEY, "position"])
+    ids = clusters["territory_id"].to_numpy()
+    others = np.where(ids[:, None] == ids, np.inf, brute_force.distances(points, points))
+    assert np.allclose(got["distance"], np.sort(others)[:, :5].ravel())

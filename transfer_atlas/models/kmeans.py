@@ -1,28 +1,31 @@
 """K-means for many starts at once.
 
 MLlib fits one start per call, so twenty starts for each of four cluster counts would scan the
-points eighty times as often. Here every unsettled start advances in the same scan.
+points eighty times as often. Here all starts are seeded in the same few scans, by k-means||
+(Bahmani et al., "Scalable K-Means++", 2012), and every unsettled one advances in the same scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transfer_atlas.models.points import array_sum, as_arrays, as_matrix, representatives
+from transfer_atlas.functions.numeric import uniform_hash
+from transfer_atlas.models.points import array_sum, as_arrays, as_matrix
 from transfer_atlas.runtime import cached
 from transfer_atlas.settings import ClusterSettings
 
-_SEEDING_POINTS = 4096
+_SEEDING_SCANS, _CANDIDATES_PER_CLUSTER = 3, 20
 _MAX_ITERATIONS = 300
-# A start has settled once no more than this share of the rows would still change cluster.
-_SETTLED_SHARE = 0.002
+# A start has settled once a step moves its centres by this squared distance in all, in standard
+# deviations, and no more than this share of the rows has just changed cluster.
+_SETTLED_SHIFT, _SETTLED_SHARE = 1e-4, 0.005
 
 
 @dataclass(frozen=True)
@@ -82,31 +85,55 @@ def _step(
 
 
 def lloyd(
-    points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int, settled_share: float = 0.0
+    points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int, tolerant: bool = False
 ) -> list[Clustering]:
-    """Iterate every start over a non-empty point set until it settles.
+    """Move every start's centres to the means of all their points, until no row changes cluster.
 
-    A centre that attracts no point stays where it is.
+    A ``tolerant`` run also stops when its centres have all but come to rest. A centre that
+    attracts no point stays where it is. The point set must not be empty.
     """
-    with cached(points):
-        runs = [clustering for clustering, _ in _step(points, [(start, start) for start in starts])]
-        unsettled = list(range(len(runs)))
-        for _ in range(max_iterations - 1):
-            steps = _step(points, [(runs[run].centres, runs[run].means) for run in unsettled])
-            advanced = {
-                run: clustering
-                for run, (clustering, moved) in zip(unsettled, steps)
-                if moved > settled_share
-            }
-            if not advanced:
-                break
-            runs = [advanced.get(run, clustering) for run, clustering in enumerate(runs)]
-            unsettled = list(advanced)
+
+    def settled(run: Clustering, moved: float) -> bool:
+        at_rest = ((run.means - run.centres) ** 2).sum() <= _SETTLED_SHIFT
+        return moved == 0 or (tolerant and at_rest and moved <= _SETTLED_SHARE)
+
+    runs = [clustering for clustering, _ in _step(points, [(start, start) for start in starts])]
+    unsettled = list(range(len(runs)))
+    for _ in range(max_iterations - 1):
+        steps = _step(points, [(runs[run].centres, runs[run].means) for run in unsettled])
+        for run, (clustering, _) in zip(unsettled, steps):
+            runs[run] = clustering
+        unsettled = [run for run, step in zip(unsettled, steps) if not settled(*step)]
+        if not unsettled:
+            break
     return runs
 
 
+def _cost(centres: np.ndarray) -> Column:
+    """The squared distance from ``point`` to the nearest of many centres."""
+
+    def nearest(points: pa.Array) -> pa.Array:
+        return pa.array(_assign(as_matrix(points).T.copy(), centres)[1])
+
+    return F.arrow_udf(nearest, "double")("point")
+
+
+def _candidates(points: DataFrame, per_scan: int) -> np.ndarray:
+    """Distinct points, each scan favouring those that the earlier ones leave far away.
+
+    The points with the largest appeal over an exponential draw are a weighted draw from all.
+    """
+    drawn: list[list[float]] = []
+    for scan in range(_SEEDING_SCANS):
+        appeal = F.col("weight") * (_cost(np.array(drawn)) if drawn else 1)
+        wait = 1e-300 - F.log(uniform_hash("draw", seed=scan))
+        ranked = points.select("point", (appeal / wait).alias("luck")).orderBy(F.desc("luck"))
+        drawn += [point for point, luck in ranked.take(per_scan) if luck > 0]
+    return np.array(drawn)
+
+
 def _seed(axes: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """A start: greedy k-means++ on the representatives, then iterated on them."""
+    """A start: greedy k-means++ on the weighted candidates, then iterated on them."""
     centres, costs = [], np.full(len(weights), np.inf)
     for _ in range(k):
         appeal = weights * costs if centres else weights
@@ -132,36 +159,28 @@ def _seed(axes: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generato
 
 
 def _starts(points: DataFrame, settings: ClusterSettings) -> list[np.ndarray]:
-    """The distinct starts for every usable cluster count, prepared in parallel tasks."""
-    drawn = representatives(points.withColumn("group", F.lit(0)), _SEEDING_POINTS)
-    if not drawn:
-        return []
-    coordinates, weights = drawn[0]
-    counts = [k for k in settings.cluster_counts if k < len(weights)]
+    """The distinct starts for every usable cluster count.
 
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        axes = coordinates.T.copy()
-        for batch in batches:
-            for attempt, k in product(batch["id"].to_pylist(), counts):
-                start = _seed(axes, weights, k, np.random.default_rng([settings.seed, attempt, k]))
-                yield pa.record_batch({"start": [start.tolist()]})
-
-    attempts = points.sparkSession.range(settings.starts)
-    prepared = attempts.mapInArrow(prepare, "start array<array<double>>").collect()
-    return [np.array(start) for start, _ in groupby(sorted(row.start for row in prepared))]
+    Every point adds its weight to its nearest candidate, and starts are chosen among those.
+    """
+    candidates = _candidates(points, _CANDIDATES_PER_CLUSTER * max(settings.cluster_counts))
+    counts = [k for k in settings.cluster_counts if k < len(candidates)]
+    if not counts:
+        return []
+    ((cells, _),) = _step(points, [(candidates[:1], candidates)])
+    axes, starts = cells.means.T.copy(), {}
+    for attempt, k in product(range(settings.starts), counts):
+        start = _seed(axes, cells.sizes, k, np.random.default_rng([settings.seed, attempt, k]))
+        starts[start.tobytes()] = start
+    return list(starts.values())
 
 
 def best_clusterings(points: DataFrame, settings: ClusterSettings) -> dict[int, Clustering]:
-    """The least-inertia clustering for each count that is below the number of distinct points.
-
-    Starts are prepared on a bounded set of representatives, which saves most scans. Each is
-    then iterated over, and judged on, all points.
-    """
-    starts = _starts(points, settings)
-    if not starts:
-        return {}
+    """The least-inertia clustering for each count that is below the number of distinct points."""
+    with cached(points):
+        starts = _starts(points, settings)
+        runs = lloyd(points, starts, _MAX_ITERATIONS, tolerant=True) if starts else []
     best: dict[int, Clustering] = {}
-    runs = lloyd(points, starts, _MAX_ITERATIONS, _SETTLED_SHARE)
     # The last digits of an inertia depend on the order of addition and must not pick the winner.
     for run in sorted(runs, key=lambda run: (not run.sizes.all(), np.float32(run.inertia))):
         best.setdefault(len(run.centres), run)

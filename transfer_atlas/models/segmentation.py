@@ -13,11 +13,11 @@ from transfer_atlas.functions.numeric import two_decimal_mean
 from transfer_atlas.models.kmeans import Clustering, best_clusterings, lloyd
 from transfer_atlas.models.points import nearest_centre, point_set, squared_distances
 from transfer_atlas.models.scaling import Scaler
-from transfer_atlas.models.silhouette import cluster_silhouettes, overall_silhouette
+from transfer_atlas.models.silhouette import cluster_silhouettes, overall_score
 from transfer_atlas.operators.annual import MEASURES, TERRITORY_KEY, in_year, latest_year
 from transfer_atlas.operators.comparisons import size_classes
 from transfer_atlas.operators.ordering import with_position
-from transfer_atlas.runtime import local_table, materialize
+from transfer_atlas.runtime import cached, local_table, materialize
 from transfer_atlas.settings import ClusterSettings
 
 _ANNUAL_FEATURES = (*MEASURES, "value_growth_pct")
@@ -71,8 +71,9 @@ class Segmentation:
         points = point_set(space.located(), TERRITORY_KEY, settings.seed)
         clusterings = best_clusterings(points, settings)
         labellings = [nearest_centre(run.centres) for run in clusterings.values()]
-        scores = cluster_silhouettes(points, labellings) if clusterings else []
-        return cls(space, clusterings, dict(zip(clusterings, map(overall_silhouette, scores))))
+        scores = cluster_silhouettes(points, labellings, each_cluster=False)
+        silhouettes = [overall_score(clusters).silhouette for clusters in scores]
+        return cls(space, clusterings, dict(zip(clusterings, silhouettes)))
 
     @property
     def chosen_count(self) -> int | None:
@@ -139,7 +140,8 @@ def fixed_start_clusters(space: FeatureSpace, k: int = 3, max_iterations: int =
         ranked = with_position(located, ["total_value", *TERRITORY_KEY]).select("position", "point")
         picked = dict(ranked.filter(F.col("position").isin(positions)).collect())
         start = np.array([picked[position] for position in positions])
-        (run,) = lloyd(point_set(located, TERRITORY_KEY), [start], max_iterations)
+        with cached(point_set(located, TERRITORY_KEY)) as points:
+            (run,) = lloyd(points, [start], max_iterations)
     else:
         origin = np.zeros((k, len(CLUSTER_FEATURES)))
         run = Clustering(origin, origin, np.zeros(k, dtype=np.int64), 0.0)

@@ -9,7 +9,6 @@ cells with both bounds, and the cells are refined until the result is pinned dow
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from transfer_atlas.models.points import array_sum, as_arrays, as_matrix, representatives
-from transfer_atlas.runtime import materialize
 
-# Cells per cluster in successive attempts. Smaller clusters get a cell per point and are exact.
-_CELL_COUNTS = (320, 1280, 5120, 20480)
+# Cells per cluster at first. Smaller clusters get a cell per point and are exact.
+_FIRST_CELLS = 320
 # Point-to-cell distances that a task holds at a time.
 _BLOCK = 30_000
 
@@ -144,35 +142,39 @@ def _score(
     }
 
 
+def overall_score(scores: dict[int, ClusterScore]) -> ClusterScore:
+    """The mean silhouette over the rows of all clusters of a labelling, with its error bound."""
+    rows, *values = zip(*scores.values())
+    return ClusterScore(sum(rows), *np.average(values, axis=1, weights=rows).tolist())
+
+
 def cluster_silhouettes(
-    points: DataFrame, labellings: Sequence[Column], tolerance: float = 0.02
+    points: DataFrame,
+    labellings: Sequence[Column],
+    tolerance: float = 0.02,
+    each_cluster: bool = True,
 ) -> list[dict[int, ClusterScore]]:
-    """Score each cluster of a point set under several labellings, all in the same scans.
+    """Score each cluster of a stored point set under several labellings, in shared scans.
 
     A labelling gives every point one of a few labels counted from 0. One with a single cluster
-    has no silhouette and gets no scores.
+    has no silhouette and gets no scores. The tolerance holds for ``each_cluster``, or else for
+    each labelling's mean. Labellings still in doubt get four times the cells until it does; at
+    the latest, a cell per point leaves no error.
     """
-    count = len(labellings)
-    # A group is one cluster of one labelling. Each labelling gets a projection of its own, as the
-    # code generated for all of them together is too long for the JVM to compile.
-    labelled = (points.withColumn("group", label * count + i) for i, label in enumerate(labellings))
-    members = materialize(reduce(DataFrame.unionByName, labelled))
-    if members.isEmpty():
-        return [{} for _ in labellings]
-    for cell_count in _CELL_COUNTS:
-        scores = _score(members, _divide(members, cell_count), count)
-        max_error = max((score.max_error for score in scores.values()), default=0.0)
-        if max_error <= tolerance:
-            break
-    else:
-        logging.getLogger(__name__).warning("silhouettes are only known to within %.3f", max_error)
-    return [
-        {group // count: score for group, score in scores.items() if group % count == index}
-        for index in range(count)
-    ]
-
 
-def overall_silhouette(scores: dict[int, ClusterScore]) -> float:
-    """The mean silhouette over the rows of all clusters of a labelling."""
-    rows = sum(score.rows for score in scores.values())
-    return sum(score.rows * score.silhouette for score in scores.values()) / rows
+    def in_doubt(scores: dict[int, ClusterScore]) -> bool:
+        judged = [overall_score(scores)] if scores and not each_cluster else scores.values()
+        return any(score.max_error > tolerance for score in judged)
+
+    count, cell_count = len(labellings), _FIRST_CELLS
+    results: list[dict[int, ClusterScore]] = [{} for _ in labellings]
+    pending = [] if points.isEmpty() else list(range(count))
+    while pending:
+        # A group is one cluster of one labelling. Each labelling gets a projection of its own, as
+        # the code generated for all of them together is too long for the JVM to compile.
+        labelled = (points.withColumn("group", labellings[i] * count + i) for i in pending)
+        members = reduce(DataFrame.unionByName, labelled)
+        for group, score in _score(members, _divide(members, cell_count), count).items():
+            results[group % count][group // count] = score
+        pending, cell_count = [i for i in pending if in_doubt(results[i])], 4 * cell_count
+    return results
