@@ -47,3 +47,36 @@ def test_only_a_chain_of_observations_gives_an_estimate(spark):
 def test_blanks_alone_stay_blank(spark):
     blank = local_table(spark, [(1, "Vila", 2001, None)], SCHEMA)
     assert tuples(impute_totals(blank)) == [(1, "Vila", 2001, 0, None)]
+
+
+@pytest.mark.parametrize("series_length", [2, 40, 3500])
+def test_thousands_of_stray_years_are_chained_together(spark, series_length):
+    movement = np.random.default_rng(0).uniform(1, 9, 7000).tolist()
+    rows = [
+        (first, "Vila", year, (first + 5) * movement[year])
+        for first in range(0, 3499, series_length - 1)
+        for year in range(first, first + series_length)
+    ]
+    blanks = [(-1, "Vila", 0, 3 * movement[0]), (-1, "Vila", 3499, None), (-1, "Vila", -9, None)]
+    estimates = impute_totals(local_table(spark, rows + blanks, SCHEMA))
+    wanted = [(-9, None), (3499, pytest.approx(3 * movement[3499], rel=1e-9))]
+    assert tuples(estimates, "year", "imputed_value") == wanted
+
+
+def test_noisy_series_over_thousands_of_years_get_the_least_squares_fit(spark):
+    rng = np.random.default_rng(1)
+    lengths = [2500, 2500, 100, *[8] * 30]
+    seen = np.array([rng.permutation(3600) < length for length in lengths])
+    seen = np.vstack([seen, seen[2:5]])[:, seen.any(axis=0)]
+    logs = rng.normal(size=seen.shape) * seen
+    # Eliminating the years instead leaves a small dense system in the territories.
+    shares, year_means = seen / seen.sum(axis=0), logs.sum(axis=0) / seen.sum(axis=0)
+    equations = np.diag(seen.sum(axis=1)) - shares @ seen.T
+    levels = np.linalg.lstsq(equations, logs.sum(axis=1) - seen @ year_means, rcond=1e-10)[0]
+    wanted = np.exp(levels[3] + year_means - levels @ shares)[~seen[3]]
+
+    cells = np.argwhere(seen | (np.arange(len(seen)) == 3)[:, None]).tolist()
+    rows = [(i, "Vila", j, np.exp(logs[i, j]) if seen[i, j] else None) for i, j in cells]
+    got = impute_totals(local_table(spark, rows, SCHEMA)).toPandas().sort_values("year")
+    assert seen.shape[1] > 3000
+    assert got["imputed_value"].to_numpy() == pytest.approx(wanted, rel=1e-9)

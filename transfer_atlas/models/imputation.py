@@ -2,78 +2,98 @@
 
 This is least squares on ``log(total) = territory effect + year effect``. Subtracting each
 territory's mean eliminates its effect and leaves one equation per year. Spark adds those
-equations up over all territories, and solving them is exact, with no iteration over the data.
+equations up over all territories. They are sparse, as a stray year is tied only to those reported
+with it, and are solved by conjugate gradients with no further pass over the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.operators.annual import ANNUAL_KEY
+from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.runtime import materialize
 
-# The equations form a square matrix with a row per year.
-_MAX_YEARS = 3000
-
-
-def _year_links(observations: DataFrame, years: np.ndarray) -> np.ndarray:
-    """How strongly each two years are tied together by the territories observed in both."""
+# A series of more years ties them through a hub of its own, which has the same solution as tying
+# each to each but takes one link per year.
+_LONGEST_DIRECT_SERIES = 32
+_RESIDUAL_SHARE = 1e-14
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros((len(years), len(years)))
-        for batch in batches:
-            seen, counts = batch["years"], np.zeros((batch.num_rows, len(years)))
-            year, rows = (field.to_numpy() for field in seen.flatten().flatten())
-            counts[seen.value_parent_indices().to_numpy(), years.searchsorted(year)] = rows
-            links += (counts.T * batch["count"].to_numpy() / counts.sum(axis=1)) @ counts
-        (entries,) = links.ravel().nonzero()
-        yield pa.record_batch({"entry": entries, "link": links.ravel()[entries]})
 
+def _year_links(observations: DataFrame) -> pa.Table:
+    """With what ``weight`` the territories tie a year ``a`` to another year, or to a hub, ``b``."""
     # Most territories are observed in the same years, so they are counted by pattern first.
     patterns = (
         observations.groupBy("territory_id")
-        .agg(F.sort_array(F.collect_list(F.struct("year", "rows"))).alias("years"))
-        .groupBy("years")
+        .agg(F.sort_array(F.collect_list(F.struct("year", "rows"))).alias("series"))
+        .groupBy("series")
         .count()
+        .withColumn("all_rows", F.expr("aggregate(series, 0L, (total, seen) -> total + seen.rows)"))
+    )
+    # A hub is numbered beyond the range of any year.
+    number = F.shiftrightunsigned(F.xxhash64("series"), 2) + 2**32
+    hub = F.struct(number.alias("year"), F.col("all_rows").alias("rows"))
+    partners = F.when(F.size("series") > _LONGEST_DIRECT_SERIES, F.array(hub))
+    return (
+        patterns.withColumn("partners", F.coalesce(partners, "series"))
+        .withColumn("a", F.explode("series"))
+        .withColumn("b", F.explode("partners"))
+        .filter("a.year < b.year")
+        .groupBy(F.col("a.year").cast("long").alias("a"), F.col("b.year").alias("b"))
+        .agg(F.expr("sum(count * (a.rows * b.rows / all_rows)) AS weight"))
+        .toArrow()
+        .sort_by([("a", "ascending"), ("b", "ascending")])
     )
-    partial = patterns.mapInArrow(accumulate, "entry long, link double")
-    totals = partial.groupBy("entry").agg(F.sum("link").alias("link")).toArrow()
-    matrix = np.zeros(len(years) ** 2)
-    matrix[totals["entry"].to_numpy()] = totals["link"].to_numpy()
-    return matrix.reshape(len(years), len(years))
 
 
-def _linked_sets(links: np.ndarray) -> np.ndarray:
-    """For each year, the index of the first year that a chain of territories connects it with."""
-    sets = np.arange(len(links))
-    while True:
-        merged = np.where(links > 0, sets, len(links)).min(axis=1, initial=len(links))
-        if np.array_equal(merged, sets):
-            return sets
-        sets = merged[merged]
+def _linked_sets(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each node, the first one that a chain of links connects it with."""
+    sets = np.arange(size)
+    while (sets[a] != sets[b]).any():
+        np.minimum.at(sets, np.maximum(sets[a], sets[b]), np.minimum(sets[a], sets[b]))
+        while not np.array_equal(sets, jumped := sets[sets]):
+            sets = jumped
+    return sets
+
+
+def _solve(
+    a: np.ndarray, b: np.ndarray, weights: np.ndarray, anchors: np.ndarray, sums: np.ndarray
+) -> np.ndarray:
+    """The effects whose differences along the links add up to ``sums``, with anchors at 0."""
+
+    def at_both_ends(values: np.ndarray, sign: int) -> np.ndarray:
+        return np.bincount(a, values, len(sums)) + sign * np.bincount(b, values, len(sums))
+
+    diagonal = at_both_ends(weights, 1) + anchors
+    effects, residual = np.zeros(len(sums)), sums
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > first_error * _RESIDUAL_SHARE**2:
+        pull = at_both_ends(weights * (direction[a] - direction[b]), -1)
+        pull = pull + anchors * diagonal * direction
+        step = error / (direction @ pull)
+        effects, residual = effects + step * direction, residual - step * pull
+        former, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / former * direction
+    return effects
 
 
 def _year_effects(observations: DataFrame) -> DataFrame:
     """Each observed year's effect, relative to the first year of its linked set."""
     territory = Window.partitionBy("territory_id")
     mean = F.sum("log_sum").over(territory) / F.sum("rows").over(territory)
-    deviation = F.col("log_sum") - F.col("rows") * mean
-    by_year = observations.withColumn("deviation", deviation).groupBy("year").sum("deviation")
-    sums = sorted(by_year.take(_MAX_YEARS + 1))
-    if len(sums) > _MAX_YEARS:
-        raise ValueError(f"more than {_MAX_YEARS} distinct years; the year column is not usable")
-    years = np.array([year for year, _ in sums], dtype=np.int32)
-    links = _year_links(observations, years)
-    sets = _linked_sets(links)
-    anchors = sets == np.arange(len(years))
-    equations = np.diag(links.sum(axis=1) + anchors) - links
-    effects = np.linalg.solve(equations, np.array([total for _, total in sums]))
-    table = pa.table({"year": years, "year_effect": effects, "linked_set": sets})
+    deviations = observations.withColumn("deviation", F.col("log_sum") - F.col("rows") * mean)
+    years, totals = map(np.asarray, deviations.groupBy("year").sum("deviation").toArrow().columns)
+    *ends, weights = map(np.asarray, _year_links(observations).columns)
+    nodes = np.union1d(years, ends[1])
+    (a, b), places = nodes.searchsorted(ends), nodes.searchsorted(years)
+    sets = _linked_sets(a, b, len(nodes))
+    sums = np.bincount(places, totals, len(nodes))
+    effects = _solve(a, b, weights, sets == np.arange(len(nodes)), sums)
+    table = pa.table({"year": years, "year_effect": effects[places], "linked_set": sets[places]})
     return observations.sparkSession.createDataFrame(table)
 
 
@@ -90,7 +110,7 @@ def impute_totals(annual: DataFrame) -> DataFrame:
         .groupBy("territory_id", "year")
         .agg(F.count("*").alias("rows"), F.sum(F.log(total)).alias("log_sum"))
     )
-    effects = F.broadcast(_year_effects(observations))
+    effects = broadcast_if_small(_year_effects(observations))
     levels = (
         observations.join(effects, "year")
         .groupBy("territory_id")
