@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward, panel
 from tests.support import write_tables
+from transfer_atlas.operators import skew
 from transfer_atlas.sources.outputs import OutputFolder
 
 
@@ -84,3 +85,12 @@ def session_setting(spark):
 def many_partitions(session_setting):
     """Keep small shuffles in several partitions, as large ones would be."""
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, session_setting, many_partitions):
+    """Make small tables take the paths of large ones: split joins and many short batches."""
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 8)
+    monkeypatch.setattr(skew, "SMALLEST_PART", 2)
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from transfer_atlas.runtime import materialize
 
 BROADCAST_ROW_LIMIT = 200_000
 SALTS = 1024
+# The most keys that a split join broadcasts, and the fewest rows that it gives a task of their own.
+BROADCAST_KEYS, SMALLEST_PART = 50_000, 1_000
 
 # An aggregate that also combines its own results, as sum, min and max do, and its input.
 Total = tuple[Callable[[Column | str], Column], Column]
@@ -42,3 +46,49 @@ def with_group_totals(
         .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     )
     return salted.join(parts, [*by, "_salt"]).drop("_salt")
+
+
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join by shuffle, in which the rows of a hot key go to many tasks.
+
+    A key is hot if it has more than one in ``BROADCAST_KEYS`` of the rows, so there are fewer
+    hot keys than that and their list can be broadcast. ``loads`` has the ``count`` of rows per
+    key where the caller knows it; otherwise ``rows`` is read once more.
+    """
+    loads = materialize(rows.groupBy(*keys).count()) if loads is None else loads
+    total = loads.agg(F.sum("count")).first()[0] or 0
+    part_size = max(SMALLEST_PART, total / BROADCAST_KEYS)
+    hot = F.broadcast(
+        loads.where(F.col("count") > part_size).select(
+            *keys, F.ceil(F.col("count") / part_size).cast("int").alias("_parts")
+        )
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    # A row with a null key matches nothing, so any task can take it.
+    spread, keyless = F.hash(*rows.columns), reduce(or_, map(F.isnull, keys))
+    dealt = rows.join(hot, list(keys), "left").withColumn(
+        "_part", F.when(keyless, spread).otherwise(F.pmod(spread, parts))
+    )
+    copied = lookup.join(hot, list(keys), "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), parts - 1))
+    )
+    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Join a stored table of short rows: by broadcast if it has few, else as ``split_join``."""
+    if lookup.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return split_join(rows, lookup, keys, how, loads)
