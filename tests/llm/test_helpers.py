@@ -1,4 +1,4 @@
-"""The joins, expressions and array code that several operators share."""
+"""The expressions and array code that several operators share."""
 
 import operator
 import re
@@ -6,16 +6,14 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import corpus, rows_of
+from tests.llm.support import corpus
 from transfer_atlas.llm.arrays import slices_within
 from transfer_atlas.llm.batches import whole_groups
 from transfer_atlas.llm.expressions import running, whole_text
-from transfer_atlas.llm.joins import split_join
 from transfer_atlas.llm.words import split_words
 
 
@@ -50,13 +48,3 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The text is corrupted on purpose.
     broken = spark.range(1).selectExpr("cast(X'61FF62' AS string) AS text")
     assert broken.select(whole_text()).first()[0] == "a\ufffdb"
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_if_large, how):
-    rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, nullif(id % 50, 7)) AS key")
-    lookup = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
-    joined = split_join(rows, lookup, ["key"], how)
-    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
-    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
-    assert placed.query("key == 0")["task"].value_counts().max() < 1200

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transfer_atlas.llm.documents import keep_documents
 from transfer_atlas.llm.expressions import document_key, sha256, whole_text
-from transfer_atlas.llm.joins import keep_documents, look_up
+from transfer_atlas.operators.skew import look_up
 from transfer_atlas.runtime import materialize
 
 FAN_IN = 16

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from transfer_atlas.llm.arrays import lists, records
 from transfer_atlas.llm.batches import over_texts
+from transfer_atlas.llm.documents import keyed
 from transfer_atlas.llm.expressions import document_key, let, whole_text
-from transfer_atlas.llm.joins import keyed, look_up, split_join
 from transfer_atlas.llm.perfect_hash import PerfectHash
+from transfer_atlas.operators.skew import look_up, split_join
 from transfer_atlas.runtime import materialize
 
 _HASHED_LINES = "array<struct<line int, high long, low long>>"

@@ -38,8 +38,8 @@ from transfer_atlas.llm.arrays import (
 )
 from transfer_atlas.llm.batches import over_texts, whole_groups
 from transfer_atlas.llm.expressions import whole_text
-from transfer_atlas.llm.joins import look_up, split_join
 from transfer_atlas.llm.words import hashes, split_words
+from transfer_atlas.operators.skew import look_up, split_join
 from transfer_atlas.runtime import materialize
 
 # A text is named by its id and a hash, which separates different texts filed under one id.

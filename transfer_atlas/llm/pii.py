@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transfer_atlas.llm.documents import keyed
 from transfer_atlas.llm.expressions import let, running, whole_text
 from transfer_atlas.llm.identifiers import KINDS, identifier_spans, located
-from transfer_atlas.llm.joins import keyed, look_up, split_join
+from transfer_atlas.operators.skew import look_up, split_join
 from transfer_atlas.runtime import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"

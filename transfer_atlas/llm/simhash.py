@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from transfer_atlas.llm.batches import over_texts
 from transfer_atlas.llm.components import connected_components
+from transfer_atlas.llm.documents import keep_documents
 from transfer_atlas.llm.expressions import document_key
-from transfer_atlas.llm.joins import keep_documents, look_up
 from transfer_atlas.llm.pigeonring import spanning_links
+from transfer_atlas.operators.skew import look_up
 from transfer_atlas.runtime import materialize
 
 SHINGLE_WORDS = 4
