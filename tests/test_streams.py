@@ -1,11 +1,13 @@
 """Streams end in the batch result, whatever the arrival order, the batches and the stops."""
 
+import shutil
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, expected, tuples
+from tests.support import PROGRAMME, TOTAL, assert_same_rows, expected, tuples, write_tables
 from transfer_atlas.runtime import local_table
 from transfer_atlas.sources.inputs import TERRITORIES
 from transfer_atlas.streaming.indicators import (
@@ -14,7 +16,7 @@ from transfer_atlas.streaming.indicators import (
     RevisionsInForce,
     YearlyTrend,
 )
-from transfer_atlas.streaming.tables import AppendTable, UpsertTable
+from transfer_atlas.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 from transfer_atlas.streaming.transactions import DailyWithdrawals, RiskAlerts, UnclaimedPayments
 
 JOBS = {
@@ -99,6 +101,38 @@ def test_upserts_and_deletes_survive_snapshots_and_replays(spark, tmp_path):
     assert tuples(table.read(before=3)) == [(1, 2), (3, 1)]
 
 
+def test_a_small_batch_handles_only_the_totals_that_it_changes(tmp_path, outputs):
+    history = [(10 + code, code, "Vila", 2021, PROGRAMME, TOTAL, 1.0) for code in range(500)]
+    late = [(*place, "Vila", 2021, PROGRAMME, TOTAL, 4.0) for place in ((1, 7), (999, 8))]
+    watched, job, batches = YearlyTrend(outputs), YearlyTrend(outputs), []
+
+    def record_and_save(batch, batch_id):
+        batches.append(tuples(batch))
+        job.save(batch, batch_id)
+
+    watched.save = record_and_save
+    (feed := tmp_path / "feeds/indicator_rows.parquet").mkdir(parents=True)
+    for name, rows in (("history", history), ("late", late)):
+        source = write_tables(tmp_path / name, indicator_rows=rows)
+        shutil.copy(f"{source}/indicator_rows.parquet", feed / f"{name}.parquet")
+        result = watched.catch_up(str(feed.parent))
+    assert batches[1:] == [[(7, "Vila", 2021, 1.0, -1), (7, "Vila", 2021, 4.0, 1)]]
+    assert tuples(result) == [(2021, 500, 503.0)]
+    assert {path.name for path in tmp_path.glob("outputs/*/*")} == {"checkpoint", "totals"}
+
+
+def test_superseded_batches_give_up_their_folders(spark, tmp_path):
+    whole = SnapshotTable(spark, str(tmp_path / "whole"), "id bigint")
+    keyed = UpsertTable(spark, str(tmp_path / "keyed"), "id bigint", ["id"], snapshot_every=2)
+    for batch_id in range(10):
+        whole.replace(spark.range(batch_id), batch_id)
+        keyed.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    assert tuples(keyed.read()) == tuples(spark.range(10))
+    assert (whole.read().count(), whole.read(before=9).count()) == (9, 8)
+    folders = ("whole/snapshots", "keyed/snapshots", "keyed/changes")
+    assert [len(list((tmp_path / folder).iterdir())) for folder in folders] == [3, 3, 4]
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), 0)

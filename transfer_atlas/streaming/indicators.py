@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import sum_or_zero
-from transfer_atlas.operators.annual import ANNUAL_KEY, CELL_KEY, annual_figures
+from transfer_atlas.operators.annual import CELL_KEY
 from transfer_atlas.operators.monthly import monthly_table
 from transfer_atlas.operators.revisions import revisions_in_force
 from transfer_atlas.runtime import cached
@@ -17,6 +17,7 @@ from transfer_atlas.sources.inputs import DELIVERY_LINES, INDICATORS, REVISIONS
 from transfer_atlas.sources.outputs import LOADED_ROWS, QUARANTINE
 from transfer_atlas.streaming.job import StreamJob
 from transfer_atlas.streaming.tables import AppendTable, SnapshotTable, UpsertTable
+from transfer_atlas.streaming.totals import total_bookings
 
 _ANNUAL_KEY_SCHEMA = "territory_id bigint, territory_name string, year int"
 
@@ -91,7 +92,7 @@ class _AnnualTotals(StreamJob):
 
     The stream's state holds each annual row's current total. A batch adds what the rows it
     touched contribute now and takes back what they contributed before, so nothing else is
-    summed again.
+    read or summed again.
     """
 
     feeds = (INDICATORS,)
@@ -108,12 +109,6 @@ class _AnnualTotals(StreamJob):
     def contributions(self, annual: DataFrame) -> DataFrame:
         """The rows that annual rows add to the sums, with all of their columns."""
 
-    @property
-    def figures(self) -> UpsertTable:
-        """The total with which each annual row is counted, kept so that it can be taken back."""
-        schema = f"{_ANNUAL_KEY_SCHEMA}, total_value double"
-        return UpsertTable(self.spark, f"{self.folder}/figures", schema, ANNUAL_KEY)
-
     @property
     def totals(self) -> SnapshotTable:
         """The running sums, one row per group."""
@@ -125,27 +120,23 @@ class _AnnualTotals(StreamJob):
         return SnapshotTable(self.spark, f"{self.folder}/totals", ", ".join(columns))
 
     def transform(self, indicators: DataFrame) -> DataFrame:
-        figures = annual_figures(self.relevant(indicators), self.settings.programme)
-        return figures.select(*ANNUAL_KEY, "total_value")
+        return total_bookings(self.relevant(indicators), self.settings.programme)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as current:
-            self.figures.upsert(current, batch_id)
-            former = self.figures.read(before=batch_id).join(current, list(ANNUAL_KEY), "left_semi")
-            entries = self._entries(current, 1).unionByName(self._entries(former, -1))
-            sums = [sum_or_zero(c).alias(c) for c in entries.columns if c not in self.groups]
-            totals = self.totals.read(before=batch_id).unionByName(entries)
-            totals = totals.groupBy(*self.groups).agg(*sums)
-            self.totals.replace(totals.filter(F.col(self.counter) > 0), batch_id)
-
-    def _entries(self, annual: DataFrame, sign: int) -> DataFrame:
+        entries = self._entries(batch)
+        sums = [sum_or_zero(c).alias(c) for c in entries.columns if c not in self.groups]
+        totals = self.totals.read(before=batch_id).unionByName(entries)
+        totals = totals.groupBy(*self.groups).agg(*sums)
+        self.totals.replace(totals.filter(F.col(self.counter) > 0), batch_id)
+
+    def _entries(self, bookings: DataFrame) -> DataFrame:
         parts = []
         for name in self.amounts:
-            amount, fits = F.col(name) * sign, F.abs(name) < _EXACT_BELOW
+            amount, fits = F.col(name) * F.col("sign"), F.abs(name) < _EXACT_BELOW
             parts.append(F.when(fits, amount).cast(_EXACT).alias(name))
             parts.append(F.when(~fits, amount).alias(f"{name}_excess"))
-        count = F.lit(sign).cast("long").alias(self.counter)
-        return self.contributions(annual).select(*self.groups, count, *parts)
+        count = F.col("sign").cast("long").alias(self.counter)
+        return self.contributions(bookings).select(*self.groups, count, *parts)
 
     def result(self) -> DataFrame:
         amounts = [(F.col(a).cast("double") + F.col(f"{a}_excess")).alias(a) for a in self.amounts]

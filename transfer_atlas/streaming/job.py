@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from transfer_atlas.runtime import default_settings
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources.inputs import InputTable
 from transfer_atlas.sources.outputs import OutputFolder
@@ -25,19 +24,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A stream that keeps saved tables current.
 
@@ -78,7 +64,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _state_defaults(self.spark):
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

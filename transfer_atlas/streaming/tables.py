@@ -1,7 +1,8 @@
 """Parquet tables that micro-batches write exactly once.
 
-Each batch writes a folder named after its id. A batch replayed after a stop overwrites its own
-folder and builds only on earlier ones, and readers take only folders whose write finished.
+A batch's id fixes the folder that it writes. A batch replayed after a stop overwrites its own
+folder and builds only on earlier ones, and readers take only folders whose write finished. Tables
+whose old batches are superseded reuse a few folders in turn, so they do not grow with time.
 """
 
 from __future__ import annotations
@@ -16,61 +17,86 @@ from pyspark.sql import functions as F
 from transfer_atlas.runtime import local_table
 from transfer_atlas.sources import files
 
+# The one being written, the one that it builds on, and one more for readers still at work.
+_SNAPSHOTS_KEPT = 3
+
 
 @dataclass(frozen=True)
-class _BatchFolders:
+class _Table:
     spark: SparkSession
     location: str
     schema: str
 
-    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        files.overwriting(rows).parquet(f"{self.location}/{kind}/batch={batch_id}")
-
-    def _finished(self, kind: str, before: float) -> list[int]:
-        """Ids of the batches written in full. They run in turn, so only the last is in doubt."""
-        folder = f"{self.location}/{kind}"
-        names = [n for n in files.child_names(self.spark, folder) if n.startswith("batch=")]
-        ids = sorted(i for name in names if (i := int(name.removeprefix("batch="))) < before)
-        if ids and not files.is_committed(self.spark, f"{folder}/batch={ids[-1]}"):
-            ids.pop()
-        return ids
 
-    def _read(self, kind: str, ids: Sequence[int]) -> DataFrame:
-        schema, folder = f"{self.schema}, batch bigint", f"{self.location}/{kind}"
+@dataclass(frozen=True)
+class _Ring(_Table):
+    """The output of every ``stride``-th batch, of which the last ``size`` are kept."""
+
+    size: int
+    stride: int = 1
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.location}/slot-{batch_id // self.stride % self.size}"
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Replace the oldest folder, and only then name the batch that it holds."""
+        stamped = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        files.overwriting(stamped).parquet(self._folder(batch_id))
+        files.write_text(self.spark, f"{self._folder(batch_id)}/_batch", str(batch_id))
+
+    def finished(self, before: float) -> list[int]:
+        """Ids of the batches that are there in full, in order."""
+        slots = files.child_names(self.spark, self.location)
+        marks = (files.read_text(self.spark, f"{self.location}/{slot}/_batch") for slot in slots)
+        return sorted(int(mark) for mark in marks if mark and int(mark) < before)
+
+    def read(self, ids: Sequence[int]) -> DataFrame:
+        """The rows of some finished batches, each with its ``batch``."""
+        schema = f"{self.schema}, batch bigint"
         if not ids:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/batch={batch_id}" for batch_id in ids))
+        return self.spark.read.schema(schema).parquet(*map(self._folder, ids))
 
 
 @dataclass(frozen=True)
-class AppendTable(_BatchFolders):
+class AppendTable(_Table):
     """A table to which every batch adds rows."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows."""
-        self._write("rows", batch_id, rows)
+        files.overwriting(rows).parquet(f"{self.location}/rows/batch={batch_id}")
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._read("rows", self._finished("rows", math.inf)).drop("batch")
+        """The rows of all finished batches. They run in turn, so only the last is in doubt."""
+        names = files.child_names(self.spark, f"{self.location}/rows")
+        ids = sorted(int(name.partition("=")[2]) for name in names if name.startswith("batch="))
+        folders = [f"{self.location}/rows/batch={batch_id}" for batch_id in ids]
+        if folders and not files.is_committed(self.spark, folders[-1]):
+            folders.pop()
+        if not folders:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_BatchFolders):
+class SnapshotTable(_Table):
     """A small table that every batch writes anew."""
 
+    @property
+    def _snapshots(self) -> _Ring:
+        return _Ring(self.spark, f"{self.location}/snapshots", self.schema, _SNAPSHOTS_KEPT)
+
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make these rows the table from a batch on."""
-        self._write("snapshots", batch_id, rows)
+        self._snapshots.write(batch_id, rows)
 
     def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        return self._read("snapshots", self._finished("snapshots", before)[-1:]).drop("batch")
+        """The table as it stands, or as it stood before the batch that is being written."""
+        return self._snapshots.read(self._snapshots.finished(before)[-1:]).drop("batch")
 
 
 @dataclass(frozen=True)
-class UpsertTable(_BatchFolders):
+class UpsertTable(_Table):
     """A large keyed table of which a batch writes only the rows that changed.
 
     A row that fails the ``keep`` condition deletes its key. Every ``snapshot_every`` batches the
@@ -81,27 +107,35 @@ class UpsertTable(_BatchFolders):
     keep: Column | str = "true"
     snapshot_every: int = 32
 
+    @property
+    def _snapshots(self) -> _Ring:
+        location = f"{self.location}/snapshots"
+        return _Ring(self.spark, location, self.schema, _SNAPSHOTS_KEPT, self.snapshot_every)
+
+    @property
+    def _changes(self) -> _Ring:
+        return _Ring(self.spark, f"{self.location}/changes", self.schema, 2 * self.snapshot_every)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert, update or delete rows; a batch holds each key at most once."""
         if batch_id == 0:
-            self._write("snapshots", batch_id, rows.filter(self.keep))
+            self._snapshots.write(batch_id, rows.filter(self.keep))
             return
-        self._write("changes", batch_id, rows)
+        self._changes.write(batch_id, rows)
         if batch_id % self.snapshot_every == 0:
-            self._write("snapshots", batch_id, self._merged(batch_id, changes_before=batch_id + 1))
+            self._snapshots.write(batch_id, self._merged(batch_id, changes_before=batch_id + 1))
 
     def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
+        """The table as it stands, or as it stood before a recent batch."""
         return self._merged(before, changes_before=before)
 
     def _merged(self, snapshot_before: float, changes_before: float) -> DataFrame:
         """The last snapshot with the later changes; while those are few it is not shuffled."""
-        snapshot = self._finished("snapshots", snapshot_before)[-1:]
+        snapshot = self._snapshots.finished(snapshot_before)[-1:]
         since = max(snapshot, default=-1)
-        changes = self._read(
-            "changes", [i for i in self._finished("changes", changes_before) if i > since]
-        )
+        later = [batch for batch in self._changes.finished(changes_before) if batch > since]
+        changes = self._changes.read(later)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
         newest = changes.withColumn("age", age).filter("age = 1").drop("age").filter(self.keep)
-        unchanged = self._read("snapshots", snapshot).join(changes, list(self.key), "left_anti")
+        unchanged = self._snapshots.read(snapshot).join(changes, list(self.key), "left_anti")
         return newest.unionByName(unchanged).drop("batch")
