@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, panel
 from tests.support import assert_same_rows, expected, frame_of, tuples
-from transfer_atlas.models import silhouette
+from transfer_atlas.models import neighbours, silhouette
 from transfer_atlas.models.kmeans import best_clusterings
 from transfer_atlas.models.neighbours import nearest_peers
 from transfer_atlas.models.points import point_set
@@ -188,6 +188,26 @@ def test_peers_are_the_truly_nearest_of_other_territories(spark, rows, cell_rows
         assert np.allclose(found["distance"], np.sort(distances[ids != own])[:5])
 
 
+def test_a_code_with_very_many_names_visits_few_cells(spark, monkeypatch):
+    points = np.random.default_rng(6).random((800, 2))
+    ids = np.where(points[:, 0] < 0.4, -1, np.arange(800))
+    visits, search = [], neighbours._search_evenly
+
+    def counted(visitors, *rest):
+        visits.append(visitors.filter("territory_id = -1").count())
+        return search(visitors, *rest)
+
+    monkeypatch.setattr(neighbours, "_search_evenly", counted)
+    monkeypatch.setattr(neighbours, "_VISITORS_PER_TASK", 50)
+    names = [f"{row:03}" for row in range(800)]
+    table = pd.DataFrame({"territory_id": ids, "territory_name": names, "point": points.tolist()})
+    peers = nearest_peers(frame_of(spark, table), 5, cell_rows=15).toPandas()
+    others = np.where(ids[:, None] == ids, np.inf, brute_force.distances(points, points))
+    got = peers.sort_values(["territory_name", "position"])["distance"]
+    assert np.allclose(got, np.sort(others)[:, :5].ravel())
+    assert visits[0] < 0.5 * 64 * (ids == -1).sum()
+
+
 def test_overlapping_heavy_tailed_points_are_fitted_in_full(spark, many_partitions):
     rng = np.random.default_rng(4)
     values = rng.lognormal(sigma=0.8, size=(20_000, 6)) * rng.lognormal(sigma=0.5, size=(20_000, 1))

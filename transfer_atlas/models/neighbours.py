@@ -3,6 +3,9 @@
 The space is cut level by level into cells of about equal count. A search of its own cell tells
 each point how far away its neighbours can be at most. The point then visits only those other
 cells whose bounding boxes come closer than that, and finds them by descending the levels.
+
+One code with very many names can fill whole cells. Its points take their reach from the nearest
+level that has enough other codes, and skip every box that holds nothing but their own.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ from pyspark.sql import functions as F
 from transfer_atlas.functions.numeric import uniform_hash
 from transfer_atlas.models.points import as_matrix
 from transfer_atlas.operators.annual import TERRITORY_KEY
-from transfer_atlas.operators.skew import broadcast_if_small
+from transfer_atlas.operators.skew import broadcast_if_small, look_up
 from transfer_atlas.runtime import materialize
 
 _FAN_OUT = 4
 # Point-to-point distances that a task holds at a time.
 _BLOCK = 100_000
+# A cell with more visitors than this is copied to several tasks.
+_VISITORS_PER_TASK = 100_000
 _PLACED = [*TERRITORY_KEY, "point", "cell"]
 _MATCHES = (
     "territory_id bigint, territory_name string, point array<double>, cell bigint, "
@@ -70,9 +75,10 @@ def _match(visitors: pa.RecordBatch, residents: pa.RecordBatch, count: int) -> p
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut wherever ``turn`` changes."""
+    """The batches, cut wherever ``copy`` or ``turn`` changes."""
     for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["turn"].to_numpy(), prepend=-1)).tolist()
+        changes = np.diff([batch["copy"], batch["turn"]], prepend=-1).any(axis=0)
+        starts = np.flatnonzero(changes).tolist()
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
@@ -80,36 +86,79 @@ def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     """Each visitor's nearest peers inside the cell that it visits.
 
     A cell's residents, which are few, take an even turn and its visitors the next. So a task
-    holds only the residents while any number of visitors stream past.
+    holds only the residents while any number of visitors stream past. Both say which ``copy`` of
+    the cell they belong to.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, parts in groupby(_runs(batches), key=lambda run: run["turn"][0].as_py()):
-            if turn % 2 == 0:
+        for (_, turn), parts in groupby(_runs(batches), lambda r: (r["copy"][0], r["turn"][0])):
+            if turn.as_py() % 2 == 0:
                 hosts = pa.concat_batches(parts).sort_by([(c, "ascending") for c in TERRITORY_KEY])
             else:
                 yield from (_match(part, hosts, count) for part in parts)
 
-    turns = residents.selectExpr(*_PLACED, "2 * cell AS turn").unionByName(
-        visitors.selectExpr(*_PLACED, "2 * cell + 1 AS turn")
+    turns = residents.selectExpr(*_PLACED, "copy", "2 * cell AS turn").unionByName(
+        visitors.selectExpr(*_PLACED, "copy", "2 * cell + 1 AS turn")
+    )
+    queued = turns.repartition("cell", "copy").sortWithinPartitions("copy", "turn")
+    return queued.mapInArrow(match, _MATCHES)
+
+
+def _search_evenly(visitors: DataFrame, cells: DataFrame, count: int) -> DataFrame:
+    """``_search``, with as many copies of each cell as its visitors need; they are read twice."""
+    copies = F.ceil(F.col("count") / _VISITORS_PER_TASK).cast("int")
+    loads = materialize(visitors.groupBy("cell").count().withColumn("copies", copies))
+    dealt = look_up(visitors, loads, ["cell"], loads=loads)
+    return _search(
+        dealt.withColumn("copy", F.pmod(F.hash(*TERRITORY_KEY), F.col("copies"))),
+        cells.join(loads, "cell").withColumn("copy", F.expr("explode(sequence(0, copies - 1))")),
+        count,
     )
-    return turns.repartition("cell").sortWithinPartitions("turn").mapInArrow(match, _MATCHES)
+
+
+def _reach_from_above(lonely: DataFrame, cells: DataFrame, levels: int, count: int) -> DataFrame:
+    """A ``reach`` for seekers whose own cell has too few rows of other codes.
+
+    Every box names one point for each of its first ``count`` + 1 codes. At least ``count`` of
+    those are a seeker's peers, so its neighbours are no further than the furthest of them.
+    """
+    distance = "sqrt(aggregate(zip_with(point, other, (a, b) -> a - b), 0d, (s, d) -> s + d * d))"
+    # The margin keeps the furthest point itself within reach.
+    furthest = F.expr(f"array_max(transform(named, other -> {distance})) * (1 + 1e-9) + 1e-300d")
+    first_codes = F.row_number().over(Window.partitionBy("box").orderBy("territory_id"))
+    named, lonely = cells.withColumnRenamed("cell", "box"), lonely.withColumn("box", F.col("home"))
+    parent = F.floor(F.col("box") / _FAN_OUT)
+    for _ in range(levels):
+        named = materialize(
+            named.groupBy(parent.alias("box"), "territory_id")
+            .agg(F.min("point").alias("point"))
+            .withColumn("place", first_codes)
+            .filter(F.col("place") <= count + 1)
+        )
+        boxes = named.groupBy("box").agg(F.collect_list("point").alias("named"))
+        full = materialize(boxes.filter(F.size("named") > count))
+        lonely = look_up(lonely.withColumn("box", parent), full, ["box"], "left")
+        lonely = materialize(lonely.withColumn("reach", F.least("reach", furthest)).drop("named"))
+    return lonely.drop("box").fillna({"reach": math.inf})
 
 
 def _cells_in_reach(
     seekers: DataFrame, cells: DataFrame, levels: int, dimensions: int
 ) -> DataFrame:
-    """Pair each seeker with every cell whose bounding box is closer than its ``reach``."""
-    point, axes = F.col("point"), range(dimensions)
+    """Pair each seeker with every cell that has other codes and a box within its ``reach``."""
+    axes = range(dimensions)
     gaps = (f"greatest(low[{a}] - point[{a}], point[{a}] - high[{a}], 0)" for a in axes)
     in_reach = F.expr(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) < reach")
+    has_others = F.expr("first_code != territory_id OR last_code != territory_id")
+    codes = [F.min("first_code").alias("first_code"), F.max("last_code").alias("last_code")]
     corners = [
         F.array(*(bound(F.col(name)[axis]) for axis in axes)).alias(name)
         for name, bound in (("low", F.min), ("high", F.max))
     ]
-    tiers, boxes = [], cells.select("cell", point.alias("low"), point.alias("high"))
+    extents = cells.select("cell", "point", "point", "territory_id", "territory_id")
+    tiers, boxes = [], extents.toDF("cell", "low", "high", "first_code", "last_code")
     for _ in range(levels):
-        tiers.append(broadcast_if_small(boxes.groupBy("cell").agg(*corners)))
+        tiers.append(broadcast_if_small(boxes.groupBy("cell").agg(*corners, *codes)))
         boxes = tiers[-1].withColumn("cell", F.floor(F.col("cell") / _FAN_OUT))
 
     visits = seekers.withColumn("cell", F.lit(0).cast("long"))
@@ -117,7 +166,7 @@ def _cells_in_reach(
     for tier in reversed(tiers):
         children = F.explode(F.sequence(first_child, first_child + (_FAN_OUT - 1)))
         visits = visits.withColumn("cell", children).join(tier, "cell")
-        visits = visits.filter(in_reach).drop("low", "high")
+        visits = visits.filter(in_reach & has_others).drop(*tier.columns[1:])
     return visits
 
 
@@ -136,14 +185,18 @@ def nearest_peers(located: DataFrame, count: int = 5, cell_rows: int = 2000) ->
     for _ in range(levels):
         cells = materialize(_split(cells, dimensions))
 
-    matches = _search(cells, cells, count)
+    at_home = cells.withColumn("copy", F.lit(0))
+    matches = _search(at_home, at_home, count)
     if levels:
         matches = materialize(matches)
-        reach = F.nvl(F.get("peers", count - 1)["distance"], F.lit(float("inf")))
+        reach = F.get("peers", count - 1)["distance"]
         seekers = matches.withColumnRenamed("cell", "home").withColumn("reach", reach).drop("peers")
+        if not (lonely := seekers.filter("reach IS NULL")).isEmpty():
+            widened = _reach_from_above(lonely, cells, levels, count)
+            seekers = seekers.dropna(subset="reach").unionByName(widened)
         visits = _cells_in_reach(seekers, cells, levels, dimensions)
         abroad = visits.filter(F.col("cell") != F.col("home"))
-        matches = matches.unionByName(_search(abroad, cells, count))
+        matches = matches.unionByName(_search_evenly(abroad, cells, count))
 
     nearest_first = Window.partitionBy(*TERRITORY_KEY).orderBy("distance", "peer_id", "peer_name")
     return (
