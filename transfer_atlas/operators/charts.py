@@ -92,18 +92,19 @@ def most_anomalous(flagged: DataFrame, count: int = TOP_ANOMALOUS_NAMES) -> Data
 def scatter_cells(rows: DataFrame, x: str, y: str, series: str) -> DataFrame:
     """A scatter plot of any number of rows, as one mark per series and cell of a logarithmic grid.
 
-    A mark stands at the mean of its ``points``. Every row with both coordinates is counted, and
-    one that is alone in its cell, as outliers are, keeps its exact place and its name.
+    A mark stands at the mean of its ``points``, and has their ``year`` and, to size it by, their
+    mean benefit. A row that is alone in its cell, as outliers are, keeps its exact place and its
+    name. Rows that lack a coordinate are counted in a mark whose x and y are null.
     """
-    cell = [log_bin(axis, _CELLS_PER_UNIT).alias(f"cell_of_{axis}") for axis in (x, y)]
+    placed = F.isnotnull(x) & F.isnotnull(y)
+    cell = [log_bin(axis, _CELLS_PER_UNIT).alias(f"cell_of_{axis}") for axis in ("x", "y")]
     return (
-        rows.dropna(subset=[x, y])
-        .groupBy(F.col(series).cast("string").alias("series"), *cell)
+        rows.withColumns({"x": F.when(placed, F.col(x)), "y": F.when(placed, F.col(y))})
+        .groupBy("year", F.col(series).cast("string").alias("series"), *cell)
         .agg(
-            F.avg(x).alias("x"),
-            F.avg(y).alias("y"),
+            *(F.avg(column).alias(column) for column in ("x", "y", "avg_value")),
             F.count("*").alias("points"),
-            F.min("territory_name").alias("name"),
+            F.when(F.count("*") == 1, F.min("territory_name")).alias("territory_name"),
         )
-        .selectExpr("series", "x", "y", "points", "if(points = 1, name, NULL) AS territory_name")
+        .drop("cell_of_x", "cell_of_y")
     )

@@ -100,7 +100,7 @@ class Dashboard:
 
         'clusters' has families against transfer by cluster, and 'forecast' the actual against
         the predicted transfer. 'anomalies' has paid against withdrawn by risk band, for the
-        flagged months of a year.
+        flagged months of a year. The first two always show the latest year, as their marks say.
         """
         flagged = self.anomalies.filter(F.col("year") == chosen_year(self.annual, year))
         plots = {
