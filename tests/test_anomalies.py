@@ -86,6 +86,17 @@ def test_a_years_flagged_months_are_listed_and_ranked_by_name(spark, panel_dir,
     assert ranking["avg_gap"].tolist() == pytest.approx(leaders["mean"].tolist(), nan_ok=True)
 
 
+def test_named_metrics_and_explanations_cover_the_flagged_months(spark, panel_dir, months, saved):
+    assert_same_rows(queries.anomaly_metrics(spark, panel_dir), saved.read(ANOMALY_METRICS))
+    parts = queries.anomaly_explanations(spark, panel_dir).toPandas()
+    values = months.query("anomaly_flag == -1").fillna(0).melt(KEY, FEATURES, "feature")
+    assert len(parts) == len(values) == len(parts.merge(values)) > 0
+    medians = months[FEATURES].fillna(0).median()
+    assert parts["typical_value"].tolist() == pytest.approx(medians[parts["feature"]].tolist())
+    for _, month in parts.sort_values("position").groupby(KEY):
+        assert month["contribution"].is_monotonic_decreasing and month["contribution"].sum() > 0
+
+
 def test_a_new_year_is_scored_by_the_model_of_earlier_years(spark, panel_dir, months):
     scored = queries.anomaly_scoring_saved_model(spark, panel_dir).toPandas()
     latest = scored.merge(months[KEY + FEATURES]).fillna(0)

@@ -3,13 +3,14 @@
 import gzip
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import awkward
-from tests.support import PROGRAMME, TOTAL, assert_same_rows, tuples
-from transfer_atlas.plans.ingest import ingest
+from tests.support import PROGRAMME, TOTAL, assert_same_rows, expected, plan_of, tuples
+from transfer_atlas.plans.ingest import ingest, ingest_files
 from transfer_atlas.queries.transactions import indicators_from_payments
 from transfer_atlas.settings import Programme
-from transfer_atlas.sources.delivery import in_published_layout, read_header, read_lines
+from transfer_atlas.sources.delivery import in_published_layout, read_lines
 from transfer_atlas.sources.outputs import QUARANTINE
 
 SOUND_LINE = f"1,Alfa,2023,{PROGRAMME},{TOTAL},9.5"
@@ -47,15 +48,51 @@ def test_a_publisher_may_add_and_reorder_fields(spark, tmp_path, outputs):
     header = "ano,value,co_mun,no_mun,social_categoria,social_subcategoria,valor"
     line, path = f'2023,"Anuário, p. 3",1,Alfa,Outro,{TOTAL},9.5', tmp_path / "wide.csv"
     lines = lines_of(spark, path, awkward.BYTE_ORDER_MARK + header, line, SOUND_LINE)
-    programme = Programme(category="Outro", csv_header=read_header(spark, str(path)))
+    programme = Programme(category="Outro")
     assert tuples(ingest(lines, outputs, programme)) == [(2, 1, "Alfa", 2023, "Outro", TOTAL, 9.5)]
     assert tuples(outputs.read(QUARANTINE), "line_no", "reason") == [(3, "bad_shape")]
 
 
+def test_every_file_is_read_by_its_own_header(spark, tmp_path, outputs, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", 500)
+    labels, rest = f"{PROGRAMME},{TOTAL}", "social_categoria,social_subcategoria,valor"
+    texts = {
+        "a.csv": [awkward.HEADER, SOUND_LINE],
+        "b.csv": [f'"ano",no_mun,co_mun,{rest}', *[f'2021,"B, ""b""",9000017,{labels},1'] * 40],
+        "c.csv": [SOUND_LINE],
+        "d.csv": [f"ano,no_mun,codigo,{rest}", f"2021,Delta,4,{labels},1"],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in texts.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines), encoding="utf-8")
+    loaded = ingest_files(str(tmp_path / "in"), outputs)
+    assert tuples(loaded, "line_no", "territory_id", "territory_name", "year") == [
+        (2, 1, "Alfa", 2023),
+        *((line, 9000017, 'B, "b"', 2021) for line in range(4, 44)),
+        (44, 1, "Alfa", 2023),
+    ]
+    assert tuples(outputs.read(QUARANTINE)) == [(46, "d.csv", "bad_shape", texts["d.csv"][1])]
+
+
+def test_reordered_lines_are_judged_as_strictly_as_any(spark, awkward_dir, tmp_path, outputs):
+    lines = [f"note,{line}" if line else "" for line in awkward.CSV_LINES]
+    loaded = ingest(lines_of(spark, tmp_path / "wide.csv", *lines), outputs)
+    assert_same_rows(loaded, expected("csv_ingest", awkward_dir))
+    reasons = expected("csv_rejects", awkward_dir).select(["line_no", "reason"])
+    assert_same_rows(outputs.read(QUARANTINE).select("line_no", "reason"), reasons)
+
+
+def test_lines_come_straight_from_the_files_or_not_at_all(spark, tmp_path, session_setting):
+    lines = lines_of(spark, tmp_path / "a.csv", *[SOUND_LINE] * 50)
+    assert "FileScan text" in plan_of(lines) and "hashpartitioning" not in plan_of(lines)
+    session_setting("spark.sql.files.maxPartitionBytes", 500)
+    with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
+        lines.select("line_no").collect()
+
+
 @pytest.mark.parametrize("text", ["", SOUND_LINE])
 def test_a_file_may_lack_its_header(spark, tmp_path, outputs, text):
     lines = lines_of(spark, tmp_path / "bare.csv", text)
-    assert read_header(spark, str(tmp_path / "bare.csv")) is None
     assert ingest(lines, outputs).count() == len(text.splitlines())
 
 

@@ -66,6 +66,11 @@ def test_the_summary_and_the_report_repeat_what_the_models_saved(finished, panel
     ]
 
 
+def test_models_from_freshly_saved_tables_are_those_of_a_full_run(spark, panel_dir, finished):
+    report = jobs.models_from_saved_tables(spark, panel_dir)
+    assert_same_rows(report, training.model_report(finished))
+
+
 def test_serving_any_year_writes_nothing_and_needs_no_raw_rows(spark, empty_dir, finished):
     before = file_stamps(finished.root)
     recent, early = (
@@ -95,20 +100,28 @@ def test_scatter_plots_count_every_point_and_name_the_lone_ones(spark, panel_dir
     assert marks.groupby("chart")["points"].sum().to_dict() == {
         "clusters": finished.read(CLUSTERS).count(),
         "forecast": finished.read(PREDICTIONS).count(),
-        "anomalies": finished.read(ANOMALIES).filter("year = 2023 AND gap IS NOT NULL").count(),
+        "anomalies": finished.read(ANOMALIES).filter("year = 2023").count(),
     }
+    unplaced = finished.read(ANOMALIES).filter("year = 2023 AND paid_est IS NULL").count()
+    assert marks["points"][marks["x"].isna() & marks["y"].isna()].sum() == unplaced > 0
     cells = defaultdict(list)
     for row in finished.read(CLUSTERS).collect():
         place = np.array([row.beneficiaries, row.total_value])
         cell = np.floor(np.sign(place) * np.log1p(np.abs(place)) * 8)
-        cells[str(row.cluster), *cell].append((place, row.territory_name))
+        cells[str(row.cluster), *cell].append((place, row.territory_name, row.avg_value))
     drawn = marks.query("chart == 'clusters'")
     assert len(drawn) == len(cells)
     for (series, *_), members in cells.items():
-        places, names = zip(*members)
+        places, names, benefits = zip(*members)
         there = np.isclose(drawn[["x", "y"]], np.mean(places, axis=0)).all(axis=1)
         mark = drawn[there][["series", "points", "territory_name"]].values.tolist()
         assert mark == [[series, len(names), names[0] if len(names) == 1 else None]]
+        assert drawn[there]["avg_value"].item() == pytest.approx(np.mean(benefits))
+
+
+def test_marks_say_which_year_they_show(finished):
+    years = tuples(Dashboard(finished).scatter_plots(2021).select("chart", "year").distinct())
+    assert years == [("anomalies", 2021), ("clusters", 2023), ("forecast", 2023)]
 
 
 def test_the_scorecard_loses_no_territory_and_no_finding(spark, panel_dir, finished):

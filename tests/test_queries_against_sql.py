@@ -33,6 +33,7 @@ UNROUNDED = {
     "state_year_rollup",
     "stream_yearly_trend",
     "territory_trends",
+    "transfer_change_breakdown",
     "yearly_transfer_trend",
 }
 

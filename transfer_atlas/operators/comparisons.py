@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.bands import size_class
@@ -114,6 +114,45 @@ def yearly_expansion(annual: DataFrame) -> DataFrame:
     return counts.join(medians, "year", "left")
 
 
+def change_breakdown(annual: DataFrame) -> DataFrame:
+    """Each year's change in the total transferred since the year published before, in five parts.
+
+    Where a territory has a positive total and families in both years, the change in either
+    factor is weighted by the mean of the other, so the two effects add up to its change exactly.
+    """
+    figures = materialize(
+        annual.groupBy("territory_id", "year").agg(*(F.sum(m).alias(m) for m in _ADDITIVE))
+    )
+    # The window sees one row per year.
+    previous, following = (f("year").over(Window.orderBy("year")) for f in (F.lag, F.lead))
+    calendar = figures.select("year").distinct()
+    calendar = calendar.withColumns({"previous_year": previous, "next_year": following})
+    steps = F.expr("stack(2, year, previous_year, next_year, year) AS (later, earlier)")
+    sides = {
+        name: F.max(F.when(F.col("year") == F.col(side), F.col(measure)))
+        for side, names in (("earlier", ("t0", "f0")), ("later", ("t1", "f1")))
+        for name, measure in zip(names, _ADDITIVE)
+    }
+    factored = F.expr("t0 > 0 AND f0 > 0 AND t1 > 0 AND f1 > 0")
+    parts = {
+        "family_effect": F.when(factored, F.expr("(f1 - f0) * (t1 / f1 + t0 / f0) / 2")),
+        "benefit_effect": F.when(factored, F.expr("(t1 / f1 - t0 / f0) * (f1 + f0) / 2")),
+        "entered": F.when(F.isnull("t0"), F.col("t1")),
+        "exited": F.when(F.isnull("t1"), -F.col("t0")),
+        "unexplained": F.when(factored, None).otherwise(F.expr("t1 - t0")),
+    }
+    return (
+        figures.join(broadcast_if_small(calendar), "year")
+        .select("*", steps)
+        .dropna(subset=["earlier", "later"])
+        .groupBy("territory_id", "later", "earlier")
+        .agg(*(value.alias(name) for name, value in sides.items()))
+        .groupBy(F.col("later").alias("year"), F.col("earlier").alias("previous_year"))
+        .agg(*(sum_or_zero(value).alias(name) for name, value in parts.items()))
+        .select("year", "previous_year", sum(map(F.col, parts)).alias("change"), *parts)
+    )
+
+
 def unusual_growth(annual: DataFrame, multiple: float = 3.0) -> DataFrame:
     """Rows whose growth is over ``multiple`` interquartile ranges outside its year's quartiles."""
     # Whole hundredths and a whole-number ratio keep a row right on the limit from tipping over.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.operators.annual import (
@@ -34,6 +34,45 @@ def revisions_in_force(revisions: DataFrame, programme: Programme = Programme())
     )
 
 
+def figure_versions(
+    indicators: DataFrame, revisions: DataFrame, programme: Programme = Programme()
+) -> DataFrame:
+    """Each cell's successive values, numbered from 1, with ``valid_from`` and ``valid_to``.
+
+    The published figure, if any, comes first. A revision opens a version only if it changes the
+    value in force; of several at one instant the greatest id counts. Repeats are combined before
+    the shuffle, so a cell's window holds one row per instant.
+    """
+    published = (
+        programme_cells(indicators, programme)
+        .dropna(subset="value")
+        .groupBy(*CELL_KEY)
+        .agg(F.min_by("value", "line_no").alias("value"))
+    )
+    revised = (
+        programme_cells(revisions, programme)
+        .groupBy(*CELL_KEY, F.col("published_at").alias("valid_from"))
+        .agg(
+            F.max_by("value", "revision_id").alias("value"),
+            F.max("revision_id").alias("revision_id"),
+        )
+    )
+    in_time = Window.partitionBy(*CELL_KEY).orderBy(F.asc_nulls_first("valid_from"))
+    return (
+        revised.unionByName(published, allowMissingColumns=True)
+        .withColumn("in_force", F.lag("value").over(in_time))
+        .filter("value IS DISTINCT FROM in_force")
+        .select(
+            *CELL_KEY,
+            F.row_number().over(in_time).alias("version"),
+            "value",
+            "revision_id",
+            "valid_from",
+            F.lead("valid_from").over(in_time).alias("valid_to"),
+        )
+    )
+
+
 def revise(annual: DataFrame, in_force: DataFrame, programme: Programme = Programme()) -> DataFrame:
     """Annual rows with the revisions in force applied and growth computed afresh.
 

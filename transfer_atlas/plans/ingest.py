@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transfer_atlas.runtime import default_settings
 from transfer_atlas.settings import Programme
 from transfer_atlas.sources import files
-from transfer_atlas.sources.delivery import judge_lines
+from transfer_atlas.sources.delivery import judge_lines, read_lines
 from transfer_atlas.sources.outputs import INGESTED, LOADED_ROWS, QUARANTINE, OutputFolder
 
 
@@ -26,3 +27,14 @@ def ingest(
         if not outputs.exists(table):
             outputs.empty(table)
     return outputs.read(LOADED_ROWS)
+
+
+def ingest_files(
+    delivery: str, outputs: OutputFolder, programme: Programme = Programme()
+) -> DataFrame:
+    """``ingest`` for a CSV file or a folder of them, each file being read by its own header."""
+    spark = outputs.spark
+    # Both passes must cut the files alike, even if the cluster grows or shrinks in between.
+    cores = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, cores):
+        return ingest(read_lines(spark, delivery, programme), outputs, programme)

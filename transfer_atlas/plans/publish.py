@@ -18,10 +18,26 @@ from transfer_atlas.sources.outputs import (
 )
 
 
+def withdraw_summary(outputs: OutputFolder) -> None:
+    """Empty an earlier summary, so that it cannot vouch for a mix of old and new outputs.
+
+    Whatever writes to the annual or monthly table does this first.
+    """
+    if outputs.exists(TABLE_SUMMARY):
+        outputs.empty(TABLE_SUMMARY)
+
+
+def withdraw_model_fields(outputs: OutputFolder) -> None:
+    """Leave an earlier summary vouching for the tables, but not for models about to be replaced."""
+    if outputs.is_complete(TABLE_SUMMARY):
+        outputs.save(TABLE_SUMMARY, materialize(outputs.read(TABLE_SUMMARY)))
+
+
 def save_annual(
     indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
     """Build and save the annual table, and return it as saved."""
+    withdraw_summary(outputs)
     # Without the rebalance every task would write a sliver of every year.
     annual = annual_table(indicators, settings.programme).hint("rebalance", "year")
     return outputs.save(ANNUAL, annual)
@@ -41,10 +57,23 @@ def save_tables(
     return annual, outputs.save(MONTHLY, months_of_saved(annual, settings))
 
 
-def withdraw_summary(outputs: OutputFolder) -> None:
-    """Empty an earlier summary, so that it cannot vouch for a mix of old and new outputs."""
-    if outputs.exists(TABLE_SUMMARY):
-        outputs.empty(TABLE_SUMMARY)
+def ensure_annual(
+    indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
+) -> None:
+    """Save the annual table only if the folder has none, as a saved one may hold revisions."""
+    if not outputs.is_committed(ANNUAL):
+        # Months left by another annual table must not outlive it.
+        (save_tables if outputs.exists(MONTHLY) else save_annual)(indicators, outputs, settings)
+
+
+def ensure_tables(
+    indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
+) -> None:
+    """Save whichever of the annual and monthly tables the folder lacks, and touch no other."""
+    ensure_annual(indicators, outputs, settings)
+    if not outputs.is_committed(MONTHLY):
+        withdraw_summary(outputs)
+        outputs.save(MONTHLY, months_of_saved(outputs.read_complete(ANNUAL), settings))
 
 
 def finish_publishing(outputs: OutputFolder) -> DataFrame:
@@ -66,7 +95,6 @@ def publish(
     indicators: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace the annual and monthly tables, the series and the summary; return the summary."""
-    withdraw_summary(outputs)
     save_tables(indicators, outputs, settings)
     return finish_publishing(outputs)
 

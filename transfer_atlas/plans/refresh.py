@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
-
-from transfer_atlas.plans.ingest import ingest
-from transfer_atlas.plans.publish import finish_publishing, is_published, publish, withdraw_summary
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from transfer_atlas.plans.ingest import ingest, ingest_files
+from transfer_atlas.plans.publish import (
+    finish_publishing,
+    is_published,
+    publish,
+    withdraw_model_fields,
+    withdraw_summary,
+)
 from transfer_atlas.plans.revise import merge_and_report
 from transfer_atlas.plans.training import refit_models
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Settings
-from transfer_atlas.sources.delivery import read_header, read_lines
 from transfer_atlas.sources.outputs import (
     ANNUAL,
     ANOMALIES,
@@ -21,9 +25,11 @@ from transfer_atlas.sources.outputs import (
     CLUSTERS,
     FORECAST_METRICS,
     MONTHLY,
+    MONTHLY_SERIES,
     PREDICTIONS,
     SUMMARY,
     TABLE_SUMMARY,
+    Dataset,
     IncompleteOutputs,
     OutputFolder,
 )
@@ -61,10 +67,8 @@ def refresh_models(outputs: OutputFolder, settings: Settings = Settings()) -> Da
     """Replace the models' outputs from the published tables, and return the summary as saved."""
     if not is_published(outputs):
         raise IncompleteOutputs(f"{outputs.root} holds no fully published tables")
-    # Without its model fields the summary vouches for the tables, but not for a mix of models.
-    summary = materialize(outputs.read(TABLE_SUMMARY))
-    outputs.save(TABLE_SUMMARY, summary)
-    return _add_models(summary, outputs, settings)
+    withdraw_model_fields(outputs)
+    return _add_models(materialize(outputs.read(TABLE_SUMMARY)), outputs, settings)
 
 
 def refresh_with_revisions(
@@ -87,13 +91,8 @@ def refresh_from_lines(
 def refresh_from_files(
     delivery: str, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
-    """Replace every output from a CSV file or folder, and return the summary as saved.
-
-    The files' common header says where each field stands. Without one, the settings do.
-    """
-    if header := read_header(outputs.spark, delivery):
-        settings = replace(settings, programme=replace(settings.programme, csv_header=header))
-    return refresh_from_lines(read_lines(outputs.spark, delivery), outputs, settings)
+    """Replace every output from a CSV file or folder, and return the summary as saved."""
+    return refresh(ingest_files(delivery, outputs, settings.programme), outputs, settings)
 
 
 def is_finished(outputs: OutputFolder) -> bool:
@@ -112,3 +111,19 @@ def ensure_outputs(
         return False
     refresh(indicators, outputs, settings)
     return True
+
+
+def describe_run(outputs: OutputFolder) -> DataFrame:
+    """One stored row: a finished run's summary, and the rows and years of its derived tables."""
+
+    def measured(dataset: Dataset, aggregate: Column) -> Column:
+        return outputs.read(dataset).agg(aggregate).scalar()
+
+    sizes = {
+        "series_rows": measured(MONTHLY_SERIES, F.count("*")),
+        "forecast_year": measured(PREDICTIONS, F.max("year")),
+        "forecast_rows": measured(PREDICTIONS, F.count("*")),
+        "cluster_year": measured(CLUSTERS, F.max("year")),
+        "cluster_rows": measured(CLUSTERS, F.count("*")),
+    }
+    return materialize(outputs.read(SUMMARY).withColumns(sizes))

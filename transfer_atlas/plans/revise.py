@@ -21,22 +21,23 @@ from transfer_atlas.operators.revisions import (
     row_changes,
 )
 from transfer_atlas.operators.skew import broadcast_if_small
-from transfer_atlas.plans.publish import months_of_saved
+from transfer_atlas.plans.publish import months_of_saved, withdraw_summary
 from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Settings
-from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, Dataset, IncompleteOutputs, OutputFolder
+from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, Dataset, OutputFolder
 
 
 def _saved(outputs: OutputFolder, table: Dataset) -> DataFrame:
     """A table to merge into, once any merge that was stopped in it has been finished."""
     outputs.resume(table)
-    if not outputs.is_complete(table):
-        raise IncompleteOutputs(f"{outputs.location(table)} is missing or half written")
-    return outputs.read(table)
+    return outputs.read_complete(table)
 
 
-def _years_of(changes: DataFrame) -> list[int]:
-    return sorted(row.year for row in changes.select("year").distinct().collect())
+def _replace(outputs: OutputFolder, table: Dataset, changes: DataFrame, rows: DataFrame) -> None:
+    """Rewrite the years in which something changes, if there are any."""
+    if years := sorted(row.year for row in changes.select("year").distinct().collect()):
+        withdraw_summary(outputs)
+        outputs.replace_years(table, years, rows)
 
 
 def merge_annual(
@@ -49,7 +50,7 @@ def merge_annual(
     new = revise(old, revisions_in_force(revisions, programme), programme)
     changes = materialize(row_changes(old, new, ANNUAL_KEY))
     merged = apply_changes(saved, changes, ANNUAL_KEY).hint("rebalance", "year")
-    outputs.replace_years(ANNUAL, _years_of(changes), merged)
+    _replace(outputs, ANNUAL, changes, merged)
     return changes
 
 
@@ -62,7 +63,7 @@ def update_monthly(outputs: OutputFolder, settings: Settings = Settings()) -> Da
     annual = recent_years(_saved(outputs, ANNUAL), settings.monthly)
     spread = _saved(outputs, MONTHLY).filter(F.col("month") == 1).select(*ANNUAL.columns)
     changes = materialize(row_changes(spread, annual, ANNUAL_KEY))
-    outputs.replace_years(MONTHLY, _years_of(changes), months_of_saved(annual, settings))
+    _replace(outputs, MONTHLY, changes, months_of_saved(annual, settings))
     return changes
 
 

@@ -65,7 +65,7 @@ def run_anomaly_detection(
 
 def refit_models(outputs: OutputFolder, settings: Settings = Settings()) -> None:
     """Run the three model jobs side by side, from the saved annual and monthly tables alone."""
-    annual, monthly = outputs.read(ANNUAL), outputs.read(MONTHLY)
+    annual, monthly = outputs.read_complete(ANNUAL), outputs.read_complete(MONTHLY)
     concurrently(
         outputs.spark,
         lambda: run_forecast(annual, outputs, settings),

@@ -16,6 +16,7 @@ from transfer_atlas.operators.charts import most_anomalous
 from transfer_atlas.operators.monthly import MONTHLY_KEY, monthly_table, recent_years
 from transfer_atlas.operators.ordering import with_position
 from transfer_atlas.operators.transactions import OBSERVED_KEY, observed_monthly
+from transfer_atlas.plans.publish import withdraw_model_fields
 from transfer_atlas.plans.training import run_anomaly_detection, score_latest_year
 from transfer_atlas.runtime import materialize
 from transfer_atlas.sources.inputs import INDICATORS, PAYMENTS, WITHDRAWALS
@@ -52,8 +53,9 @@ def monthly_anomalies(
     The score is measured from the cut, so it is negative exactly where ``anomaly_flag`` is -1. All
     months are returned; the flagged ones and the metrics record are saved.
     """
-    monthly = _monthly(spark, data_dir, with_growth=True)
-    scored = run_anomaly_detection(monthly, OutputFolder(spark, output_dir))
+    outputs = OutputFolder(spark, output_dir)
+    withdraw_model_fields(outputs)
+    scored = run_anomaly_detection(_monthly(spark, data_dir, with_growth=True), outputs)
     return scored.select(*MONTHLY_KEY, *ESTIMATED_FEATURES, *VERDICT)
 
 

@@ -9,6 +9,7 @@ from transfer_atlas.models.neighbours import nearest_peers
 from transfer_atlas.models.segmentation import FeatureSpace, Segmentation
 from transfer_atlas.operators.charts import cluster_overview
 from transfer_atlas.operators.monthly import monthly_table, recent_or_last_years
+from transfer_atlas.plans.publish import withdraw_model_fields
 from transfer_atlas.plans.training import run_segmentation
 from transfer_atlas.queries.tables import annual_metrics
 from transfer_atlas.runtime import materialize
@@ -51,7 +52,9 @@ def territory_clusters(
     Clusters group territories of like scale, benefit, growth and withdrawal behaviour. The metrics
     record is saved too. With fewer than four distinct points every label is null.
     """
-    return run_segmentation(_space(spark, data_dir), OutputFolder(spark, output_dir))
+    outputs = OutputFolder(spark, output_dir)
+    withdraw_model_fields(outputs)
+    return run_segmentation(_space(spark, data_dir), outputs)
 
 
 def cluster_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

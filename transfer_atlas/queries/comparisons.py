@@ -48,6 +48,15 @@ def expansion_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.yearly_expansion(annual_metrics(spark, data_dir))
 
 
+def transfer_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the total transferred changed each year: families, money per family, or coverage.
+
+    ``entered`` and ``exited`` are the totals of territories that gained or lost a figure, and
+    ``unexplained`` is the change where a family count is missing or a figure is not positive.
+    """
+    return comparisons.change_breakdown(annual_metrics(spark, data_dir))
+
+
 def growth_outliers(spark: SparkSession, data_dir: str, multiple: float = 3.0) -> DataFrame:
     """Transfers that grew or fell far more than the others of their year.
 

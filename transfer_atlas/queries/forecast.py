@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transfer_atlas.models import forecast
 from transfer_atlas.operators.charts import largest_errors
+from transfer_atlas.plans.publish import withdraw_model_fields
 from transfer_atlas.plans.training import run_forecast
 from transfer_atlas.queries.tables import annual_metrics
 from transfer_atlas.runtime import materialize
@@ -41,7 +42,9 @@ def transfer_forecast(
     The latest year takes no part in training, so the errors are those of a true forecast. The
     metrics record is saved too. Without earlier years there are no rows.
     """
-    return run_forecast(annual_metrics(spark, data_dir), OutputFolder(spark, output_dir))
+    outputs = OutputFolder(spark, output_dir)
+    withdraw_model_fields(outputs)
+    return run_forecast(annual_metrics(spark, data_dir), outputs)
 
 
 def forecast_metrics(

@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transfer_atlas.operators.revisions import figure_versions
 from transfer_atlas.plans import refresh, revise, training
 from transfer_atlas.plans.dashboard import Dashboard
 from transfer_atlas.plans.ingest import ingest
-from transfer_atlas.plans.publish import publish, save_annual, save_tables
+from transfer_atlas.plans.publish import ensure_annual, ensure_tables, is_published, publish
 from transfer_atlas.runtime import materialize
 from transfer_atlas.sources.delivery import judge_lines, rejected_lines
 from transfer_atlas.sources.inputs import DELIVERY_LINES, INDICATORS, REVISIONS
-from transfer_atlas.sources.outputs import ANNUAL, MONTHLY_SERIES, QUARANTINE, OutputFolder
+from transfer_atlas.sources.outputs import (
+    ANNUAL,
+    FIGURE_HISTORY,
+    MONTHLY,
+    MONTHLY_SERIES,
+    QUARANTINE,
+    SUMMARY,
+    OutputFolder,
+)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,14 +66,17 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def models_from_saved_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the two main tables, fit all models from those alone, and report on each.
+    """Fit all models from the saved annual and monthly tables alone, and report on each.
 
-    One row per model, with the rows that it used and saved and its headline score. The ``refit``
-    command does the same on tables that are saved already.
+    One row per model, with the rows that it used and saved and its headline score. The two tables
+    are built only if the folder lacks them. A summary in the folder gets the new scores.
     """
     outputs = OutputFolder(spark, output_dir)
-    save_tables(INDICATORS.read(spark, data_dir), outputs)
-    training.refit_models(outputs)
+    ensure_tables(INDICATORS.read(spark, data_dir), outputs)
+    if is_published(outputs):
+        refresh.refresh_models(outputs)
+    else:
+        training.refit_models(outputs)
     return training.model_report(outputs)
 
 
@@ -108,7 +120,8 @@ def dashboard_scatter_plots(
 ) -> DataFrame:
     """The cluster, forecast and anomaly scatter plots, condensed to marks that a page can draw.
 
-    No point is dropped: each mark counts the points that it stands for.
+    No point is dropped: each mark counts the points that it stands for, and those that lack a
+    coordinate share a mark without a place.
     """
     return _dashboard(spark, data_dir, output_dir).scatter_plots(year)
 
@@ -122,26 +135,66 @@ def audit_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _dashboard(spark, data_dir, output_dir).scorecard()
 
 
+def _revise_all(revisions: DataFrame, outputs: OutputFolder) -> DataFrame:
+    """Carry revisions through both main tables and, where a run was published, all the rest."""
+    if outputs.exists(SUMMARY):
+        return refresh.refresh_with_revisions(revisions, outputs)
+    return revise.merge_and_report(revisions, outputs)
+
+
 def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the annual table, merge the revisions into it, and return it as read back.
+    """Merge the revisions into the annual table, saved first if missing, and read it back.
 
     A revision can change, add or retract a figure, and a row left without figures disappears.
-    Growth is computed afresh, since a changed year also changes the next.
+    Growth is computed afresh, since a changed year also changes the next. Whatever the folder
+    derives from the table follows it.
     """
-    outputs = OutputFolder(spark, output_dir)
-    save_annual(INDICATORS.read(spark, data_dir), outputs)
-    revise.merge_annual(REVISIONS.read(spark, data_dir), outputs)
+    revisions, outputs = REVISIONS.read(spark, data_dir), OutputFolder(spark, output_dir)
+    ensure_annual(INDICATORS.read(spark, data_dir), outputs)
+    if outputs.exists(MONTHLY):
+        _revise_all(revisions, outputs)
+    else:
+        revise.merge_annual(revisions, outputs)
     return outputs.read(ANNUAL)
 
 
 def monthly_revision_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the main tables, merge the revisions, and count the monthly changes by year.
+    """Merge the revisions into the main tables, saved first if missing, and count monthly changes.
 
-    Rows inserted, updated, deleted and unchanged, with the estimated payments before and after,
-    tell the table's readers how much a batch of revisions moved.
+    Rows inserted, updated, deleted and unchanged by year, with the estimated payments before and
+    after, tell the table's readers how much a batch of revisions moved.
     """
     outputs = OutputFolder(spark, output_dir)
-    save_tables(INDICATORS.read(spark, data_dir), outputs)
-    return revise.merge_and_report(REVISIONS.read(spark, data_dir), outputs)
+    ensure_tables(INDICATORS.read(spark, data_dir), outputs)
+    return _revise_all(REVISIONS.read(spark, data_dir), outputs)
+
+
+def republish_after_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry the revisions through a finished run's tables, models and summary, and compare.
+
+    Two rows, 'before' and 'after', with the summary and the sizes of the derived tables as then
+    saved. The run is built first only if the folder holds no finished one.
+    """
+    outputs = OutputFolder(spark, output_dir)
+
+    def describe(stage: str) -> DataFrame:
+        return refresh.describe_run(outputs).select(F.lit(stage).alias("stage"), "*")
+
+    refresh.ensure_outputs(INDICATORS.read(spark, data_dir), outputs)
+    before = describe("before")
+    refresh.refresh_with_revisions(REVISIONS.read(spark, data_dir), outputs)
+    return before.unionByName(describe("after"))
+
+
+def figure_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every version of every figure, with the period in which it was in force.
+
+    It lets an auditor reconstruct what was published at any time. A null ``valid_from`` marks the
+    original publication, a null ``valid_to`` the present version and a null value a retraction.
+    """
+    versions = figure_versions(INDICATORS.read(spark, data_dir), REVISIONS.read(spark, data_dir))
+    return OutputFolder(spark, output_dir).save(FIGURE_HISTORY, versions)

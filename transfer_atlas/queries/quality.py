@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transfer_atlas.models.imputation import impute_totals
 from transfer_atlas.operators import quality, sketches
-from transfer_atlas.plans.publish import save_tables
+from transfer_atlas.operators.repair import repair_indicators
+from transfer_atlas.plans.publish import ensure_tables
 from transfer_atlas.queries.tables import annual_metrics, monthly_metrics
-from transfer_atlas.settings import MonthlyRules
-from transfer_atlas.sources.inputs import INDICATORS
-from transfer_atlas.sources.outputs import OutputFolder
+from transfer_atlas.settings import PUBLISHED_FIELDS, MonthlyRules
+from transfer_atlas.sources.inputs import INDICATORS, TERRITORIES
+from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, REPAIRED_ROWS, OutputFolder
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +89,25 @@ def missing_total_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_acceptance_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the annual and monthly tables, and check them as read back.
+    """Check the annual and monthly tables as they are saved, building them only if missing.
 
     One row for each of six checks, with the units examined and failed. A failure raises no error;
     whoever serves the tables decides what to tolerate.
     """
-    annual, monthly = save_tables(INDICATORS.read(spark, data_dir), OutputFolder(spark, output_dir))
+    outputs = OutputFolder(spark, output_dir)
+    ensure_tables(INDICATORS.read(spark, data_dir), outputs)
+    annual, monthly = outputs.read_complete(ANNUAL), outputs.read_complete(MONTHLY)
     return quality.acceptance_checks(annual, monthly, MonthlyRules().first_year)
+
+
+def indicator_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the raw rows with misspelt labels, stray names and missing codes mended.
+
+    Every row stays, with flags for what changed. The raw table is left alone; give the output's
+    subfolder ``repaired`` as the data folder to build the annual table from the mended rows.
+    """
+    rows = repair_indicators(INDICATORS.read(spark, data_dir), TERRITORIES.read(spark, data_dir))
+    published = rows.withColumnsRenamed({ours: name for name, ours in PUBLISHED_FIELDS.items()})
+    return OutputFolder(spark, output_dir).save(REPAIRED_ROWS, published)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transfer_atlas.operators import families, sketches, transactions
+from transfer_atlas.operators import ageing, families, sketches, transactions
 from transfer_atlas.queries.tables import monthly_metrics
 from transfer_atlas.runtime import materialize
 from transfer_atlas.sources.delivery import in_published_layout, write_delivery
@@ -57,6 +57,15 @@ def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.settlement(*_feeds(spark, data_dir))
 
 
+def open_balance_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much released money lay unwithdrawn in each territory at each month's end, by age.
+
+    Young balances are money about to be drawn. Old ones point to families that cannot reach it,
+    or that no longer exist.
+    """
+    return ageing.aged_balances(*_feeds(spark, data_dir))
+
+
 def seasonality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal weights and withdrawal factors that the transactions really have.
 

@@ -7,7 +7,9 @@ publisher, and the earliest of repeated figures wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import finite_or_null
@@ -32,33 +34,82 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# What identifies a piece of a file in both passes over a delivery.
+_SPLIT = ["file_path", "file_block_start", "file_block_length", "task"]
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of a CSV file or folder as ``line_no``, ``file_name`` and ``raw_line``.
+def _split_fields(line: Column) -> Column:
+    """A line's fields as written, quotes included; null if its quoting is broken."""
+    closed = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"))
+    return F.when(closed.rlike(rf"\A(?:{_FIELD},)++\z"), fields)
 
-    Lines are numbered from 1 across the files in path order, however Spark splits the files.
-    Only the line count of each split is shuffled, never a line.
-    """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(location).select(
-            *(f"_metadata.{field}" for field in (*split, "file_name")),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("raw_line"),
-        )
+
+def _header_names(first_line: Column) -> Column:
+    """The names in a file's first line, or null if it has too few known ones to be a header."""
+    fields = _split_fields(F.ltrim(first_line, F.lit(_BYTE_ORDER_MARK)))
+    names = F.transform(fields, lambda field: F.btrim(field, F.lit('" ')))
+    return F.when(F.size(F.array_intersect(names, F.lit(list(PUBLISHED_FIELDS)))) > 1, names)
+
+
+def _in_order(order: Sequence[str]) -> Column:
+    """A line's ``fields`` in the given order instead of its ``header``'s; null if they differ."""
+    fields, header = F.col("fields"), F.col("header")
+    picked = (
+        fields[F.array_position(header, name) - 1] if name in PUBLISHED_FIELDS else F.lit("")
+        for name in order
+    )
+    lacking = F.array_except(F.lit(list(PUBLISHED_FIELDS)), header)
+    fits = (F.size(lacking) == 0) & (F.size(fields) == F.size(header))
+    return F.when(fits, F.concat_ws(",", *picked))
+
+
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """Per split, what turns its read order into line numbers, and its file's ``header``."""
+    in_first_split = F.when(F.col("file_block_start") == 0, F.col("raw_line"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("size"),
+        F.min("read_order").alias("first"),
+        F.min_by(in_first_split, "read_order").alias("top"),
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("read_order").alias("end"))
-    reached = with_running_sums(splits, split, {"reached": F.col("size")})
-    offsets = reached.select(*split, (F.col("reached") - F.col("end")).alias("offset"))
-    line_no = (F.col("read_order") + F.col("offset")).alias("line_no")
-    return lines.join(broadcast_if_small(offsets), split).select(line_no, "file_name", "raw_line")
+    header = F.max(_header_names(F.col("top"))).over(Window.partitionBy("file_path"))
+    reached = with_running_sums(materialize(splits), _SPLIT, {"reached": F.col("size")})
+    offset = F.expr("reached - size + 1 - first AS offset")
+    return reached.select(*_SPLIT, "first", offset, header.alias("header"))
+
 
+def read_lines(spark: SparkSession, location: str, programme: Programme = Programme()) -> DataFrame:
+    """The lines of a CSV file or folder as ``line_no``, ``file_name``, ``raw_line`` and ``record``.
 
-def read_header(spark: SparkSession, location: str) -> tuple[str, ...] | None:
-    """The fields that a delivery's header names, in its order; None if it lacks any of the six."""
-    fields = spark.read.csv(location, header=True, **_DIALECT).columns
-    return tuple(fields) if set(fields) >= set(PUBLISHED_FIELDS) else None
+    Lines are numbered from 1 across the files in path order, however Spark splits the files. A
+    first pass keeps only each split's line count and each file's header, so no line is stored or
+    shuffled.
+
+    Every file is read by its own header: ``record`` is the line with its fields in the order of
+    the settings, which is also assumed for a file without a header. It is null if the line does
+    not fit its header, or the header lacks one of the six fields.
+    """
+    lines = spark.read.text(location).select(
+        *(f"_metadata.{field}" for field in ("file_name", *_SPLIT[:-1])),
+        F.spark_partition_id().alias("task"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("raw_line"),
+    )
+    offset = F.coalesce("offset", F.raise_error("the delivery changed while it was being read"))
+    header, line = F.col("header"), F.col("raw_line")
+    deviates = header != F.lit(list(programme.csv_header))
+    opens_file = F.expr("file_block_start = 0 AND read_order = first")
+    record = (
+        F.when((header.isNotNull() & opens_file) | (line == ""), "")
+        .when(deviates, _in_order(programme.csv_header))
+        .otherwise(line)
+    )
+    return (
+        lines.join(broadcast_if_small(_split_offsets(lines)), _SPLIT, "left")
+        .withColumn("fields", F.when(deviates, _split_fields(line)))
+        .withColumns({"line_no": F.col("read_order") + offset, "record": record})
+        .select("line_no", "file_name", "raw_line", "record")
+    )
 
 
 def _once(fields: Column) -> Column:
@@ -76,9 +127,12 @@ def judge_lines(lines: DataFrame, programme: Programme = Programme()) -> DataFra
     The reason is the first of 'bad_shape' (broken quoting or the wrong number of fields),
     'bad_key' (no usable code, name or year) and 'bad_value' (neither blank, NaN nor a finite
     number). Headers and blank lines are skipped. Only a rejected line keeps its ``raw_line``.
-    Works on batches and on streams.
+    A line's ``record``, where ``read_lines`` gives one, is judged in its place. Works on batches
+    and on streams.
     """
-    line, header = F.col("raw_line"), programme.csv_header
+    if "record" not in lines.columns:
+        lines = lines.withColumn("record", F.coalesce("raw_line", F.lit("")))
+    line, header = F.col("record"), programme.csv_header
     opening = f"{header[0]},"
     is_header = line.startswith(opening) | line.startswith(_BYTE_ORDER_MARK + opening)
     names = (name if name in PUBLISHED_FIELDS else f"unused_{i}" for i, name in enumerate(header))
@@ -93,6 +147,7 @@ def judge_lines(lines: DataFrame, programme: Programme = Programme()) -> DataFra
     )"""
     reason = (
         F.when(F.col("skipped"), None)
+        .when(line.isNull(), "bad_shape")
         .when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z"), "bad_shape")
         .when(~has_annual_key(), "bad_key")
         .when(F.expr("value IS NULL AND trim(valor) NOT IN ('', 'NaN')"), "bad_value")
@@ -104,13 +159,13 @@ def judge_lines(lines: DataFrame, programme: Programme = Programme()) -> DataFra
         .otherwise("other_category")
     )
     return (
-        lines.fillna({"raw_line": ""})
-        .select("*", _once(F.from_csv(line, schema, _DIALECT)))
+        lines.select("*", _once(F.from_csv(F.coalesce(line, F.lit("")), schema, _DIALECT)))
         .select("*", _once(F.expr(typed)))
         .withColumns({"value": finite_or_null(F.col("value")), "skipped": (line == "") | is_header})
         .select("*", _once(F.struct(reason.alias("reason"))))
-        .withColumn("raw_line", F.when(F.isnotnull("reason"), line))
+        .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
         .select(*lines.columns, *PUBLISHED_FIELDS.values(), "reason", outcome.alias("outcome"))
+        .drop("record")
     )
 
 

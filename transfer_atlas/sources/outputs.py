@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from transfer_atlas.runtime import fresh_folder, local_table
 from transfer_atlas.sources import files
+from transfer_atlas.sources.inputs import INDICATORS
 
 _log = logging.getLogger(__name__)
 
@@ -73,6 +74,16 @@ MONTHLY_SERIES = Dataset(
     "withdrawal_rate_pct double, risk_band string",
     by_year=True,
 )
+# Named and laid out as the input table, so that its parent folder can serve as a data folder.
+REPAIRED_ROWS = Dataset(
+    "repaired/indicator_rows.parquet",
+    f"{INDICATORS.schema}, label_repaired boolean, code_repaired boolean, name_repaired boolean",
+)
+FIGURE_HISTORY = Dataset(
+    "figure_history",
+    f"{_KEY}, indicator string, version int, value double, revision_id bigint, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz",
+)
 OBSERVED_MONTHLY = Dataset("observed_monthly", _OBSERVED, by_year=True)
 
 # One record at two stages: as published with the tables, and as completed by the models.
@@ -138,6 +149,12 @@ class OutputFolder:
         reader = self.spark.read.schema(dataset.schema).format(dataset.file_format)
         return reader.load(self.location(dataset)).select(*dataset.columns)
 
+    def read_complete(self, dataset: Dataset) -> DataFrame:
+        """The dataset as saved, refusing one that is missing or half written."""
+        if not self.is_complete(dataset):
+            raise IncompleteOutputs(f"{self.location(dataset)} is missing or half written")
+        return self.read(dataset)
+
     def save(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace the whole dataset, years that the new rows lack included, and read it back."""
         writer = files.overwriting(rows.select(*dataset.columns)).format(dataset.file_format)
@@ -157,10 +174,13 @@ class OutputFolder:
         """Whether anything of the dataset is there."""
         return files.exists(self.spark, self.location(dataset))
 
+    def is_committed(self, dataset: Dataset) -> bool:
+        """Whether the dataset was saved in full, even if a later merge is still to be resumed."""
+        return files.is_committed(self.spark, self.location(dataset))
+
     def is_complete(self, dataset: Dataset) -> bool:
         """Whether the dataset is there and no write to it was cut short."""
-        committed = files.is_committed(self.spark, self.location(dataset))
-        return committed and not self._pending_years(dataset)
+        return self.is_committed(dataset) and not self._pending_years(dataset)
 
     def replace_years(self, dataset: Dataset, years: list[int], rows: DataFrame) -> None:
         """Replace some years of a table by those of ``rows``, and leave its other files alone.
