@@ -89,7 +89,7 @@ def test_a_years_flagged_months_are_listed_and_ranked_by_name(spark, panel_dir,
 def test_named_metrics_and_explanations_cover_the_flagged_months(spark, panel_dir, months, saved):
     assert_same_rows(queries.anomaly_metrics(spark, panel_dir), saved.read(ANOMALY_METRICS))
     parts = queries.anomaly_explanations(spark, panel_dir).toPandas()
-    values = months.query("anomaly_flag == -1").fillna(0).melt(KEY, FEATURES, "feature")
+    values = months.query("anomaly_flag == -1").melt(KEY, FEATURES, "feature")
     assert len(parts) == len(values) == len(parts.merge(values)) > 0
     medians = months[FEATURES].fillna(0).median()
     assert parts["typical_value"].tolist() == pytest.approx(medians[parts["feature"]].tolist())
