@@ -6,11 +6,18 @@ is negative. A bag is positive if any instance is or, with a small leak, for no
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A cue's gain can grow as others are added, so it stays in play with this share of what it needs.
+HOPEFUL_SHARE = 0.1
 
 _TRIAL_STRENGTHS = (0.2, 0.6, 0.95)
+_TRIAL_HAZARDS = [-math.log1p(-strength) for strength in _TRIAL_STRENGTHS]
 _ERASURES, _LATER_GAIN_PER_POSITIVE = 3, 0.04
 _PRIOR_BIAS, _PRIOR_LEAK, _PRIOR_VARIANCE = -4.0, -5.0, 4.0
 # However many bags stay unexplained, one without any cue is more likely negative than not.
@@ -60,6 +67,20 @@ def _log_likelihood(labels: np.ndarray, hazards: np.ndarray) -> np.ndarray:
     return np.where(labels, np.log(probability(hazards)), -hazards)
 
 
+def lone_gain(label: Column, repeats: Column, base_hazard: float) -> Column:
+    """Aggregate over the bags with a cue: the log likelihood that it adds at its best strength.
+
+    ``repeats`` counts a bag's instances with the cue, and every bag starts from ``base_hazard``.
+    """
+
+    def log_likelihood(hazards: Column) -> Column:
+        return F.when(label, F.log(-F.expm1(-hazards))).otherwise(-hazards)
+
+    before = log_likelihood(F.lit(base_hazard))
+    gains = (F.sum(log_likelihood(base_hazard + repeats * h) - before) for h in _TRIAL_HAZARDS)
+    return F.greatest(*gains)
+
+
 def _choose_cues(bags: Bags, n_cues: int, max_cues: int, min_gain: float) -> dict[int, float]:
     """Add cues greedily by gain in likelihood, each with the best of a few trial strengths.
 
@@ -68,19 +89,18 @@ def _choose_cues(bags: Bags, n_cues: int, max_cues: int, min_gain: float) -> dic
     """
     pairs, repeats = np.unique(bags.bag_of[bags.instances] * n_cues + bags.cues, return_counts=True)
     bag, cue = np.divmod(pairs, max(n_cues, 1))
-    trials = -np.log1p(-np.array(_TRIAL_STRENGTHS))
     explained, chosen = np.zeros(len(bags.labels)), {}
     while len(cue) and len(chosen) < max_cues:
         still_open = np.exp(-explained)
         hazards = explained + (still_open[bags.labels].sum() + 1) / (still_open.sum() + 2)
         labels, before = bags.labels[bag], _log_likelihood(bags.labels, hazards)[bag]
-        after = (_log_likelihood(labels, hazards[bag] + repeats * trial) for trial in trials)
+        after = (_log_likelihood(labels, hazards[bag] + repeats * h) for h in _TRIAL_HAZARDS)
         gains = np.array([np.bincount(cue, values - before, n_cues) for values in after])
         trial, best = np.unravel_index(gains.argmax(), gains.shape)
         if gains[trial, best] < min_gain:
             break
         chosen[best] = _TRIAL_STRENGTHS[trial]
-        explained[bag[cue == best]] += repeats[cue == best] * trials[trial]
+        explained[bag[cue == best]] += repeats[cue == best] * _TRIAL_HAZARDS[trial]
         worth_trying = (cue != best) & (gains.max(axis=0) > min_gain / 10)[cue]
         bag, cue, repeats = bag[worth_trying], cue[worth_trying], repeats[worth_trying]
     return chosen

@@ -42,7 +42,7 @@ class ToxicityTraining:
     """The bounds of a fit.
 
     It uses ``max_documents`` labelled documents at most, drawn by a hash of their ids. Of their
-    cues, the ``max_candidates`` most associated with toxicity are tried, and up to ``max_cues``
+    cues, the ``max_candidates`` that explain the labels best are tried, and up to ``max_cues``
     are kept, each having to raise the log likelihood by ``min_gain``.
     """
 
@@ -103,8 +103,11 @@ def _cues_in(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarr
 
 
 def _document_cues(texts: pa.Array) -> pa.Array:
-    known, text, cue = _cues_in(texts)
-    return lists(text, known[cue].view(np.int64), len(texts))
+    sentences, bounds = _sentences(texts)
+    known, sentence, cue = _cues_in(sentences)
+    pairs, repeats = np.unique((owners_of(bounds)[sentence] << 32) | cue, return_counts=True)
+    cues = records(cue=known[pairs & 0xFFFFFFFF].view(np.int64), repeats=repeats)
+    return lists(pairs >> 32, cues, len(texts))
 
 
 def _sentence_cues(candidates: np.ndarray, texts: pa.Array) -> pa.Array:
@@ -134,16 +137,19 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     )
 
 
-def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
-    """The cues whose documents are toxic more often than chance, by most standard errors."""
-    counts = (
-        examples.select("toxic", F.explode(over_texts(_document_cues, "array<long>")).alias("cue"))
+def _candidates(examples: DataFrame, toxic_share: float, training: ToxicityTraining) -> np.ndarray:
+    """The cues that, each on its own, add most to the likelihood of the labels."""
+    cues = over_texts(_document_cues, "array<struct<cue long, repeats long>>")
+    gain = noisy_or.lone_gain(F.col("toxic"), F.col("repeats"), toxic_share)
+    best = (
+        examples.select("toxic", F.inline(cues))
         .groupBy("cue")
-        .agg(F.count("*").alias("documents"), F.count_if("toxic").alias("toxic"))
+        .agg(gain.alias("gain"), F.count_if("toxic").alias("toxic"))
+        .where((F.col("toxic") > 1) & (F.col("gain") > training.min_gain * noisy_or.HOPEFUL_SHARE))
+        .orderBy(F.round("gain", 6).desc(), "cue")
+        .limit(training.max_candidates)
     )
-    excess = (F.col("toxic") - F.col("documents") * toxic_share) / F.sqrt("documents")
-    best = counts.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "cue")
-    return np.sort(best.limit(limit).toArrow()["cue"].to_numpy().view(np.uint64))
+    return np.sort(best.toArrow()["cue"].to_numpy().view(np.uint64))
 
 
 def _bags(examples: DataFrame, candidates: np.ndarray) -> noisy_or.Bags:
@@ -178,7 +184,7 @@ def train_toxicity(
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    candidates = _candidates(examples, toxic_share, training.max_candidates)
+    candidates = _candidates(examples, toxic_share, training)
     chosen, model = noisy_or.fit(
         _bags(examples, candidates), len(candidates), training.max_cues, training.min_gain
     )
