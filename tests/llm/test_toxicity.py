@@ -59,7 +59,7 @@ def test_the_gradient_is_that_of_the_noisy_or_likelihood():
 
 
 def test_offending_sentences_are_located_without_sentence_labels(spark, model):
-    text = "Olá 😀 turquoise day. You «ZUXXITO»! Fine.\nSuch a vryst"
+    text = "Olá 😀 lovely day. You «ZUXXITO»! Fine.\nSuch a vryst"
     (row,) = score_toxicity(corpus(spark, [(1, text)]), model).collect()
     located = [text[sentence.start : sentence.end] for sentence in row.toxic_sentences]
     assert located == ["You «ZUXXITO»! ", "Such a vryst"]

@@ -67,6 +67,11 @@ def _log_likelihood(labels: np.ndarray, hazards: np.ndarray) -> np.ndarray:
     return np.where(labels, np.log(probability(hazards)), -hazards)
 
 
+def chance_hazard(positives: float, bags: float) -> float:
+    """The hazard that makes bags positive at the observed rate, kept off 0 and infinity."""
+    return -math.log1p(-(positives + 1) / (bags + 2))
+
+
 def lone_gain(label: Column, repeats: Column, base_hazard: float) -> Column:
     """Aggregate over the bags with a cue: the log likelihood that it adds at its best strength.
 
@@ -92,7 +97,7 @@ def _choose_cues(bags: Bags, n_cues: int, max_cues: int, min_gain: float) -> dic
     explained, chosen = np.zeros(len(bags.labels)), {}
     while len(cue) and len(chosen) < max_cues:
         still_open = np.exp(-explained)
-        hazards = explained + (still_open[bags.labels].sum() + 1) / (still_open.sum() + 2)
+        hazards = explained + chance_hazard(still_open[bags.labels].sum(), still_open.sum())
         labels, before = bags.labels[bag], _log_likelihood(bags.labels, hazards)[bag]
         after = (_log_likelihood(labels, hazards[bag] + repeats * h) for h in _TRIAL_HAZARDS)
         gains = np.array([np.bincount(cue, values - before, n_cues) for values in after])
@@ -101,7 +106,7 @@ def _choose_cues(bags: Bags, n_cues: int, max_cues: int, min_gain: float) -> dic
             break
         chosen[best] = _TRIAL_STRENGTHS[trial]
         explained[bag[cue == best]] += repeats[cue == best] * _TRIAL_HAZARDS[trial]
-        worth_trying = (cue != best) & (gains.max(axis=0) > min_gain / 10)[cue]
+        worth_trying = (cue != best) & (gains.max(axis=0) > min_gain * HOPEFUL_SHARE)[cue]
         bag, cue, repeats = bag[worth_trying], cue[worth_trying], repeats[worth_trying]
     return chosen
 

@@ -76,30 +76,36 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return sentences, np.searchsorted(bounds, text_bounds)
 
 
-def _cues_in(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Sorted cue hashes, by default all that occur, and the distinct (text, cue) pairs."""
-    words = split_words(fold(texts))
+def _cue_hashes(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(word, hash) for every word itself and for each of its shorter beginnings, by word."""
     # A trailing space tells a whole word from the beginning of a longer one.
-    whole = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), " ", "")
-    letters = pc.utf8_length(words.vocabulary)
-    stems = (
-        pc.if_else(pc.greater(letters, length), pc.utf8_slice_codeunits(whole, 0, length), whole)
-        for length in STEM_LENGTHS
-    )
-    forms = [whole, *stems]
-    coded = pa.concat_arrays(forms).dictionary_encode()
+    whole = pc.binary_join_element_wise(vocabulary.cast(pa.string()), " ", "")
+    letters = pc.utf8_length(vocabulary).to_numpy()
+    owners = [np.flatnonzero(letters > length) for length in STEM_LENGTHS]
+    stems = [pc.utf8_slice_codeunits(whole.take(o), 0, n) for o, n in zip(owners, STEM_LENGTHS)]
+    coded = pa.concat_arrays([whole, *stems]).dictionary_encode()
     # Longer cues sort first, so that the most specific of equally good ones is chosen.
     shortness = 15 - pc.utf8_length(coded.dictionary).to_numpy().clip(max=15).astype(np.uint64)
     hashed = shortness << 60 | hashes(coded.dictionary) >> 4
-    known = np.sort(hashed) if known is None else known
-    by_word = find_sorted(known, hashed)[coded.indices.to_numpy()].reshape(len(forms), -1).T
+    word = np.concatenate([np.arange(len(whole)), *owners])
+    by_word = np.argsort(word, kind="stable")
+    return word[by_word], hashed[coded.indices.to_numpy()[by_word]]
+
 
-    counts = (by_word >= 0).sum(axis=1)
-    ends = np.cumsum(counts)[words.ids]
-    word, place = expand_ranges(ends - counts[words.ids], ends)
-    pairs = np.sort((owners_of(words.bounds)[word] << 32) | by_word[by_word >= 0][place])
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return known, pairs >> 32, pairs & 0xFFFFFFFF
+def _cues_in(sentences: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sorted cue hashes, by default all that occur, and which sentence has which of them.
+
+    A cue counts once for every distinct word of the sentence that bears it.
+    """
+    words = split_words(fold(sentences))
+    bearer, hashed = _cue_hashes(words.vocabulary)
+    known = np.sort(pc.unique(hashed)) if known is None else known
+    cues = find_sorted(known, hashed)
+    bounds = np.searchsorted(bearer[cues >= 0], np.arange(len(words.vocabulary) + 1))
+    pairs = np.sort((owners_of(words.bounds) << 32) | words.ids)
+    sentence, word = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**32)
+    pair, place = expand_ranges(bounds[word], bounds[word + 1])
+    return known, sentence[pair], cues[cues >= 0][place]
 
 
 def _document_cues(texts: pa.Array) -> pa.Array:
@@ -137,10 +143,10 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     )
 
 
-def _candidates(examples: DataFrame, toxic_share: float, training: ToxicityTraining) -> np.ndarray:
+def _candidates(examples: DataFrame, chance: float, training: ToxicityTraining) -> np.ndarray:
     """The cues that, each on its own, add most to the likelihood of the labels."""
     cues = over_texts(_document_cues, "array<struct<cue long, repeats long>>")
-    gain = noisy_or.lone_gain(F.col("toxic"), F.col("repeats"), toxic_share)
+    gain = noisy_or.lone_gain(F.col("toxic"), F.col("repeats"), chance)
     best = (
         examples.select("toxic", F.inline(cues))
         .groupBy("cue")
@@ -183,8 +189,8 @@ def train_toxicity(
         .limit(training.max_documents)
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    candidates = _candidates(examples, toxic_share, training)
+    chance = noisy_or.chance_hazard(*sample.agg(F.count_if("toxic"), F.count("*")).first())
+    candidates = _candidates(examples, chance, training)
     chosen, model = noisy_or.fit(
         _bags(examples, candidates), len(candidates), training.max_cues, training.min_gain
     )
