@@ -88,6 +88,13 @@ def test_planted_passages_are_found_to_the_word(spark, as_if_large):
     )
 
 
+def test_a_patchwork_of_earlier_phrases_is_still_found(spark):
+    words = prose("patchwork", 100).split()
+    phrases = [(n, f"{prose(n, 25)} {' '.join(words[n : n + 30])}") for n in range(71)]
+    docs = corpus(spark, [*phrases, *((n, " ".join(words)) for n in (100, 101))])
+    assert rows_of(repeated_passages(docs), *COLUMNS) == [(101, 100, 0, 100, 0, 100, 100)]
+
+
 def test_removal_spares_the_first_copy_and_all_other_text(spark):
     spam, book = "buy now " * 2000, prose("book", 100_000)
     rows = [(1, f"«a» {LONG}."), (3, spam), (5, book), *ODD_ROWS[:-1]]

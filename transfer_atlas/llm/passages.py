@@ -1,15 +1,18 @@
 """Passages that documents repeat from earlier ones, word for word or with small edits.
 
-1. Seeds: of every ``window`` consecutive word k-mers, the one with the smallest hash. Two texts
-   that share ``seed_words + window - 1`` words in a row are sure to share a seed.
+1. Seeds: of every w consecutive k-mers of words, the one with the smallest hash. Two texts that
+   share k + w - 1 words in a row are sure to share a seed.
 2. Each seed is joined to its first occurrence in the corpus and to no other, so a passage in n
    documents gives n - 1 comparisons.
 3. The matches of a document and a source are chained in order (``chaining``).
 4. The words around each chain are fetched from both texts and aligned.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. Only
-their hashes are shuffled. A passage is found through the seeds that first occur in its source, so
-words that only join it as a short fragment of a still earlier text can be missed.
+their hashes are shuffled.
+
+Short seeds survive edits, but in a patchwork of stock phrases they all lead to other sources. So
+there are also sparse seeds as long as a passage, whose first occurrence is a source for certain:
+a verbatim repeat of twice ``min_words`` is never overlooked.
 """
 
 from __future__ import annotations
@@ -46,7 +49,9 @@ from transfer_atlas.runtime import materialize
 _TEXT, _SOURCE = ["doc_id", "version"], ["source_doc_id", "source_version"]
 _FOUND = [*_TEXT, "source_doc_id", *chaining.Passage._fields]
 _PAIR = "doc_id long, version int, source_doc_id long, source_version int"
-_WINDOWS_AT_ONCE = 2**16
+# Any odd base makes the k-mers' polynomial hash a difference of prefix sums.
+_BASE = 0x9E3779B97F4A7C15
+_WINDOWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -54,8 +59,8 @@ class PassageRule:
     """What counts as a repeated passage, and how it is sought.
 
     A passage has ``min_words`` words or more, of which ``min_identity`` match its source, and no
-    gap of more than ``max_gap`` words. Seeds have ``seed_words`` words, there is one in every
-    ``window`` places, and those of a chain lie ``max_step`` words apart at most.
+    gap of more than ``max_gap`` words. Short seeds have ``seed_words`` words and there is one in
+    every ``window`` places. The seeds of a chain lie ``max_step`` words apart at most.
     """
 
     min_words: int = 50
@@ -74,26 +79,35 @@ def _named() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("version")]
 
 
-def _seeds(rule: PassageRule, texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    text, span = owners_of(words.bounds), rule.seed_words + rule.window - 1
-    codes = np.append(hashes(words.vocabulary)[words.ids], np.zeros(span, np.uint64))
-    kmers = np.zeros(len(text) + rule.window, np.uint64)
-    for shift in range(rule.seed_words):
-        kmers = kmers * np.uint64(0x9E3779B97F4A7C15) + codes[shift : shift + len(kmers)]
-    kmers = mix(kmers)
-
-    starts = np.flatnonzero(np.arange(len(text)) + span <= words.bounds[1:][text])
-    windows = sliding_window_view(kmers, rule.window)
+def _minimisers(codes: np.ndarray, bounds: np.ndarray, k: int, w: int) -> np.ndarray:
+    """Rows of (place, hash) for the least of every ``w`` consecutive k-mers of each text."""
+    padded = np.append(codes, np.zeros(k + w, np.uint64))
+    powers, inverse_powers = (
+        np.cumprod(np.full(len(padded), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
+    sums = np.append(np.uint64(0), np.cumsum(padded * inverse_powers))
+    kmers = mix((sums[k:] - sums[:-k]) * powers[: len(sums) - k])
+
+    text = owners_of(bounds)
+    starts = np.flatnonzero(np.arange(len(text)) + k + w - 1 <= bounds[1:][text])
+    windows = sliding_window_view(kmers, w)
     pieces = np.array_split(starts, len(starts) // _WINDOWS_AT_ONCE + 1)
     places = np.concatenate([piece + windows[piece].argmin(axis=1) for piece in pieces])
     # In periodic text one k-mer wins at ever new places; once per window is enough.
-    stretch = (places - words.bounds[text[places]]) // rule.window
+    stretch = (places - bounds[text[places]]) // w
     places = places[run_bounds(kmers[places], text[places], stretch)[:-1]]
-    seeds = records(
-        seed=kmers[places].view(np.int64), x=(places - words.bounds[text[places]]).astype(np.int32)
-    )
-    return lists(text[places], seeds, len(texts))
+    return np.column_stack([places, kmers[places].view(np.int64)])
+
+
+def _seeds(rule: PassageRule, texts: pa.Array) -> pa.Array:
+    words = split_words(texts)
+    codes = hashes(words.vocabulary)[words.ids]
+    shapes = (rule.seed_words, rule.window), (rule.min_words, rule.min_words)
+    both = np.concatenate([_minimisers(codes, words.bounds, *shape) for shape in shapes])
+    places, hashed = both[np.argsort(both[:, 0])].T
+    text = np.searchsorted(words.bounds, places, "right") - 1
+    seeds = records(seed=hashed, x=(places - words.bounds[text]).astype(np.int32))
+    return lists(text, seeds, len(texts))
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
@@ -118,8 +132,14 @@ def _matches(docs: DataFrame, rule: PassageRule) -> DataFrame:
         .where(F.col("first.x").isNotNull() & (F.col("first.doc_id") < F.col("last_id")))
     )
     firsts = shared.select("seed", "first.*").toDF("seed", *_SOURCE, "y")
-    matches = look_up(seeds, firsts, ["seed"], loads=shared)
-    return matches.where(F.col("source_doc_id") < F.col("doc_id")).drop("seed").distinct()
+    # Where a long seed starts with a short one, its source is the later and the better match.
+    return (
+        look_up(seeds, firsts, ["seed"], loads=shared)
+        .where(F.col("source_doc_id") < F.col("doc_id"))
+        .groupBy(*_TEXT, "x")
+        .agg(F.max(F.struct(*_SOURCE, "y")).alias("source"))
+        .select(*_TEXT, "x", "source.*")
+    )
 
 
 def _chain(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +172,7 @@ def _excerpts(docs: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFram
     coded = docs.select(*_named(), over_texts(_word_codes, "binary").alias("codes"))
     margin = rule.min_words + rule.max_gap
     offset = F.greatest(F.col("places")[0] - margin, F.lit(0))
-    end = F.element_at("places", -1) + rule.seed_words + margin
+    end = F.element_at("places", -1) + rule.min_words + margin
     excerpt = F.struct(
         "doc_id",
         "places",
