@@ -22,7 +22,7 @@ from tests.support import plan_of
 from transfer_atlas.llm import queries
 from transfer_atlas.llm.expressions import whole_text
 from transfer_atlas.llm.identifiers import identifier_spans
-from transfer_atlas.llm.pii import sanitise
+from transfer_atlas.llm.pii import DisclosureRule, sanitise
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -64,7 +64,7 @@ def ordered(spans):
     return sorted((span[:3] for span in spans), key=lambda span: (span[1], RANK[span[0]]))
 
 
-def brute_force(texts):
+def brute_force(texts, min_texts=1):
     """Each text's spans, with the terms whose PMI reaches 0.9 of an entity's information."""
     found = [list(identifiers(text)) for text in texts]
     words = [list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)) for text in texts]
@@ -86,7 +86,7 @@ def brute_force(texts):
         for entity, term in pairs:
             information = math.log(len(texts) / with_entity[entity])
             pmi = information + math.log(len(seen_in[entity, term]) / with_term[term])
-            if len(set(seen_in[entity, term])) > 1 and pmi >= 0.9 * information > 0:
+            if len(set(seen_in[entity, term])) >= min_texts and pmi >= 0.9 * information > 0:
                 risky.add(term)
         terms = [
             ("term", *word.span())
@@ -121,11 +121,11 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
 def test_revealing_terms_are_generalised_or_removed(spark, as_if_large):
     rows = [*CLINIC, *ODD_ROWS, (None, "a@example.org")]
     docs = with_clashing_columns(corpus(spark, rows))
-    result = sanitise(docs)
+    result = sanitise(docs, DisclosureRule(min_texts=2))
     assert result.columns == [*docs.columns, "sanitised"] and "Python" not in plan_of(result)
     got = result.collect()
     spans = [(row.doc_id, [tuple(span)[:3] for span in row.spans]) for row in got]
-    wanted = zip([row[0] for row in rows], brute_force([text or "" for _, text in rows]))
+    wanted = zip([row[0] for row in rows], brute_force([text or "" for _, text in rows], 2))
     assert in_order(spans) == in_order(wanted)
     assert in_order((r.doc_id, r.sanitised) for r in got if r.sanitised != (r.text or "")) == [
         (1, f"Write to [REMOVED] of the qua*: [EMAIL]. {FAR} [REMOVED]"),
@@ -154,3 +154,4 @@ def test_the_named_query_agrees_with_brute_force(spark, small_dir):
         base = digest(listed(span for span in spans if span[0] != "term"))
         wanted.append((doc_id, *counts, base, listed(spans)))
     assert rows_of(queries.personal_data_spans(spark, small_dir)) == in_order(wanted)
+    assert any("term" in row[-1] for row in wanted)

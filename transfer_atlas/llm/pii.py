@@ -35,10 +35,12 @@ class DisclosureRule:
     The two co-occur if the term lies within ``context`` code points of a mention. That must happen
     in ``min_texts`` different texts, and disclose ``max_disclosure`` of the entity or more. A term
     is generalised to its first ``stem`` letters, or to its first half if that is shorter.
+
+    One text is enough by default, since a name seen only once, beside an address, singles it out.
     """
 
     context: int = 100
-    min_texts: int = 2
+    min_texts: int = 1
     max_disclosure: float = 0.9
     stem: int = 3
 
