@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -15,6 +16,7 @@ BROADCAST_ROW_LIMIT = 200_000
 SALTS = 1024
 # The most keys that a split join broadcasts, and the fewest rows that it gives a task of their own.
 BROADCAST_KEYS, SMALLEST_PART = 50_000, 1_000
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 # An aggregate that also combines its own results, as sum, min and max do, and its input.
 Total = tuple[Callable[[Column | str], Column], Column]
@@ -69,14 +71,16 @@ def split_join(
             *keys, F.ceil(F.col("count") / part_size).cast("int").alias("_parts")
         )
     )
-    parts = F.coalesce("_parts", F.lit(1))
+    spread = F.hash(*(name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)))
     # A row with a null key matches nothing, so any task can take it.
-    spread, keyless = F.hash(*rows.columns), reduce(or_, map(F.isnull, keys))
-    dealt = rows.join(hot, list(keys), "left").withColumn(
-        "_part", F.when(keyless, spread).otherwise(F.pmod(spread, parts))
+    part = (
+        F.when(reduce(or_, map(F.isnull, keys)), spread)
+        .when(F.isnotnull("_parts"), F.pmod(spread, "_parts"))
+        .otherwise(0)
     )
+    dealt = rows.join(hot, list(keys), "left").withColumn("_part", part)
     copied = lookup.join(hot, list(keys), "left").withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), parts - 1))
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
     )
     return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
 
