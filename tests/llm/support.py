@@ -40,8 +40,9 @@ def corpus(spark, rows, schema=DOCUMENT, partitions=3):
 
 
 def with_clashing_columns(docs):
-    """The documents with further columns that carry the operators' own names."""
-    return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
+    """The documents with further columns under the operators' own names, one of them a map."""
+    clashing = (f"'mine' AS `{name}`" for name in CLASHING)
+    return docs.selectExpr("*", *clashing, "map('a', 1) AS label")
 
 
 def rows_of(frame, *columns):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import corpus
 from transfer_atlas.llm.arrays import slices_within
 from transfer_atlas.llm.batches import whole_groups
-from transfer_atlas.llm.expressions import running, whole_text
+from transfer_atlas.llm.expressions import running, sorted_contains, whole_text
 from transfer_atlas.llm.words import split_words
 
 
@@ -44,6 +44,12 @@ def test_running_totals_of_every_length(spark):
     assert sorted(row[0] for row in totals) == [list(accumulate(array)) for array in arrays]
 
 
+def test_binary_search_agrees_with_a_scan(spark):
+    cases = spark.range(400).selectExpr("sequence(2, 2 + 2 * (id % 10), 2) evens", "id DIV 10 n")
+    found = sorted_contains(F.col("evens"), F.col("n"))
+    assert cases.where(found == F.array_contains("evens", F.col("n"))).count() == 400
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The text is corrupted on purpose.
     broken = spark.range(1).selectExpr("cast(X'61FF62' AS string) AS text")

@@ -137,6 +137,13 @@ def test_revealing_terms_are_generalised_or_removed(spark, as_if_large):
     ]
 
 
+def test_a_long_list_of_people_is_sanitised_whole(spark):
+    directory = "".join(f"Nome{n}x: box{n}@example.org\n" for n in range(20_000))
+    result = sanitise(corpus(spark, [(1, directory), (2, "nominal example")])).where("doc_id = 1")
+    assert result.first().sanitised.count(": [EMAIL]\n") == 20_000
+    assert "Nome" not in result.first().sanitised
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "x a@b.c"), (2, "x a@b.c y")]])
 def test_a_corpus_with_nothing_to_learn_adds_no_terms(spark, rows):
     wanted = [(text.replace("a@b.c", "[EMAIL]"),) for _, text in rows]

@@ -42,11 +42,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), exponent)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of an array, in log n passes where appending would copy it n times."""
 
     def widen(totals: Column, level: Column) -> Column:
-        step = F.call_function("shiftleft", F.lit(1), level)
+        step = _power_of_two(level)
         return F.transform(
             totals, lambda x, i: F.when(i >= step, combine(totals[i - step], x)).otherwise(x)
         )
@@ -56,3 +60,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(levels, array, widen)
 
     return let(values, scan)
+
+
+def sorted_contains(values: Column, wanted: Column) -> Column:
+    """Whether a sorted array that is not empty holds a value, by binary search."""
+
+    def advance(place: Column, level: Column) -> Column:
+        further = place + _power_of_two(level)
+        return F.when(F.get(values, further) <= wanted, further).otherwise(place)
+
+    levels = F.sequence(F.log2(F.size(values)).cast("int"), F.lit(0))
+    return F.get(values, F.aggregate(levels, F.lit(0), advance)) == wanted

@@ -162,7 +162,8 @@ def _probe_remotely(docs: DataFrame, index: LineIndex, rule: LineRule) -> DataFr
     """As ``_probe_in_place``, the line hashes being sent to the shards."""
     copies = F.ceil(F.col("n_probes") / rule.probes_per_task).cast("int")
     shards = materialize(index.shards.withColumn("copies", copies))
-    lines = docs.select(document_key().alias("key"), F.inline(_hashed_lines(rule.min_length)))
+    named = docs.select(document_key().alias("key"), "text")
+    lines = named.select("key", F.inline(_hashed_lines(rule.min_length)))
     probes = look_up(
         lines.withColumn("shard", F.pmod("high", F.lit(index.n_shards))),
         materialize(shards.select("shard", "copies")),

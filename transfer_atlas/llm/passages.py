@@ -121,7 +121,7 @@ def _word_codes(texts: pa.Array) -> pa.Array:
 def _matches(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Seeds at word ``x`` of a text that first occur at word ``y`` of an earlier document."""
     found = over_texts(partial(_seeds, rule), "array<struct<seed long, x int>>")
-    seeds = docs.select(*_named(), found.alias("seeds")).select(*_TEXT, F.inline_outer("seeds"))
+    seeds = docs.select(*_named(), "text").select(*_TEXT, F.inline(found))
     shared = materialize(
         seeds.groupBy("seed")
         .agg(
@@ -129,7 +129,7 @@ def _matches(docs: DataFrame, rule: PassageRule) -> DataFrame:
             F.max("doc_id").alias("last_id"),
             F.count("*").alias("count"),
         )
-        .where(F.col("first.x").isNotNull() & (F.col("first.doc_id") < F.col("last_id")))
+        .where(F.col("first.doc_id") < F.col("last_id"))
     )
     firsts = shared.select("seed", "first.*").toDF("seed", *_SOURCE, "y")
     # Where a long seed starts with a short one, its source is the later and the better match.

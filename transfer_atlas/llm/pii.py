@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.llm.documents import keyed
-from transfer_atlas.llm.expressions import let, running, whole_text
+from transfer_atlas.llm.expressions import let, running, sorted_contains, whole_text
 from transfer_atlas.llm.identifiers import KINDS, identifier_spans, located
 from transfer_atlas.operators.skew import look_up, split_join
 from transfer_atlas.runtime import materialize
@@ -138,6 +138,7 @@ def _revealing(
 
 def _with_term_spans(text: Column, rule: DisclosureRule) -> Column:
     """The ``mentions`` and the ``risky`` words that they do not cover, each with its ``mask``."""
+    risky = F.col("risky")
 
     def word_span(word: Column, end: Column) -> Column:
         return F.struct(
@@ -152,7 +153,7 @@ def _with_term_spans(text: Column, rule: DisclosureRule) -> Column:
         general = _generalised(span["value"], rule)
         return (
             F.when(span["kind"] != "term", F.format_string("[%S]", span["kind"]))
-            .when(F.array_contains("risky", general), REMOVED)
+            .when(sorted_contains(risky, general), REMOVED)
             .otherwise(general)
         )
 
@@ -165,10 +166,8 @@ def _with_term_spans(text: Column, rule: DisclosureRule) -> Column:
         )
         return F.filter(marked, lambda s: (s["kind"] != "term") | (s["end"] > s["covered_to"]))
 
-    words = F.filter(
-        located(text, WORD, word_span), lambda word: F.array_contains("risky", word["value"])
-    )
-    both = F.when(F.col("risky").isNotNull(), F.sort_array(F.concat("mentions", words)))
+    words = F.filter(located(text, WORD, word_span), lambda w: sorted_contains(risky, w["value"]))
+    both = F.when(risky.isNotNull(), F.sort_array(F.concat("mentions", words)))
     return let(F.coalesce(both, "mentions"), uncovered)
 
 
@@ -207,7 +206,7 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
     risky = (
         look_up(contexts, revealing, ["entity", "form"])
         .groupBy("key")
-        .agg(F.collect_set("form").alias("risky"))
+        .agg(F.sort_array(F.collect_set("form")).alias("risky"))
     )
     spans = F.transform("found", lambda span: F.struct(*(span[f].alias(f) for f in SPAN_FIELDS)))
     changed = (
