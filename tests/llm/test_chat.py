@@ -2,6 +2,9 @@
 
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.support import corpus, digest, in_order, prose, rows_of, with_clashing_columns
 from tests.support import plan_of
 from transfer_atlas.llm.chat import audit_examples, prefix_examples
@@ -42,17 +45,25 @@ def test_each_reply_is_trained_once_after_all_that_precedes_it(spark):
     assert (rest.loss_end - rest.loss_start, rest.trainable, rest.complete) == (0, False, True)
 
 
-def test_odd_conversations_read_back_exactly(spark):
-    examples = prefix_examples(with_clashing_columns(corpus(spark, TURNS, TURN)))
+@pytest.mark.parametrize("turns_per_part", [500, 3])
+def test_odd_conversations_read_back_exactly(spark, turns_per_part):
+    examples = prefix_examples(with_clashing_columns(corpus(spark, TURNS, TURN)), turns_per_part)
     assert rows_of(audit_examples(examples), *DIGESTS) == in_order(brute_force(TURNS))
     for text, n_turns in rows_of(examples, "text", "n_turns"):
         assert text.count("<|") == 2 * text.count("<|im_start|>") == 2 * n_turns
 
 
-def test_generated_conversations_take_one_shuffle_and_no_python(spark, small_dir):
+def test_a_long_conversation_is_expanded_by_several_tasks(spark, many_partitions):
+    turns = corpus(spark, [(None, n, "assistant", "yes") for n in range(400)], TURN)
+    tasks = prefix_examples(turns, 10).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(tasks["n_turns"]) == list(range(1, 401))
+    assert tasks["task"].value_counts().max() < 150
+
+
+def test_generated_conversations_read_back_without_python(spark, small_dir):
     turns = CONVERSATIONS.read(spark, small_dir)
     audit = audit_examples(prefix_examples(turns))
-    assert plan_of(audit).count("Exchange") == 1 and "Python" not in plan_of(audit)
+    assert plan_of(audit).count("Exchange hashpartitioning") == 2 and "Python" not in plan_of(audit)
     assert rows_of(audit, *DIGESTS) == in_order(brute_force(turns.collect()))
 
 

@@ -3,6 +3,9 @@
 A turn is written ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break.
 Inside roles and texts, ``&`` and the ``<|`` that opens a control string are written as entities,
 so no text can pose as a turn and every example can be read back exactly.
+
+Examples grow with the square of a conversation's length, so a long conversation is expanded in
+parts, each in a task of its own.
 """
 
 from __future__ import annotations
@@ -14,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.llm.expressions import let, sha256, whole_text
+from transfer_atlas.operators.skew import look_up
+from transfer_atlas.runtime import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 500
 
 # What is escaped and how, in order of application. A role also ends at a line break.
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
@@ -37,33 +43,48 @@ def _render(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), turn["text"], F.lit(TURN_END))
 
 
-def prefix_examples(turns: DataFrame) -> DataFrame:
-    """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
-
-    An example's ``text`` holds its conversation's first ``n_turns`` turns, the last of them a
-    reply. The loss mask covers that reply's text alone: code points ``loss_start`` to
-    ``loss_end``, from 0 and end exclusive. The example that holds all turns is ``complete``. If
-    the assistant does not speak last, that example has an empty mask and is not ``trainable``,
-    so no turn is lost.
-
-    Null roles and texts are empty. Turns are ordered by number with null last, then by role and
-    text; a repeated row is a further turn. Rows without a ``conv_id`` form one conversation. An
-    example is a single string, so a conversation has to fit in one; its examples are made one
-    after the other and never held together.
-    """
+def _transcripts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each conversation's escaped ``turns`` in order, once for every ``part`` of its ``parts``."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").alias("number"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
+    # Inside a struct, a null id joins like any other.
+    keyed = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
+    long = materialize(keyed.groupBy("key").count().where(F.col("count") > turns_per_part))
+    parts = F.coalesce(F.ceil(F.col("count") / turns_per_part).cast("int"), F.lit(1))
     escaped = F.transform(
-        F.sort_array(F.collect_list(turn)),
+        F.sort_array(F.collect_list("turn")),
         lambda t: F.struct(
             _replace_all(t["role"], _ROLE_ESCAPES).alias("role"),
             _replace_all(t["text"], _TEXT_ESCAPES).alias("text"),
         ),
     )
+    return (
+        look_up(keyed, long, ["key"], "left", loads=long)
+        .select("key.conv_id", "turn", parts.alias("parts"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy("conv_id", "part", "parts")
+        .agg(escaped.alias("turns"))
+    )
+
+
+def prefix_examples(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
+
+    An example's ``text`` holds its conversation's first ``n_turns`` turns, the last of them a
+    reply. The loss mask covers that reply's text alone: code points ``loss_start`` to
+    ``loss_end``, from 0 and end exclusive. The example that holds all turns is ``complete``. If
+    the assistant does not speak last, that example has an empty mask and is not ``trainable``,
+    so no turn is lost. ``part`` says in which of the conversation's ``parts`` an example ends.
+
+    Null roles and texts are empty. Turns are ordered by number with null last, then by role and
+    text; a repeated row is a further turn. Rows without a ``conv_id`` form one conversation. An
+    example is a single string, so a conversation has to fit in one; its examples are never held
+    together.
+    """
     endings = F.transform(
         "turns",
         lambda t, i: F.struct(
@@ -73,27 +94,20 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
             F.length(t["text"]).alias("last_length"),
         ),
     )
-    examples = (
-        turns.groupBy("conv_id")
-        .agg(escaped.alias("turns"))
+
+    def is_due(ending: Column) -> Column:
+        in_part = F.floor((ending["n_turns"] - 1) / turns_per_part) == F.col("part")
+        return in_part & (ending["trainable"] | ending["complete"])
+
+    masked = F.when(F.col("trainable"), F.col("last_length")).otherwise(0)
+    return (
+        _transcripts(turns, turns_per_part)
         .withColumn("rendered", F.transform("turns", _render))
-        .select(
-            "conv_id",
-            "rendered",
-            F.inline(F.filter(endings, lambda e: e["trainable"] | e["complete"])),
-        )
+        .select("conv_id", "part", "parts", "rendered", F.inline(F.filter(endings, is_due)))
         .withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
         .withColumn("loss_end", F.length("text") - len(TURN_END))
-    )
-    masked = F.when(F.col("trainable"), F.col("last_length")).otherwise(0)
-    return examples.select(
-        "conv_id",
-        "n_turns",
-        "text",
-        (F.col("loss_end") - masked).alias("loss_start"),
-        "loss_end",
-        "trainable",
-        "complete",
+        .withColumn("loss_start", F.col("loss_end") - masked)
+        .drop("rendered", "last_length")
     )
 
 
@@ -122,27 +136,35 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     parsing the complete example. ``loss_chars`` and ``loss_sha256`` cover the masked texts in
     order. ``formatted_chars`` and ``n_examples`` measure the expansion.
     """
-    parsed = examples.select(
-        "conv_id",
-        F.when(F.col("complete"), parse_turns(F.col("text"))).alias("turns"),
-        F.struct("n_turns", masked_text().alias("text")).alias("reply"),
-        F.length("text").alias("chars"),
-        "trainable",
-    )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    totals = parsed.groupBy("conv_id").agg(
-        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-        F.max(sha256(F.array_join(lines, ""))).alias("turns_sha256"),
-        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("trained"),
-        F.sum("chars").alias("formatted_chars"),
+
+    def loss_of(replies: Column) -> Column:
+        return let(
+            F.array_join(F.sort_array(replies)["text"], ""),
+            lambda text: F.struct(
+                F.length(text).cast("long").alias("loss_chars"), sha256(text).alias("loss_sha256")
+            ),
+        )
+
+    def transcript_of(turns: Column) -> Column:
+        lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+        return F.struct(
+            F.size(turns).cast("long").alias("n_turns"),
+            sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        )
+
+    transcript = F.when(F.col("complete"), let(parse_turns(F.col("text")), transcript_of))
+    replies = F.collect_list(F.struct("n_turns", masked_text().alias("text")))
+    # A conversation in one part is digested where it lies; only the others' replies move on.
+    by_part = examples.groupBy("conv_id", "part", "parts").agg(
+        F.max(transcript).alias("transcript"),
+        F.when(F.col("parts") == 1, loss_of(replies)).alias("loss"),
+        F.when(F.col("parts") > 1, replies).alias("replies"),
+        F.sum(F.length("text")).alias("formatted_chars"),
         F.count_if("trainable").alias("n_examples"),
     )
-    return totals.select(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        F.length("trained").cast("long").alias("loss_chars"),
-        sha256(F.col("trained")).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
+    totals = by_part.groupBy("conv_id").agg(
+        F.max("transcript").alias("transcript"),
+        F.coalesce(F.max("loss"), loss_of(F.flatten(F.collect_list("replies")))).alias("loss"),
+        *(F.sum(size).alias(size) for size in ("formatted_chars", "n_examples")),
     )
+    return totals.select("conv_id", "transcript.*", "loss.*", "formatted_chars", "n_examples")
