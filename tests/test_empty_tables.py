@@ -8,19 +8,23 @@ from transfer_atlas.queries import catalogue, sql
 
 QUERIES = catalogue()
 NO_HEADLINE = (0, 0, 0, None, None, 0)
+NO_SUMMARY = (0, 0, None, None, None, 0, None, None, None, None, 0)
 # All other queries give no rows.
 RECORDS = {
     "anomaly_metrics": [("isolation_forest", 0, 0, None)],
     "cluster_metrics": [("kmeans", None, None, [])],
     "forecast_feature_importance": [(feature, None, None) for feature in sorted(FEATURES)],
     "forecast_metrics": [("random_forest_regressor", None, None, None, 0)],
-    "full_refresh": [(0, 0, None, None, None, 0, None, None, None, None, 0)],
+    "full_refresh": [NO_SUMMARY],
     "models_from_saved_tables": [
         ("anomaly_detection", "isolation_forest", 0, 0, None),
         ("clustering", "kmeans", 0, 0, None),
         ("regression", "random_forest_regressor", 0, 0, None),
     ],
     "rebuild_missing_outputs": [(1, True, *NO_HEADLINE), (2, False, *NO_HEADLINE)],
+    "republish_after_revisions": [
+        (stage, *NO_SUMMARY, 0, None, 0, None, 0) for stage in ("after", "before")
+    ],
 }
 
 

@@ -9,7 +9,7 @@ from transfer_atlas.operators.revisions import figure_versions
 from transfer_atlas.plans import refresh, revise, training
 from transfer_atlas.plans.dashboard import Dashboard
 from transfer_atlas.plans.ingest import ingest
-from transfer_atlas.plans.publish import ensure_annual, ensure_tables, is_published, publish
+from transfer_atlas.plans.publish import ensure_annual, ensure_tables, publish
 from transfer_atlas.runtime import materialize
 from transfer_atlas.sources.delivery import judge_lines, rejected_lines
 from transfer_atlas.sources.inputs import DELIVERY_LINES, INDICATORS, REVISIONS
@@ -69,11 +69,12 @@ def models_from_saved_tables(
     """Fit all models from the saved annual and monthly tables alone, and report on each.
 
     One row per model, with the rows that it used and saved and its headline score. The two tables
-    are built only if the folder lacks them. A summary in the folder gets the new scores.
+    are built only if the folder lacks them. A summary in the folder gets the new scores, and a
+    folder whose publication was stopped halfway is refused.
     """
     outputs = OutputFolder(spark, output_dir)
     ensure_tables(INDICATORS.read(spark, data_dir), outputs)
-    if is_published(outputs):
+    if outputs.exists(SUMMARY):
         refresh.refresh_models(outputs)
     else:
         training.refit_models(outputs)
@@ -135,13 +136,6 @@ def audit_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _dashboard(spark, data_dir, output_dir).scorecard()
 
 
-def _revise_all(revisions: DataFrame, outputs: OutputFolder) -> DataFrame:
-    """Carry revisions through both main tables and, where a run was published, all the rest."""
-    if outputs.exists(SUMMARY):
-        return refresh.refresh_with_revisions(revisions, outputs)
-    return revise.merge_and_report(revisions, outputs)
-
-
 def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the revisions into the annual table, saved first if missing, and read it back.
 
@@ -149,12 +143,12 @@ def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     Growth is computed afresh, since a changed year also changes the next. Whatever the folder
     derives from the table follows it.
     """
-    revisions, outputs = REVISIONS.read(spark, data_dir), OutputFolder(spark, output_dir)
-    ensure_annual(INDICATORS.read(spark, data_dir), outputs)
+    outputs = OutputFolder(spark, output_dir)
     if outputs.exists(MONTHLY):
-        _revise_all(revisions, outputs)
+        monthly_revision_refresh(spark, data_dir, outputs.root)
     else:
-        revise.merge_annual(revisions, outputs)
+        ensure_annual(INDICATORS.read(spark, data_dir), outputs)
+        revise.merge_annual(REVISIONS.read(spark, data_dir), outputs)
     return outputs.read(ANNUAL)
 
 
@@ -164,11 +158,14 @@ def monthly_revision_refresh(
     """Merge the revisions into the main tables, saved first if missing, and count monthly changes.
 
     Rows inserted, updated, deleted and unchanged by year, with the estimated payments before and
-    after, tell the table's readers how much a batch of revisions moved.
+    after, tell the table's readers how much a batch of revisions moved. In a folder that has a
+    summary, the series, the models and that summary follow the tables.
     """
-    outputs = OutputFolder(spark, output_dir)
+    revisions, outputs = REVISIONS.read(spark, data_dir), OutputFolder(spark, output_dir)
     ensure_tables(INDICATORS.read(spark, data_dir), outputs)
-    return _revise_all(REVISIONS.read(spark, data_dir), outputs)
+    if outputs.exists(SUMMARY):
+        return refresh.refresh_with_revisions(revisions, outputs)
+    return revise.merge_and_report(revisions, outputs)
 
 
 def republish_after_revisions(
