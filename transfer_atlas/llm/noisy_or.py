@@ -75,7 +75,7 @@ def chance_hazard(positives: float, bags: float) -> float:
 def lone_gain(label: Column, repeats: Column, base_hazard: float) -> Column:
     """Aggregate over the bags with a cue: the log likelihood that it adds at its best strength.
 
-    ``repeats`` counts a bag's instances with the cue, and every bag starts from ``base_hazard``.
+    ``repeats`` counts the cue in a bag's instances, and every bag starts from ``base_hazard``.
     """
 
     def log_likelihood(hazards: Column) -> Column:
@@ -92,8 +92,9 @@ def _choose_cues(bags: Bags, n_cues: int, max_cues: int, min_gain: float) -> dic
     A bag that one cue explains has nothing left to offer to the others, which keeps out the
     harmless words that merely accompany a cue.
     """
-    pairs, repeats = np.unique(bags.bag_of[bags.instances] * n_cues + bags.cues, return_counts=True)
-    bag, cue = np.divmod(pairs, max(n_cues, 1))
+    mentions = bags.bag_of[bags.instances].astype(np.int64) << 32 | bags.cues
+    pairs, repeats = np.unique(mentions, return_counts=True)
+    bag, cue = np.divmod(pairs, 2**32)
     explained, chosen = np.zeros(len(bags.labels)), {}
     while len(cue) and len(chosen) < max_cues:
         still_open = np.exp(-explained)

@@ -160,7 +160,8 @@ def _candidates(examples: DataFrame, chance: float, training: ToxicityTraining)
 
 def _bags(examples: DataFrame, candidates: np.ndarray) -> noisy_or.Bags:
     cues = over_texts(partial(_sentence_cues, candidates), "array<array<int>>")
-    table = examples.select("doc_id", "toxic", cues.alias("cues")).toArrow().sort_by("doc_id")
+    by_id = examples.withColumn("cues", cues).groupBy("doc_id", "toxic")
+    table = by_id.agg(F.max("cues").alias("cues")).toArrow().sort_by("doc_id")
     bags = table["cues"].combine_chunks()
     instances = bags.flatten()
     return noisy_or.Bags(
@@ -177,8 +178,8 @@ def train_toxicity(
     """Fit the sentence model to ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
 
     Labels that are null, lack an id or name no document are ignored. A document with several
-    labels is toxic if any says so, and each of its rows is an example. Without labels of both
-    kinds the model has no cues and calls everything clean.
+    labels is toxic if any says so, and of several rows with one id only one is fitted. Without
+    labels of both kinds the model has no cues and calls everything clean.
     """
     sample = materialize(
         labels.where(F.col("toxic").isNotNull())
