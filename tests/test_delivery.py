@@ -60,7 +60,7 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, outputs, session_
         "a.csv": [awkward.HEADER, SOUND_LINE],
         "b.csv": [f'"ano",no_mun,co_mun,{rest}', *[f'2021,"B, ""b""",9000017,{labels},1'] * 40],
         "c.csv": [SOUND_LINE],
-        "d.csv": [f"ano,no_mun,codigo,{rest}", f"2021,Delta,4,{labels},1"],
+        "d.csv": ["", f"ano,no_mun,codigo,{rest}", f"2021,Delta,4,{labels},1"],
     }
     (tmp_path / "in").mkdir()
     for name, lines in texts.items():
@@ -71,7 +71,7 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, outputs, session_
         *((line, 9000017, 'B, "b"', 2021) for line in range(4, 44)),
         (44, 1, "Alfa", 2023),
     ]
-    assert tuples(outputs.read(QUARANTINE)) == [(46, "d.csv", "bad_shape", texts["d.csv"][1])]
+    assert tuples(outputs.read(QUARANTINE)) == [(47, "d.csv", "bad_shape", texts["d.csv"][2])]
 
 
 def test_reordered_lines_are_judged_as_strictly_as_any(spark, awkward_dir, tmp_path, outputs):

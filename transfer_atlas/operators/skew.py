@@ -27,10 +27,10 @@ def salt(column: str, salts: int = SALTS) -> Column:
     return F.pmod(F.hash(column), F.lit(salts))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Compute a narrow lookup table, and mark it for broadcast only if its row count allows."""
     stored = materialize(lookup)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
+    return F.broadcast(stored) if stored.count() <= (max_rows or BROADCAST_ROW_LIMIT) else stored
 
 
 def with_group_totals(

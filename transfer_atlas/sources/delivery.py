@@ -36,6 +36,8 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # What identifies a piece of a file in both passes over a delivery.
 _SPLIT = ["file_path", "file_block_start", "file_block_length", "task"]
+# So many splits hold 256 TB at Spark's usual size. Only beyond that are lines shuffled to them.
+_BROADCAST_SPLITS = 2_000_000
 
 
 def _split_fields(line: Column) -> Column:
@@ -66,16 +68,17 @@ def _in_order(order: Sequence[str]) -> Column:
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
     """Per split, what turns its read order into line numbers, and its file's ``header``."""
-    in_first_split = F.when(F.col("file_block_start") == 0, F.col("raw_line"))
+    may_be_header = F.expr("if(file_block_start = 0 AND raw_line != '', read_order, NULL)")
     splits = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("size"),
         F.min("read_order").alias("first"),
-        F.min_by(in_first_split, "read_order").alias("top"),
+        F.min(may_be_header).alias("header_order"),
+        F.min_by("raw_line", may_be_header).alias("top"),
     )
     header = F.max(_header_names(F.col("top"))).over(Window.partitionBy("file_path"))
     reached = with_running_sums(materialize(splits), _SPLIT, {"reached": F.col("size")})
     offset = F.expr("reached - size + 1 - first AS offset")
-    return reached.select(*_SPLIT, "first", offset, header.alias("header"))
+    return reached.select(*_SPLIT, "header_order", offset, header.alias("header"))
 
 
 def read_lines(spark: SparkSession, location: str, programme: Programme = Programme()) -> DataFrame:
@@ -98,14 +101,14 @@ def read_lines(spark: SparkSession, location: str, programme: Programme = Progra
     offset = F.coalesce("offset", F.raise_error("the delivery changed while it was being read"))
     header, line = F.col("header"), F.col("raw_line")
     deviates = header != F.lit(list(programme.csv_header))
-    opens_file = F.expr("file_block_start = 0 AND read_order = first")
+    opens_file = F.col("read_order") == F.col("header_order")
     record = (
         F.when((header.isNotNull() & opens_file) | (line == ""), "")
         .when(deviates, _in_order(programme.csv_header))
         .otherwise(line)
     )
     return (
-        lines.join(broadcast_if_small(_split_offsets(lines)), _SPLIT, "left")
+        lines.join(broadcast_if_small(_split_offsets(lines), _BROADCAST_SPLITS), _SPLIT, "left")
         .withColumn("fields", F.when(deviates, _split_fields(line)))
         .withColumns({"line_no": F.col("read_order") + offset, "record": record})
         .select("line_no", "file_name", "raw_line", "record")
