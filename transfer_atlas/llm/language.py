@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,8 +195,8 @@ def word_gains(model: LanguageModel, words: pa.Array) -> np.ndarray:
     return np.nan_to_num(gains)
 
 
-def _identify(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    words = split_words(fold(texts), LETTERS)
+def _identify(shared: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array:
+    model, words = shared.value, split_words(fold(texts), LETTERS)
     gains, text = word_gains(model, words.vocabulary), owners_of(words.bounds)
     totals = np.column_stack([np.bincount(text, gain[words.ids], len(texts)) for gain in gains.T])
     # Words are far from independent, so confidence grows only with the root of their number.
@@ -217,5 +218,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    verdict = over_texts(partial(_identify, model), "language string, score double")
+    # A Python worker loads a broadcast once, where it would copy a closure for every task.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    verdict = over_texts(partial(_identify, shared), "language string, score double")
     return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
