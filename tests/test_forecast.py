@@ -122,6 +122,15 @@ def test_importances_equal_those_of_a_forest_that_tries_every_split(examples):
     assert ranking["target_correlation"].to_numpy() == pytest.approx(correlations, nan_ok=True)
 
 
+def test_a_split_that_two_features_share_is_credited_to_the_first(spark):
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame({"a": rng.integers(20, size=500)})
+    rows["mirrored"], rows["label"] = -rows["a"], rows["a"] ** 2 * rng.lognormal(0, 0.1, 500)
+    settings = ForecastSettings(trees=2, max_depth=4)
+    forest = RegressionForest.fit(frame_of(spark, rows), ["a", "mirrored"], "label", settings)
+    assert forest.importances() == {"a": 1.0, "mirrored": 0.0}
+
+
 def test_a_single_year_teaches_nothing(examples):
     lone_year = examples.filter("year = 2023")
     predictions = forecast.predict_year(lone_year)

@@ -1,0 +1,68 @@
+"""Which features the splits of a regression forest owe their gains to.
+
+Several features often part a node's rows in the very same way, and MLlib then picks among them by
+the rounding errors of its sums. Such a split is credited to the first of those features, so that
+the order of additions does not decide it.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transfer_atlas.runtime import fresh_folder
+
+
+def _nodes(spark: SparkSession, model: RandomForestRegressionModel) -> pd.DataFrame:
+    """Every tree's nodes in preorder, with the squared error that each has ``removed``."""
+    model.save(folder := fresh_folder(spark))
+    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.gain * nodeData.impurityStats[0] AS removed",
+    )
+    return nodes.toArrow().to_pandas().sort_values(["tree", "id"])
+
+
+def _leaf_ranges(model: RandomForestRegressionModel, examples: DataFrame) -> pd.DataFrame:
+    """Every tree's leaves in preorder, with each feature's ``low`` and ``high`` among its rows."""
+    features = model.getFeaturesCol()
+    placed = model.transform(examples.select(features).distinct(), {model.leafCol: "leaves"})
+    values = [F.col("values")[place] for place in range(model.numFeatures)]
+    ranges = (
+        placed.select(vector_to_array(features).alias("values"), "leaves")
+        .select("values", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+        .groupBy("tree", "leaf")
+        .agg(F.array(*map(F.min, values)).alias("low"), F.array(*map(F.max, values)).alias("high"))
+    )
+    return ranges.toArrow().to_pandas().sort_values(["tree", "leaf"])
+
+
+def _tree_shares(nodes: pd.DataFrame, leaves: pd.DataFrame) -> np.ndarray:
+    left, right, removed = (nodes[name].to_numpy() for name in ("left", "right", "removed"))
+    low, high = np.empty((2, len(nodes), len(leaves["low"].iloc[0])))
+    low[left < 0], high[left < 0] = leaves["low"].tolist(), leaves["high"].tolist()
+    splits = np.flatnonzero(left >= 0)
+    left, right = left[splits], right[splits]
+    for node, first, second in zip(splits[::-1], left[::-1], right[::-1]):
+        low[node] = np.minimum(low[first], low[second])
+        high[node] = np.maximum(high[first], high[second])
+    separates = (high[left] < low[right]) | (high[right] < low[left])
+    totals = np.bincount(separates.argmax(axis=1), removed[splits], low.shape[1])
+    return totals / (totals.sum() or 1)
+
+
+def summed_shares(model: RandomForestRegressionModel, examples: DataFrame) -> np.ndarray:
+    """Each feature's share of the error that a tree removes, added up over the model's trees.
+
+    ``examples`` are the training rows. Only one row per node is collected.
+    """
+    nodes, leaves = _nodes(examples.sparkSession, model), _leaf_ranges(model, examples)
+    by_tree = leaves.groupby("tree")
+    return sum(_tree_shares(own, by_tree.get_group(tree)) for tree, own in nodes.groupby("tree"))

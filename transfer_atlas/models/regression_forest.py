@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.models.binning import Thresholds, split_thresholds
+from transfer_atlas.models.importance import summed_shares
 from transfer_atlas.operators.skew import broadcast_if_small
 from transfer_atlas.runtime import concurrently, materialize
 from transfer_atlas.settings import ForecastSettings
@@ -89,10 +90,11 @@ def _estimators(settings: ForecastSettings) -> list[RandomForestRegressor]:
 
 @dataclass(frozen=True)
 class RegressionForest:
-    """A fitted forest, with the range of the labels that it learnt from."""
+    """A fitted forest, with the examples that it learnt from and the range of their labels."""
 
     thresholds: Thresholds
     parts: list[RandomForestRegressionModel]
+    examples: DataFrame
     lowest: float
     highest: float
 
@@ -108,7 +110,7 @@ class RegressionForest:
         thresholds = split_thresholds(labelled, features, "label", settings.bins)
         examples = training_set(labelled, rows, thresholds)
         fits = [partial(part.fit, examples) for part in _estimators(settings)]
-        return cls(thresholds, concurrently(train.sparkSession, *fits), lowest, highest)
+        return cls(thresholds, concurrently(train.sparkSession, *fits), examples, lowest, highest)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the mean prediction of all trees, reading the rows twice.
@@ -131,8 +133,6 @@ class RegressionForest:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the removed squared error, averaged over the trees that split."""
-        shares = sum(
-            part.featureImportances.toArray() * sum(tree.depth > 0 for tree in part.trees)
-            for part in self.parts
-        )
+        steps = [partial(summed_shares, part, self.examples) for part in self.parts]
+        shares = sum(concurrently(self.examples.sparkSession, *steps))
         return dict(zip(self.thresholds, (shares / (shares.sum() or 1)).tolist()))
