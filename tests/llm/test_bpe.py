@@ -22,7 +22,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from transfer_atlas.llm import bpe, queries
-from transfer_atlas.llm.bpe_vocabulary import Vocabulary, WordEncoder
+from transfer_atlas.llm.bpe_vocabulary import SHORT_WORD_BYTES, Vocabulary, WordEncoder
 
 FRAGMENTS = [
     *["'", "s", "t", "re", "ve", "m", "l", "d", "S", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0"],
@@ -88,6 +88,13 @@ def test_exactly_the_wrong_proposals_are_refuted(seed):
     assert 0 < np.mean(wrong) < 1
 
 
+def test_short_and_long_words_are_merged_alike(encoder, library):
+    units, sizes = ("a", "ab", "0", "=-", "ñé", "thesis"), range(1, 2 * SHORT_WORD_BYTES)
+    texts = [(unit * size)[:size] for unit in units for size in sizes]
+    wanted = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == wanted
+
+
 def test_odd_rows_survive_encoding_and_decoding(spark, tokenizer, library):
     rows = [*ODD_ROWS, (1, "ab" * 30_000), (2, " " * 50_000)]
     encoded = bpe.encode(with_clashing_columns(corpus(spark, rows)), tokenizer)

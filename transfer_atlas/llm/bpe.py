@@ -131,7 +131,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class TextEncoder:
-    """Encodes chunks of texts. Each task gets a copy, and so a memory of the words it merged."""
+    """Encodes chunks of texts. Each task gets a copy and builds its lookup tables once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer

@@ -3,7 +3,7 @@
 Greedy longest match proposes a word's tokens. A proposal is what merging would give exactly if
 every adjacent pair is compatible, meaning that merging the bytes of the two tokens gives those two
 tokens back (Berglund and van der Merwe, 2023). Both steps advance all words at once; only the
-words that fail are merged one at a time.
+words that fail are merged exactly, the short ones all at once and the long ones one at a time.
 """
 
 from __future__ import annotations
@@ -11,15 +11,17 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from transfer_atlas.llm.arrays import find_sorted, utf8_bytes
+from transfer_atlas.llm.arrays import bounds_of, find_sorted, utf8_bytes
 
 _NEVER = 2**62
+# Up to this length, a pass over a word per merge is cheaper than a heap. Both give the same tokens.
+SHORT_WORD_BYTES = 128
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -152,12 +154,41 @@ class Vocabulary:
             sound[self.products[spoilt]] = False
         return sound
 
-    def exact_merger(self, cache_size: int = 2**17) -> Callable[[bytes], tuple[int, ...]]:
-        """A function that merges a word's bytes by rank, in n log n steps, and recalls answers."""
+    def merge_together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the bytes of many words by rank, as (word, token) with each word's in order.
+
+        A pass applies the first merge of every word and sets aside the words that have none.
+        """
+        no_merge = len(self.products)
+        rank_or_none = np.append(self.ranks, no_merge)
+
+        def rank_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return rank_or_none[find_sorted(self.pairs, left << 32 | right)]
+
+        data, bounds = utf8_bytes(words)
+        # -1 closes each word and merges with nothing.
+        tokens = np.insert(np.array(self.byte_tokens)[data], bounds[1:], -1)
+        ranks = rank_of(tokens, np.roll(tokens, -1))
+        word, sizes = np.arange(len(words)), np.diff(bounds) + 1
+        owners, merged = [word[:0]], [tokens[:0]]
+        while len(word):
+            first = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds_of(sizes)[:-1])
+            active = first >> 32 < no_merge
+            place, stays = first[active] & 0xFFFFFFFF, np.repeat(active, sizes)
+            owners.append(np.repeat(word[~active], sizes[~active] - 1))
+            merged.append(tokens[~stays & (tokens >= 0)])
+            tokens[place], stays[place + 1] = self.products[ranks[place]], False
+            ranks[place - 1] = rank_of(tokens[place - 1], tokens[place])
+            ranks[place] = rank_of(tokens[place], tokens[place + 2])
+            tokens, ranks = tokens[stays], ranks[stays]
+            word, sizes = word[active], sizes[active] - 1
+        return np.concatenate(owners), np.concatenate(merged)
+
+    def exact_merger(self) -> Callable[[bytes], tuple[int, ...]]:
+        """A function that merges the bytes of one word by rank, in n log n steps."""
         rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist())).get
         products = self.products.tolist()
 
-        @lru_cache(cache_size)
         def merge(word: bytes) -> tuple[int, ...]:
             # A merged token sits at its first byte. -1 fills the rest and closes the word.
             tokens = [*map(self.byte_tokens.__getitem__, word), -1]
@@ -197,13 +228,20 @@ class WordEncoder:
         failed[word[~self._attainable[token]]] = True
         return failed
 
+    def _merge_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        merged = list(map(self._merge, words.cast(pa.large_binary()).to_pylist()))
+        owners = np.repeat(np.arange(len(words)), np.fromiter(map(len, merged), np.int64))
+        return owners, np.fromiter(chain.from_iterable(merged), np.int64)
+
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of non-empty words, and each word's bounds among them."""
         word, token = self._vocabulary.trie.greedy(words)
         failed = self.refuted(word, token, len(words))
-        merged = list(map(self._merge, words.filter(failed).cast(pa.large_binary()).to_pylist()))
-        sizes = np.fromiter(map(len, merged), np.int64)
-        token = np.append(token[~failed[word]], np.fromiter(chain.from_iterable(merged), np.int64))
-        word = np.append(word[~failed[word]], np.repeat(np.flatnonzero(failed), sizes))
+        short = pc.binary_length(words).to_numpy() <= SHORT_WORD_BYTES
+        word, token = word[~failed[word]], token[~failed[word]]
+        for fits, merge in ((short, self._vocabulary.merge_together), (~short, self._merge_each)):
+            chosen = np.flatnonzero(failed & fits)
+            owners, merged = merge(words.take(chosen))
+            word, token = np.append(word, chosen[owners]), np.append(token, merged)
         by_word = np.argsort(word, kind="stable")
         return token[by_word], np.searchsorted(word[by_word], np.arange(len(words) + 1))
