@@ -9,7 +9,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
@@ -21,7 +22,7 @@ def escape_pattern(location: str) -> str:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
@@ -41,7 +42,7 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -49,7 +50,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file; empty if it does not exist."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return ""
     with closing(file_system.open(path)) as stream:
@@ -58,6 +59,6 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Set the content of a small file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.create(path, True)) as stream:
         stream.write(text.encode())
