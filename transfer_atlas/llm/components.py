@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.operators.skew import look_up
-from transfer_atlas.runtime import fresh_folder
+from transfer_atlas.sources.scratch import ScratchTables
 
 EDGE = "a long, b long"
 _EDGES_AT_ONCE = 1_000_000
@@ -46,13 +46,6 @@ def _thin(scramble: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield edge_batch(stars(held) ^ scramble)
 
 
-def _written(frame: DataFrame) -> DataFrame:
-    """Store a frame as a table. A checkpoint would compound its size estimate in every pass."""
-    spark = frame.sparkSession
-    frame.write.parquet(folder := fresh_folder(spark))
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` linked to another by edges ``a``, ``b``: the ``label`` of its component.
 
@@ -60,27 +53,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and nodes with one leader become one node. The graph shrinks by a constant factor on average,
     however long its paths are. A label is one of its component's nodes.
     """
-    draws, levels = random.Random(0), []
+    # Passes are stored as tables, since a checkpoint would compound its size estimate in each.
+    draws, levels, scratch = random.Random(0), [], ScratchTables()
     while True:
         scramble = draws.getrandbits(63)
-        edges = _written(edges.distinct().mapInArrow(partial(_thin, scramble), EDGE))
+        edges = scratch.store(edges.distinct().mapInArrow(partial(_thin, scramble), EDGE))
+        scratch.keep_only(edges, *levels)
         if edges.isEmpty():
             break
         first = F.least(F.col("a").bitwiseXOR(scramble), F.col("b").bitwiseXOR(scramble))
-        leaders = _written(
+        leaders = scratch.store(
             edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
             .groupBy("node")
             .agg(F.min("first").bitwiseXOR(scramble).alias("label"), F.count("*").alias("count"))
         )
-        levels.append(leaders.select("node", "label"))
+        levels.append(leaders)
+        leader_of = leaders.drop("count")
         # Each join relabels the first end and then makes it the second.
         for _ in range(2):
-            joined = look_up(edges.toDF("node", "other"), levels[-1], ["node"], loads=leaders)
+            joined = look_up(edges.toDF("node", "other"), leader_of, ["node"], loads=leaders)
             edges = joined.select("other", "label").toDF("a", "b")
         edges = edges.where(F.col("a") != F.col("b"))
 
-    labels = levels.pop() if levels else edges.toDF("node", "label")
+    if not levels:
+        return edges.toDF("node", "label")
+    labels = levels.pop()
     for level in reversed(levels):
-        joined = look_up(level, labels.toDF("label", "final"), ["label"], "left")
-        labels = _written(joined.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
+        finals = labels.drop("count").toDF("label", "final")
+        joined = look_up(level.drop("count"), finals, ["label"], "left")
+        labels = scratch.store(joined.select("node", F.coalesce("final", "label").alias("label")))
+    scratch.keep_only(labels)
+    return labels.drop("count")
