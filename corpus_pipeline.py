@@ -23,7 +23,7 @@ from transfer_atlas.llm.queries import default_tokenizer
 from transfer_atlas.llm.simhash import drop_near_duplicates
 from transfer_atlas.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from transfer_atlas.llm.toxicity import drop_toxic, train_toxicity
-from transfer_atlas.runtime import fresh_folder
+from transfer_atlas.sources.scratch import ScratchTables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +70,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each reading the Parquet table that the last one wrote.
 
     The tables go to a new place in the cluster's shared folder, so losing an executor never sets
-    the job back by more than a stage.
+    the job back by more than a stage. Each is removed once the next is complete, so the job holds
+    two copies of the corpus at most.
     """
-    docs, folder = DOCUMENTS.read(spark, sf_dir), fresh_folder(spark)
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    docs, scratch = DOCUMENTS.read(spark, sf_dir), ScratchTables()
+    for _, stage in STAGES:
+        docs = scratch.store(stage(spark, docs, sf_dir))
+        scratch.keep_only(docs)
     return docs
 
 
