@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.llm.expressions import document_key
+from transfer_atlas.runtime import materialize
+
+# The most keys of dropped rows that are sent to every executor, at about 100 bytes each.
+BROADCAST_VERDICTS = 500_000
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -13,6 +17,30 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is listed, each once even if its row is repeated."""
-    return keyed(docs).dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("row.*")
+def _drop_in_place(rows: DataFrame, keys: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Filter by the keys that have a row too many; only repeats of a chosen row are shuffled."""
+    tally = keys.select("key", F.lit(False).alias("stays")).union(chosen.select("key", F.lit(True)))
+    surplus = materialize(
+        tally.groupBy("key")
+        .agg(F.bool_or("stays").alias("stays"), F.count_if(~F.col("stays")).alias("copies"))
+        .where(~F.col("stays") | (F.col("copies") > 1))
+    )
+    untouched = rows.join(F.broadcast(surplus), "key", "left_anti")
+    repeated = surplus.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    copies = rows.join(F.broadcast(repeated), "key", "left_semi")
+    return untouched.union(copies.dropDuplicates(["key"]))
+
+
+def keep_documents(docs: DataFrame, keys: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is chosen, each once even if its row is repeated.
+
+    Both other tables are stored: ``keys`` has the ``key`` of every row, and ``chosen`` some
+    distinct ones of them. If few rows go, their keys travel to the texts. Otherwise the texts are
+    shuffled once, to meet the chosen keys.
+    """
+    rows = keyed(docs)
+    if keys.count() - chosen.count() <= BROADCAST_VERDICTS:
+        return _drop_in_place(rows, keys, chosen).select("row.*")
+    return rows.dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("row.*")

@@ -80,5 +80,6 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """Exactly one row for each group of equal texts: the one that ``exact_duplicates`` keeps."""
-    root = merge_runs(materialize(digest_runs(docs)), fan_in)
-    return keep_documents(docs, root.select("claim.key"))
+    entries = materialize(digest_runs(docs))
+    chosen = materialize(merge_runs(entries, fan_in).select("claim.key"))
+    return keep_documents(docs, entries.select("claim.key"), chosen)

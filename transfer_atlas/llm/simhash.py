@@ -89,5 +89,6 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row for each component of ``near_duplicates``: the one with the smallest id."""
-    groups = _grouped(_fingerprinted(docs, shingle_words), max_distance)
-    return keep_documents(docs, groups.groupBy("label").agg(F.min("key").alias("key")))
+    rows = materialize(_fingerprinted(docs, shingle_words))
+    firsts = _grouped(rows, max_distance).groupBy("label").agg(F.min("key").alias("key"))
+    return keep_documents(docs, rows, materialize(firsts.select("key")))
