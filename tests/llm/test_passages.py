@@ -95,6 +95,23 @@ def test_a_patchwork_of_earlier_phrases_is_still_found(spark):
     assert rows_of(repeated_passages(docs), *COLUMNS) == [(101, 100, 0, 100, 0, 100, 100)]
 
 
+def test_short_repeats_are_found_though_their_parts_occur_earlier(spark):
+    rows, wanted = [], []
+    for size in range(50, 99):
+        words, first = prose(f"parts {size}", size).split(), 1000 * size + 100
+        rows += [(1000 * size + n, " ".join(words[n : n + 45])) for n in range(size - 44)]
+        rows += [(first + n, f"{prose(first + n, 5 + n)} {' '.join(words)}") for n in (0, 1)]
+        wanted.append((first + 1, first, 6, 6 + size, 5, 5 + size, size))
+    assert rows_of(repeated_passages(corpus(spark, rows)), *COLUMNS) == in_order(wanted)
+
+
+def test_overlapping_repeats_from_one_source_are_both_whole(spark):
+    words = OTHER.split()
+    source = " ".join([*words[:55], prose("apart", 10), *words[35:]])
+    found = repeated_passages(corpus(spark, [(1, source), (2, OTHER)]))
+    assert rows_of(found, *COLUMNS) == [(2, 1, 0, 55, 0, 55, 55), (2, 1, 35, 90, 65, 120, 55)]
+
+
 def test_removal_spares_the_first_copy_and_all_other_text(spark):
     spam, book = "buy now " * 2000, prose("book", 100_000)
     rows = [(1, f"«a» {LONG}."), (3, spam), (5, book), *ODD_ROWS[:-1]]
@@ -124,6 +141,4 @@ def test_the_named_query_covers_the_repeated_windows_and_nothing_false(spark, sm
         assert len(own) >= 50 and found.identity >= 0.8
         covered[found.doc_id].update(range(found.start, found.end))
     assert len(repeated) > 50 and repeated.keys() <= covered.keys()
-    # What may be missed is a short common line that two documents have beside the same passage.
-    missed = sum(len(repeated[doc_id] - covered[doc_id]) for doc_id in repeated)
-    assert missed < 0.001 * sum(map(len, repeated.values()))
+    assert sum(len(repeated[doc_id] - covered[doc_id]) for doc_id in repeated) == 0

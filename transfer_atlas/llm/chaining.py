@@ -128,6 +128,19 @@ def _exact_runs(
     return runs
 
 
+def verbatim(
+    words: np.ndarray, source: np.ndarray, xs: Sequence[int], ys: Sequence[int]
+) -> Iterator[Passage]:
+    """The whole run of equal words around each match, which an alignment trims if two overlap."""
+    x_end = y_end = 0
+    for x, y in zip(xs, ys):
+        if x >= x_end or x - y != x_end - y_end:
+            back = _common_prefix(words[:x][::-1], source[:y][::-1])
+            ahead = _common_prefix(words[x:], source[y:])
+            x_end, y_end = x + ahead, y + ahead
+            yield Passage(x - back, x_end, y - back, y_end, back + ahead)
+
+
 def _blocks(words: np.ndarray, source: np.ndarray, runs: list[Block]) -> Iterator[Block]:
     """The runs, with the equal blocks that lie before, between and after them."""
     limits = [Block(0, 0, 0), *runs, Block(len(words), len(source), 0)]

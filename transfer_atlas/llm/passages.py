@@ -11,8 +11,8 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 their hashes are shuffled.
 
 Short seeds survive edits, but in a patchwork of stock phrases they all lead to other sources. So
-there are also sparse seeds as long as a passage, whose first occurrence is a source for certain:
-a verbatim repeat of twice ``min_words`` is never overlooked.
+every window of ``min_words`` words is a seed too, and its first occurrence a source for certain:
+no word of a verbatim repeat is overlooked.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def _minimisers(codes: np.ndarray, bounds: np.ndarray, k: int, w: int) -> np.nda
 def _seeds(rule: PassageRule, texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     codes = hashes(words.vocabulary)[words.ids]
-    shapes = (rule.seed_words, rule.window), (rule.min_words, rule.min_words)
+    shapes = (rule.seed_words, rule.window), (rule.min_words, 1)
     both = np.concatenate([_minimisers(codes, words.bounds, *shape) for shape in shapes])
     places, hashed = both[np.argsort(both[:, 0])].T
     text = np.searchsorted(words.bounds, places, "right") - 1
@@ -190,7 +190,8 @@ def _excerpts(docs: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFram
 def _aligned(source: dict, own: dict, rule: PassageRule) -> Iterator[chaining.Passage]:
     words = [np.frombuffer(side["codes"], np.uint32) for side in (own, source)]
     xs, ys = ([place - side["offset"] for place in side["places"]] for side in (own, source))
-    for passage in chaining.align(*words, xs, ys, rule.max_gap, rule.min_identity):
+    joined = chaining.align(*words, xs, ys, rule.max_gap, rule.min_identity)
+    for passage in (*joined, *chaining.verbatim(*words, xs, ys)):
         if passage.end - passage.start >= rule.min_words:
             yield passage.shifted(own["offset"], source["offset"])
 
