@@ -1,7 +1,9 @@
 """Repeated passages against planted copies, quadratic chaining and all 50-word windows."""
 
+import random
 import re
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 from hypothesis import given
@@ -16,7 +18,7 @@ from tests.llm.support import (
     texts_in,
     with_clashing_columns,
 )
-from transfer_atlas.llm import chaining, queries
+from transfer_atlas.llm import chaining, passages, queries
 from transfer_atlas.llm.passages import remove_repeated_passages, repeated_passages
 
 SHORT, LONG, OTHER = (prose(seed, size) for seed, size in (("a", 50), ("b", 200), ("c", 90)))
@@ -112,6 +114,41 @@ def test_overlapping_repeats_from_one_source_are_both_whole(spark):
     assert rows_of(found, *COLUMNS) == [(2, 1, 0, 55, 0, 55, 55), (2, 1, 35, 90, 65, 120, 55)]
 
 
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    # The passages and their edits are made up for the test.
+    draw, rows = random.Random(0), []
+    for size, percent in product((50, 55, 60, 75, 100), (20, 15, 10, 5)):
+        count = size * percent // 100
+        even = [(n + 1) * size // (count + 1) for n in range(count)]
+        scattered = [draw.sample(range(1, size - 1), count) for _ in range(4)]
+        for places, replaced in product([even, *scattered], (True, False)):
+            words = prose(f"fuzzy {len(rows)}", size).split()
+            source = [word for n, word in enumerate(words) if replaced or n not in places]
+            copy = ["changed" if n in places else word for n, word in enumerate(words)]
+            for side in (source, copy):
+                n = len(rows)
+                rows.append((n, " ".join([prose(n, 30), *side, prose(f"after {n}", 30)])))
+    found = repeated_passages(corpus(spark, rows)).collect()
+    assert {(p.doc_id, p.source_doc_id) for p in found} == {(n, n - 1) for n, _ in rows[1::2]}
+    assert all(p.end - p.start >= 50 and p.identity >= 0.8 for p in found)
+
+
+@given(st.lists(st.integers(0, 3), min_size=1), st.lists(st.integers(0, 3), min_size=1))
+def test_words_shared_in_order_are_the_longest_common_subsequence(left, right):
+    sides = np.array(left * 30), np.array(right * 30)
+    count = longest_common_subsequence(*sides)
+    assert chaining.share_in_order(*sides, count) and not chaining.share_in_order(*sides, count + 1)
+
+
+def test_passages_do_not_depend_on_the_blocks(spark, small_dir, monkeypatch):
+    wanted = rows_of(queries.shared_passages(spark, small_dir))
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 30_000)
+    assert rows_of(queries.shared_passages(spark, small_dir)) == wanted
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 20)
+    rows = [*ODD_ROWS[:-1], (1, SHORT), (1, f"{SHORT} more"), *[(2, SHORT)] * 2]
+    assert rows_of(repeated_passages(corpus(spark, rows)), *COLUMNS) == [(2, 1, 0, 50, 0, 50, 50)]
+
+
 def test_removal_spares_the_first_copy_and_all_other_text(spark):
     spam, book = "buy now " * 2000, prose("book", 100_000)
     rows = [(1, f"«a» {LONG}."), (3, spam), (5, book), *ODD_ROWS[:-1]]

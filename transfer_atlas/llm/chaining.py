@@ -141,13 +141,15 @@ def verbatim(
             yield Passage(x - back, x_end, y - back, y_end, back + ahead)
 
 
-def _blocks(words: np.ndarray, source: np.ndarray, runs: list[Block]) -> Iterator[Block]:
+def _blocks(
+    words: np.ndarray, source: np.ndarray, runs: list[Block], outer: int = _SHORTEST_OUTER_BLOCK
+) -> Iterator[Block]:
     """The runs, with the equal blocks that lie before, between and after them."""
     limits = [Block(0, 0, 0), *runs, Block(len(words), len(source), 0)]
     for before, after in zip(limits, limits[1:]):
         x, y = before.x + before.size, before.y + before.size
         left, right = words[x : after.x].tolist(), source[y : after.y].tolist()
-        shortest = 1 if before.size and after.size else _SHORTEST_OUTER_BLOCK
+        shortest = 1 if before.size and after.size else outer
         grams = [zip(*(side[shift:] for shift in range(shortest))) for side in (left, right)]
         if not set(grams[0]).isdisjoint(grams[1]):
             for a, b, size in SequenceMatcher(None, left, right, False).get_matching_blocks():
@@ -182,3 +184,69 @@ def align(
                 break
             passages[-2:] = [both]
     return passages
+
+
+def share_in_order(words: np.ndarray, source: np.ndarray, count: int) -> bool:
+    """Whether two sequences have a common subsequence of ``count`` words, by bit vectors."""
+    # The vectors grow with the square of the length, so the search stops as early as it can.
+    size = 256
+    while True:
+        places, head = {}, source[:size].tolist()
+        for place, word in enumerate(head):
+            places[word] = places.get(word, 0) | 1 << place
+        unmatched = everywhere = (1 << len(head)) - 1
+        for equal in filter(None, map(places.get, words[:size].tolist())):
+            taken = unmatched & equal
+            unmatched = (unmatched + taken | unmatched - taken) & everywhere
+        if len(head) - unmatched.bit_count() >= count:
+            return True
+        if size >= max(len(words), len(source)):
+            return False
+        size *= 2
+
+
+def _widest(
+    blocks: list[Block], max_gap: int, min_identity: float, min_words: int
+) -> Iterator[Passage]:
+    """From each block that no such passage has yet, the longest range of blocks that is one."""
+    x, y, size = np.array(blocks, np.int64).reshape(-1, 3).T
+    x_end, y_end, total = x + size, y + size, np.cumsum(size)
+    gaps = np.maximum(x[1:] - x_end[:-1], y[1:] - y_end[:-1])
+    stretch = np.append(0, np.cumsum(gaps > max_gap))[: len(x)]
+    limits, reach = np.searchsorted(stretch, stretch, "right"), 0
+    for first in np.flatnonzero(x_end[limits - 1] - x >= min_words):
+        if first < reach:
+            continue
+        rest = slice(first, limits[first])
+        matched, length = total[rest] - total[first] + size[first], x_end[rest] - x[first]
+        identity = matched / np.maximum(length, y_end[rest] - y[first])
+        for step in np.flatnonzero((identity >= min_identity) & (length >= min_words))[-1:]:
+            last, reach = first + step, first + step + 1
+            yield Passage(*map(int, (x[first], x_end[last], y[first], y_end[last], matched[step])))
+
+
+def long_passages(
+    words: np.ndarray,
+    source: np.ndarray,
+    xs: Sequence[int],
+    ys: Sequence[int],
+    max_gap: int,
+    min_identity: float,
+    min_words: int,
+) -> list[Passage]:
+    """The passages of ``min_words`` or more along a chain, some of which may contain others.
+
+    Joining block by block misses a passage that reaches its identity only as a whole, or its length
+    only with short blocks at its ends. So if a match is left over, all ranges of blocks are tried.
+    """
+    joined = align(words, source, xs, ys, max_gap, min_identity)
+    found = [p for p in (*joined, *verbatim(words, source, xs, ys)) if p.end - p.start >= min_words]
+    left_over = np.zeros(len(words), bool)
+    left_over[list(xs)] = True
+    for passage in found:
+        left_over[passage.start : passage.end] = False
+    if left_over.any():
+        blocks = list(_blocks(words, source, _exact_runs(words, source, xs, ys), outer=1))
+        widest = _widest(blocks, max_gap, min_identity, min_words)
+        found += (passage for passage in widest if left_over[passage.start : passage.end].any())
+    return found

@@ -1,7 +1,7 @@
 """Passages that documents repeat from earlier ones, word for word or with small edits.
 
-1. Seeds: of every w consecutive k-mers of words, the one with the smallest hash. Two texts that
-   share k + w - 1 words in a row are sure to share a seed.
+1. Seeds: every k-mer of words, with k so small that the edits a passage may have cannot break them
+   all. For 50 words at identity 0.8, k is 4.
 2. Each seed is joined to its first occurrence in the corpus and to no other, so a passage in n
    documents gives n - 1 comparisons.
 3. The matches of a document and a source are chained in order (``chaining``).
@@ -11,12 +11,14 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 their hashes are shuffled.
 
 Short seeds survive edits, but in a patchwork of stock phrases they all lead to other sources. So
-every window of ``min_words`` words is a seed too, and its first occurrence a source for certain:
-no word of a verbatim repeat is overlooked.
+every 2k words are a seed too, and every ``min_words`` words, whose first occurrence is a source for
+certain: no word of a verbatim repeat is overlooked. An edited copy needs one seed that first occurs
+in its source.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,33 +27,24 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfer_atlas.llm import chaining
-from transfer_atlas.llm.arrays import (
-    bounds_of,
-    lists,
-    mix,
-    owners_of,
-    records,
-    run_bounds,
-    utf8_bytes,
-)
+from transfer_atlas.llm.arrays import bounds_of, owners_of, run_bounds, utf8_bytes
 from transfer_atlas.llm.batches import over_texts, whole_groups
 from transfer_atlas.llm.expressions import whole_text
+from transfer_atlas.llm.seeds import Matches, map_matches
 from transfer_atlas.llm.words import hashes, split_words
-from transfer_atlas.operators.skew import look_up, split_join
+from transfer_atlas.operators.skew import split_join
 from transfer_atlas.runtime import materialize
 
 # A text is named by its id and a hash, which separates different texts filed under one id.
 _TEXT, _SOURCE = ["doc_id", "version"], ["source_doc_id", "source_version"]
 _FOUND = [*_TEXT, "source_doc_id", *chaining.Passage._fields]
 _PAIR = "doc_id long, version int, source_doc_id long, source_version int"
-# Any odd base makes the k-mers' polynomial hash a difference of prefix sums.
-_BASE = 0x9E3779B97F4A7C15
-_WINDOWS_AT_ONCE = 2048
+# The text whose seeds a task holds at once, on average.
+BLOCK_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -59,55 +52,36 @@ class PassageRule:
     """What counts as a repeated passage, and how it is sought.
 
     A passage has ``min_words`` words or more, of which ``min_identity`` match its source, and no
-    gap of more than ``max_gap`` words. Short seeds have ``seed_words`` words and there is one in
-    every ``window`` places. The seeds of a chain lie ``max_step`` words apart at most.
+    gap of more than ``max_gap`` words. The seeds of a chain lie ``max_step`` words apart at most.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 20
-    seed_words: int = 8
-    window: int = 20
     max_step: int = 100
 
     def __post_init__(self) -> None:
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("seeds this long and sparse could miss a passage of min_words")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("min_words must be positive, and min_identity above 0 and at most 1")
 
+    def least_matched(self, words: int) -> int:
+        """How many words match in a passage of this length, at least."""
+        return math.ceil(round(words * self.min_identity, 9))
 
-def _named() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("version")]
-
-
-def _minimisers(codes: np.ndarray, bounds: np.ndarray, k: int, w: int) -> np.ndarray:
-    """Rows of (place, hash) for the least of every ``w`` consecutive k-mers of each text."""
-    padded = np.append(codes, np.zeros(k + w, np.uint64))
-    powers, inverse_powers = (
-        np.cumprod(np.full(len(padded), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
-    sums = np.append(np.uint64(0), np.cumsum(padded * inverse_powers))
-    kmers = mix((sums[k:] - sums[:-k]) * powers[: len(sums) - k])
+    def sure_seeds(self) -> tuple[int, int]:
+        """The longest k-mers that survive in every passage, and how many of them at least.
 
-    text = owners_of(bounds)
-    starts = np.flatnonzero(np.arange(len(text)) + k + w - 1 <= bounds[1:][text])
-    windows = sliding_window_view(kmers, w)
-    pieces = np.array_split(starts, len(starts) // _WINDOWS_AT_ONCE + 1)
-    places = np.concatenate([piece + windows[piece].argmin(axis=1) for piece in pieces])
-    # In periodic text one k-mer wins at ever new places; once per window is enough.
-    stretch = (places - bounds[text[places]]) // w
-    places = places[run_bounds(kmers[places], text[places], stretch)[:-1]]
-    return np.column_stack([places, kmers[places].view(np.int64)])
+        Each replaced, inserted or deleted word starts one more run of matched words at most. A
+        passage of twice ``min_words`` or more has a shorter part that is edited no more heavily.
+        """
+        lengths = range(self.min_words, 2 * self.min_words)
+        worst = [(self.least_matched(n), n - self.least_matched(n) + 1) for n in lengths]
+        k = min(math.ceil(matched / runs) for matched, runs in worst)
+        return k, min(matched - (k - 1) * runs for matched, runs in worst)
 
 
-def _seeds(rule: PassageRule, texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    codes = hashes(words.vocabulary)[words.ids]
-    shapes = (rule.seed_words, rule.window), (rule.min_words, 1)
-    both = np.concatenate([_minimisers(codes, words.bounds, *shape) for shape in shapes])
-    places, hashed = both[np.argsort(both[:, 0])].T
-    text = np.searchsorted(words.bounds, places, "right") - 1
-    seeds = records(seed=hashed, x=(places - words.bounds[text]).astype(np.int32))
-    return lists(text, seeds, len(texts))
+def _named() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("version")]
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
@@ -118,46 +92,50 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
 
-def _matches(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Seeds at word ``x`` of a text that first occur at word ``y`` of an earlier document."""
-    found = over_texts(partial(_seeds, rule), "array<struct<seed long, x int>>")
-    seeds = docs.select(*_named(), "text").select(*_TEXT, F.inline(found))
-    shared = materialize(
-        seeds.groupBy("seed")
-        .agg(
-            F.min(F.struct(*_TEXT, "x")).alias("first"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("count"),
-        )
-        .where(F.col("first.doc_id") < F.col("last_id"))
-    )
-    firsts = shared.select("seed", "first.*").toDF("seed", *_SOURCE, "y")
-    # Where a long seed starts with a short one, its source is the later and the better match.
-    return (
-        look_up(seeds, firsts, ["seed"], loads=shared)
-        .where(F.col("source_doc_id") < F.col("doc_id"))
-        .groupBy(*_TEXT, "x")
-        .agg(F.max(F.struct(*_SOURCE, "y")).alias("source"))
-        .select(*_TEXT, "x", "source.*")
-    )
-
-
-def _chain(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pair = [*_TEXT, *_SOURCE]
-    for batch in whole_groups(batches, pair):
-        xs, ys = batch["x"].to_pylist(), batch["y"].to_pylist()
-        rows, sizes = [], []
-        for low, high in pairwise(run_bounds(*(batch[c].to_numpy() for c in pair)).tolist()):
-            for chain in chaining.chains(xs[low:high], ys[low:high], rule.max_step):
-                rows += (low + match for match in chain)
-                sizes.append(len(chain))
-        chained, bounds = batch.take(rows), bounds_of(sizes).astype(np.int32)
-        places = [pa.ListArray.from_arrays(bounds, chained[axis]) for axis in ("x", "y")]
-        heads = chained.select(pair).take(bounds[:-1])
-        yield pa.record_batch([*heads.columns, *places], [*pair, "xs", "ys"])
-
-
-def _excerpts(docs: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFrame:
+def _crowded(matches: Matches, rule: PassageRule) -> Matches:
+    """The matches that lie as close to others, of whatever source, as some in any passage must."""
+    others, n = rule.sure_seeds()[1] - 1, len(matches.x)
+    text = owners_of(run_bounds(matches.doc_id, matches.version))
+    low, high = np.arange(n - others), np.arange(others, n)
+    close = (text[low] == text[high]) & (matches.x[high] - matches.x[low] < 2 * rule.min_words)
+    # A passage may go on more sparsely, so whatever a chain can reach from there stays too.
+    apart = np.diff(matches.x, prepend=0) > rule.max_step
+    stretch = owners_of(run_bounds(text, np.cumsum(apart)))
+    return matches.take(np.isin(stretch, stretch[low[close]]))
+
+
+def _ends_of_runs(*keys: np.ndarray) -> np.ndarray:
+    bounds, ends = run_bounds(*keys), np.zeros(len(keys[0]), bool)
+    ends[bounds[:-1]] = ends[bounds[1:] - 1] = True
+    return ends
+
+
+def _anchors(matches: Matches, rule: PassageRule) -> Matches:
+    """Enough matches to restore the rest, since alignment grows each while the words agree."""
+    stride = max(min(rule.min_words, rule.max_step) // 2, 1)
+    row = np.arange(len(matches.x))
+    ends = _ends_of_runs(*matches.pair, matches.size, matches.x - row, matches.y - row)
+    kept = matches.take(ends | (matches.y % stride == 0))
+    # In periodic text one seed matches at ever new places; the outer two of a stretch span them.
+    kept = kept.take(np.lexsort([kept.x, kept.y, kept.size, *kept.pair]))
+    return kept.take(_ends_of_runs(*kept.pair, kept.size, kept.y, kept.x // kept.size))
+
+
+def _chain(rule: PassageRule, matches: Matches) -> pa.Table:
+    anchors = _anchors(_crowded(matches, rule), rule)
+    anchors = anchors.take(np.lexsort([anchors.x, *anchors.pair]))
+    xs, ys = anchors.x.tolist(), anchors.y.tolist()
+    rows, sizes = [], []
+    for low, high in pairwise(run_bounds(*anchors.pair).tolist()):
+        for chain in chaining.chains(xs[low:high], ys[low:high], rule.max_step):
+            rows += (low + match for match in chain)
+            sizes.append(len(chain))
+    chained, bounds = anchors.take(np.array(rows, np.int64)), bounds_of(sizes).astype(np.int32)
+    places = [pa.ListArray.from_arrays(bounds, axis) for axis in (chained.x, chained.y)]
+    return pa.table([*chained.take(bounds[:-1]).pair, *places], [*_TEXT, *_SOURCE, "xs", "ys"])
+
+
+def _excerpts(coded: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFrame:
     """For each ``side`` of each chain, in order: its matches and the words around them."""
 
     def side(names: list[str], places: str) -> Column:
@@ -169,7 +147,6 @@ def _excerpts(docs: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFram
         F.struct(*_TEXT, F.col("xs")[0].alias("x")).alias("chain"),
         F.inline(F.array(side(_TEXT, "xs"), side(_SOURCE, "ys"))),
     )
-    coded = docs.select(*_named(), over_texts(_word_codes, "binary").alias("codes"))
     margin = rule.min_words + rule.max_gap
     offset = F.greatest(F.col("places")[0] - margin, F.lit(0))
     end = F.element_at("places", -1) + rule.min_words + margin
@@ -190,10 +167,11 @@ def _excerpts(docs: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFram
 def _aligned(source: dict, own: dict, rule: PassageRule) -> Iterator[chaining.Passage]:
     words = [np.frombuffer(side["codes"], np.uint32) for side in (own, source)]
     xs, ys = ([place - side["offset"] for place in side["places"]] for side in (own, source))
-    joined = chaining.align(*words, xs, ys, rule.max_gap, rule.min_identity)
-    for passage in (*joined, *chaining.verbatim(*words, xs, ys)):
-        if passage.end - passage.start >= rule.min_words:
-            yield passage.shifted(own["offset"], source["offset"])
+    if not chaining.share_in_order(*words, rule.least_matched(rule.min_words)):
+        return
+    limits = rule.max_gap, rule.min_identity, rule.min_words
+    for passage in chaining.long_passages(*words, xs, ys, *limits):
+        yield passage.shifted(own["offset"], source["offset"])
 
 
 def _align(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,14 +195,16 @@ def _align(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    coded = docs.select(*_named(), over_texts(_word_codes, "binary").alias("codes"))
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    k, _ = rule.sure_seeds()
+    seed_sizes = sorted({k, min(2 * k, rule.min_words), rule.min_words})
+    chained = f"{_PAIR}, xs array<int>, ys array<int>"
     chains = materialize(
-        _matches(docs, rule)
-        .repartition(*_TEXT, *_SOURCE)
-        .sortWithinPartitions(*_TEXT, *_SOURCE, "x")
-        .mapInArrow(partial(_chain, rule), f"{_PAIR}, xs array<int>, ys array<int>")
+        map_matches(coded, seed_sizes, size // BLOCK_BYTES + 1, partial(_chain, rule), chained)
     )
     schema = ", ".join(f"{name} long" for name in _FOUND)
-    return _excerpts(docs, chains, rule).mapInArrow(partial(_align, rule), schema)
+    return _excerpts(coded, chains, rule).mapInArrow(partial(_align, rule), schema)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
