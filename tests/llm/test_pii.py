@@ -70,23 +70,25 @@ def brute_force(texts, min_texts=1):
     words = [list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)) for text in texts]
     with_term = Counter(term for row in words for term in {word[0].lower() for word in row})
     with_entity = Counter(e for row in found for e in {(kind, value) for kind, *_, value in row})
-    near, seen_in = [], defaultdict(list)
+    near, together, seen_in = set(), [], defaultdict(list)
     for text, spans, row in zip(texts, found, words):
-        pairs = {
+        near |= {
             ((kind, value), word[0].lower())
             for kind, start, end, value in spans
             for word in row
             if start - 100 <= word.start() and word.end() <= end + 100
         }
-        near.append(pairs)
+        pairs = {((kind, value), word[0].lower()) for kind, *_, value in spans for word in row}
+        together.append(pairs)
         for pair in pairs:
             seen_in[pair].append(text)
-    for spans, row, pairs in zip(found, words, near):
+    for spans, row, pairs in zip(found, words, together):
         risky = set()
         for entity, term in pairs:
             information = math.log(len(texts) / with_entity[entity])
             pmi = information + math.log(len(seen_in[entity, term]) / with_term[term])
-            if len(set(seen_in[entity, term])) >= min_texts and pmi >= 0.9 * information > 0:
+            needed = min_texts if (entity, term) in near else max(min_texts, 2)
+            if len(set(seen_in[entity, term])) >= needed and pmi >= 0.9 * information > 0:
                 risky.add(term)
         terms = [
             ("term", *word.span())
@@ -137,6 +139,19 @@ def test_revealing_terms_are_generalised_or_removed(spark, as_if_large):
     ]
 
 
+def test_a_name_far_from_its_address_is_counted_and_masked(spark):
+    # The letters are made up for the test.
+    letters = [
+        *(f"Ondulina {FAR} {n} a@example.org" for n in range(2)),
+        *(f"Brevaldo {FAR} {n} b@example.org" for n in range(9)),
+        f"{FAR} Brevaldo b@example.org",
+    ]
+    others = [f"{FAR} {n}" for n in range(100)]
+    got = sanitise(corpus(spark, enumerate([*letters, *others]))).orderBy("doc_id").collect()
+    terms = [[row.text[s.start : s.end] for s in row.spans if s.kind == "term"] for row in got]
+    assert terms == [["Ondulina"]] * 2 + [["Brevaldo"]] * 10 + [[]] * 100
+
+
 def test_a_long_list_of_people_is_sanitised_whole(spark):
     directory = "".join(f"Nome{n}x: box{n}@example.org\n" for n in range(20_000))
     result = sanitise(corpus(spark, [(1, directory), (2, "nominal example")])).where("doc_id = 1")

@@ -32,11 +32,13 @@ SPAN_FIELDS = ("kind", "start", "end", "mask")
 class DisclosureRule:
     """When a term gives an entity away.
 
-    The two co-occur if the term lies within ``context`` code points of a mention. That must happen
-    in ``min_texts`` different texts, and disclose ``max_disclosure`` of the entity or more. A term
-    is generalised to its first ``stem`` letters, or to its first half if that is shorter.
+    The two co-occur in every document that has both, and the term must disclose ``max_disclosure``
+    of the entity or more. They must share ``min_texts`` different texts. A term is generalised to
+    its first ``stem`` letters, or to its first half if that is shorter.
 
     One text is enough by default, since a name seen only once, beside an address, singles it out.
+    The term must then lie within ``context`` code points of a mention, because the counts of a
+    single text cannot tell a name from any other rare word in it.
     """
 
     context: int = 100
@@ -77,7 +79,7 @@ def _exposed(rows: DataFrame) -> DataFrame:
 
 
 def _contexts(exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """The ``key``, ``entity`` and ``form`` of each distinct term near an entity in a row."""
+    """The ``text_hash``, ``entity`` and ``form`` of each distinct term near an entity in a row."""
 
     def pairs(wide: Column, mention: Column) -> Column:
         start = F.greatest(mention["start"] - rule.context - 1, F.lit(0))
@@ -93,47 +95,99 @@ def _contexts(exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
         return let(entity, lambda e: F.transform(terms, lambda term: F.concat_ws(" ", e, term)))
 
     near = let(
-        _widened(whole_text("row.text")),
+        _widened(whole_text()),
         lambda wide: F.flatten(F.transform("mentions", lambda mention: pairs(wide, mention))),
     )
     # Pairs are strings because array_distinct takes quadratic time on structs.
     pair = F.split("pair", " ")
     return (
-        exposed.select("key", F.explode(F.array_distinct(near)).alias("pair"))
-        .select("key", pair[0].cast("long").alias("entity"), pair[1].alias("term"))
-        .select("key", "entity", _forms(rule))
+        exposed.select("text_hash", F.explode(F.array_distinct(near)).alias("pair"))
+        .select("text_hash", pair[0].cast("long").alias("entity"), pair[1].alias("term"))
+        .select("text_hash", "entity", _forms(rule))
     )
 
 
-def _revealing(
-    docs: DataFrame, exposed: DataFrame, contexts: DataFrame, rule: DisclosureRule
-) -> DataFrame:
-    """The pairs of ``entity`` and ``form`` whose disclosure reaches the threshold."""
-    forms = (
-        docs.select(F.explode(F.array_distinct(_terms(whole_text()))).alias("term"))
-        .groupBy("term")
-        .count()
-        .select(_forms(rule), "count")
-        .groupBy("form")
-        .agg(F.sum("count").alias("with_form"))
+def _discloses(with_both: Column, with_entity: Column, n_docs: int, rule: DisclosureRule) -> Column:
+    """Whether these counts and ``with_form`` reach the threshold."""
+    information = F.log(F.lit(n_docs) / with_entity)
+    mutual_information = information + F.log(with_both / F.col("with_form"))
+    return F.try_divide(mutual_information, information) >= rule.max_disclosure
+
+
+def _suspects(docs: DataFrame, exposed: DataFrame, n_docs: int, rule: DisclosureRule) -> DataFrame:
+    """Per exposed ``text_hash``, the ``count`` and ``with_form`` of each ``form`` that may tell.
+
+    A form cannot if it would fall short even with all its exposed uses beside the rarest entity.
+    """
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        forms = rows.groupBy("term").count().select(_forms(rule), "count")
+        return forms.groupBy("form").agg(F.sum("count").alias(name))
+
+    terms = F.explode(F.array_distinct(_terms(whole_text()))).alias("term")
+    used = exposed.select("text_hash", terms)
+    loads = materialize(totals(used, "count"))
+    telling = materialize(
+        loads.join(totals(docs.select(terms), "with_form"), "form")
+        .where(_discloses(F.col("count"), F.lit(1), n_docs, rule))
+        .drop("count")
     )
+    found = look_up(used.select("text_hash", _forms(rule)), telling, ["form"], loads=loads)
+    return materialize(found.groupBy("text_hash", "form", "with_form").count())
+
+
+def _meetings(exposed: DataFrame, suspects: DataFrame, rule: DisclosureRule) -> DataFrame:
+    """The suspects with each ``entity`` that they meet in a text, and the texts ``needed``."""
     mentioned = F.transform("mentions", lambda m: F.xxhash64(m["kind"], m["value"]))
-    entities = (
-        exposed.select(F.explode(F.array_distinct(mentioned)).alias("entity"))
-        .groupBy("entity")
-        .agg(F.count("*").alias("with_entity"))
-        .where(F.col("with_entity") >= rule.min_texts)
+    mentions = materialize(
+        exposed.select("text_hash", F.explode(F.array_distinct(mentioned)).alias("entity"))
+        .groupBy("text_hash", "entity")
+        .count()
     )
-    pairs = materialize(
-        contexts.groupBy("entity", "form")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("key.text_hash").alias("texts"))
-        .where(F.col("texts") >= rule.min_texts)
+    entities = materialize(
+        mentions.groupBy("entity").agg(
+            F.sum("count").alias("with_entity"),
+            F.count("*").alias("texts"),
+            F.bit_xor("text_hash").alias("text_set"),
+        )
+    )
+    near = (
+        _contexts(exposed, rule)
+        .groupBy("text_hash", "form")
+        .agg(F.collect_set("entity").alias("entities"))
+        .join(suspects, ["text_hash", "form"])
+        .select(*suspects.columns, F.explode("entities").alias("entity"))
+    )
+    beside = look_up(materialize(near), entities.select("entity", "with_entity"), ["entity"])
+    # Entities of the same texts count alike and act as one, or editions of a directory would pair
+    # every address with every name.
+    several = max(rule.min_texts, 2)
+    anywhere = (
+        look_up(mentions, entities.where(F.col("texts") >= several), ["entity"])
+        .select("text_hash", F.col("text_set").alias("entity"), "with_entity")
+        .distinct()
+        .join(suspects, "text_hash")
+        .withColumn("needed", F.lit(several))
+    )
+    return materialize(beside.withColumn("needed", F.lit(rule.min_texts)).unionByName(anywhere))
+
+
+def _risky(docs: DataFrame, exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
+    """Per ``text_hash``, the sorted ``risky`` forms, which disclose one of the text's entities."""
+    n_docs = docs.count()
+    meetings = _meetings(exposed, _suspects(docs, exposed, n_docs, rule), rule)
+    revealing = materialize(
+        meetings.groupBy("entity", "form", "with_entity", "with_form", "needed")
+        .agg(F.sum("count").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= F.col("needed"))
+        .where(_discloses(F.col("with_both"), F.col("with_entity"), n_docs, rule))
+        .select("entity", "form")
+    )
+    return (
+        look_up(meetings, revealing, ["entity", "form"])
+        .groupBy("text_hash")
+        .agg(F.sort_array(F.collect_set("form")).alias("risky"))
     )
-    counted = split_join(look_up(pairs, materialize(entities), ["entity"]), forms, ["form"])
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
-    disclosure = F.try_divide(mutual_information, information)
-    return counted.where(disclosure >= rule.max_disclosure).select("entity", "form")
 
 
 def _with_term_spans(text: Column, rule: DisclosureRule) -> Column:
@@ -200,17 +254,12 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
     ``min_texts``. Ids may be null. An entity that is in every document has nothing to disclose.
     """
     rows, text = keyed(docs), whole_text("row.text")
-    exposed = _exposed(rows)
-    contexts = materialize(_contexts(exposed, rule))
-    revealing = materialize(_revealing(docs, exposed, contexts, rule))
-    risky = (
-        look_up(contexts, revealing, ["entity", "form"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("form")).alias("risky"))
-    )
+    exposed = _exposed(rows).select("key.text_hash", "row", "mentions")
+    # Flat columns, or Spark carries the whole text along with every term that it explodes.
+    risky = _risky(docs, exposed.select("text_hash", "row.text", "mentions"), rule)
     spans = F.transform("found", lambda span: F.struct(*(span[f].alias(f) for f in SPAN_FIELDS)))
     changed = (
-        split_join(exposed, risky, ["key"], "left")
+        split_join(exposed, risky, ["text_hash"], "left")
         .select("row", _with_term_spans(text, rule).alias("found"))
         .select("row", spans.alias("spans"), _masked(text, F.col("found")).alias("sanitised"))
     )
