@@ -83,6 +83,18 @@ def test_the_model_keeps_to_its_size_and_still_identifies(spark, tiny_dir):
     assert identify_languages(docs, model).where("lang = lang_pred").count() > 0.9 * docs.count()
 
 
+@pytest.mark.parametrize("max_entries", [0, 240])
+def test_features_beyond_the_broadcast_still_count(spark, model, as_if_large, max_entries):
+    texts = ["weather", "lição lição the", "κόσμε", "κόσμε", "thinking oração", "ght", "zq", "12"]
+    docs = with_clashing_columns(corpus(spark, [*enumerate(texts), *ODD_ROWS[:-1]]))
+    small = train_languages(corpus(spark, TRAINING, LABELLED), max_entries=max_entries)
+    got, wanted = identify_languages(docs, small), identify_languages(docs, model)
+    assert got.columns == wanted.columns
+    got, wanted = (rows_of(rows, "doc_id", "text", "lang_pred", "score") for rows in (got, wanted))
+    assert [row[:3] for row in got] == [row[:3] for row in wanted]
+    assert [row[3] for row in got] == pytest.approx([row[3] for row in wanted], abs=1e-6)
+
+
 def test_held_out_documents_are_identified_well(spark, small_dir):
     predicted = queries.document_languages(spark, small_dir).where("held_out").toPandas()
     judged = predicted.merge(DOCUMENTS.read(spark, small_dir).toPandas())

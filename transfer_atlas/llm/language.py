@@ -3,25 +3,29 @@
 A word that some language knows is scored by its log frequency in each. Any other word is scored
 by the mean over its longest n-grams that some language knows, shorter ones being tried only when
 no longer one is known. A text goes to the language with the best mean over all its words.
+
+The commonest features are broadcast. If there are more, the words that those leave open are joined
+to a table of all features, so the size of the broadcast changes the cost and not the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.llm.arrays import (
     code_points,
     expand_ranges,
     find_sorted,
+    lists,
     mix,
     owners_of,
     records,
@@ -29,9 +33,9 @@ from transfer_atlas.llm.arrays import (
     utf8_bytes,
 )
 from transfer_atlas.llm.batches import over_texts, text_chunks
-from transfer_atlas.llm.expressions import whole_text
-from transfer_atlas.llm.words import LETTERS, fold, hashes, split_words
-from transfer_atlas.operators.skew import look_up
+from transfer_atlas.llm.expressions import let, whole_text
+from transfer_atlas.llm.words import LETTERS, Words, fold, hashes, split_words
+from transfer_atlas.operators.skew import look_up, split_join
 from transfer_atlas.runtime import materialize
 
 UNDETERMINED = "und"
@@ -68,10 +72,15 @@ class Frequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages from most to least training text; frequencies of words, 1-grams, 2-grams, ..."""
+    """Languages from most to least training text; frequencies of words, 1-grams, 2-grams, ...
+
+    ``orders`` has a feature for all its languages or for none. If it lacks any, ``table`` has every
+    ``order`` and ``feature``, with its ``gains`` by the number of the language.
+    """
 
     languages: list[str]
     orders: list[Frequencies]
+    table: DataFrame | None = None
 
 
 def _grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,33 +132,50 @@ def _count_features(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             ).to_batches()
 
 
-def _cut_offs(counts: DataFrame, max_entries: int) -> DataFrame:
-    """Per language and order: the ``total`` count, and the ``least`` count that still fits.
+def _cut_offs(features: DataFrame, share: int) -> DataFrame:
+    """Per order: the ``least`` count that fits in ``share`` entries, and whether ``all_fit``.
 
-    Each gets an equal share of the entries. The window sees one row per distinct count, of which
-    n occurrences allow about the square root of 2n.
+    The window sees one row per distinct count, of which n occurrences allow about the square root
+    of 2n.
     """
-    histogram = materialize(counts.groupBy("lang", "order", "count").agg(F.count("*").alias("n")))
-    share = max_entries // max(histogram.select("lang", "order").distinct().count(), 1)
-    commoner = F.sum("n").over(Window.partitionBy("lang", "order").orderBy(F.desc("count")))
+    histogram = features.groupBy("order", "count").agg(F.sum(F.size("entries")).alias("n"))
+    commoner = F.sum("n").over(Window.partitionBy("order").orderBy(F.desc("count")))
     return (
         histogram.withColumn("fits", commoner <= share)
-        .groupBy("lang", "order")
+        .groupBy("order")
         .agg(
-            F.sum(F.col("count") * F.col("n")).alias("total"),
             F.min(F.when(F.col("fits"), F.col("count"))).alias("least"),
+            F.bool_and("fits").alias("all_fit"),
         )
     )
 
 
-def _frequencies(entries: pa.Table, languages: pa.Array) -> Frequencies:
+def _with_gains(features: DataFrame, n_orders: int) -> tuple[list[str], DataFrame]:
+    """The languages from most to least text, and the features with ``gains`` for ``entries``."""
+    sums = features.select("order", F.inline("entries")).groupBy("lang", "order").sum("count")
+    by_language = {}
+    for language, order, total in sums.collect():
+        by_language.setdefault(language, [1] * n_orders)[order] = total
+    languages = sorted(by_language, key=lambda language: (-max(by_language[language]), language))
+    totals = np.array([by_language[language] for language in languages]).reshape(-1, n_orders)
+    scales = F.lit((totals.max(axis=0, initial=1) / _UNSEEN_COUNT / totals).ravel())
+
+    def gain(entry: Column) -> Column:
+        place = F.array_position(F.lit(languages).cast("array<string>"), entry["lang"])
+        number = (place - 1).cast("int")
+        scale = scales[number * n_orders + F.col("order")]
+        return F.struct(number, F.log(entry["count"] * scale).cast("float"))
+
+    gains = F.map_from_entries(F.transform("entries", gain))
+    return languages, features.withColumn("gains", gains).drop("entries")
+
+
+def _frequencies(entries: pa.Table) -> Frequencies:
     features = entries["feature"].to_numpy().view(np.uint64)
-    by_hash, totals = np.argsort(features), entries["total"].to_numpy()
-    unseen = _UNSEEN_COUNT / totals.max(initial=1)
-    gains = np.log(entries["count"].to_numpy() / totals / unseen).astype(np.float32)
+    by_hash = np.argsort(features)
     bounds = run_bounds(features[by_hash]).astype(np.int32)
-    language = pc.index_in(entries["lang"], languages).to_numpy()
-    return Frequencies(features[by_hash][bounds[:-1]], bounds, language[by_hash], gains[by_hash])
+    languages, gains = (entries[name].to_numpy()[by_hash] for name in ("language", "gain"))
+    return Frequencies(features[by_hash][bounds[:-1]], bounds, languages, gains)
 
 
 def train_languages(
@@ -157,12 +183,12 @@ def train_languages(
 ) -> LanguageModel:
     """Count the words of all rows with a ``lang``, and from those the n-grams.
 
-    Frequencies are relative to all that was counted, repeated rows included. The model travels to
-    every task, so it holds only the commonest features of each language and order, ``max_entries``
-    in all; a rarer word is scored by its n-grams. A language without any word is not learnt.
+    Frequencies are relative to all that was counted, repeated rows included. The commonest features
+    of each order, ``max_entries`` in all, travel to every task; the others stay in a stored table
+    of this session. A language without any word is not learnt.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    counts = materialize(
+    features = materialize(
         labelled.mapInArrow(_count_words, "lang string, word string, count long")
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
@@ -172,15 +198,24 @@ def train_languages(
         )
         .groupBy("lang", "order", "feature")
         .agg(F.sum("count").alias("count"))
+        .groupBy("order", "feature")
+        .agg(
+            F.sum("count").alias("count"),
+            F.collect_list(F.struct("lang", "count")).alias("entries"),
+        )
     )
-    ranked = look_up(counts, materialize(_cut_offs(counts, max_entries)), ["lang", "order"])
-    entries = ranked.where(F.col("count") >= F.col("least")).drop("least").toArrow()
-    sizes = entries.group_by("lang").aggregate([("total", "max")])
-    languages = sizes.sort_by([("total_max", "descending"), ("lang", "ascending")])["lang"]
-    orders = (entries.filter(pc.field("order") == order) for order in range(longest_gram + 1))
-    return LanguageModel(
-        languages.to_pylist(), [_frequencies(part, languages.combine_chunks()) for part in orders]
+    n_orders = longest_gram + 1
+    languages, table = _with_gains(features, n_orders)
+    cut_offs = materialize(_cut_offs(features, max_entries // n_orders))
+    entries = (
+        look_up(table, cut_offs, ["order"])
+        .where(F.col("count") >= F.col("least"))
+        .select("order", "feature", F.explode("gains").alias("language", "gain"))
+        .toArrow()
     )
+    orders = [_frequencies(entries.filter(pc.field("order") == order)) for order in range(n_orders)]
+    complete = cut_offs.where(~F.col("all_fit")).isEmpty()
+    return LanguageModel(languages, orders, None if complete else table.drop("count"))
 
 
 def word_gains(model: LanguageModel, words: pa.Array) -> np.ndarray:
@@ -195,10 +230,15 @@ def word_gains(model: LanguageModel, words: pa.Array) -> np.ndarray:
     return np.nan_to_num(gains)
 
 
+def _text_totals(words: Words, gains: np.ndarray) -> np.ndarray:
+    text, n_texts = owners_of(words.bounds), len(words.bounds) - 1
+    sums = [np.bincount(text, gain[words.ids], n_texts) for gain in gains.T]
+    return np.column_stack(sums).astype(np.float64)
+
+
 def _identify(shared: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array:
     model, words = shared.value, split_words(fold(texts), LETTERS)
-    gains, text = word_gains(model, words.vocabulary), owners_of(words.bounds)
-    totals = np.column_stack([np.bincount(text, gain[words.ids], len(texts)) for gain in gains.T])
+    totals = _text_totals(words, word_gains(model, words.vocabulary))
     # Words are far from independent, so confidence grows only with the root of their number.
     evidence = totals / np.sqrt(np.diff(words.bounds).clip(min=1))[:, None]
     confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
@@ -210,6 +250,115 @@ def _identify(shared: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array:
     )
 
 
+def _score_common(shared: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array:
+    """Per text, the total gains of its broadcast words, and how often it has each other word."""
+    model, words = shared.value, split_words(fold(texts), LETTERS)
+    size, n_languages = len(words.vocabulary), len(model.languages)
+    features = hashes(words.vocabulary)
+    gains = model.orders[_WORDS].mean_gains(np.arange(size), features, (size, n_languages))
+    totals = _text_totals(words, np.nan_to_num(gains)).ravel()
+    is_rare = np.isnan(gains[:, 0])[words.ids]
+    cells = owners_of(words.bounds)[is_rare] * size + words.ids[is_rare]
+    cells, uses = np.unique(cells, return_counts=True)
+    text, word = np.divmod(cells, max(size, 1))
+    rare = records(word=words.vocabulary.take(word).cast(pa.string()), uses=uses)
+    return records(
+        common=lists(np.arange(len(totals)) // n_languages, totals, len(texts)),
+        n_words=np.diff(words.bounds),
+        has_letter=pc.match_substring_regex(texts, r"\pL"),
+        rare=lists(text, rare, len(texts)),
+    )
+
+
+def _word_features(words: pa.Array) -> pa.Array:
+    return pa.array(hashes(words).view(np.int64))
+
+
+def _backoff_grams(shared: Broadcast[LanguageModel], words: pa.Array) -> pa.Array:
+    """Each word's n-grams, from the longest down to an order that is sure to know one of them."""
+    orders, unknown, found = shared.value.orders, np.arange(len(words)), [np.empty((0, 3), int)]
+    for length in range(len(orders) - 1, _WORDS, -1):
+        word, hashed = _grams(words.take(unknown), length)
+        columns = unknown[word], np.full(len(word), length), hashed.view(np.int64)
+        found.append(np.column_stack(columns))
+        unknown = np.delete(unknown, word[find_sorted(orders[length].hashes, hashed) >= 0])
+    grams = np.concatenate(found)
+    word, order, feature = grams[np.argsort(grams[:, 0], kind="stable")].T
+    return lists(word, records(order=order.astype(np.int32), feature=feature), len(words))
+
+
+def _per_language(model: LanguageModel, total: Callable[[Column], Column]) -> Column:
+    """An array of one aggregate of ``gains`` for each language; a missing gain is 0."""
+    gains = (F.try_element_at("gains", F.lit(n)) for n in range(len(model.languages)))
+    return F.array(*(total(F.coalesce(gain.cast("double"), F.lit(0.0))) for gain in gains))
+
+
+def _joined_gains(
+    words: DataFrame, model: LanguageModel, shared: Broadcast[LanguageModel]
+) -> DataFrame:
+    """What ``word_gains`` gives for each distinct ``word``, as ``gains`` from the model's table."""
+    hashed = words.select(F.col("word").alias("text")).withColumn(
+        "feature", over_texts(_word_features, "long")
+    )
+    known = model.table.where(F.col("order") == _WORDS)
+    found = materialize(hashed.join(known, "feature", "left").select("text", "gains"))
+    listed = over_texts(partial(_backoff_grams, shared), "array<struct<order int, feature long>>")
+    grams = found.where(F.isnull("gains")).select("text", F.inline(listed))
+    means = _per_language(model, lambda gain: F.avg(gain).cast("float"))
+    numbers = F.lit(list(range(len(model.languages))))
+    backed_off = (
+        split_join(grams, model.table.where(F.col("order") != _WORDS), ["order", "feature"])
+        .groupBy("text", "order")
+        .agg(means.alias("means"))
+        .groupBy("text")
+        .agg(F.map_from_arrays(numbers, F.max_by("means", "order")))
+    )
+    return found.where(F.isnotnull("gains")).union(backed_off).toDF("word", "gains")
+
+
+def _identify_by_join(
+    docs: DataFrame, model: LanguageModel, shared: Broadcast[LanguageModel]
+) -> DataFrame:
+    key = F.xxhash64(whole_text()).alias("key")
+    parts = over_texts(
+        partial(_score_common, shared),
+        "common array<double>, n_words long, has_letter boolean,"
+        " rare array<struct<word string, uses long>>",
+    )
+    scored = materialize(docs.select(key, parts.alias("parts")).select("key", "parts.*"))
+    rare = scored.select("key", F.inline("rare"))
+    words = materialize(rare.groupBy("word").count())
+    rest = (
+        split_join(rare, _joined_gains(words, model, shared), ["word"], loads=words)
+        .groupBy("key")
+        .agg(_per_language(model, lambda gain: F.sum(gain * F.col("uses"))).alias("rest"))
+    )
+    alike = (F.first(name).alias(name) for name in ("common", "n_words", "has_letter"))
+    texts = scored.groupBy("key").agg(F.count("*").alias("count"), *alike)
+
+    def verdict(totals: Column) -> Column:
+        top, root = F.array_max(totals), F.sqrt(F.greatest("n_words", F.lit(1)))
+        odds = F.aggregate(totals, F.lit(0.0), lambda sum_, t: sum_ + F.exp((t - top) / root))
+        best = F.element_at(F.lit(model.languages), F.array_position(totals, top).cast("int"))
+        return F.struct(
+            F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("language"),
+            F.when(F.col("has_letter"), 1 / odds).otherwise(0.0).alias("score"),
+        )
+
+    # Every copy of a text has added its rare words.
+    whole = F.zip_with("common", "rest", lambda common, more: common + more / F.col("count"))
+    verdicts = texts.join(rest, "key", "left").select(
+        "key", let(F.coalesce(whole, "common"), verdict).alias("verdict")
+    )
+    rows = docs.select(key, F.struct("*").alias("row"))
+    row = F.col("row").withField("lang_pred", F.col("verdict.language"))
+    return (
+        split_join(rows, verdicts, ["key"], "left", loads=texts)
+        .select(row.withField("score", F.col("verdict.score")).alias("row"))
+        .select("row.*")
+    )
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, which depend on the row's text alone.
 
@@ -219,6 +368,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     # A Python worker loads a broadcast once, where it would copy a closure for every task.
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None))
+    if model.table is not None:
+        return _identify_by_join(docs, model, shared)
     verdict = over_texts(partial(_identify, shared), "language string, score double")
     return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
