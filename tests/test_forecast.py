@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import panel
 from tests.brute_force import rank_correlation, regression_forest
 from tests.support import SMALL_FOREST, assert_same_rows, expected, frame_of, tuples
-from transfer_atlas.models import forecast
+from transfer_atlas.models import bagging, forecast
 from transfer_atlas.models.regression_forest import RegressionForest, training_set
 from transfer_atlas.operators.annual import ANNUAL_KEY
 from transfer_atlas.operators.charts import largest_errors
@@ -191,6 +191,48 @@ def test_a_large_table_is_learnt_row_by_row_and_the_same_way_twice(spark, many_p
     assert rank_correlation(first["predicted"], first["label"]) >= naive - 0.05
 
 
+def row_by_row(values, labels, depth):
+    """What a tree that tries every split, with two rows to a leaf, predicts for its own rows."""
+    options = [column <= cut for column in values.T for cut in np.unique(column)]
+    options = [left for left in options if 2 <= left.sum() <= len(left) - 2]
+    predicted = np.full(len(labels), labels.mean())
+    if depth and options:
+        best = min(options, key=lambda left: sum(labels[s].var() * s.sum() for s in (left, ~left)))
+        for side in (best, ~best):
+            predicted[side] = row_by_row(values[side], labels[side], depth - 1)
+    return predicted
+
+
+@pytest.mark.parametrize("task_cells", [1, 20, 10_000])
+def test_trees_grown_from_cells_equal_those_grown_from_the_drawn_rows(
+    spark, monkeypatch, task_cells
+):
+    monkeypatch.setattr(bagging, "TASK_CELLS", task_cells)
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame(rng.integers(7, size=(300, 2)), columns=["a", "b"])
+    rows["label"] = (1 + rows["a"] * rows["b"]) * rng.lognormal(0, 0.3, len(rows))
+    examples = materialize(frame_of(spark, rows).repartition(3, "label"))
+    settings = ForecastSettings(trees=3, max_depth=4)
+    trees = bagging.grow_trees(examples, {"a": 7, "b": 7}, len(rows), 0.0, settings)
+    placed = examples.withColumn("shard", F.spark_partition_id()).toPandas()
+    placed = placed.sort_values(["shard", "b", "a", "label"])
+    for number, tree in enumerate(trees):
+        sizes = placed.groupby("shard").size().items()
+        draws = np.concatenate([bagging.bootstrap(settings.seed, number, *size) for size in sizes])
+        drawn = placed.loc[placed.index.repeat(draws.astype(int))]
+        values, labels = drawn[["a", "b"]].to_numpy(), drawn["label"].to_numpy()
+        got = tree.nodes["value"][tree.reached(values.T)]
+        assert got == pytest.approx(row_by_row(values, labels, 4), rel=1e-12)
+
+
+def test_equal_bins_share_a_partition_unless_they_are_very_many(spark):
+    train = spark.range(90_000).selectExpr("if(id < 80000, 0, id % 4) AS a", "id * 1d AS label")
+    examples = training_set(train, 90_000, {"a": [0.5, 1.5, 2.5]})
+    placed = examples.select("_bin_a", F.spark_partition_id()).distinct()
+    spread = dict(placed.groupBy("_bin_a").count().collect())
+    assert spread.pop(0) > 1 and spread == {1: 1, 2: 1, 3: 1}
+
+
 def test_the_named_metrics_and_errors_are_those_of_the_saved_forecast(spark, panel_dir, saved):
     assert_same_rows(queries.forecast_metrics(spark, panel_dir), saved.read(FORECAST_METRICS))
     wanted = largest_errors(saved.read(PREDICTIONS))

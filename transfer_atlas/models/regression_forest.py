@@ -1,100 +1,79 @@
-"""MLlib's regression forest, set up for heavy-tailed amounts, large tables and reruns.
+"""A regression forest for heavy-tailed amounts, large tables and reruns.
 
-Every training row is one example with its own label. Only the features are prepared, by cutting
-them into bins that follow the label instead of MLlib's bins of equal size.
+Every training row is one example with its own label and its own place in each tree's bootstrap.
+Only the features are prepared, by cutting them into bins that follow the label.
 """
 
 from __future__ import annotations
 
 import math
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from itertools import batched
 
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transfer_atlas.models.bagging import cell_starts, grow_trees
 from transfer_atlas.models.binning import Thresholds, split_thresholds
-from transfer_atlas.models.importance import summed_shares
-from transfer_atlas.operators.skew import broadcast_if_small
-from transfer_atlas.runtime import concurrently, materialize
+from transfer_atlas.models.trees import Grove
+from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import ForecastSettings
 
-# MLlib pauses between tree levels to plan the next. Fitting the forest in independent parts
-# side by side keeps the executors busy through those pauses.
-_PARTS = 8
+_GROVE_TREES = 8
 _FIRST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 10_000, 250_000
+# A cell with more rows than this is dealt over several partitions.
+_CROWDED_CELL_ROWS = 25_000
 
 
-def _bin_columns(thresholds: Thresholds) -> list[str]:
-    return [f"_bin_{feature}" for feature in thresholds]
+def _borders(thresholds: Thresholds) -> dict[str, list[float]]:
+    """Each feature's column of bin numbers, with the borders of those bins."""
+    return {
+        f"_bin_{feature}": [-math.inf, *(inner or [0.0]), math.inf]
+        for feature, inner in thresholds.items()
+    }
 
 
 def _with_bins(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add each feature's bin number."""
-    bins = _bin_columns(thresholds)
-    borders = [[-math.inf, *(inner or [0.0]), math.inf] for inner in thresholds.values()]
+    bins, borders = map(list, zip(*_borders(thresholds).items()))
     binned = Bucketizer(splitsArray=borders, inputCols=list(thresholds), outputCols=bins)
-    # Without the bucketizer's metadata the trees take bins as ordered, not as categories.
-    ordered = (F.col(name).alias(name, metadata={"ordered": True}) for name in bins)
-    return binned.transform(rows).select(*rows.columns, *ordered)
-
-
-def _with_vector(binned: DataFrame, thresholds: Thresholds) -> DataFrame:
-    assembler = VectorAssembler(inputCols=_bin_columns(thresholds), outputCol="_features")
-    return assembler.transform(binned)
+    return binned.transform(rows).select(*rows.columns, *(F.col(name).cast("int") for name in bins))
 
 
 def partition_count(rows: int) -> int:
     """Into how many partitions a training set is dealt, whatever the size of the cluster.
 
-    Each partition sends a histogram for every node, which costs as much as tallying some tens of
-    thousands of rows. So partitions grow in number and size together, up to a largest size.
+    Each partition sends a message to every tree, which costs as much as drawing some thousands of
+    rows. So partitions grow in number and size together, up to a largest size.
     """
     return math.ceil(max(math.sqrt(rows / _FIRST_PARTITION_ROWS), rows / _MOST_PARTITION_ROWS))
 
 
 def training_set(train: DataFrame, rows: int, thresholds: Thresholds) -> DataFrame:
-    """The ``_features`` and ``label`` of every row, laid out the same way in every run.
+    """The ``label`` and bins of every row, laid out the same way in every run.
 
-    MLlib draws its bootstrap by partition and position, so a row's values fix both.
+    The bootstrap is drawn by partition, so a row's values fix that. Rows with the same bins stay
+    together unless they are very many, so that their draws add up before the next shuffle.
     """
-    placed = train.repartition(partition_count(rows), *train.columns)
-    binned = _with_bins(placed.sortWithinPartitions(*train.columns), thresholds)
-    return materialize(_with_vector(binned, thresholds).select("_features", "label"))
-
-
-def _estimators(settings: ForecastSettings) -> list[RandomForestRegressor]:
-    seeds = random.Random(settings.seed)
-    return [
-        RandomForestRegressor(
-            featuresCol="_features",
-            predictionCol=f"_part_{part}",
-            numTrees=len(range(part, settings.trees, _PARTS)),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="all",
-            # Features arrive binned. This only makes MLlib look for the bins among all examples,
-            # since its usual sample would miss those of the rare giants.
-            maxBins=2**15,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=seeds.getrandbits(62),
-        )
-        for part in range(min(_PARTS, settings.trees))
-    ]
+    bins, binned = list(_borders(thresholds)), _with_bins(train, thresholds)
+    keys = [F.col(name) for name in bins]
+    if rows > _CROWDED_CELL_ROWS:
+        sizes = binned.groupBy(*bins).agg(F.ceil(F.count("*") / _CROWDED_CELL_ROWS).alias("_parts"))
+        binned = binned.join(F.broadcast(sizes.filter("_parts > 1")), bins, "left")
+        keys.append(F.pmod(F.xxhash64(*train.columns), "_parts"))
+    return materialize(binned.repartition(partition_count(rows), *keys).select("label", *bins))
 
 
 @dataclass(frozen=True)
 class RegressionForest:
-    """A fitted forest, with the examples that it learnt from and the range of their labels."""
+    """A fitted forest, with the range of the labels that it learnt from."""
 
     thresholds: Thresholds
-    parts: list[RandomForestRegressionModel]
-    examples: DataFrame
+    parts: list[Grove]
     lowest: float
     highest: float
 
@@ -102,37 +81,44 @@ class RegressionForest:
     def fit(
         cls, train: DataFrame, features: Sequence[str], label: str, settings: ForecastSettings
     ) -> RegressionForest | None:
-        """Fit on a table without nulls, reading it three times; None if it is empty."""
-        rows, lowest, highest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
+        """Fit on a table without nulls, reading it up to four times; None if it is empty."""
+        summary = train.agg(F.count("*"), F.avg(label), F.min(label), F.max(label))
+        rows, mean, lowest, highest = summary.first()
         if not rows:
             return None
         labelled = train.select(F.col(label).alias("label"), *features)
         thresholds = split_thresholds(labelled, features, "label", settings.bins)
-        examples = training_set(labelled, rows, thresholds)
-        fits = [partial(part.fit, examples) for part in _estimators(settings)]
-        return cls(thresholds, concurrently(train.sparkSession, *fits), examples, lowest, highest)
+        widths = {name: len(borders) - 1 for name, borders in _borders(thresholds).items()}
+        trees = grow_trees(training_set(labelled, rows, thresholds), widths, rows, mean, settings)
+        parts = [Grove(list(part)) for part in batched(trees, _GROVE_TREES)]
+        return cls(thresholds, parts, lowest, highest)
+
+    def _estimates(self, features: pa.Array) -> pa.Array:
+        bins = np.stack([column.to_numpy() for column in features.flatten()])
+        order = np.lexsort(bins)
+        starts = cell_starts(bins.take(order, axis=1))
+        cells = bins.take(order[starts], axis=1)
+        votes = np.empty(len(order))
+        votes[order] = sum(part.votes(cells) for part in self.parts)[starts.cumsum() - 1]
+        return pa.array(votes / sum(len(part.trees) for part in self.parts))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the mean prediction of all trees, reading the rows twice.
+        """Add the mean prediction of all trees, in one pass without a shuffle.
 
-        Rows with the same bins share a prediction, so the trees are walked once for all of them.
+        Rows with the same bins share a prediction, so a batch walks the trees once for all of them.
         """
-        bins, binned = _bin_columns(self.thresholds), _with_bins(rows, self.thresholds)
-        cases = materialize(_with_vector(binned.select(*bins).distinct(), self.thresholds))
-        scored = concurrently(rows.sparkSession, *(partial(p.transform, cases) for p in self.parts))
-        votes = sum(F.max(part.getPredictionCol()) * part.getNumTrees for part in self.parts)
-        mean = votes / sum(part.getNumTrees for part in self.parts)
+
+        def estimate(features: pa.Array) -> pa.Array:
+            return self._estimates(features)
+
+        bins = list(_borders(self.thresholds))
+        mean = F.arrow_udf(estimate, "double")(F.struct(*bins))
         # Rounding errors can carry a mean of equal extremes just outside the range.
         within_range = F.greatest(F.least(mean, F.lit(self.highest)), F.lit(self.lowest))
-        estimates = (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scored)
-            .groupBy(*bins)
-            .agg(within_range.alias(column))
-        )
-        return binned.join(broadcast_if_small(estimates), bins).drop(*bins)
+        return _with_bins(rows, self.thresholds).withColumn(column, within_range).drop(*bins)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the removed squared error, averaged over the trees that split."""
-        steps = [partial(summed_shares, part, self.examples) for part in self.parts]
-        shares = sum(concurrently(self.examples.sparkSession, *steps))
+        features = len(self.thresholds)
+        shares = sum(tree.shares(features) for part in self.parts for tree in part.trees)
         return dict(zip(self.thresholds, (shares / (shares.sum() or 1)).tolist()))
