@@ -52,8 +52,11 @@ def repair_indicators(
         .agg(F.when(F.count("*") == 1, F.max("territory_id")).alias("only_code"))
         .dropna()
     )
-    sought = _plain(F.when(F.isnull("territory_id"), F.col("territory_name")))
-    coded = look_up(indicators.withColumn("plain_name", sought), codes, ["plain_name"], "left")
+    # Only the rows without a code travel to the names.
+    lacks_code = F.isnull("territory_id")
+    sought = indicators.filter(lacks_code).withColumn("plain_name", _plain("territory_name"))
+    found = materialize(look_up(sought, codes, ["plain_name"], "left").drop("plain_name"))
+    coded = indicators.filter(~lacks_code).unionByName(found, allowMissingColumns=True)
     coded = coded.withColumn("territory_id", F.coalesce("territory_id", "only_code"))
 
     category = _respelt("category", [programme.category])
@@ -66,5 +69,5 @@ def repair_indicators(
         "name_repaired": ~name.eqNullSafe(F.col("territory_name")),
     }
     mended = {"category": category, "indicator": indicator, "territory_name": name}
-    named = look_up(coded, register, ["territory_id"], "left")
+    named = look_up(coded, register, ["territory_id"], "left", hashed=True)
     return named.withColumns(mended | flags).select(*indicators.columns, *flags)

@@ -56,12 +56,14 @@ def split_join(
     keys: Sequence[str],
     how: str = "inner",
     loads: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """An inner or left join by shuffle, in which the rows of a hot key go to many tasks.
 
     A key is hot if it has more than one in ``BROADCAST_KEYS`` of the rows, so there are fewer
     hot keys than that and their list can be broadcast. ``loads`` has the ``count`` of rows per
-    key where the caller knows it; otherwise ``rows`` is read once more.
+    key where the caller knows it; otherwise ``rows`` is read once more. If ``hashed``, each task
+    holds its share of the lookup in memory, so that the rows are neither sorted nor spilled.
     """
     loads = materialize(rows.groupBy(*keys).count()) if loads is None else loads
     total = loads.agg(F.sum("count")).first()[0] or 0
@@ -82,6 +84,8 @@ def split_join(
     copied = lookup.join(hot, list(keys), "left").withColumn(
         "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
     )
+    if hashed:
+        copied = copied.hint("shuffle_hash")
     return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
 
 
@@ -91,8 +95,9 @@ def look_up(
     keys: Sequence[str],
     how: str = "inner",
     loads: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join a stored table of short rows: by broadcast if it has few, else as ``split_join``."""
     if lookup.count() <= BROADCAST_KEYS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return split_join(rows, lookup, keys, how, loads)
+    return split_join(rows, lookup, keys, how, loads, hashed)
