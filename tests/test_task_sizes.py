@@ -1,7 +1,7 @@
 """Operators whose tasks and shuffles must stay small as their tables grow."""
 
 from tests.support import assert_same_rows, expected
-from transfer_atlas.operators import skew
+from transfer_atlas.operators import partitions, skew
 from transfer_atlas.operators.repair import repair_indicators
 from transfer_atlas.queries import catalogue
 from transfer_atlas.sources.inputs import INDICATORS, TERRITORIES
@@ -25,3 +25,12 @@ def test_a_large_register_costs_the_rows_one_unsorted_shuffle(
     assert not shuffles_by("plain_name", plan) and "SortMergeJoin" not in plan
     repaired = catalogue()["indicator_repair"](spark, awkward_dir)
     assert_same_rows(repaired, expected("indicator_repair", awkward_dir))
+
+
+def test_indicator_lists_get_more_tasks_for_more_rows(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(partitions, "TASK_ROWS", INDICATORS.read(spark, awkward_dir).count() / 70.5)
+    lists = catalogue()["all_indicators_wide"](spark, awkward_dir)
+    tasks = max(71, spark.sparkContext.defaultParallelism)
+    shuffles = shuffles_by("category", plan_of(lists, capsys))
+    assert [f", {tasks})" in shuffle for shuffle in shuffles] == [True, True]
+    assert_same_rows(lists, expected("all_indicators_wide", awkward_dir))

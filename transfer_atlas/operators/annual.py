@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import rounded
+from transfer_atlas.operators.partitions import dealt, partitions_for
 from transfer_atlas.settings import Programme
 
 TERRITORY_KEY = ("territory_id", "territory_name")
@@ -85,13 +86,17 @@ def carry_forward(annual: DataFrame) -> DataFrame:
 def indicator_lists(indicators: DataFrame) -> DataFrame:
     """All indicators of each programme, territory and year as a list, so no label is fixed."""
     figure = F.struct("indicator", "value")
+    earliest = F.min_by("value", "line_no").alias("value")
+    used = indicators.filter(has_annual_key()).dropna(subset=["category", "indicator", "value"])
+    partitions = partitions_for(indicators)
     return (
-        indicators.filter(has_annual_key())
-        .dropna(subset=["category", "indicator", "value"])
-        .groupBy("category", *CELL_KEY)
-        .agg(F.min_by("value", "line_no").alias("value"))
+        dealt(used, partitions, ["category", *CELL_KEY], "line_no")
+        .groupBy("category", *CELL_KEY, "_salt")
+        .agg(earliest, F.min("line_no").alias("line_no"))
         # Lists gain nothing from being started before the shuffle, and it costs a sort.
-        .repartition("category", *ANNUAL_KEY)
+        .repartition(partitions, "category", *ANNUAL_KEY)
+        .groupBy("category", *CELL_KEY)
+        .agg(earliest)
         .groupBy("category", *ANNUAL_KEY)
         .agg(F.sort_array(F.collect_list(figure)).alias("indicators"))
     )
