@@ -4,7 +4,7 @@ from tests.support import assert_same_rows, expected
 from transfer_atlas.operators import partitions, skew
 from transfer_atlas.operators.repair import repair_indicators
 from transfer_atlas.queries import catalogue
-from transfer_atlas.sources.inputs import INDICATORS, TERRITORIES
+from transfer_atlas.sources.inputs import INDICATORS, PAYMENTS, TERRITORIES, WITHDRAWALS
 
 
 def plan_of(frame, capsys):
@@ -34,3 +34,14 @@ def test_indicator_lists_get_more_tasks_for_more_rows(spark, awkward_dir, monkey
     shuffles = shuffles_by("category", plan_of(lists, capsys))
     assert [f", {tasks})" in shuffle for shuffle in shuffles] == [True, True]
     assert_same_rows(lists, expected("all_indicators_wide", awkward_dir))
+
+
+def test_open_balances_get_more_tasks_for_more_rows(spark, awkward_dir, monkeypatch, capsys):
+    used = PAYMENTS.read(spark, awkward_dir).filter("amount_cents > 0 AND territory_id IS NOT NULL")
+    rows = used.count() + WITHDRAWALS.read(spark, awkward_dir).count()
+    monkeypatch.setattr(partitions, "TASK_ROWS", rows / 70.5)
+    balances = catalogue()["open_balance_ageing"](spark, awkward_dir)
+    tasks = max(71, spark.sparkContext.defaultParallelism)
+    shuffles = shuffles_by("payment_id", plan_of(balances, capsys))
+    assert [f", {tasks})" in shuffle for shuffle in shuffles] == [True, True]
+    assert_same_rows(balances, expected("open_balance_ageing", awkward_dir))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import sum_or_zero
+from transfer_atlas.operators.partitions import dealt, partitions_for
 from transfer_atlas.operators.transactions import cent_totals, ledger
 
 # The age classes, each with its first and last day after the release.
@@ -26,10 +28,17 @@ def _open_periods(payments: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """
     payment = Window.partitionBy("payment_id").orderBy(F.asc_nulls_first("since"))
     dated = withdrawals.dropna(subset=["payment_id", "withdrawn_at"]).drop("territory_id")
+    partitions = partitions_for(payments, withdrawals)
+    by_payment = partial(dealt, partitions=partitions, keys=["payment_id"], spread_by="entry_id")
+    columns = "payment_id", "territory_id", "released_at", "withdrawn_at"
+    since = F.last_day(F.col("withdrawn_at").cast("date")).alias("since")
     return (
-        ledger(payments, dated, "payment_id", "territory_id", "released_at", "withdrawn_at")
-        .groupBy("payment_id", F.last_day(F.col("withdrawn_at").cast("date")).alias("since"))
+        ledger(payments, dated, *columns, arrange=by_payment)
+        .groupBy("payment_id", "_salt", since)
         .agg(F.max("territory_id").alias("place"), F.max("released_at").alias("at"), *cent_totals())
+        .repartition(partitions, "payment_id")
+        .groupBy("payment_id", "since")
+        .agg(F.max("place").alias("place"), F.max("at").alias("at"), *cent_totals())
         .select(
             F.max("place").over(payment).alias("territory_id"),
             F.max("at").over(payment).cast("date").alias("released_on"),

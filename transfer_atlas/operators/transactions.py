@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,18 +26,24 @@ def with_period(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns({"year": F.year("ref_month"), "month": F.month("ref_month")})
 
 
-def ledger(payments: DataFrame, withdrawals: DataFrame, *columns: str) -> DataFrame:
+def ledger(
+    payments: DataFrame,
+    withdrawals: DataFrame,
+    *columns: str,
+    arrange: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+) -> DataFrame:
     """Both feeds as one table with the given columns, counting a redelivered row once.
 
     ``paid_cents`` is null on a withdrawal and ``withdrawn_cents`` on a payment. Grouping this
     table stands in for a join of the feeds, and unlike a join it combines a hot key's rows
-    before the shuffle. Works on batches and on streams.
+    before the shuffle. Works on batches and on streams. ``arrange`` may partition the entries
+    before their copies are dropped, so that one shuffle serves the caller's grouping too.
     """
     paid = payments.withColumnRenamed("amount_cents", "paid_cents")
     withdrawn = withdrawals.withColumnRenamed("amount_cents", "withdrawn_cents")
     entries = with_period(paid.unionByName(withdrawn, allowMissingColumns=True))
     entry_id = F.coalesce("withdrawal_id", "payment_id").alias("entry_id")
-    return entries.select(entry_id, "paid_cents", "withdrawn_cents", *columns).distinct()
+    return arrange(entries.select(entry_id, "paid_cents", "withdrawn_cents", *columns)).distinct()
 
 
 def cent_totals() -> list[Column]:
