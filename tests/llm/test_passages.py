@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -18,7 +19,7 @@ from tests.llm.support import (
     texts_in,
     with_clashing_columns,
 )
-from transfer_atlas.llm import chaining, passages, queries
+from transfer_atlas.llm import chaining, meetings, passages, queries
 from transfer_atlas.llm.passages import remove_repeated_passages, repeated_passages
 
 SHORT, LONG, OTHER = (prose(seed, size) for seed, size in (("a", 50), ("b", 200), ("c", 90)))
@@ -107,6 +108,24 @@ def test_short_repeats_are_found_though_their_parts_occur_earlier(spark):
     assert rows_of(repeated_passages(corpus(spark, rows)), *COLUMNS) == in_order(wanted)
 
 
+@pytest.mark.parametrize("tile_visits", [5_000, 2])
+def test_an_edited_copy_is_found_though_all_its_seeds_occur_earlier(
+    spark, monkeypatch, tile_visits
+):
+    # The passages and their edits are made up for the test.
+    monkeypatch.setattr(meetings, "TILE_VISITS", tile_visits)
+    rows, wanted = [], []
+    for size, step in ((54, 5), (69, 10), (99, 20), (409, 10)):
+        words, first = prose(f"stock {size}", size).split(), 1000 * size + 500
+        for n in range(0, size, 4):
+            phrase = " ".join(words[n : n + 24])
+            rows.append((1000 * size + n, f"{prose(1000 * size + n, 40)} {phrase}"))
+        copy = ["changed" if n % step == step - 1 else word for n, word in enumerate(words)]
+        rows += [(first, " ".join(words)), (first + 1, " ".join([prose(first, 7), *copy]))]
+        wanted.append((first + 1, first, 7, 7 + size, 0, size, size - size // step))
+    assert rows_of(repeated_passages(corpus(spark, rows)), *COLUMNS) == in_order(wanted)
+
+
 def test_overlapping_repeats_from_one_source_are_both_whole(spark):
     words = OTHER.split()
     source = " ".join([*words[:55], prose("apart", 10), *words[35:]])
