@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from tests.llm.support import (
     texts_in,
     with_clashing_columns,
 )
-from transfer_atlas.llm import chaining, meetings, passages, queries
+from transfer_atlas.llm import chaining, meetings, passages, queries, seeds
 from transfer_atlas.llm.passages import remove_repeated_passages, repeated_passages
 
 SHORT, LONG, OTHER = (prose(seed, size) for seed, size in (("a", 50), ("b", 200), ("c", 90)))
@@ -126,6 +127,14 @@ def test_an_edited_copy_is_found_though_all_its_seeds_occur_earlier(
     assert rows_of(repeated_passages(corpus(spark, rows)), *COLUMNS) == in_order(wanted)
 
 
+def test_a_seed_is_offered_in_under_eight_bytes():
+    texts = pa.array([prose(n, 500) for n in range(200)])
+    names = {"doc_id": 10**12 + np.arange(200), "version": np.arange(200), "block": [0] * 200}
+    block = seeds._Block(pa.table({**names, "codes": passages._word_codes(texts)}), buckets=100)
+    offered = b"".join(block.offers(block.kmers(4))["occurrences"].to_pylist())
+    assert len(pa.compress(offered, "lz4")) < 8 * 200 * 497
+
+
 def test_overlapping_repeats_from_one_source_are_both_whole(spark):
     words = OTHER.split()
     source = " ".join([*words[:55], prose("apart", 10), *words[35:]])
