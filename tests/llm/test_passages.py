@@ -3,12 +3,14 @@
 import random
 import re
 from collections import defaultdict
+from difflib import SequenceMatcher
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import (
@@ -21,6 +23,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from transfer_atlas.llm import chaining, meetings, passages, queries, seeds
+from transfer_atlas.llm.passage_rule import PassageRule
 from transfer_atlas.llm.passages import remove_repeated_passages, repeated_passages
 
 SHORT, LONG, OTHER = (prose(seed, size) for seed, size in (("a", 50), ("b", 200), ("c", 90)))
@@ -127,6 +130,57 @@ def test_an_edited_copy_is_found_though_all_its_seeds_occur_earlier(
     assert rows_of(repeated_passages(corpus(spark, rows)), *COLUMNS) == in_order(wanted)
 
 
+def meeting_of(*texts, sites=None):
+    """The passages among texts of numbered words that all seek a source."""
+    visit = {"version": 0, "source_doc_id": 0, "tile": 0, "start": 0, "seeks": True}
+    visits = [
+        visit
+        | {"doc_id": n, "site": sites[n] if sites else 0, "codes": np.uint32(words).tobytes()}
+        | {"ranges": [{"start": 0, "end": covered}]}
+        for n, (words, covered) in enumerate(texts)
+    ]
+    found = meetings._meet(PassageRule(), [pa.RecordBatch.from_pylist(visits)])
+    return [tuple(map(row.get, COLUMNS)) for batch in found for row in batch.to_pylist()]
+
+
+def test_repeated_words_too_few_for_a_passage_are_not_aligned():
+    source, text = [2] * 45 + [3] * 30 + [1] * 45, [1] * 45 + [2] * 45
+    with patch.object(chaining, "long_passages", wraps=chaining.long_passages) as aligned:
+        assert meeting_of((source, 0), (text, 0)) == []
+    assert not aligned.called
+    assert meeting_of((source, 0), (text, 0), (text, 0))[-1][:2] == (2, 1)
+
+
+def test_a_covered_passage_in_every_text_does_not_pair_them_all():
+    texts = [([*range(300), *range(1000 * n, 1000 * n + 60)], 300) for n in range(1, 1201)]
+    copy = [*range(300), *range(400, 430), *texts[900][0][300:]]
+    with patch.object(meetings, "_frequent", wraps=meetings._frequent) as counted:
+        assert meeting_of(*texts, (copy, 300)) == [(1200, 900, 330, 390, 300, 360, 60)]
+    assert sum(len(call.args[0]) for call in counted.call_args_list) < 10 * len(texts) ** 2
+
+
+def test_tiles_that_are_indexed_together_stay_apart():
+    texts = [(range(60), 0)] * 4
+    assert [row[:2] for row in meeting_of(*texts, sites=[0, 0, 1, 1])] == [(1, 0), (3, 2)]
+
+
+@given(st.text("abcd"), st.text("bcde"), st.integers(1, 3))
+def test_equal_blocks_are_those_of_difflib(left, right, shortest):
+    blocks = SequenceMatcher(None, left, right, False).get_matching_blocks()
+    assert chaining.equal_blocks(left, right, shortest) == [b for b in blocks if b.size >= shortest]
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.tuples(st.integers(0, 4), st.integers(1, 9)), min_size=1, max_size=8)] * 2)
+def test_every_aligned_passage_lies_in_a_possible_span(left, right):
+    sides = [np.repeat(*zip(*side)) for side in (left, right)]
+    spans, letters = list(chaining.possible_spans(*sides, 3, 10, 8)), chaining.spelt(*sides)
+    for x, y in np.argwhere(sides[0][:, None] == sides[1])[::7].tolist():
+        found = chaining.long_passages(*sides, [x], [y], 3, 0.8, 10)
+        assert found == chaining.long_passages(*sides, [x], [y], 3, 0.8, 10, letters)
+        assert all(any(low <= p.start and p.end <= high for low, high in spans) for p in found)
+
+
 def test_a_seed_is_offered_in_under_eight_bytes():
     texts = pa.array([prose(n, 500) for n in range(200)])
     names = {"doc_id": 10**12 + np.arange(200), "version": np.arange(200), "block": [0] * 200}
