@@ -231,6 +231,35 @@ def test_passages_do_not_depend_on_the_blocks(spark, small_dir, monkeypatch):
     assert rows_of(repeated_passages(corpus(spark, rows)), *COLUMNS) == [(2, 1, 0, 50, 0, 50, 50)]
 
 
+@pytest.mark.parametrize("ends", [[], [0], [-(2**63), -3, 4, 2**63 - 1], list(range(-20, 21, 3))])
+def test_a_text_belongs_to_the_first_block_that_ends_at_or_after_it(spark, ends):
+    ids, ends = [-(2**63), *range(-22, 23), 2**63 - 1], np.array(ends, np.int64)
+    blocks = spark.createDataFrame(pa.table({"doc_id": ids})).select("doc_id", seeds.block_of(ends))
+    assert dict(blocks.collect()) == dict(zip(ids, ends.searchsorted(ids)))
+
+
+def test_dealing_texts_into_blocks_starts_no_python_worker(spark, capsys):
+    coded = spark.range(9).selectExpr("id AS doc_id", "0 AS version", "binary('word') AS codes")
+    seeds.map_matches(coded, 4, 50, np.array([4]), lambda *_: None, "doc_id long").explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+
+
+def test_long_excerpts_reach_python_in_small_batches(spark, monkeypatch, session_setting):
+    regroup, limit = passages.whole_groups, 3 * 2**20
+
+    def measured(batches, keys):
+        batches = list(batches)
+        if any(batch.nbytes > limit for batch in batches):
+            raise MemoryError("oversized batch")
+        return regroup(batches, keys)
+
+    monkeypatch.setattr(passages, "whole_groups", measured)
+    session_setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    book = prose("book", 20_000)
+    found = repeated_passages(corpus(spark, [(doc_id, book) for doc_id in range(30)]))
+    assert rows_of(found, *COLUMNS[:4]) == in_order([(n, 0, 0, 20_000) for n in range(1, 30)])
+
+
 def test_removal_spares_the_first_copy_and_all_other_text(spark):
     spam, book = "buy now " * 2000, prose("book", 100_000)
     rows = [(1, f"«a» {LONG}."), (3, spam), (5, book), *ODD_ROWS[:-1]]
