@@ -1,7 +1,7 @@
 """What the batch jobs save, and how they recover from a stop."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -197,6 +197,47 @@ def test_a_merge_stopped_at_any_step_ends_in_the_same_tables(spark, awkward_dir,
     assert_same_rows(outputs.read(MONTHLY), monthly_table(outputs.read(ANNUAL)))
 
 
+def test_staged_files_enter_the_table_unchanged_even_after_a_stop(spark, awkward_dir, outputs):
+    annual = save_annual(INDICATORS.read(spark, awkward_dir), outputs)
+    years = sorted({row.year for row in annual.collect()})
+    rows = annual.withColumn("year", F.col("year") + 1)
+    wanted, move = tuples(rows), files.move_children
+    table, staged = Path(outputs.location(ANNUAL)), {}
+
+    def contents(pattern):
+        return {(file.parent.name, file.name): file.read_bytes() for file in table.glob(pattern)}
+
+    def move_and_stop(session, folder, target):
+        staged.update(contents("_staged/rows/*/*.parquet"))
+        move(session, folder, target)
+        if files.exists(session, folder):
+            raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move_children", move_and_stop)
+        outputs.replace_years(ANNUAL, sorted({*years, *(year + 1 for year in years)}), rows)
+    assert not outputs.is_complete(ANNUAL)
+    outputs.resume(ANNUAL)
+    assert Counter(tuples(outputs.read_complete(ANNUAL))) == Counter(wanted)
+    assert len(staged) > 1 and staged.items() <= contents("year=*/*.parquet").items()
+    assert not contents("_staged/rows/*/*.parquet")
+
+
+def test_only_revised_territories_are_joined_to_changes(spark, awkward_dir, outputs, monkeypatch):
+    saved = save_annual(INDICATORS.read(spark, awkward_dir), outputs)
+    revisions, apply, joined = REVISIONS.read(spark, awkward_dir), revise.apply_changes, set()
+    unrevised = set(tuples(saved, "territory_id")) - set(tuples(revisions, "territory_id"))
+
+    def watched(table, *arguments):
+        joined.update(tuples(table, "territory_id"))
+        return apply(table, *arguments)
+
+    monkeypatch.setattr(revise, "apply_changes", watched)
+    revise.merge_annual(revisions, outputs)
+    assert joined and unrevised and joined.isdisjoint(unrevised)
+    assert_same_rows(outputs.read(ANNUAL), expected("revision_merge", awkward_dir))
+
+
 def test_revisions_reach_every_output_and_spare_other_years(spark, awkward_dir, outputs):
     publish(INDICATORS.read(spark, awkward_dir), outputs)
     revisions = REVISIONS.read(spark, awkward_dir)

@@ -26,6 +26,9 @@ from transfer_atlas.runtime import materialize
 from transfer_atlas.settings import Settings
 from transfer_atlas.sources.outputs import ANNUAL, MONTHLY, Dataset, OutputFolder
 
+# The most codes of revised territories that are sent to every executor, at about 70 bytes each.
+BROADCAST_TERRITORIES = 1_500_000
+
 
 def _saved(outputs: OutputFolder, table: Dataset) -> DataFrame:
     """A table to merge into, once any merge that was stopped in it has been finished."""
@@ -43,14 +46,18 @@ def _replace(outputs: OutputFolder, table: Dataset, changes: DataFrame, rows: Da
 def merge_annual(
     revisions: DataFrame, outputs: OutputFolder, settings: Settings = Settings()
 ) -> DataFrame:
-    """Apply revisions to the saved annual table, and return the rows that changed."""
+    """Apply revisions to the saved annual table, and return the rows that changed.
+
+    The rows of territories without a revision go from file to file, past the joins by key.
+    """
     saved, programme = _saved(outputs, ANNUAL), settings.programme
-    revised = programme_cells(revisions, programme).select("territory_id").distinct()
-    old = saved.join(broadcast_if_small(revised), "territory_id", "left_semi")
+    codes = programme_cells(revisions, programme).select("territory_id").distinct()
+    revised = broadcast_if_small(codes, BROADCAST_TERRITORIES)
+    old, others = (saved.join(revised, "territory_id", how) for how in ("left_semi", "left_anti"))
     new = revise(old, revisions_in_force(revisions, programme), programme)
     changes = materialize(row_changes(old, new, ANNUAL_KEY))
-    merged = apply_changes(saved, changes, ANNUAL_KEY).hint("rebalance", "year")
-    _replace(outputs, ANNUAL, changes, merged)
+    merged = apply_changes(old, changes, ANNUAL_KEY).hint("rebalance", "year")
+    _replace(outputs, ANNUAL, changes, others.unionByName(merged))
     return changes
 
 

@@ -48,6 +48,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, path = resolve(spark, folder)
+    if not file_system.mkdirs(path):
+        raise OSError(f"could not create {folder}")
+
+
+def move_children(spark: SparkSession, folder: str, target: str) -> None:
+    """Move what a folder holds into an existing one on the same file system, without reading it."""
+    for name in child_names(spark, folder):
+        file_system, path = resolve(spark, f"{folder}/{name}")
+        if not file_system.rename(path, resolve(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {folder}/{name} to {target}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file; empty if it does not exist."""
     file_system, path = resolve(spark, location)

@@ -5,16 +5,19 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from transfer_atlas.runtime import fresh_folder, local_table
+from transfer_atlas.runtime import concurrently, fresh_folder, local_table
 from transfer_atlas.sources import files
 from transfer_atlas.sources.inputs import INDICATORS
 
 _log = logging.getLogger(__name__)
+_WRITES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -196,20 +199,30 @@ class OutputFolder:
         self.resume(dataset)
 
     def resume(self, dataset: Dataset) -> None:
-        """Put staged years in place, if any are waiting. Safe to repeat."""
+        """Move the files of staged years into the table, if any are waiting. Safe to repeat."""
         years = self._pending_years(dataset)
         if not years:
             return
         table, staging = self.location(dataset), self._journal(dataset, "rows")
-        staged = self.spark.read.schema(dataset.schema).parquet(staging)
-        writer = staged.filter(F.col("year").isin(years)).write.partitionBy("year")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite")
-        emptied = {f"year={year}" for year in years} - set(files.child_names(self.spark, staging))
-        for partition in emptied:
-            staged.drop("year").limit(0).write.parquet(f"{table}/{partition}", mode="overwrite")
+        # Past this mark the years hold staged files, so they must not be emptied a second time.
+        emptied = f"{staging}/_emptied"
+        if not files.exists(self.spark, emptied):
+            self._empty_years(dataset, years)
+            files.make_folder(self.spark, emptied)
+        for year in years:
+            files.move_children(self.spark, f"{staging}/year={year}", f"{table}/year={year}")
         files.write_text(self.spark, self._journal(dataset, "years"), "")
         _log.info("replaced the years %s of %s", years, table)
 
+    def _empty_years(self, dataset: Dataset, years: list[int]) -> None:
+        no_rows = local_table(self.spark, [], dataset.schema).drop("year")
+
+        def empty(year: int) -> None:
+            files.overwriting(no_rows).parquet(f"{self.location(dataset)}/year={year}")
+
+        for some in batched(years, _WRITES_AT_ONCE):
+            concurrently(self.spark, *(partial(empty, year) for year in some))
+
     def _journal(self, dataset: Dataset, part: str) -> str:
         # Readers skip the underscored folder, and saving the table anew voids what it holds.
         return f"{self.location(dataset)}/_staged/{part}"
