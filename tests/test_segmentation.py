@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, panel
 from tests.support import assert_same_rows, expected, frame_of, tuples
-from transfer_atlas.models import neighbours, silhouette
+from transfer_atlas.models import kmeans, neighbours, silhouette
 from transfer_atlas.models.kmeans import best_clusterings
 from transfer_atlas.models.neighbours import nearest_peers
 from transfer_atlas.models.points import point_set
@@ -261,3 +261,26 @@ def test_the_named_peers_lie_at_the_five_smallest_distances(spark, panel_dir, cl
     ids = clusters["territory_id"].to_numpy()
     others = np.where(ids[:, None] == ids, np.inf, brute_force.distances(points, points))
     assert np.allclose(got["distance"], np.sort(others)[:, :5].ravel())
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_quick_labels_equal_measured_ones_on_ties_and_far_from_the_origin(offset):
+    axes = np.random.default_rng(0).integers(4, size=(3, 2000)) / 10 + offset
+    for count in (1, 5, 300):
+        centres = axes[:, :count].T
+        labels, costs = kmeans._assign(axes, centres)
+        assert np.array_equal(kmeans._nearest(axes, (axes**2).sum(axis=0), centres), labels)
+        assert np.array_equal(kmeans._costs(axes, centres, labels), costs)
+
+
+def test_only_points_between_centres_are_measured_against_all(monkeypatch):
+    assign, measured = kmeans._assign, []
+
+    def watched(axes, centres):
+        measured.extend(axes[0])
+        return assign(axes, centres)
+
+    monkeypatch.setattr(kmeans, "_assign", watched)
+    line = np.arange(9.0)
+    labels = kmeans._nearest(line[None], line**2, np.array([[6.0], [2.0]]))
+    assert labels.tolist() == [1] * 4 + [0] * 5 and measured == [4]

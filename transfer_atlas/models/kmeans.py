@@ -26,6 +26,8 @@ _MAX_ITERATIONS = 300
 # A start has settled once a step moves its centres by this squared distance in all, in standard
 # deviations, and no more than this share of the rows has just changed cluster.
 _SETTLED_SHIFT, _SETTLED_SHARE = 1e-4, 0.005
+# Differences below this share of the squared norms may be rounding errors.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,27 @@ def _assign(axes: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distances.argmin(axis=0), distances.min(axis=0)
 
 
+def _nearest(axes: np.ndarray, norms: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The labels that ``_assign`` gives, from one matrix product and the points' squared norms.
+
+    The product rounds differently, so points that are about as near to two centres are measured.
+    """
+    lengths = (centres**2).sum(axis=1, keepdims=True)
+    rough = -2 * centres @ axes
+    rough += lengths
+    near = rough <= rough.min(axis=0) + _ROUNDING * (norms + lengths.max())
+    numbers = np.arange(len(centres), dtype=np.min_scalar_type(len(centres)))
+    labels = (near * numbers[:, None]).max(axis=0).astype(np.intp)
+    if len(unsure := np.flatnonzero(near.sum(axis=0, dtype=numbers.dtype) != 1)):
+        labels[unsure] = _assign(axes.take(unsure, axis=1), centres)[0]
+    return labels
+
+
+def _costs(axes: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each point's squared distance from the centre that it belongs to."""
+    return sum((axis - places.take(labels)) ** 2 for axis, places in zip(axes, centres.T))
+
+
 def _sums(labels: np.ndarray, values: Sequence[np.ndarray], clusters: int) -> np.ndarray:
     return np.column_stack([np.bincount(labels, value, clusters) for value in values])
 
@@ -59,10 +82,11 @@ def _step(
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             axes, weights = as_matrix(batch["point"]).T.copy(), batch["weight"].to_numpy()
-            weighted_axes, tallies = axes * weights, []
+            weighted_axes, norms, tallies = axes * weights, (axes**2).sum(axis=0), []
             for former, centres in runs:
-                labels, costs = _assign(axes, centres)
-                moved = labels != _assign(axes, former)[0]
+                labels = _nearest(axes, norms, centres)
+                moved = labels != _nearest(axes, norms, former)
+                costs = _costs(axes, centres, labels)
                 values = [weights, moved * weights, costs * weights, *weighted_axes]
                 tallies.append(_sums(labels, values, len(centres)))
             stacked = np.vstack(tallies)
