@@ -1,6 +1,7 @@
 """The isolation forest, its cut, its explanations and its saved form."""
 
 import math
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -159,3 +160,16 @@ def test_equal_rows_are_never_unusual(spark, rows):
     scored, _ = anomalies.detect(blanks, ["id"], AXES)
     metrics = tuples(anomalies.detection_metrics(scored))
     assert metrics == [("isolation_forest", rows, 0, 0.0 if rows else None)]
+
+
+def test_scoring_holds_no_bit_sets_for_a_whole_batch(cloud):
+    forest = anomalies.detect(cloud, ["id"], AXES)[1].forest
+    points = np.random.default_rng(1).normal(size=(20_001, 3))
+    alone = [forest.score_points(point[None])[0] for point in points[::100]]
+    tracemalloc.start()
+    try:
+        scores, peak = forest.score_points(points), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scores[::100].tolist() == alone
+    assert peak < 200 * len(points)

@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from operator import iand
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from transfer_atlas.settings import AnomalySettings
 
 _LEAF = "tree int, leaf int, low array<double>, high array<double>, path_length double"
 _WORD_BITS = 64
+# The words of the bit sets that are intersected at a time, few enough to stay in the CPU's cache.
+_BLOCK_WORDS = 16_000
 
 
 def expected_path_length(rows: int) -> float:
@@ -123,13 +126,15 @@ class IsolationForest:
     def score_points(self, points: np.ndarray) -> np.ndarray:
         """Raw scores between -1 and 0 for a batch of points; lower is more unusual."""
         cuts, spans, lengths = self._bit_sets
-        candidates = (
-            span.take(cut.searchsorted(values), axis=0, mode="clip")
-            for cut, span, values in zip(cuts, spans, points.T)
-        )
-        # An empty word gives the place after its last bit, where the path length is 0.
-        found = np.bitwise_count(reduce(np.bitwise_and, candidates) - np.uint64(1))
-        total = lengths.take(found + np.arange(len(lengths)) * lengths.shape[1]).sum(axis=1)
+        gaps = [cut.searchsorted(values) for cut, values in zip(cuts, points.T)]
+        total, step = np.empty(len(points)), max(_BLOCK_WORDS // len(lengths), 1)
+        word_starts = np.arange(len(lengths)) * lengths.shape[1]
+        for first in range(0, len(points), step):
+            block = slice(first, first + step)
+            spanning = (span.take(at[block], axis=0, mode="clip") for span, at in zip(spans, gaps))
+            # An empty word gives the place after its last bit, where the path length is 0.
+            found = np.bitwise_count(reduce(iand, spanning) - np.uint64(1))
+            total[block] = lengths.take(found + word_starts, mode="clip").sum(axis=1)
         expected = np.count_nonzero(self.leaves == 0) * expected_path_length(self.sample_size)
         return -np.exp2(-total / expected) if expected else np.full(len(points), -0.5)
 
