@@ -159,6 +159,64 @@ def test_a_covered_passage_in_every_text_does_not_pair_them_all():
     assert sum(len(call.args[0]) for call in counted.call_args_list) < 10 * len(texts) ** 2
 
 
+def test_visits_that_are_nobodys_candidate_are_indexed_once():
+    texts = [(range(1000 * n, 1000 * n + 60), 0) for n in range(500)]
+    with patch.object(meetings, "_ranked", wraps=meetings._ranked) as ranked:
+        assert meeting_of(*texts, texts[7]) == [(500, 7, 0, 60, 0, 60, 60)]
+    assert sum(len(call.args[0]) for call in ranked.call_args_list) < 1.1 * 60 * len(texts)
+
+
+def test_sources_that_differ_only_in_unshared_words_are_compared_once():
+    sources = [([*range(1000 * n, 1001 * n), *[1] * 45], 100) for n in range(1, 31)]
+    with patch.object(chaining, "possible_spans", wraps=chaining.possible_spans) as compared:
+        found = meeting_of(*sources, ([1] * 60, 100), ([1] * 60, 0))
+    assert {row[:2] for row in found} == {(31, 30)} and compared.call_count == 2
+
+
+def test_passages_do_not_depend_on_how_many_seekers_sit_together(monkeypatch):
+    texts = [(range(100 * (n % 3), 100 * (n % 3) + 60), 0) for n in range(12)]
+    wanted = [(n, n % 3, 0, 60, 0, 60, 60) for n in range(3, 12)]
+    assert meeting_of(*texts) == wanted
+    monkeypatch.setattr(meetings, "_SITTING_PAIRS", 2)
+    assert meeting_of(*texts) == wanted
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(12, 0.9), PassageRule(1, 1.0)])
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 5, 8, 40, 200]), st.integers(1, 45)), min_size=1))
+def test_seeds_reach_as_far_as_a_search_of_every_crowd_says(rule, steps):
+    x, (k, _) = np.cumsum(np.repeat(*zip(*steps))), rule.sure_seeds()
+    starts, ends = meetings._spans(x, k, {count: n for n, count in rule.sure_kmers(k).items()})
+    found = meetings._reaches(seeds.Matches(*[0 * x] * 3, x, x, 0 * x + k, 0 * x + 10**6), rule)
+    assert np.array_equal(found, (starts.clip(min=0), ends))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aAzZ09é@[`{/: \0") | st.text("ab", min_size=7) | st.text()))
+def test_equal_words_share_a_code_without_a_vocabulary(texts):
+    texts = [*texts, *("x" * size for size in range(1, 26)), "11111111 222222223333333311111111"]
+    texts += ["111111112222222233333333", "111111113333333322222222", "X" * 17]
+    with patch.object(passages, "split_words", side_effect=AssertionError):
+        coded = passages._word_codes(pa.array(["skipped", *texts])[1:]).to_pylist()
+    pairs = {
+        pair
+        for text, codes in zip(texts, coded, strict=True)
+        for pair in zip(words_of(text), np.frombuffer(codes, np.uint32), strict=True)
+    }
+    assert len(pairs) == len(dict(pairs)) == len({code for _, code in pairs})
+
+
+@given(st.lists(st.integers(0, 5) | st.integers(2**64 - 3, 2**64 - 1)))
+def test_hashes_that_differ_only_in_their_low_bits_are_no_repeats(hashed):
+    wanted = {n: first for n, value in enumerate(hashed) if (first := hashed.index(value)) < n}
+    assert dict(zip(*seeds._repeats(np.array(hashed, np.uint64)))) == wanted
+
+
+def test_matches_that_all_follow_each_other_are_chained_without_a_search():
+    with patch.object(chaining, "chain_scores", side_effect=AssertionError):
+        assert list(chaining.chains([0, 25, 50], [7, 30, 57], 100)) == [[0, 1, 2]]
+
+
 def test_tiles_that_are_indexed_together_stay_apart():
     texts = [(range(60), 0)] * 4
     assert [row[:2] for row in meeting_of(*texts, sites=[0, 0, 1, 1])] == [(1, 0), (3, 2)]
