@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import PROGRAMME, TOTAL, assert_same_rows, expected, tuples, write_tables
 from transfer_atlas.runtime import local_table
 from transfer_atlas.sources.inputs import TERRITORIES
+from transfer_atlas.streaming import totals
 from transfer_atlas.streaming.indicators import (
     DeliveryIngest,
     MonthlyRiskTotals,
@@ -42,6 +44,25 @@ def deliver(job, source_dir, data_dir, part):
         (folder / "_arriving").rename(folder / f"part-{part}.parquet")
 
 
+def send(folder, name, rows):
+    """Add a file of indicator rows to a feed, and return the feed's data folder."""
+    (feed := folder / "feeds/indicator_rows.parquet").mkdir(parents=True, exist_ok=True)
+    source = write_tables(folder / name, indicator_rows=rows)
+    shutil.copy(f"{source}/indicator_rows.parquet", feed / f"{name}.parquet")
+    return str(feed.parent)
+
+
+def villages(count, first_line, total):
+    """The same total for each of many territories, made up for the tests."""
+    return [(first_line + i, i, "Vila", 2021, PROGRAMME, TOTAL, total) for i in range(count)]
+
+
+def state_keys_written(job, data_dir):
+    query = job.start(data_dir)
+    query.awaitTermination()
+    return sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(
     spark, tiny_dir, tmp_path, outputs, name
@@ -121,6 +142,70 @@ def test_a_small_batch_handles_only_the_totals_that_it_changes(tmp_path, outputs
     assert {path.name for path in tmp_path.glob("outputs/*/*")} == {"checkpoint", "totals"}
 
 
+def test_many_territories_share_a_key_of_the_state(tmp_path, outputs):
+    job = YearlyTrend(outputs)
+    assert state_keys_written(job, send(tmp_path, "all", villages(3000, 1, 2.0))) < 300
+    assert tuples(job.result()) == [(2021, 3000, 6000.0)]
+
+
+def test_a_larger_feed_gets_more_shards(tmp_path, outputs, monkeypatch):
+    data_dir = send(tmp_path, "all", villages(9000, 1, 2.0))
+    feed_bytes = (tmp_path / "all/indicator_rows.parquet").stat().st_size
+    monkeypatch.setattr(totals, "_FEED_BYTES_PER_SHARD", feed_bytes / 399.5)
+    assert state_keys_written(YearlyTrend(outputs), data_dir) == 400
+
+
+@pytest.mark.parametrize("feed_bytes, each", [(0, 16), (2**50, 256)])
+def test_every_task_gets_equally_many_shards(spark, feed_bytes, each):
+    keys = [(key,) for key in totals.shards_for(spark, feed_bytes)]
+    shards = local_table(spark, keys, "shard bigint").repartition(8, "shard")
+    assert tuples(shards.groupBy(F.spark_partition_id()).count(), "count") == [(each,)] * 8
+
+
+def test_a_resumed_stream_keeps_its_shards(tmp_path, outputs, monkeypatch):
+    YearlyTrend(outputs).catch_up(send(tmp_path, "history", villages(200, 1000, 1.0)))
+    monkeypatch.setattr(totals, "_FEED_BYTES_PER_SHARD", 7)
+    data_dir = send(tmp_path, "late", villages(200, 1, 3.0))
+    assert tuples(YearlyTrend(outputs).catch_up(data_dir)) == [(2021, 200, 600.0)]
+
+    (tmp_path / "outputs/yearly_trend/checkpoint/shards").unlink()
+    with pytest.raises(RuntimeError, match="new folder"):
+        YearlyTrend(outputs).catch_up(data_dir)
+
+
+def test_odd_rows_leave_the_other_territories_of_a_shard_alone(tmp_path, outputs):
+    # Made up for the test. Each total is a power of two, so their sum shows which ones count.
+    wide = 2**62
+    first = [
+        (wide + 1, wide, "Vila", 2021, 1.0),
+        (wide + 1, wide + 1, "Vila", 2021, 2.0),
+        (10, -1, "a\0b", 2021, 4.0),
+        (11, -1, "a\0c", 2021, 8.0),
+        *[(12, -1, "", 2021, 16.0)] * 2,
+        (None, 5, "Vila", 2021, 32.0),
+        (13, None, "Vila", 2021, 64.0),
+        (14, 6, None, 2021, 128.0),
+        (15, 6, "Vila", None, 256.0),
+        (16, 6, "Vila", 2021, None),
+        (17, 7, "Vila", 2021, 1024.0),
+    ]
+    second = [
+        (wide, wide, "Vila", 2021, 2048.0),
+        (wide + 2, wide + 1, "Vila", 2021, 4096.0),
+        (12, -1, "", 2021, 16.0),
+        (17, 7, "Vila", 2021, 512.0),
+        (1, -1, "a\0b", 2021, float("nan")),
+    ]
+    (checkpoint := tmp_path / "outputs/yearly_trend/checkpoint").mkdir(parents=True)
+    (checkpoint / "shards").write_text("[0]")
+    results = []
+    for name, rows in (("empty", []), ("first", first), ("second", second)):
+        data_dir = send(tmp_path, name, [(*row[:4], PROGRAMME, TOTAL, row[4]) for row in rows])
+        results.append(tuples(YearlyTrend(outputs).catch_up(data_dir)))
+    steady = 2.0 + 4 + 8 + 16 + 32
+    assert results == [[], [(2021, 7, steady + 1 + 1024)], [(2021, 7, steady + 2048 + 512)]]
+
+
 def test_superseded_batches_give_up_their_folders(spark, tmp_path):
     whole = SnapshotTable(spark, str(tmp_path / "whole"), "id bigint")
     keyed = UpsertTable(spark, str(tmp_path / "keyed"), "id bigint", ["id"], snapshot_every=2)

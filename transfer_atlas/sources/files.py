stream_yearly_trend: keep many territories under one state key

Symptom: stream_yearly_trend took 2,318 CPU seconds per input GB, 2,148 of them in Python.
Evidence: The stateful stage took 143 of 148 task seconds, with only 7 of JVM CPU. Spark builds several pandas frames for every state key, and each territory was a key of its own.
Fix: Territories now share state keys (shards), each merged in one Arrow pass. The first start sizes the shards by the feed, spreads them evenly over the tasks and lists them in the checkpoint. Older checkpoints are refused, so running streams need a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1594 -> 390 s, shuffle 0.36 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 69 -> 72 MB; at 6 GB of input CPU 9639 -> 1753 s, shuffle 2.19 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 3562 -> 415 s, shuffle 0.36 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 69 -> 72 MB.

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder; 0 if it does not exist."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def overwriting(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole folder and then marks it, whatever the session's defaults."""
     return (

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from transfer_atlas.functions.numeric import sum_or_zero
 from transfer_atlas.operators.annual import CELL_KEY
 from transfer_atlas.operators.monthly import monthly_table
 from transfer_atlas.operators.revisions import revisions_in_force
 from transfer_atlas.runtime import cached
-from transfer_atlas.sources import delivery
+from transfer_atlas.sources import delivery, files
 from transfer_atlas.sources.inputs import DELIVERY_LINES, INDICATORS, REVISIONS
 from transfer_atlas.sources.outputs import LOADED_ROWS, QUARANTINE
 from transfer_atlas.streaming.job import StreamJob
 from transfer_atlas.streaming.tables import AppendTable, SnapshotTable, UpsertTable
-from transfer_atlas.streaming.totals import total_bookings
+from transfer_atlas.streaming.totals import shards_for, total_bookings
 
 _ANNUAL_KEY_SCHEMA = "territory_id bigint, territory_name string, year int"
 
@@ -92,7 +94,7 @@ class _AnnualTotals(StreamJob):
 
     The stream's state holds each annual row's current total. A batch adds what the rows it
     touched contribute now and takes back what they contributed before, so nothing else is
-    read or summed again.
+    summed again.
     """
 
     feeds = (INDICATORS,)
@@ -119,8 +121,24 @@ class _AnnualTotals(StreamJob):
         ]
         return SnapshotTable(self.spark, f"{self.folder}/totals", ", ".join(columns))
 
+    @property
+    def _shards_file(self) -> str:
+        return f"{self.checkpoint}/shards"
+
+    def start(
+        self, data_dir: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Start the stream. The first start sizes its state by the feed, and later ones keep it."""
+        if not files.read_text(self.spark, self._shards_file):
+            if files.exists(self.spark, f"{self.checkpoint}/state"):
+                raise RuntimeError(f"{self._shards_file} is missing; start again in a new folder")
+            shards = shards_for(self.spark, files.size(self.spark, INDICATORS.location(data_dir)))
+            files.write_text(self.spark, self._shards_file, json.dumps(shards))
+        return super().start(data_dir, every, files_per_batch)
+
     def transform(self, indicators: DataFrame) -> DataFrame:
-        return total_bookings(self.relevant(indicators), self.settings.programme)
+        shards = json.loads(files.read_text(self.spark, self._shards_file))
+        return total_bookings(self.relevant(indicators), self.settings.programme, shards)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         entries = self._entries(batch)

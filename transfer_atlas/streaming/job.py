@@ -37,6 +37,7 @@ class StreamJob(ABC):
     def __init__(self, outputs: OutputFolder, settings: Settings = Settings()) -> None:
         self.spark = outputs.spark
         self.folder = f"{outputs.root}/{self.name}"
+        self.checkpoint = f"{self.folder}/checkpoint"
         self.settings = settings
 
     @abstractmethod
@@ -61,7 +62,7 @@ class StreamJob(ABC):
             self.transform(*inputs)
             .writeStream.outputMode("update")
             .foreachBatch(self.save)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
         with default_settings(self.spark, _STATE_DEFAULTS):

@@ -3,55 +3,102 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transfer_atlas.operators.annual import ANNUAL_KEY, TERRITORY_KEY, programme_cells
+from transfer_atlas.operators.skew import salt
 from transfer_atlas.settings import Programme
 
-_STATE = "years array<int>, lines array<bigint>, totals array<double>"
+_CLAIM = pa.schema(
+    {
+        "territory_id": pa.int64(),
+        "territory_name": pa.string(),
+        "year": pa.int32(),
+        "line_no": pa.int64(),
+        "total_value": pa.float64(),
+    }
+)
+_STATE = (
+    "territory_id array<bigint>, territory_name array<string>, year array<int>, "
+    "line_no array<bigint>, total_value array<double>"
+)
 _BOOKING = "territory_id bigint, territory_name string, year int, total_value double, sign int"
 # A row of another indicator opens an annual row without a total, and ranks after any total.
 _NO_LINE, _NO_TOTAL = 2**63 - 1, math.inf
 
+# Spark spends milliseconds on every key that it hands to Python, so territories share their keys.
+# A shard is large enough to make up for that, and small enough to be rewritten for one late row.
+_FEED_BYTES_PER_SHARD = 256 * 2**10
+# The bounds on the shards of one shuffle partition.
+_FEWEST_SHARDS, _MOST_SHARDS = 16, 256
+
+
+def shards_for(spark: SparkSession, feed_bytes: int) -> list[int]:
+    """Keys for the shards of a feed's state, equally many for each shuffle partition.
+
+    So few consecutive numbers would hash unevenly, and leave some tasks far more rows to sort.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = math.ceil(feed_bytes / _FEED_BYTES_PER_SHARD / partitions)
+    each = min(max(wanted, _FEWEST_SHARDS), _MOST_SHARDS)
+    turn = F.row_number().over(Window.partitionBy(salt("id", partitions)).orderBy("id"))
+    candidates = spark.range(3 * each * partitions).withColumn("turn", turn)
+    return sorted(row.id for row in candidates.filter(F.col("turn") <= each).collect())
+
+
+def _best(claims: pa.Table) -> pa.Table:
+    """Each annual row's claim with the earliest line; of equal claims, the first."""
+    ranked = claims.sort_by([("line_no", "ascending"), ("total_value", "ascending")])
+    places = ranked.append_column("place", [np.arange(len(ranked))])
+    firsts = places.group_by(ANNUAL_KEY, use_threads=False).aggregate([("place", "min")])
+    return ranked.take(firsts["place_min"])
+
 
 def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each annual row's best claim in a batch, so that a crowd of repeats is not shuffled."""
     for batch in batches:
-        ranked = batch.sort_by([("line_no", "ascending"), ("total_value", "ascending")])
-        places = pa.table(ranked).append_column("place", [np.arange(len(ranked))])
-        firsts = places.group_by(ANNUAL_KEY, use_threads=False).aggregate([("place", "min")])
-        yield ranked.take(firsts["place_min"].to_numpy())
+        yield from _best(pa.table(batch)).to_batches()
+
+
+def _bookings(claims: pa.Table, sign: int) -> pd.DataFrame:
+    totals = claims.select([*ANNUAL_KEY, "total_value"])
+    return totals.append_column("sign", pa.repeat(sign, len(totals))).to_pandas(use_threads=False)
 
 
 def _book(
-    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    shard: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    held = {year: (line, total) for year, line, total in zip(*state.getOption or ())}
-    claims = dict(held)
+    """Merge a shard's new claims into its state, and book the totals that they change."""
+    held = pa.table(list(state.get), schema=_CLAIM) if state.exists else _CLAIM.empty_table()
+    claims = held.append_column("is_new", pa.repeat(False, len(held)))
     for rows in arrivals:
-        columns = (rows[column].tolist() for column in ("year", "line_no", "total_value"))
-        for year, line, total in zip(*columns):
-            claims[year] = min((line, total), claims.get(year, (_NO_LINE, _NO_TOTAL)))
-    if changed := [year for year in claims if claims[year] != held.get(year)]:
-        state.update((list(claims), *map(list, zip(*claims.values()))))
-        taken_back = [(*key, year, held[year][1], -1) for year in changed if year in held]
-        booked = [(*key, year, claims[year][1], 1) for year in changed]
-        yield pd.DataFrame(taken_back + booked, columns=[*ANNUAL_KEY, "total_value", "sign"])
+        arrived = pa.table([rows[name].to_numpy() for name in _CLAIM.names], schema=_CLAIM)
+        arrived = arrived.append_column("is_new", pa.repeat(True, len(arrived)))
+        claims = _best(pa.concat_tables([claims, arrived]))
+    if changed := claims.filter(claims["is_new"]):
+        state.update(tuple(claims[name].to_numpy().tolist() for name in _CLAIM.names))
+        if held:
+            former = held.join(changed, list(ANNUAL_KEY), join_type="left semi", use_threads=False)
+            yield _bookings(former, -1)
+        yield _bookings(changed, 1)
 
 
-def total_bookings(indicators: DataFrame, programme: Programme = Programme()) -> DataFrame:
+def total_bookings(
+    indicators: DataFrame, programme: Programme = Programme(), shards: Sequence[int] = range(1024)
+) -> DataFrame:
     """A stream of annual rows with their ``total_value`` and a ``sign``.
 
     A new row comes with sign 1. When a total with an earlier line replaces its own, the row comes
-    once more as it was with sign -1, and then as it is. The state holds each territory's totals,
-    so a batch reads only those of the territories that it touches.
+    once more as it was with sign -1, and then as it is. The state holds each territory's totals
+    under one of the keys in ``shards``, and a batch reads only the shards that it touches. A
+    stream must be resumed with the keys that it began with.
     """
     is_total = F.col("indicator") == programme.total_label
     reported = programme_cells(indicators, programme).dropna(subset="value")
@@ -60,9 +107,13 @@ def total_bookings(indicators: DataFrame, programme: Programme = Programme()) ->
         F.when(is_total, F.col("line_no")).otherwise(_NO_LINE).alias("line_no"),
         F.when(is_total, F.col("value")).otherwise(_NO_TOTAL).alias("total_value"),
     )
+    keys = F.split(F.lit(",".join(map(str, shards))), ",").cast("array<bigint>")
     return (
         claims.mapInArrow(_earliest, claims.schema)
-        .groupBy(*TERRITORY_KEY)
+        # One null would make pandas turn the line numbers of a whole shard into floats.
+        .withColumn("line_no", F.coalesce("line_no", F.lit(_NO_LINE)))
+        .withColumn("shard", keys[F.pmod(F.hash(*TERRITORY_KEY), F.lit(len(shards)))])
+        .groupBy("shard")
         .applyInPandasWithState(_book, _BOOKING, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumn("total_value", F.nullif("total_value", F.lit(_NO_TOTAL)))
     )
