@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the arrival order, the batches and the stops."""
 
+import re
 import shutil
 
 import numpy as np
@@ -8,7 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import PROGRAMME, TOTAL, assert_same_rows, expected, tuples, write_tables
+from tests.support import (
+    FAMILIES,
+    PROGRAMME,
+    TOTAL,
+    assert_same_rows,
+    expected,
+    plan_of,
+    tuples,
+    write_tables,
+)
 from transfer_atlas.runtime import local_table
 from transfer_atlas.sources.inputs import TERRITORIES
 from transfer_atlas.streaming import totals
@@ -206,6 +216,32 @@ def test_odd_rows_leave_the_other_territories_of_a_shard_alone(tmp_path, outputs
     assert results == [[], [(2021, 7, steady + 1 + 1024)], [(2021, 7, steady + 2048 + 512)]]
 
 
+def test_monthly_estimates_are_added_as_cents_in_one_shuffle(spark, outputs, monkeypatch):
+    plans = []
+    monkeypatch.setattr(SnapshotTable, "replace", lambda _, rows, __: plans.append(plan_of(rows)))
+    bookings = local_table(spark, [(7, "Vila", 2021, 1200.0, 1)], totals._BOOKING)
+    MonthlyRiskTotals(outputs).save(bookings, 0)
+    sums = plans[0].split("partial_sum(")[1:]
+    assert sum(bool(re.match(r"[^,]*rint[^,]* as bigint", text)) for text in sums) == 3
+    assert plans[0].count("Exchange") == 1
+
+
+def test_monthly_amounts_of_any_size_are_taken_back_to_the_cent(tmp_path, outputs):
+    # Made up for the test: totals whose months lie below, around and far above a hundred million.
+    sizes = [0.0, 0.07, -0.84, 32.1, 1_199_999_999.88, 1.2e9, -1.25e9, 7_654_321_098_765.43, None]
+    wild = [9.87654321e15, 1.1e19, 2.0**80]
+    kept = [(100 + i, i, "Vila", 2021, PROGRAMME, TOTAL, size) for i, size in enumerate(sizes)]
+    wrong = [(200 + i, i, "Alto", 2021, PROGRAMME, TOTAL, x) for i, x in enumerate(sizes + wild)]
+    blank = [(300 + i, i, "Serra", 2021 + i, PROGRAMME, FAMILIES, 5.0) for i in range(3)]
+    keyless = [(400, None, "Vila", 2021, PROGRAMME, TOTAL, 9.0)]
+    late = [(line - 200, *row, 1000.01) for line, *row, _ in wrong]
+    job = MonthlyRiskTotals(outputs)
+    job.catch_up(send(tmp_path, "first", kept + wrong + blank + keyless))
+    result = job.catch_up(send(tmp_path, "late", late + kept))
+    whole = write_tables(tmp_path / "whole", indicator_rows=kept + wrong + blank + keyless + late)
+    assert_same_rows(result, expected("stream_monthly_risk_totals", whole))
+
+
 def test_superseded_batches_give_up_their_folders(spark, tmp_path):
     whole = SnapshotTable(spark, str(tmp_path / "whole"), "id bigint")
     keyed = UpsertTable(spark, str(tmp_path / "keyed"), "id bigint", ["id"], snapshot_every=2)

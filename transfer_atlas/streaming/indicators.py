stream_monthly_risk_totals: add monthly estimates as whole cents

Symptom: With its state sharded, stream_monthly_risk_totals was down from 2,076 to 110-119 CPU seconds per input GB, most of that in the JVM.
Evidence: The summing stage is the costliest. Each annual row becomes 36 amounts, and every one was formatted into a 38-digit decimal and added as one.
Fix: A batch adds amounts below a hundred million as integer cents and converts each group's sum once. Larger amounts and the saved totals stay decimals, so results and saved tables are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1694 -> 307 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9532 -> 761 s, shuffle 0.28 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 67 -> 6 s, peak JVM execution memory of a task 68 -> 69 MB; with hot keys, at 1 GB of input CPU 3200 -> 334 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 from abc import abstractmethod
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +27,8 @@ _ANNUAL_KEY_SCHEMA = "territory_id bigint, territory_name string, year int"
 # Running totals are decimals, so taking a figure back leaves no trace of it. Figures too large
 # for that type are added up apart, where they can neither overflow nor swamp the others.
 _EXACT, _EXACT_BELOW = "decimal(38,12)", 1e18
+# A bigint holds the cents of 900 million such amounts, and only ever adds those of one batch.
+_CENTS_BELOW = 1e8
 
 
 class DeliveryIngest(StreamJob):
@@ -141,17 +144,24 @@ class _AnnualTotals(StreamJob):
         return total_bookings(self.relevant(indicators), self.settings.programme, shards)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self._entries(batch)
-        sums = [sum_or_zero(c).alias(c) for c in entries.columns if c not in self.groups]
-        totals = self.totals.read(before=batch_id).unionByName(entries)
+        sums = [sum_or_zero(self.counter).alias(self.counter)]
+        for name in self.amounts:
+            sums.append(self._exact_sum(F.col(name), F.col(f"{name}_added")).alias(name))
+            sums.append(sum_or_zero(f"{name}_excess").alias(f"{name}_excess"))
+        totals = self.totals.read(before=batch_id)
+        totals = totals.unionByName(self._entries(batch), allowMissingColumns=True)
         totals = totals.groupBy(*self.groups).agg(*sums)
         self.totals.replace(totals.filter(F.col(self.counter) > 0), batch_id)
 
+    def _exact_sum(self, saved: Column, added: Column) -> Column:
+        """Aggregate: the decimal sum of rows that hold either a saved total or an amount to add."""
+        return sum_or_zero(F.coalesce(saved, added.cast(_EXACT)))
+
     def _entries(self, bookings: DataFrame) -> DataFrame:
         parts = []
         for name in self.amounts:
             amount, fits = F.col(name) * F.col("sign"), F.abs(name) < _EXACT_BELOW
-            parts.append(F.when(fits, amount).cast(_EXACT).alias(name))
+            parts.append(F.when(fits, amount).alias(f"{name}_added"))
             parts.append(F.when(~fits, amount).alias(f"{name}_excess"))
         count = F.col("sign").cast("long").alias(self.counter)
         return self.contributions(bookings).select(*self.groups, count, *parts)
@@ -190,3 +200,10 @@ class MonthlyRiskTotals(_AnnualTotals):
     def contributions(self, annual: DataFrame) -> DataFrame:
         without_families = annual.withColumn("beneficiaries", F.lit(None).cast("double"))
         return monthly_table(without_families, self.settings.monthly)
+
+    def _exact_sum(self, saved: Column, added: Column) -> Column:
+        """Estimates are whole cents, so all but the largest are added without a costly decimal."""
+        is_small = F.abs(added) < _CENTS_BELOW
+        cents = sum_or_zero(F.when(is_small, F.rint(added * 100)).cast("long"))
+        rest = super()._exact_sum(saved, F.when(~is_small, added))
+        return (cents * Decimal("0.01") + rest).cast(_EXACT)
