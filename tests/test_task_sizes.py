@@ -1,7 +1,11 @@
 """Operators whose tasks and shuffles must stay small as their tables grow."""
 
-from tests.support import assert_same_rows, expected
+import pytest
+
+from tests import awkward
+from tests.support import PROGRAMME, TOTAL, assert_same_rows, expected, numbered, write_tables
 from transfer_atlas.operators import partitions, skew
+from transfer_atlas.operators.annual import ANNUAL_KEY
 from transfer_atlas.operators.repair import repair_indicators
 from transfer_atlas.queries import catalogue
 from transfer_atlas.sources.inputs import INDICATORS, PAYMENTS, TERRITORIES, WITHDRAWALS
@@ -36,6 +40,35 @@ def test_indicator_lists_get_more_tasks_for_more_rows(spark, awkward_dir, monkey
     assert_same_rows(lists, expected("all_indicators_wide", awkward_dir))
 
 
+def test_indicator_lists_without_a_hot_key_take_one_shuffle(spark, awkward_dir, capsys):
+    plan = plan_of(catalogue()["all_indicators_wide"](spark, awkward_dir), capsys)
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 1)
+
+
+def test_only_a_hot_key_and_its_slot_are_shuffled_twice(spark, tmp_path, monkeypatch, capsys):
+    # Made up for the test: one figure takes a fifth of the rows.
+    rare = [(code, "Vila", 2021, PROGRAMME, TOTAL, 1.0) for code in range(4000)]
+    repeats = [(-1, "Capital", 2021, PROGRAMME, TOTAL, 1000.0 - i) for i in range(1000)]
+    data_dir = write_tables(tmp_path, indicator_rows=numbered(rare + repeats))
+    monkeypatch.setattr(partitions, "TASK_ROWS", 500)
+    rows = INDICATORS.read(spark, data_dir)
+    hot = rows.filter(partitions.has_hot_key(rows, partitions.partitions_for(rows), ANNUAL_KEY))
+    assert hot.filter("territory_id = -1").count() == 1000 and hot.count() < 1050
+    lists = catalogue()["all_indicators_wide"](spark, data_dir)
+    assert len(shuffles_by("_salt", plan_of(lists, capsys))) == 1
+    assert_same_rows(lists, expected("all_indicators_wide", data_dir))
+
+
+@pytest.mark.parametrize("task_rows", [4, 50, 400_000], ids=["all hot", "some hot", "none hot"])
+def test_odd_rows_sent_twice_give_the_same_lists(
+    spark, awkward_dir, tmp_path, monkeypatch, task_rows
+):
+    monkeypatch.setattr(partitions, "TASK_ROWS", task_rows)
+    data_dir = write_tables(tmp_path, indicator_rows=awkward.INDICATOR_ROWS * 2)
+    lists = catalogue()["all_indicators_wide"](spark, data_dir)
+    assert_same_rows(lists, expected("all_indicators_wide", awkward_dir))
+
+
 def test_open_balances_get_more_tasks_for_more_rows(spark, awkward_dir, monkeypatch, capsys):
     used = PAYMENTS.read(spark, awkward_dir).filter("amount_cents > 0 AND territory_id IS NOT NULL")
     rows = used.count() + WITHDRAWALS.read(spark, awkward_dir).count()

all_indicators_wide: shuffle rows once unless their key is hot

Symptom: all_indicators_wide wrote and read 471 MB of shuffle for 65 MB of input.
Evidence: Every row went through a salted shuffle meant for much-repeated figures (248 MB). It removed only a tenth of the rows, and the rest were shuffled again to form the lists (223 MB).
Fix: A count over a bounded number of hash slots finds the hot keys. Only their rows take the salted step, and all others go straight to their list. This costs one more scan, or two if there are hot keys. No table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 516 s, shuffle 5.08 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.82 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3593 -> 2521 s, shuffle 31.39 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 10.93 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 732 -> 631 s, shuffle 4.87 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.84 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transfer_atlas.functions.numeric import rounded
-from transfer_atlas.operators.partitions import dealt, partitions_for
+from transfer_atlas.operators.partitions import dealt, has_hot_key, partitions_for
 from transfer_atlas.settings import Programme
 
 TERRITORY_KEY = ("territory_id", "territory_name")
@@ -84,15 +84,26 @@ def carry_forward(annual: DataFrame) -> DataFrame:
 
 
 def indicator_lists(indicators: DataFrame) -> DataFrame:
-    """All indicators of each programme, territory and year as a list, so no label is fixed."""
+    """All indicators of each programme, territory and year as a list, so no label is fixed.
+
+    A row is shuffled once, straight to its list. Only the rows of much-repeated keys are first
+    spread over many tasks and thinned out there.
+    """
     figure = F.struct("indicator", "value")
     earliest = F.min_by("value", "line_no").alias("value")
     used = indicators.filter(has_annual_key()).dropna(subset=["category", "indicator", "value"])
     partitions = partitions_for(indicators)
-    return (
-        dealt(used, partitions, ["category", *CELL_KEY], "line_no")
+    is_hot = has_hot_key(used, partitions, ["category", *ANNUAL_KEY])
+    thinned = (
+        dealt(used.filter(is_hot), partitions, ["category", *CELL_KEY], "line_no")
         .groupBy("category", *CELL_KEY, "_salt")
         .agg(earliest, F.min("line_no").alias("line_no"))
+        .drop("_salt")
+    )
+    return (
+        used.filter(~is_hot)
+        .select(thinned.columns)
+        .unionByName(thinned)
         # Lists gain nothing from being started before the shuffle, and it costs a sort.
         .repartition(partitions, "category", *ANNUAL_KEY)
         .groupBy("category", *CELL_KEY)

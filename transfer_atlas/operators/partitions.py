@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from transfer_atlas.operators.skew import salt
+from transfer_atlas.operators.skew import BROADCAST_KEYS, salt
 
 # The rows that a task groups or sorts, on average.
 TASK_ROWS = 400_000
 _SALTS = 64
+# Keys are counted in so many slots for each partition. A slot with several times its share is hot.
+_SLOTS_PER_PARTITION, _HOT_SHARES = 32, 4
 
 
 def partitions_for(*tables: DataFrame) -> int:
@@ -20,6 +23,20 @@ def partitions_for(*tables: DataFrame) -> int:
     return max(cores, math.ceil(sum(table.count() for table in tables) / TASK_ROWS))
 
 
+def has_hot_key(rows: DataFrame, partitions: int, keys: Sequence[str]) -> Column:
+    """Scan the keys, and return a condition that holds for the rows of every much-repeated one.
+
+    ``partitions`` comes from ``partitions_for``. Keys are counted by their hash in a bounded number
+    of slots, so the counts and the condition stay small for any table. A rare key that shares the
+    slot of a hot one counts as hot.
+    """
+    slots = min(partitions * _SLOTS_PER_PARTITION, BROADCAST_KEYS)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
+    loads = rows.groupBy(slot.alias("slot")).count()
+    hot = loads.filter(F.col("count") > _HOT_SHARES * partitions * TASK_ROWS / slots)
+    return slot.isin([row.slot for row in hot.collect()])
+
+
 def dealt(rows: DataFrame, partitions: int, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Shuffle by some keys and a new ``_salt``, which splits a hot key by another column.
 
